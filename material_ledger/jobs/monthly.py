@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from material_ledger.operators import volumes
+from material_ledger.operators import loads, volumes
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import scratch_path
 from material_ledger.sources.store import StoredTable
@@ -25,11 +25,8 @@ def incremental_monthly_quantities(
     """
     facts = open_tables(spark, source)["article_day"]
     table = monthly_table(spark, target or scratch_path(spark, "monthly"))
-    first, last = facts.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is not None:
-        for run in range(1, CATCH_UP_RUNS):
-            apply_new_loads(facts, table, until=first + (last - first) * run / CATCH_UP_RUNS)
-    apply_new_loads(facts, table)
+    for until in (*loads.even_cuts(facts, CATCH_UP_RUNS), None):
+        apply_new_loads(facts, table, until)
     return table.read()
 
 
@@ -45,15 +42,13 @@ def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None
     The last load is recorded in the same commit as its rows, so a stopped or repeated run adds
     nothing twice. A load must be complete by the time it is applied.
     """
-    applied = table.progress()
-    if applied:
-        facts = facts.where(F.col("loaded_at") > volumes.instant(datetime.fromisoformat(applied)))
-    if until:
-        facts = facts.where(F.col("loaded_at") <= volumes.instant(until))
-    last_load, first_day = facts.agg(F.max("loaded_at"), F.min("date_date")).first()
+    progress = table.progress()
+    applied = datetime.fromisoformat(progress) if progress else None
+    waiting = loads.loaded_between(facts, applied, until)
+    last_load, first_day = waiting.agg(F.max("loaded_at"), F.min("date_date")).first()
     if first_day is not None:
         table.add_to(
-            _monthly_sums(facts.where(F.col("loaded_at") <= volumes.instant(last_load))),
+            _monthly_sums(loads.loaded_between(facts, applied, last_load)),
             progress=last_load.isoformat(),
             within=F.col("month_start") >= first_day.replace(day=1),
         )

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from material_ledger.operators import declarations, volumes
+from material_ledger.operators import declarations, loads, volumes
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.files import Folder
@@ -25,7 +25,7 @@ def publish_yearly_declarations(
     target = target or scratch_path(spark, "yearly")
     mixes = materialize(ledger.declarable_mixes)
     facts = ledger.tables["article_day"]
-    filed_in_time = facts.where(volumes.loaded_before(settings.filed_at))
+    filed_in_time = facts.where(loads.loaded_before(settings.filed_at))
 
     publish_year(facts, mixes, settings.year - 1, target, settings)
     publish_year(filed_in_time, mixes, settings.year, target, settings)

@@ -74,13 +74,13 @@ def attribute_values(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def article_labels(properties: DataFrame, label_code: str) -> DataFrame:
-    """The cleaned ``composition_label`` of every article that has a row under the label code."""
+def least_texts(properties: DataFrame, code: str, name: str) -> DataFrame:
+    """The least cleaned text, as column ``name``, of every article that has a row of this code."""
     return (
-        rows_of_code(properties, label_code)
+        rows_of_code(properties, code)
         .where("article_id IS NOT NULL")
         .groupBy("article_id")
-        .agg(F.min(clean_text("property_text")).alias("composition_label"))
+        .agg(F.min(clean_text("property_text")).alias(name))
     )
 
 

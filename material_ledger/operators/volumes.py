@@ -7,7 +7,6 @@ article, or a mass of null ids, to a few rows per task before anything is shuffl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,16 +45,6 @@ def in_period(facts: DataFrame, settings: Settings) -> DataFrame:
     return in_countries(facts, settings).where(during)
 
 
-def instant(moment: datetime) -> Column:
-    """A literal to compare load times with, unaffected by any time zone."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
-
-
-def loaded_before(moment: datetime) -> Column:
-    """Whether a fact had arrived by then."""
-    return F.col("loaded_at") < instant(moment)
-
-
 def period_quantities(
     facts: DataFrame, settings: Settings, measures: Sequence[str] = MEASURES
 ) -> DataFrame:

@@ -84,8 +84,8 @@ class Ledger:
     @cached_property
     def labels(self) -> DataFrame:
         """The cleaned label per article."""
-        return properties.article_labels(
-            self.tables["article_properties"], self.settings.label_code
+        return properties.least_texts(
+            self.tables["article_properties"], self.settings.label_code, "composition_label"
         )
 
     @cached_property

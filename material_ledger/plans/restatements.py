@@ -13,7 +13,7 @@ from material_ledger.functions.weights import (
     round_line,
     total_kilograms,
 )
-from material_ledger.operators import changes, composition, declarations, volumes
+from material_ledger.operators import changes, composition, declarations, loads, volumes
 from material_ledger.operators.declarations import LINE_KEY
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
@@ -26,7 +26,7 @@ def late_rows_restatement(
     """The matched totals as they stood on the filing day, and what later loads have changed."""
     ledger = Ledger(spark, source, settings)
     # Summed next to the current quantity; null where no row had arrived in time.
-    filed_units = F.when(volumes.loaded_before(settings.filed_at), F.zeroifnull(QUANTITY))
+    filed_units = F.when(loads.loaded_before(settings.filed_at), F.zeroifnull(QUANTITY))
     quantities = volumes.period_quantities(
         ledger.tables["article_day"].withColumn("filed_units", filed_units),
         settings,

@@ -24,13 +24,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{own[shared]}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from a Parquet table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and read them back from a Parquet table, in their own or another session.
 
     This cuts the lineage like ``checkpoint()``. It also replaces Spark's size estimate by the
     measured size, on which Spark then bases its choice between broadcast and shuffle joins.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from material_ledger.sources.files import Folder
+from material_ledger.sources.scratch import materialize
 
 _DELETED = "_deleted"
 
@@ -121,15 +122,15 @@ class StoredTable:
         ``within`` is a condition that all increments meet; it spares reading other partitions.
         """
         if self.exists():
+            increments = materialize(increments)
             measures = [name for name in increments.columns if name not in self.keys]
             stored = self.read() if within is None else self.read().where(within)
+            # A semi join lets Spark broadcast a small change instead of shuffling the table.
+            affected = stored.alias("old").join(increments.alias("new"), self._same_key(), "semi")
             increments = (
-                increments.alias("new")
-                .join(stored.alias("old"), self._same_key(), "left")
-                .selectExpr(
-                    *(f"new.{key}" for key in self.keys),
-                    *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in measures),
-                )
+                increments.unionByName(affected)
+                .groupBy(*self.keys)
+                .agg(*(F.sum(name).alias(name) for name in measures))
             )
         self.merge(increments, progress=progress)
 

@@ -8,14 +8,20 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from material_ledger.sources.schemas import SchemaError, conform, ddl
+from material_ledger.sources.schemas import COLUMNS, SchemaError, conform, ddl
 
 
 class Tables:
-    """The input tables by name. Each is opened on first use, so a job needs only its own."""
+    """The input tables by name. Each is opened on first use, so a job needs only its own.
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    ``paths`` has the location of those that are plain Parquet, which a stream can follow.
+    """
+
+    def __init__(
+        self, open_table: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None
+    ) -> None:
         self._open = cache(open_table)
+        self.paths = paths or {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
@@ -27,13 +33,14 @@ class Tables:
         With ``verify`` the stored columns are checked, at the price of one small job per table.
         Without it the declared schema is trusted, and a missing column reads as nulls.
         """
+        paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in COLUMNS}
 
         def open_table(name: str) -> DataFrame:
             if verify:
-                return conform(spark.read.parquet(table_path(folder, name)), name)
-            return spark.read.schema(ddl(name)).parquet(table_path(folder, name))
+                return conform(spark.read.parquet(paths[name]), name)
+            return spark.read.schema(ddl(name)).parquet(paths[name])
 
-        return cls(open_table)
+        return cls(open_table, paths)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Tables:
@@ -51,7 +58,10 @@ class Tables:
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped."""
-        return Tables(lambda name: conform(frames[name], name) if name in frames else self[name])
+        return Tables(
+            lambda name: conform(frames[name], name) if name in frames else self[name],
+            {name: path for name, path in self.paths.items() if name not in frames},
+        )
 
     def require(self, *names: str) -> Tables:
         """Open these tables now, so that a bad one stops a job before it has written anything."""
@@ -63,11 +73,6 @@ class Tables:
 Source = str | os.PathLike | Tables
 
 
-def table_path(folder: str | os.PathLike, name: str) -> str:
-    """Where a folder of Parquet tables keeps one of them."""
-    return f"{os.fspath(folder).rstrip('/')}/{name}.parquet"
-
-
 def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Tables:
     """Accept either a folder of Parquet tables or tables that are already open."""
     if isinstance(source, Tables):

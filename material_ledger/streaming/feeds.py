@@ -8,15 +8,17 @@ results must be fresh. A run that was stopped resumes at its last batch.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from math import ceil
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from material_ledger.operators import loads
 from material_ledger.sources.files import Folder
 from material_ledger.sources.schemas import ddl
-from material_ledger.sources.store import FileFormat, StoredTable
-from material_ledger.sources.tables import Source, Tables, open_tables, table_path
+from material_ledger.sources.scratch import materialize
+from material_ledger.sources.store import StoredTable
+from material_ledger.sources.tables import Source, open_tables
 
 BACKLOG_BATCHES = 3
 
@@ -25,12 +27,12 @@ def open_feed(spark: SparkSession, source: Source, name: str, target: str) -> Da
     """A table as a stream with its declared schema.
 
     A table that is a folder of Parquet files is followed in place. Any other table can't grow by
-    files, so it is replayed: copied once into ``target``, as several files in its own row order.
+    files, so it is replayed: copied once into ``target``, cut into several files by load time.
     """
-    if isinstance(source, Tables) or not Folder(spark, table_path(source, name)).exists():
-        folder = _replay(open_tables(spark, source)[name], f"{target}/replayed_{name}")
-    else:
-        folder = table_path(source, name)
+    tables = open_tables(spark, source)
+    rows, folder = tables[name], tables.paths.get(name)
+    if folder is None or not Folder(spark, folder).exists():
+        folder = _replay(rows, f"{target}/replayed_{name}")
     files = len(spark.read.schema(ddl(name)).parquet(folder).inputFiles())
     files_per_batch = max(1, round(files / BACKLOG_BATCHES))
     reader = spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
@@ -56,22 +58,16 @@ def for_each_update(totals: DataFrame, target: str, apply: Callable[[DataFrame],
     The rows hold totals over the whole stream so far, so applying them twice does no harm. There
     is no watermark: a row counts however late it comes, and the state has one entry per key.
     """
-
-    def apply_whole(batch: DataFrame, _: int) -> None:
-        # The state is saved only if the whole batch is computed, which a join may cut short.
-        batch.persist()
-        try:
-            batch.count()
-            apply(batch)
-        finally:
-            batch.unpersist()
-
-    for_each_batch(totals, target, apply_whole)
+    # The state is saved only if the whole batch is computed, and a join could cut that short.
+    # Storing the batch first also lets ``apply`` run in the main session, where plans adapt.
+    for_each_batch(totals, target, lambda batch, _: apply(materialize(batch, totals.sparkSession)))
 
 
 def _replay(rows: DataFrame, path: str) -> str:
     copy = StoredTable(rows.sparkSession, path)
     if not copy.exists():
-        options = {"maxRecordsPerFile": str(ceil(rows.count() / BACKLOG_BATCHES))}
-        replace(copy, file_format=FileFormat(write_options=options)).replace(rows)
+        cuts = [None, *loads.even_cuts(rows, BACKLOG_BATCHES), None]
+        stretches = (loads.loaded_between(rows, *ends) for ends in pairwise(cuts))
+        # Each side of a union has tasks of its own, and so files of its own.
+        copy.replace(reduce(DataFrame.union, stretches))
     return copy.current_folders()[0]
