@@ -14,6 +14,7 @@ from material_ledger.commands import commands, keeps_tables
 from material_ledger.session import build_session
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.schemas import COLUMNS
+from material_ledger.sources.standard_lexicon import with_standard_lexicon
 from material_ledger.sources.tables import Tables
 
 
@@ -54,6 +55,9 @@ def _parser(available: dict) -> argparse.ArgumentParser:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder that holds <table>.parquet for each input")
     source.add_argument("--database", help="catalog database that holds the input tables")
+    parser.add_argument(
+        "--standard-lexicon", action="store_true", help="use the built-in vocabulary and aliases"
+    )
     parser.add_argument("--target", help="folder in which a job keeps its stored tables")
     parser.add_argument("--output", help="write the result to this new folder instead of showing")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
@@ -82,5 +86,8 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.source:
-        return Tables.from_parquet(spark, options.source)
-    return Tables.from_catalog(spark, {name: f"{options.database}.{name}" for name in COLUMNS})
+        tables = Tables.from_parquet(spark, options.source)
+    else:
+        names = {name: f"{options.database}.{name}" for name in COLUMNS}
+        tables = Tables.from_catalog(spark, names)
+    return with_standard_lexicon(spark, tables) if options.standard_lexicon else tables

@@ -1,14 +1,20 @@
-"""A few typical compositions that can serve as standard profiles."""
+"""A few typical compositions that can serve as standard profiles.
+
+K-means runs over the distinct mixes, each weighted by its number of articles, which is far less
+work than running over articles. MLlib's k-means ignores weights when it picks starting points and
+accepts no others, so it would spend its clusters on rare mixes. The steps are therefore plain
+aggregations here, and only the centres leave the executors.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import json
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from material_ledger.functions.components import percentage_sum
-from material_ledger.models.learning import MAX_FEATURES, commonest
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize, scratch_path
@@ -17,6 +23,13 @@ from material_ledger.sources.tables import Source
 
 PROFILES_VIEW = "composition_profiles"
 
+# Starting points are chosen among this many of the commonest mixes.
+STARTING_CANDIDATES = 500
+# K-means stops once a step lowers the mean squared distance by less than this.
+MIN_IMPROVEMENT = 1e-3
+
+Centre = dict[str, float]
+
 
 def cluster_compositions(
     spark: SparkSession,
@@ -43,14 +56,15 @@ def cluster_compositions(
             """,
         )
     )
-    clustered = _k_means(articles, clusters)
+    mixes = materialize(articles.groupBy("shares").count())
+    centres = _k_means(mixes, _starting_centres(mixes, clusters))
 
-    profiles = StoredTable(spark, target or scratch_path(spark, "profiles"))
-    profiles.replace(_profiles(clustered))
-    centres = profiles.read()
-    centres.createOrReplaceTempView(PROFILES_VIEW)
+    table = StoredTable(spark, target or scratch_path(spark, "profiles"))
+    table.replace(_profiles(_with_cluster(mixes, centres)))
+    profiles = table.read()
+    profiles.createOrReplaceTempView(PROFILES_VIEW)
 
-    return clustered.join(centres, "cluster_id").selectExpr(
+    return _with_cluster(articles, centres).join(profiles, "cluster_id").selectExpr(
         "article_id",
         "size(shares) AS material_count",
         "cluster_id",
@@ -64,29 +78,67 @@ def cluster_compositions(
     )
 
 
-def _k_means(articles: DataFrame, clusters: int) -> DataFrame:
-    """Add ``cluster_id``. It depends on the shares alone, so equal mixes get the same one."""
-    materials = commonest(articles.selectExpr("explode(shares.material)"), MAX_FEATURES)
-    if not materials:
-        return articles.withColumn("cluster_id", F.lit(0))
-    coordinates = F.transform(
-        F.lit(materials), lambda name: F.zeroifnull(F.try_element_at("share_of", name))
-    )
-    points = articles.withColumn("share_of", F.map_from_entries("shares")).withColumn(
-        "features", array_to_vector(coordinates)
-    )
-    return KMeans(k=clusters, predictionCol="cluster_id", seed=1).fit(points).transform(points)
+def _starting_centres(mixes: DataFrame, clusters: int) -> list[Centre]:
+    """Pick common mixes one by one, each time the one that brings the others nearest a centre."""
+    candidates = mixes.orderBy(F.desc("count"), "shares").take(STARTING_CANDIDATES)
+    shares = [dict(row.shares) for row in candidates]
+    if len(shares) <= clusters:
+        return shares
+    materials = sorted(set().union(*shares))
+    points = np.array([[mix.get(name, 0.0) for name in materials] for mix in shares])
+    distances = np.array([((points - point) ** 2).sum(axis=1) for point in points])
+    weights = np.array([row["count"] for row in candidates])
 
+    chosen, nearest = [], np.inf
+    for _ in range(clusters):
+        best = int(np.argmin(np.minimum(distances, nearest) @ weights))
+        chosen.append(shares[best])
+        nearest = np.minimum(distances[best], nearest)
+    return chosen
 
-def _profiles(clustered: DataFrame) -> DataFrame:
-    """Each cluster's size and mean mix. An article is counted with its first material."""
-    sums = (
-        clustered.selectExpr("cluster_id", "posexplode(shares) AS (place, part)")
-        .groupBy("cluster_id", "part.material")
-        .agg(F.expr("sum(part.share) AS weight"), F.expr("count_if(place = 0) AS articles"))
+
+def _k_means(mixes: DataFrame, centres: list[Centre]) -> list[Centre]:
+    """Move each centre to the mean of its mixes, for as long as that helps."""
+    explained = -np.inf
+    while centres:
+        profiles = _profiles(_with_cluster(mixes, centres)).collect()
+        profiles.sort(key=lambda profile: (-profile.article_count, profile.cluster_id))
+        centres = [profile.centre for profile in profiles]
+        # The mean squared distance falls by as much as the centres' mean squared length rises.
+        sizes = [profile.article_count for profile in profiles]
+        before, explained = explained, np.average([*map(_squared_length, centres)], weights=sizes)
+        if not explained - before >= MIN_IMPROVEMENT:
+            break
+    return centres
+
+
+def _with_cluster(rows: DataFrame, centres: list[Centre]) -> DataFrame:
+    """Add the ``cluster_id`` of the nearest centre; equal mixes get the same one."""
+    described = json.dumps([{"length": _squared_length(c), "shares": c} for c in centres])
+    schema = "array<struct<length: double, shares: map<string, double>>>"
+    nearest = """
+        array_min(transform(centres, (centre, id) -> struct(
+            aggregate(shares, centre.length, (gap, own) ->
+                gap - 2 * own.share * coalesce(try_element_at(centre.shares, own.material), 0)),
+            id AS id))).id
+    """
+    return (
+        rows.withColumn("centres", F.from_json(F.lit(described), schema))
+        .withColumn("cluster_id", F.zeroifnull(F.expr(nearest)))
+        .drop("centres")
     )
+
+
+def _profiles(clustered_mixes: DataFrame) -> DataFrame:
+    """Each cluster's size and mean mix. Articles are counted with their first material."""
     return (
-        sums.groupBy("cluster_id")
+        clustered_mixes.selectExpr("cluster_id", "count", "posexplode(shares) AS (place, part)")
+        .groupBy("cluster_id", "part.material")
+        .agg(
+            F.expr("sum(count * part.share) AS weight"),
+            F.expr("sum(if(place = 0, count, 0)) AS articles"),
+        )
+        .groupBy("cluster_id")
         .agg(
             F.sum("articles").alias("article_count"),
             F.expr("sort_array(collect_list(struct(weight, material)), false) AS ranked"),
@@ -95,6 +147,13 @@ def _profiles(clustered: DataFrame) -> DataFrame:
             "cluster_id",
             "article_count",
             "ranked[0].material AS centre_material",
-            "map_from_entries(transform(ranked, r -> (r.material, r.weight / article_count))) centre",
+            """
+            map_from_arrays(ranked.material, transform(ranked.weight, w -> w / article_count))
+            AS centre
+            """,
         )
     )
+
+
+def _squared_length(centre: Centre) -> float:
+    return sum(share * share for share in centre.values())

@@ -139,12 +139,12 @@ def parse_composition(
     )
 
 
-def distinct_texts(properties: DataFrame) -> DataFrame:
-    """Each non-null ``property_text`` once, with a short ``text_key`` that identifies it."""
+def distinct_texts(properties: DataFrame, *keys: str) -> DataFrame:
+    """Each non-null ``property_text`` once per key, with a short ``text_key`` to group it by."""
     return (
         properties.where("property_text IS NOT NULL")
-        .select(digest("property_text").alias("text_key"), "property_text")
-        .dropDuplicates(["text_key"])
+        .select(*keys, digest("property_text").alias("text_key"), "property_text")
+        .dropDuplicates([*keys, "text_key"])
     )
 
 

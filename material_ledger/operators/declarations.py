@@ -99,6 +99,17 @@ def line_figures(lines: DataFrame) -> DataFrame:
     return _with_total_weight(lines, *LINE_KEY, QUANTITY)
 
 
+def side_by_side(lines: DataFrame, weight_cg: str) -> DataFrame:
+    """Pair two versions of lines, told apart by ``is_new``, as ``old_cg`` and ``new_cg``.
+
+    The weight is null in a version that lacks the line.
+    """
+    return lines.groupBy(*LINE_KEY).agg(
+        F.expr(f"sum({weight_cg}) FILTER (WHERE NOT is_new) AS old_cg"),
+        F.expr(f"sum({weight_cg}) FILTER (WHERE is_new) AS new_cg"),
+    )
+
+
 def declaration_totals(lines: DataFrame) -> DataFrame:
     """One row per report, also an empty one, with the sums of its rounded lines.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from material_ledger.operators import salting
 from material_ledger.sources.scratch import materialize
 
 
@@ -14,7 +15,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. The large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), alternate until every component is a
     star around its least node. A chain about halves with each pass, and the number of links
-    never grows. Neighbours are aggregated and joined, never collected, so a hub may be any size.
+    never grows. Neighbours are salted and never collected, so a hub may have any size.
     """
     edges = materialize(_directed(links))
     while not _is_star_forest(edges):
@@ -25,8 +26,7 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 def links_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
     """Link the nodes that share a key: each to the least of them, instead of all pairs."""
-    shared = keyed.groupBy(key).agg(F.min(node).alias("first"), F.max(node).alias("last"))
-    return keyed.join(shared.where("first < last"), key).select(node, "first")
+    return _with_lowest(keyed.select(key, node), key, node).select(node, "lowest")
 
 
 def _directed(links: DataFrame) -> DataFrame:
@@ -35,20 +35,24 @@ def _directed(links: DataFrame) -> DataFrame:
     return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _with_lowest(pairs: DataFrame, key: str, node: str) -> DataFrame:
+    return salting.with_group_figures(pairs, key, node, lowest=salting.least(node))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the low end of each edge on to that node's own lowest neighbour."""
-    onward = _lowest_neighbours(edges).toDF("low", "lowest")
-    return edges.join(onward, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    """Tie each node's higher neighbours to the lowest of itself and its neighbours."""
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+    return (
+        _with_lowest(both_ways, "node", "neighbour")
+        .where("neighbour > node")
+        .selectExpr("neighbour AS high", "least(node, lowest) AS low")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbours to the lowest of them."""
     return (
-        edges.join(_lowest_neighbours(edges), "high")
+        _with_lowest(edges, "high", "low")
         .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
         .distinct()
     )

@@ -84,6 +84,17 @@ def least_texts(properties: DataFrame, code: str, name: str) -> DataFrame:
     )
 
 
+def raw_labels(properties: DataFrame, label_code: str) -> DataFrame:
+    """The ``raw_label`` of each article: the text that ``least_texts`` picks, before cleaning."""
+    chosen = F.min(F.struct(clean_text("property_text"), "property_text"))["property_text"]
+    return (
+        rows_of_code(properties, label_code)
+        .where("article_id IS NOT NULL AND property_text IS NOT NULL")
+        .groupBy("article_id")
+        .agg(chosen.alias("raw_label"))
+    )
+
+
 def pivot_properties(cleaned: DataFrame, attributes: Sequence[str] | None = None) -> DataFrame:
     """One row per article and one text column per attribute, all that occur by default.
 

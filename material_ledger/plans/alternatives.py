@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from material_ledger.functions.components import is_matched, percentage_sum
+from material_ledger.functions.labels import DECIMAL_NUMBERS
+from material_ledger.functions.text import clean_text
 from material_ledger.functions.weights import (
     GRAMS,
     QUANTITY,
@@ -15,7 +17,7 @@ from material_ledger.functions.weights import (
     round_line,
     total_kilograms,
 )
-from material_ledger.operators import composition, declarations
+from material_ledger.operators import composition, declarations, properties
 from material_ledger.operators.declarations import LINE_KEY
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
@@ -90,6 +92,36 @@ def declaration_rescaled(
     )
 
 
+def decimal_reading_impact(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Matched kilograms per country and material as declared, and with decimals read as such.
+
+    The declaration reads ``97.5%`` as 975 and ``97,5%`` as 5. Both sums here are unrounded.
+    """
+    ledger = Ledger(spark, source, settings)
+    labels = properties.raw_labels(ledger.tables["article_properties"], settings.label_code)
+    articles = ledger.declarable_articles.join(labels, "article_id").select(
+        "article_id", GRAMS, "raw_label", clean_text("raw_label").alias("composition_label")
+    )
+    as_declared = composition.parse_composition(articles, ledger.lexicon).selectExpr(
+        "article_id", GRAMS, "raw_label", "mix AS declared_mix"
+    )
+    readings = composition.parse_composition(
+        as_declared, ledger.lexicon, label="raw_label", notation=DECIMAL_NUMBERS
+    ).selectExpr("article_id", GRAMS, "stack(2, false, declared_mix, true, mix) AS (is_new, mix)")
+    lines = declarations.material_lines(readings.join(ledger.quantities, "article_id"))
+    return (
+        declarations.side_by_side(lines.where("report = 'matched'"), "weight_cg")
+        .groupBy("country_code", "material")
+        .agg(
+            F.expr("count_if(old_cg IS DISTINCT FROM new_cg) AS changed_lines"),
+            total_kilograms("old_cg").alias("declared_kg"),
+            total_kilograms("new_cg").alias("decimal_kg"),
+        )
+    )
+
+
 def weight_cap_impact(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

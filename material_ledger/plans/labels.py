@@ -98,15 +98,8 @@ def parse_sectioned_labels(
     worked out from the rest of the section.
     """
     ledger = Ledger(spark, source, settings)
-    rows = properties.rows_of_code(ledger.tables["article_properties"], settings.label_code)
-    # The same label as the declarations choose, but with its dots.
-    chosen = F.min(F.struct(clean_text("property_text"), "property_text"))["property_text"]
-    labels = (
-        rows.dropna(subset=["article_id", "property_text"])
-        .groupBy("article_id")
-        .agg(chosen.alias("label"))
-    )
-    return sections.parse_sections(labels, ledger.lexicon, "label")
+    labels = properties.raw_labels(ledger.tables["article_properties"], settings.label_code)
+    return sections.parse_sections(labels, ledger.lexicon, "raw_label")
 
 
 def scan_material_mentions(

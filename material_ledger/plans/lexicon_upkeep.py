@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from material_ledger.functions.components import is_matched
 from material_ledger.functions.text import clean_text
 from material_ledger.functions.weights import centigrams, kilograms
-from material_ledger.operators import composition, graph, ordering, properties, spelling
+from material_ledger.operators import composition, graph, ordering, properties, salting, spelling
 from material_ledger.operators.ordering import Sliced
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
@@ -86,14 +86,16 @@ def term_spelling_groups(
         )
     )
     links = spelling.single_edit_links(terms, "term_id", "term")
-    members = graph.with_components(terms, "term_id", links)
-    groups = members.groupBy("component").agg(
-        F.expr("min(struct(-article_count, term)).term AS group_term"),
-        F.count("*").alias("group_size"),
-        F.size(F.collect_set("material")).alias("group_materials"),
+    members = salting.with_group_figures(
+        graph.with_components(terms, "term_id", links),
+        key="component",
+        spread_by="term_id",
+        commonest=salting.least(F.expr("struct(-article_count, term)")),
+        group_size=salting.row_count(),
+        group_materials=salting.distinct_count("material"),
     )
-    return members.join(groups, "component").select(
-        "term", "article_count", "group_term", "group_size", "group_materials"
+    return members.selectExpr(
+        "term", "article_count", "commonest.term AS group_term", "group_size", "group_materials"
     )
 
 

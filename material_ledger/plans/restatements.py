@@ -65,14 +65,8 @@ def restate_declaration(
     parsed = composition.parse_composition(
         versions, ledger.lexicon, ["article_id", "is_new"], "label"
     )
-    compared = (
-        declarations.matched_lines(parsed.join(ledger.quantities, "article_id"))
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.expr("sum(line_cg) FILTER (WHERE NOT is_new) AS old_cg"),
-            F.expr("sum(line_cg) FILTER (WHERE is_new) AS new_cg"),
-        )
-    )
+    lines = declarations.matched_lines(parsed.join(ledger.quantities, "article_id"))
+    compared = declarations.side_by_side(lines, "line_cg")
     change_kind = (
         F.when(F.col("old_cg").isNull(), "added")
         .when(F.col("new_cg").isNull(), "removed")

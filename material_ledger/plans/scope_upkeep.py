@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from material_ledger.functions.lists import is_listed
 from material_ledger.functions.text import name_key
 from material_ledger.functions.weights import QUANTITY, gross_centigrams, total_kilograms
-from material_ledger.operators import composition, declarations, graph, spelling
+from material_ledger.operators import composition, declarations, graph, salting, spelling
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize
@@ -140,13 +140,17 @@ def supplier_identity_groups(
         )
     )
     links = graph.links_by_key(accounts.where("key != ''"), SUPPLIER_ID, "key")
-    members = graph.with_components(accounts, SUPPLIER_ID, links)
-    listed_groups = members.where("name_listed").select("component")
-    return members.select(
+    members = salting.with_group_figures(
+        graph.with_components(accounts, SUPPLIER_ID, links),
+        key="component",
+        spread_by=f"{SUPPLIER_ID}, {SUPPLIER_NAME}",
+        group_listed=salting.any_true("name_listed"),
+    )
+    return members.selectExpr(
         SUPPLIER_ID,
         SUPPLIER_NAME,
-        F.col("component").alias("group_id"),
+        "component AS group_id",
         "article_count",
         "name_listed",
-        is_listed("component", listed_groups).alias("group_listed"),
+        "group_listed",
     )

@@ -1,22 +1,4 @@
--- Decimal marks become an upper-case D, which a lower-cased text can't hold. Marks that share a
--- digit, as in 1.2.3, need the second replacement.
-WITH marked AS (
-    SELECT DISTINCT property_text,
-           replace(regexp_replace(regexp_replace(lower(property_text),
-               '([0-9])[.,]([0-9])', '\1D\2', 'g'),
-               '([0-9])[.,]([0-9])', '\1D\2', 'g'), '.', '') AS text
-    FROM article_properties
-    WHERE property_code = 'Y02'
-),
-tokens AS (
-    SELECT property_text, place,
-           regexp_extract(part, '([0-9]+(D[0-9]+)?)[\t-\r\x1c-\x20\x85\p{Z}]*%', 1) AS number,
-           trim(regexp_replace(
-               replace(part, 'D', ''), '[\p{Nd}%]+|[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS words
-    FROM marked, unnest(regexp_split_to_array(text, '[,/]')) WITH ORDINALITY AS split(part, place)
-)
 SELECT property_text,
        (row_number() OVER (PARTITION BY property_text ORDER BY place) - 1)::INT AS component_index,
-       material, if(number = '', '100', replace(number, 'D', '.'))::DOUBLE AS percentage
-FROM (SELECT *, ascii_fold(words) AS term FROM tokens) JOIN lexicon USING (term)
-WHERE is_known
+       material, percentage
+FROM decimal_components
