@@ -15,6 +15,10 @@ WHITE_SPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 # No character beyond Unicode's first two planes decomposes into ASCII.
 _NON_ASCII_CODE_POINTS = range(0x80, 0x20000)
 
+# Private-use characters. While a text is folded, the n-th stands for the n-th ASCII form that is
+# longer than one character, because ``translate`` can only replace one character by one.
+_MARKERS = range(0xE000, 0xE200)
+
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case a text and delete its dots, so that ``P.U.`` and ``pu`` compare equal."""
@@ -32,16 +36,15 @@ def fold_to_ascii(text: Column | str) -> Column:
     Spark has no normalisation function. The result for a text is that of its characters joined,
     so a lookup per character does the same without a Python worker. ASCII texts skip it.
     """
-    originals, replacements, expansions_json = _ascii_forms()
-    expansions = F.from_json(F.lit(expansions_json), "map<string, string>")
+    originals, replacements, long_forms_json = _ascii_forms()
+    long_forms = F.from_json(F.lit(long_forms_json), "array<string>")
     pieces = F.regexp_extract_all(
-        F.translate(text, originals, replacements), F.lit(r"\p{ASCII}+|\P{ASCII}"), 0
+        F.translate(text, originals, replacements),
+        F.lit(rf"\p{{ASCII}}+|[\u{_MARKERS[0]:x}-\u{_MARKERS[-1]:x}]"),
+        0,
     )
     folded = F.transform(
-        pieces,
-        lambda piece: F.when(F.ascii(piece) < 128, piece).otherwise(
-            F.try_element_at(expansions, piece)
-        ),
+        pieces, lambda piece: F.coalesce(F.get(long_forms, F.ascii(piece) - _MARKERS[0]), piece)
     )
     has_non_ascii = F.octet_length(text) > F.length(text)
     return F.coalesce(F.when(has_non_ascii, F.array_join(folded, "")), text)
@@ -64,10 +67,15 @@ def digest(text: Column | str) -> Column:
 
 @cache
 def _ascii_forms() -> tuple[str, str, str]:
-    """Characters with a one-character ASCII form, those forms, and the longer forms as JSON."""
-    single, longer = {}, {}
+    """The two arguments of ``translate``, and the forms that the markers stand for as JSON."""
+    replacements, long_forms = {}, []
     for character in filter(unicodedata.decomposition, map(chr, _NON_ASCII_CODE_POINTS)):
         form = "".join(filter(str.isascii, unicodedata.normalize("NFKD", character)))
-        if form:
-            (single if len(form) == 1 else longer)[character] = form
-    return "".join(single), "".join(single.values()), json.dumps(longer, ensure_ascii=False)
+        if len(form) == 1:
+            replacements[character] = form
+        elif form:
+            replacements[character] = chr(_MARKERS[len(long_forms)])
+            long_forms.append(form)
+    # Markers that a text already holds have no replacement, and so are deleted.
+    originals = "".join([*replacements, *map(chr, _MARKERS)])
+    return originals, "".join(replacements.values()), json.dumps(long_forms)

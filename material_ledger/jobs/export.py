@@ -19,7 +19,7 @@ _FOLDERS = ("report", "country_code")
 
 # RFC 4180 quoting. A null is an empty field, and an empty text is a pair of quotes.
 _DIALECT = {"header": "true", "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
-_CSV = FileFormat(
+CSV = FileFormat(
     "csv",
     write_options={
         **_DIALECT,
@@ -59,7 +59,7 @@ def export_lines(lines: DataFrame, target: str) -> DataFrame:
 
 def exported_files(spark: SparkSession, target: str) -> StoredTable:
     """The export in a folder; its ``current_folders`` say where the files to hand over are."""
-    return StoredTable(spark, target, partition_by=_FOLDERS, file_format=_CSV)
+    return StoredTable(spark, target, partition_by=_FOLDERS, file_format=CSV)
 
 
 def _compare(written: DataFrame, read_back: DataFrame) -> None:

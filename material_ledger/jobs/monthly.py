@@ -45,7 +45,7 @@ def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None
     progress = table.progress()
     applied = datetime.fromisoformat(progress) if progress else None
     waiting = loads.loaded_between(facts, applied, until)
-    last_load, first_day = waiting.agg(F.max("loaded_at"), F.min("date_date")).first()
+    last_load, first_day = waiting.agg(F.max(loads.load_time()), F.min("date_date")).first()
     if first_day is not None:
         table.add_to(
             _monthly_sums(loads.loaded_between(facts, applied, last_load)),

@@ -109,7 +109,10 @@ def _parts_in_context(ledger: Ledger) -> DataFrame:
 
 
 def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The ``likeness``, up to 1, of each term to the spellings that are near it or a word of it."""
+    """The ``likeness``, up to 1, of each term to the spellings that are near it or a word of it.
+
+    One of many words is easily near a spelling by chance, so its errors count more heavily.
+    """
     pieces = terms.selectExpr(
         "term", "explode(array_union(array(term), regexp_extract_all(term, '[a-z]{3,}', 0))) AS text"
     )
@@ -121,7 +124,7 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
             "term",
             "material",
             "double(NULL) AS by_context",
-            "pow(1 - distance / length(text), 2) AS likeness",
+            "pow(1 - distance / length(text), if(text = term, 1, 3)) AS likeness",
         )
     )
 

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def load_time() -> Column:
+    """``loaded_at`` without a zone, so that a collected value isn't moved to Python's own zone."""
+    return F.col("loaded_at").cast("timestamp_ntz")
+
+
 def loaded_before(moment: datetime) -> Column:
     """Whether a row had arrived before that moment."""
     return F.col("loaded_at") < _instant(moment)
@@ -24,7 +29,7 @@ def loaded_between(rows: DataFrame, after: datetime | None, until: datetime | No
 
 def even_cuts(rows: DataFrame, stretches: int) -> list[datetime]:
     """The moments that divide the time from first to last load evenly; none without rows."""
-    first, last = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    first, last = rows.agg(F.min(load_time()), F.max(load_time())).first()
     if first is None:
         return []
     return [first + (last - first) * cut / stretches for cut in range(1, stretches)]
