@@ -116,6 +116,8 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
     pieces = terms.selectExpr(
         "term", "explode(array_union(array(term), regexp_extract_all(term, '[a-z]{3,}', 0))) AS text"
     )
+    # Swapped letters are two edits, but one typing error.
+    errors = "distance / if(sort_array(split(text, '')) = sort_array(split(spelling, '')), 2, 1)"
     visible = spellings.where(~_is_hidden("spelling", "material"))
     return (
         spelling.near_pairs(pieces, "text", visible, "spelling", MAX_TYPING_ERRORS)
@@ -124,7 +126,7 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
             "term",
             "material",
             "double(NULL) AS by_context",
-            "pow(1 - distance / length(text), if(text = term, 1, 3)) AS likeness",
+            f"pow(1 - {errors} / length(text), if(text = term, 1, 3)) AS likeness",
         )
     )
 

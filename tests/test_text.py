@@ -20,7 +20,8 @@ def folded(text: str) -> str:
 
 
 def apply(spark, function, texts: list[str | None]) -> list:
-    rows = spark.createDataFrame(pa.table({"text": texts}))
+    # Without ``coalesce`` Spark would work local rows out while planning, not in a task.
+    rows = spark.createDataFrame(pa.table({"text": texts})).coalesce(1)
     return [row[0] for row in rows.select(function("text")).collect()]
 
 
