@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from material_ledger.jobs.parallel import run_for_each
 from material_ledger.operators import (
     allocation,
     audits,
@@ -15,6 +14,7 @@ from material_ledger.operators import (
     properties,
     volumes,
 )
+from material_ledger.parallel import run_together
 from material_ledger.plans.ledger import DECLARATION_TABLES, Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize, scratch_path
@@ -46,7 +46,8 @@ def annual_declaration_run(
         table.replace(outputs[name])
         return _describe(name, table.read())
 
-    return reduce(DataFrame.unionByName, run_for_each(spark, store, outputs))
+    stored = run_together(spark, *(partial(store, name) for name in outputs))
+    return reduce(DataFrame.unionByName, stored)
 
 
 def annual_outputs(ledger: Ledger) -> dict[str, DataFrame]:

@@ -33,7 +33,7 @@ def incremental_monthly_quantities(
 def monthly_table(spark: SparkSession, target: str) -> StoredTable:
     """Row counts and quantities per article, country and month, divided by month."""
     keys = ["article_id", "country_code", "month_start"]
-    return StoredTable(spark, target, keys, partition_by=["month_start"])
+    return StoredTable(spark, target, keys, partition_by=["month_start"], rebalance=True)
 
 
 def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None = None) -> None:
@@ -53,7 +53,7 @@ def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None
             within=F.col("month_start") >= first_day.replace(day=1),
         )
     elif not table.exists():
-        table.replace(_monthly_sums(facts.limit(0)))
+        table.replace(_monthly_sums(waiting))
 
 
 def _monthly_sums(facts: DataFrame) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from material_ledger.jobs.parallel import run_for_each
 from material_ledger.operators import validation
+from material_ledger.parallel import run_together
 from material_ledger.settings import DEFAULTS, Settings
-from material_ledger.sources.schemas import COLUMNS
+from material_ledger.sources.schemas import COLUMNS, conform
 from material_ledger.sources.scratch import scratch_path
 from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source, Tables, open_tables
@@ -27,7 +28,8 @@ def validate_sources(
     in one pass and one commit, so no row can be in both or in neither. Later jobs find them
     with :func:`accepted_tables` and :func:`quarantined_rows`.
     """
-    tables = open_tables(spark, source, verify=True).require(*CHECKED_TABLES)
+    opened = open_tables(spark, source, verify=True)
+    tables = {name: conform(opened[name], name, complete=True) for name in CHECKED_TABLES}
     target = target or scratch_path(spark, "validation")
     rules = {
         "article_day": validation.FACT_RULES | validation.CATALOGUE_RULE,
@@ -48,7 +50,8 @@ def validate_sources(
         table.replace(checked)
         return _count_failures(name, table.read(), rules[name])
 
-    return reduce(DataFrame.unionByName, run_for_each(spark, check, CHECKED_TABLES))
+    counts = run_together(spark, *(partial(check, name) for name in CHECKED_TABLES))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def accepted_tables(spark: SparkSession, source: Source, target: str) -> Tables:
@@ -73,8 +76,10 @@ def _count_failures(name: str, checked: DataFrame, rules: Mapping[str, str]) ->
     counts = ", ".join(
         f"'{rule}', count_if(array_contains(broken_rules, '{rule}'))" for rule in rules
     )
-    return (
-        checked.selectExpr("count(*) AS checked_rows", f"map({counts}) AS failures")
-        .selectExpr("checked_rows", "explode(failures) AS (rule_name, failed_rows)")
-        .selectExpr(f"'{name}' AS table_name", "rule_name", "checked_rows", "failed_rows")
+    failures = checked.where("status = 'quarantine'").selectExpr(f"map({counts}) AS per_rule")
+    return failures.selectExpr("explode(per_rule) AS (rule_name, failed_rows)").select(
+        F.lit(name).alias("table_name"),
+        "rule_name",
+        checked.agg(F.count("*")).scalar().alias("checked_rows"),
+        "failed_rows",
     )

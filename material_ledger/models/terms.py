@@ -51,11 +51,9 @@ def learn_term_materials(
                 "term", "predicted AS material", "confidence AS by_context", "0D AS likeness"
             )
         )
+    score = (F.zeroifnull(F.avg("by_context")) + CONTEXT_FLOOR) * SPELLING_ODDS ** F.max("likeness")
     scores = evidence.groupBy("term", "material").agg(
-        F.expr("if(max(likeness) > 0, 'spelling', 'context') AS basis"),
-        F.expr(
-            f"(coalesce(avg(by_context), 0) + {CONTEXT_FLOOR}) * pow({SPELLING_ODDS}, max(likeness))"
-        ).alias("score"),
+        score.alias("score"), F.expr("if(max(likeness) > 0, 'spelling', 'context') AS basis")
     )
     verdicts = scores.groupBy("term").agg(
         F.max(F.struct("score", "material", "basis")).alias("best"), F.sum("score").alias("total")
@@ -113,9 +111,8 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
 
     One of many words is easily near a spelling by chance, so its errors count more heavily.
     """
-    pieces = terms.selectExpr(
-        "term", "explode(array_union(array(term), regexp_extract_all(term, '[a-z]{3,}', 0))) AS text"
-    )
+    words = "regexp_extract_all(term, '[a-z]{3,}', 0)"
+    pieces = terms.selectExpr("term", f"explode(array_union(array(term), {words})) AS text")
     # Swapped letters are two edits, but one typing error.
     errors = "distance / if(sort_array(split(text, '')) = sort_array(split(spelling, '')), 2, 1)"
     visible = spellings.where(~_is_hidden("spelling", "material"))

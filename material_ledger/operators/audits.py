@@ -23,7 +23,7 @@ def matched_audit(matched: DataFrame) -> DataFrame:
 
 
 def unmatched_audit(unmatched: DataFrame) -> DataFrame:
-    """What is needed to chase a missing or unreadable label and to judge how much it matters."""
+    """What is needed to chase a missing or unreadable label and to see how much it matters."""
     return unmatched.select(
         "article_id",
         "composition_label",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.functions.components import is_matched
@@ -115,13 +115,17 @@ def declaration_totals(lines: DataFrame) -> DataFrame:
 
     The quantity counts an article's units once for each of its lines.
     """
-    totals = lines.groupBy("report").agg(
-        F.count("*").alias("line_count"),
-        kilograms(F.sum("line_cg")).alias("total_weight"),
-        F.sum(QUANTITY).alias("total_net_despatch"),
-    )
-    reports = lines.sparkSession.tvf.explode(F.lit(list(REPORTS))).toDF("report")
-    return reports.join(totals, "report", "left").fillna(0, ["line_count"])
+
+    def totals_of(report: str) -> Column:
+        own = f"FILTER (WHERE report = '{report}')"
+        return F.struct(
+            F.lit(report).alias("report"),
+            F.expr(f"count(*) {own} AS line_count"),
+            kilograms(F.expr(f"sum(line_cg) {own}")).alias("total_weight"),
+            F.expr(f"sum({QUANTITY}) {own} AS total_net_despatch"),
+        )
+
+    return lines.agg(F.array(*map(totals_of, REPORTS)).alias("totals")).selectExpr("inline(totals)")
 
 
 def _with_total_weight(lines: DataFrame, *columns: str) -> DataFrame:

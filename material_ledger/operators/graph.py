@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from material_ledger.operators import salting
 from material_ledger.sources.scratch import materialize
 
+# A node with more neighbours than this is spread over several tasks.
+MAX_NEIGHBOURS_PER_TASK = 100_000
+
+_AddLowest = Callable[[DataFrame], DataFrame]
+
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``: the least node that a row's node is connected to, itself included.
@@ -15,55 +22,64 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes. The large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), alternate until every component is a
     star around its least node. A chain about halves with each pass, and the number of links
-    never grows. Neighbours are salted and never collected, so a hub may have any size.
+    never grows.
     """
     edges = materialize(_directed(links))
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    centres = edges.selectExpr(f"high AS {node}", "low AS component")
+    while True:
+        is_star_forest, most_neighbours = _inspect(edges)
+        if is_star_forest:
+            break
+        add_lowest = _lowest_by_salts if most_neighbours > MAX_NEIGHBOURS_PER_TASK else _lowest
+        edges = materialize(_small_star(_large_star(edges, add_lowest), add_lowest))
+    centres = edges.toDF(node, "component")
     return rows.join(centres, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def links_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
     """Link the nodes that share a key: each to the least of them, instead of all pairs."""
-    return _with_lowest(keyed.select(key, node), key, node).select(node, "lowest")
+    pairs = keyed.select(key, node).toDF("node", "neighbour")
+    return _lowest_by_salts(pairs).select("neighbour", "lowest")
 
 
 def _directed(links: DataFrame) -> DataFrame:
-    """Each link once, from its higher to its lower node."""
+    """Each link once, from a ``node`` to its lower ``neighbour``."""
     ends = links.toDF("a", "b").where("a != b")
-    return ends.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    return ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
-def _with_lowest(pairs: DataFrame, key: str, node: str) -> DataFrame:
-    return salting.with_group_figures(pairs, key, node, lowest=salting.least(node))
+def _inspect(edges: DataFrame) -> tuple[bool, int | None]:
+    """Whether no node has a lower neighbour besides any other, and the greatest degree."""
+    degrees = _both_ways(edges).groupBy("node").agg(
+        F.count("*").alias("degree"), F.expr("bool_or(neighbour < node) AS has_lower")
+    )
+    return degrees.selectExpr("count_if(has_lower AND degree > 1) = 0", "max(degree)").first()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, add_lowest: _AddLowest) -> DataFrame:
     """Tie each node's higher neighbours to the lowest of itself and its neighbours."""
-    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
     return (
-        _with_lowest(both_ways, "node", "neighbour")
+        add_lowest(_both_ways(edges))
         .where("neighbour > node")
-        .selectExpr("neighbour AS high", "least(node, lowest) AS low")
+        .selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, add_lowest: _AddLowest) -> DataFrame:
     """Tie each node and all of its lower neighbours to the lowest of them."""
     return (
-        _with_lowest(edges, "high", "low")
-        .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+        add_lowest(edges)
+        .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
         .distinct()
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    return (
-        edges.selectExpr("stack(2, high, true, low, false) AS (node, points_down)")
-        .groupBy("node")
-        .agg(F.expr("bool_or(points_down) AND count(*) > 1 AS unsettled"))
-        .where("unsettled")
-        .isEmpty()
-    )
+def _lowest(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node")))
+
+
+def _lowest_by_salts(pairs: DataFrame) -> DataFrame:
+    return salting.with_group_figures(pairs, "node", "neighbour", lowest=salting.least("neighbour"))

@@ -50,6 +50,7 @@ class Sliced:
     def measure(self, **measures: Measure) -> Sliced:
         """Add one column per measure."""
         cell = [*self.keys, _SLICE]
+        # This window sees one row per slice, so it stays small even without keys.
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         within = Window.partitionBy(*cell).orderBy(*self.order)
         carried = (

@@ -54,7 +54,9 @@ def single_edit_links(terms: DataFrame, node: str, text: str) -> DataFrame:
     text gives patterns of bounded size.
     """
     blocks = terms.selectExpr(
-        f"{node} AS node", f"{text} AS text", f"explode(sequence(0, length({text}), {_BLOCK})) AS at"
+        f"{node} AS node",
+        f"{text} AS text",
+        f"explode(sequence(0, length({text}), {_BLOCK})) AS at",
     ).selectExpr("*", "explode(array(0, 1)) AS left_out")
     cores = blocks.selectExpr(
         "node",

@@ -78,7 +78,8 @@ def country_sums(countries: Sequence[str], measures: Sequence[str]) -> Column:
 
 def per_country(rows: DataFrame) -> DataFrame:
     """Turn the array ``countries`` into one row for each country that had facts."""
-    return rows.selectExpr("*", "inline_outer(countries)").where("occurs").drop("countries", "occurs")
+    all_countries = rows.selectExpr("*", "inline_outer(countries)")
+    return all_countries.where("occurs").drop("countries", "occurs")
 
 
 def net_quantities(facts: DataFrame, *keys: Column | str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from material_ledger.functions.components import components_text
 from material_ledger.functions.labels import DECIMAL_NUMBERS
-from material_ledger.functions.text import ascii_words, clean_text, digest
+from material_ledger.functions.text import ascii_words, digest
 from material_ledger.operators import composition, mentions, properties, sections
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings

@@ -114,6 +114,7 @@ def approx_frequent_labels(
         .select(clean_text("property_text").alias("label"))
     )
     sketch = labels.freqItems(["label"], support=1 / (2 * one_in)).toDF("labels")
+    # The sketch holds at most one label per counter, whatever the size of the table.
     candidates = F.broadcast(sketch.selectExpr("explode(labels) AS composition_label"))
     return (
         labels.join(candidates, F.expr("label = composition_label"))

@@ -79,7 +79,8 @@ text_tokens AS (
     SELECT text, (place - 1)::INT AS part_index,
            nullif(regexp_extract(part, '([0-9]+)%', 1), '')::HUGEINT AS stated,
            trim(regexp_replace(part, '[\p{Nd}%]+|[\t-\r\x1c-\x20\x85\p{Z}]+', ' ', 'g')) AS words
-    FROM (SELECT property_text AS text FROM cleaned UNION SELECT composition_label FROM label_edits),
+    FROM (SELECT property_text AS text FROM cleaned
+          UNION SELECT composition_label FROM label_edits),
          unnest(regexp_split_to_array(text, '[,/]')) WITH ORDINALITY AS split(part, place)
 ),
 text_parts AS (

@@ -12,12 +12,17 @@ RECOMMENDED_SETTINGS = {
     # spreading over more tasks than Spark would by itself.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.files.openCostInBytes": "1m",
+    # Reports share most of their stages; these let them share the compiled code too.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(master: str | None = None, extra: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, extra: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without a master, that of ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("material-ledger")
     if master:

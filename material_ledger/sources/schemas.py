@@ -60,6 +60,12 @@ _CONVERTIBLE = {
     "timestamp_ntz": {"timestamp"},
 }
 
+# These may also be stored with fractions, and are then read as doubles.
+_MEASURES = {"actualised_sales_qty", "net_despatch_qty", "article_gross_weight_num"}
+
+# Only the jobs that follow loads need this column, so the others work without it.
+_OPTIONAL = {"loaded_at"}
+
 
 class SchemaError(ValueError):
     """An input table lacks a needed column or holds it in an unusable type."""
@@ -70,17 +76,23 @@ def ddl(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give exactly the declared columns and types, or name everything that stands in the way."""
+def conform(rows: DataFrame, table: str, complete: bool = False) -> DataFrame:
+    """Give the declared columns in their types, or name everything that stands in the way.
+
+    With ``complete``, the optional columns must be there too.
+    """
     stored = {name.lower(): kind for name, kind in rows.dtypes}
-    problems = []
+    casts, problems = [], []
     for name, kind in COLUMNS[table].items():
         if name not in stored:
-            problems.append(f"column {name} is missing")
-        elif stored[name] != kind and stored[name] not in _CONVERTIBLE.get(kind, ()):
+            if complete or name not in _OPTIONAL:
+                problems.append(f"column {name} is missing")
+        elif stored[name] == kind or stored[name] in _CONVERTIBLE.get(kind, ()):
+            casts.append(f"CAST({name} AS {kind}) AS {name}")
+        elif name in _MEASURES and stored[name].startswith(("decimal", "float", "double")):
+            casts.append(f"CAST({name} AS double) AS {name}")
+        else:
             problems.append(f"column {name} is {stored[name]}, expected {kind}")
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    return rows.selectExpr(
-        *(f"CAST({name} AS {kind}) AS {name}" for name, kind in COLUMNS[table].items())
-    )
+    return rows.selectExpr(*casts)

@@ -49,12 +49,17 @@ class _Commit:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. ``keys`` identify the rows that a merge replaces; nulls are equal."""
+    """A table in a folder.
+
+    ``keys`` identify the rows that a merge replaces; nulls are equal. ``rebalance`` spends a
+    shuffle on writing few, evenly sized files, which pays when there are many partitions.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    rebalance: bool = False
     file_format: FileFormat = FileFormat()
 
     def exists(self) -> bool:
@@ -166,6 +171,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:08d}-{uuid4().hex[:8]}"
         form = self.file_format
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition_by)
         writer = rows.write.partitionBy(*self.partition_by) if self.partition_by else rows.write
         writer.save(f"{self.path}/{name}", form.name, **form.write_options)
         return name

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from material_ledger.functions.weights import GRAMS, QUANTITY, total_kilograms
 from material_ledger.operators import changes, composition, declarations, volumes
+from material_ledger.operators.composition import Lexicon
+from material_ledger.parallel import run_together
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize, scratch_path
@@ -24,15 +26,19 @@ def stream_matched_declaration(
     to a whole period's weight and never to one batch's share of it.
     """
     target = target or scratch_path(spark, "declaration-stream")
-    mixes = materialize(Ledger(spark, source, settings).declarable_mixes)
+    mixes, feed = run_together(
+        spark,
+        lambda: materialize(Ledger(spark, source, settings).declarable_mixes),
+        lambda: open_feed(spark, source, "article_day", target),
+    )
     table = StoredTable(spark, f"{target}/lines", keys=declarations.LINE_KEY)
 
-    def update_lines(quantities: DataFrame) -> None:
-        lines = declarations.material_lines(mixes.join(quantities, "article_id"))
+    def update_lines(changed: DataFrame) -> None:
+        lines = declarations.material_lines(mixes.join(changed, "article_id"))
         table.merge(declarations.line_figures(lines))
 
-    facts = volumes.in_period(open_feed(spark, source, "article_day", target), settings)
-    for_each_update(volumes.net_quantities(facts, "country_code"), target, update_lines)
+    quantities = volumes.net_quantities(volumes.in_period(feed, settings), "country_code")
+    for_each_update(quantities, target, update_lines)
     return table.read()
 
 
@@ -47,36 +53,24 @@ def stream_totals_under_relabelling(
     """
     target = target or scratch_path(spark, "relabelling-stream")
     ledger = Ledger(spark, source, settings)
-    originals = materialize(
-        ledger.with_compositions(ledger.declarable_articles).select("article_id", GRAMS, "mix")
+    parsed = ledger.with_compositions(ledger.declarable_articles)
+    originals, fact_feed, edit_feed = run_together(
+        spark,
+        lambda: materialize(parsed.select("article_id", GRAMS, "mix")),
+        lambda: open_feed(spark, source, "article_day", target),
+        lambda: open_feed(spark, source, "property_changes", target),
     )
-    stored_articles = StoredTable(spark, f"{target}/articles", keys=["article_id"])
+    articles = StoredTable(spark, f"{target}/articles", keys=["article_id"])
     totals = StoredTable(spark, f"{target}/totals")
 
-    def update_totals(articles: DataFrame) -> None:
-        labels = articles.where("edit.change_id IS NOT NULL").select("article_id", "edit.*")
-        edited = composition.parse_composition(labels, ledger.lexicon)
-        stored_articles.merge(
-            originals.join(articles, "article_id")
-            .join(edited.selectExpr("article_id", "mix AS edited_mix"), "article_id", "left")
-            .selectExpr("article_id", GRAMS, "coalesce(edited_mix, mix) AS mix", "countries")
-        )
-        lines = declarations.material_lines(volumes.per_country(stored_articles.read()))
-        totals.replace(
-            lines.where("report = 'matched'")
-            .groupBy("country_code", "material")
-            .agg(
-                F.count("*").alias("article_count"),
-                total_kilograms("line_cg").alias("total_weight"),
-            )
-        )
+    def update_totals(changed: DataFrame) -> None:
+        articles.merge(_with_current_mix(changed, originals, ledger.lexicon))
+        totals.replace(_material_totals(articles.read()))
 
-    facts = volumes.in_period(open_feed(spark, source, "article_day", target), settings)
-    edits = changes.label_edits(
-        open_feed(spark, source, "property_changes", target), settings.label_code
-    )
+    edits = changes.label_edits(edit_feed, settings.label_code)
     per_article = (
-        facts.unionByName(edits, allowMissingColumns=True)
+        volumes.in_period(fact_feed, settings)
+        .unionByName(edits, allowMissingColumns=True)
         .groupBy("article_id")
         .agg(
             volumes.country_sums(settings.countries, [QUANTITY]),
@@ -85,3 +79,21 @@ def stream_totals_under_relabelling(
     )
     for_each_update(per_article, target, update_totals)
     return totals.read()
+
+
+def _with_current_mix(changed: DataFrame, originals: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The declarable ones of the changed articles, with the mix of their latest label."""
+    labels = changed.where("edit.change_id IS NOT NULL").select("article_id", "edit.*")
+    edited = composition.parse_composition(labels, lexicon)
+    return (
+        originals.join(changed, "article_id")
+        .join(edited.selectExpr("article_id", "mix AS edited_mix"), "article_id", "left")
+        .selectExpr("article_id", GRAMS, "coalesce(edited_mix, mix) AS mix", "countries")
+    )
+
+
+def _material_totals(articles: DataFrame) -> DataFrame:
+    lines = declarations.material_lines(volumes.per_country(articles.where("size(mix) > 0")))
+    return lines.groupBy("country_code", "material").agg(
+        F.count("*").alias("article_count"), total_kilograms("line_cg").alias("total_weight")
+    )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from material_ledger.functions.weights import QUANTITY
-from material_ledger.jobs.parallel import run_for_each
 from material_ledger.operators import validation, volumes
+from material_ledger.parallel import run_together
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import scratch_path
 from material_ledger.sources.tables import Source
@@ -46,8 +46,9 @@ def stream_route_daily_facts(
         stored = spark.read.schema(rows.schema).parquet(f"{target}/{name}")
         return stored.select("route", "loaded_at", QUANTITY)
 
+    accepted, rejected = run_together(spark, *(partial(append, name) for name in sinks))
     return (
-        reduce(DataFrame.unionByName, run_for_each(spark, append, sinks))
+        accepted.unionByName(rejected)
         .groupBy("route", F.expr("trunc(CAST(loaded_at AS date), 'month') AS load_month"))
         .agg(F.count("*").alias("row_count"), F.zeroifnull(F.sum(QUANTITY)).alias(QUANTITY))
     )

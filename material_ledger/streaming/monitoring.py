@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from material_ledger.functions.components import is_matched, lacks_label
-from material_ledger.functions.weights import GRAMS, QUANTITY, centigrams, kilograms, lacks_weight
+from material_ledger.functions.weights import QUANTITY, centigrams, kilograms, lacks_weight
 from material_ledger.operators import volumes
+from material_ledger.parallel import run_together
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize, scratch_path
@@ -28,15 +29,19 @@ def stream_weekly_material_weight(
     """
     target = target or scratch_path(spark, "weekly-stream")
     ledger = Ledger(spark, source, settings)
-    mixes = materialize(ledger.mixes(ledger.articles))
+    mixes, feed = run_together(
+        spark,
+        lambda: materialize(ledger.mixes(ledger.articles)),
+        lambda: open_feed(spark, source, "article_day", target),
+    )
     table = StoredTable(spark, f"{target}/weeks", keys=_WEEK_KEY)
 
     def add_batch(facts: DataFrame, number: int) -> None:
         if table.progress() != number:
             table.add_to(_weekly_weights(facts, mixes), progress=number)
 
-    facts = volumes.in_countries(open_feed(spark, source, "article_day", target), settings)
-    for_each_batch(facts.where("date_date IS NOT NULL"), target, add_batch)
+    dated = volumes.in_countries(feed, settings).where("date_date IS NOT NULL")
+    for_each_batch(dated, target, add_batch)
     return table.read().select(
         *_WEEK_KEY,
         kilograms("sent_cg").alias("sent_kg"),
@@ -56,8 +61,11 @@ def stream_unmatched_worklist(
         .when(lacks_weight(), "no_weight")
         .otherwise("none")
     )
-    reasons = materialize(
-        ledger.with_compositions(ledger.articles).select("article_id", reason.alias("reason"))
+    parsed = ledger.with_compositions(ledger.articles)
+    reasons, feed = run_together(
+        spark,
+        lambda: materialize(parsed.select("article_id", reason.alias("reason"))),
+        lambda: open_feed(spark, source, "article_day", target),
     )
     table = StoredTable(spark, f"{target}/worklist", keys=["article_id"])
 
@@ -66,7 +74,7 @@ def stream_unmatched_worklist(
         table.merge(entries.fillna("unknown_article", ["reason"]).where("reason != 'none'"))
 
     movements = (
-        volumes.in_period(open_feed(spark, source, "article_day", target), settings)
+        volumes.in_period(feed, settings)
         .where("article_id IS NOT NULL")
         .groupBy("article_id")
         .agg(

@@ -28,7 +28,18 @@ _LABELS = [
     "100% katoen, " + "lange uitleg " * 12,
     "100% katoen, " + "lange uitleg " * 11 + "lange uitleh",
 ]
-_DESCRIPTIONS = ["", None, ' "a", b\\', "x\r\ny\rz\n", "\\N", "null", "#1 \t", "\ufeffé棉", '""', "\x00"]
+_DESCRIPTIONS = [
+    "",
+    None,
+    ' "a", b\\',
+    "x\r\ny\rz\n",
+    "\\N",
+    "null",
+    "#1 \t",
+    "\ufeffé棉",
+    '""',
+    "\x00",
+]
 _SUPPLIERS = [
     (1, "Voorbeeld B.V."),
     (2, "VOORBEELD bv"),

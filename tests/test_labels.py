@@ -147,6 +147,7 @@ def test_mentions_are_whole_words_anywhere_in_a_text(spark, tmp_path):
 def test_standard_lexicon_stands_in_for_the_two_tables(spark, tmp_path):
     source = write_tables(tmp_path, article_properties=[label(1, "70% cashmere, 30% hennep")])
     tables = with_standard_lexicon(spark, Tables.from_parquet(spark, source))
-    assert labels.parse_composition(spark, tables).first().components == "kasjmier - 70; hennep - 30"
+    reading = labels.parse_composition(spark, tables).first()
+    assert reading.components == "kasjmier - 70; hennep - 30"
     aliases = [row.alias for row in tables["material_aliases"].collect()]
     assert len(set(aliases)) == len(aliases)

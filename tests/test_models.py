@@ -104,7 +104,8 @@ def test_forecast_is_no_worse_than_both_plain_ones(spark, medium_data):
 
 
 def test_forecast_ignores_the_year_it_forecasts(spark, tmp_path):
-    steady = [fact(1, 10, f"{year}-{month:02}-01") for year in (2024, 2025) for month in range(1, 13)]
+    months = [f"{year}-{month:02}-01" for year in (2024, 2025) for month in range(1, 13)]
+    steady = [fact(1, 10, day) for day in months]
     source = write_tables(
         tmp_path,
         articles=[article(1), article(2), article(3)],

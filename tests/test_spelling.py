@@ -55,7 +55,9 @@ def test_single_edits_are_linked_at_every_place_of_short_and_long_texts(spark):
     assert least_connected(range(len(texts)), found) == least_connected(range(len(texts)), expected)
 
 
-def test_components_of_long_chains_a_hub_and_lone_nodes(spark):
+@pytest.mark.parametrize("neighbours_per_task", [500, 5000])
+def test_components_of_long_chains_a_hub_and_lone_nodes(spark, monkeypatch, neighbours_per_task):
+    monkeypatch.setattr(graph, "MAX_NEIGHBOURS_PER_TASK", neighbours_per_task)
     shuffled = random.Random(4).sample(range(100, 300), 200)
     links = [
         *pairwise(range(-20, 100)),

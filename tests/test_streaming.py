@@ -42,7 +42,8 @@ def test_a_single_file_is_replayed_once_in_several_batches(spark, small_data, ta
 def test_declaration_rounds_whole_periods_across_a_stop(spark, source, target, committed):
     with stopped_at_commit(committed=committed):
         declaration.stream_matched_declaration(spark, source, target=target)
-    deliver(source, "article_day", [fact(1, 1), fact(1, 3, country="BE"), fact(1, -3, country="BE")])
+    sent_and_returned = [fact(1, 3, country="BE"), fact(1, -3, country="BE")]
+    deliver(source, "article_day", [fact(1, 1), *sent_and_returned])
     assert_rows(
         declaration.stream_matched_declaration(spark, source, target=target),
         [(1, "NL", "wol", 2, 0.01), (1, "BE", "wol", 0, 0.0)],

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from material_ledger import Settings
+from material_ledger import Settings, Tables
 from material_ledger.plans import attributes, base_table, declarations, shares
 from tests.builders import article, attribute, fact, label, write_tables
 from tests.compare import assert_rows
@@ -133,13 +134,21 @@ def test_period_countries_model_and_scope_are_settings(spark, source):
     assert_rows(lines, [(4, "DE", "katoen", 8, 2.0)])
 
 
+def test_facts_may_have_fractions_and_lack_load_times(spark, source):
+    tables = Tables.from_parquet(spark, source)
+    eighths = F.expr("CAST(net_despatch_qty / 8 AS decimal(10, 3))")
+    facts = tables["article_day"].drop("loaded_at").withColumn("net_despatch_qty", eighths)
+    lines = declarations.matched_declaration(spark, tables.replacing(article_day=facts))
+    assert_rows(lines.where("article_id = 3").select(*LINE), [(3, "NL", "wol", 1.25, 0.13)])
+
+
 def test_an_empty_scope_list_declares_nothing(spark, source):
     totals = declarations.declaration_totals(spark, source, Settings(scope_suppliers=()))
     assert_rows(totals, [("matched", 0, None, None), ("unmatched", 0, None, None)])
 
 
 def test_many_material_codes_are_joined_instead_of_listed(spark, tmp_path):
-    rows = [attribute(1, f"R{code}", name, "wol") for code in range(600) for name in ("Material", "")]
+    rows = [attribute(1, f"R{i}", name, "wol") for i in range(600) for name in ("Material", "")]
     rows += [attribute(1, "Y02", None, "wol"), attribute(1, "K01", "Kleur", "rood")]
     source = write_tables(tmp_path, article_properties=rows)
     assert attributes.select_properties(spark, source).count() == 1201
