@@ -41,13 +41,13 @@ def validate_sources(
         rows = tables[name]
         if name != "articles":
             rows = validation.flag_unknown_articles(rows, tables["articles"])
-        checked = validation.with_broken_rules(rows, rules[name]).selectExpr(
-            *COLUMNS[name],
-            "broken_rules",
-            "if(size(broken_rules) = 0, 'accepted', 'quarantine') AS status",
-        )
+        status = F.when(validation.breaks_any(rules[name]), "quarantine").otherwise("accepted")
         table = _checked_table(spark, target, name)
-        table.replace(checked)
+        table.replace(
+            rows.withColumn("status", status).select(
+                *COLUMNS[name], validation.broken_rules(rules[name]), "status"
+            )
+        )
         return _count_failures(name, table.read(), rules[name])
 
     counts = run_together(spark, *(partial(check, name) for name in CHECKED_TABLES))

@@ -8,7 +8,7 @@ one row per country, material and month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from material_ledger.functions.weights import kilograms
@@ -20,7 +20,7 @@ from material_ledger.sources.tables import Source
 # A month above this multiple of its year's mean is taken for a bulk order, not for the season.
 MAX_SEASONAL_RATIO = 3
 # The common season weighs as much as this many readings of a material's own.
-COMMON_SEASON_WEIGHT = 4
+COMMON_SEASON_SAY = 4
 # The part of last year's growth that is expected again, and the most that is believed.
 GROWTH_DAMPING = 0.5
 MAX_GROWTH_FACTOR = 1.5
@@ -35,69 +35,68 @@ def forecast_material_weight(
     """
     year = settings.year
     ledger = Ledger(spark, source, settings.for_years(year - 1, year + 1))
-    years = {"earlier": year - 1, "last": year, "next": year + 1}
-    months = (
-        monthly_series(ledger)
-        .groupBy(*SERIES, F.month("month_start").alias("month"))
-        .agg(
-            *(
-                F.expr(f"sum(if(year(month_start) = {number}, weight_cg, 0)) AS {name}_cg")
-                for name, number in years.items()
-            ),
-            F.expr(f"bool_or(has_facts AND year(month_start) <= {year}) AS has_history"),
+    months = monthly_series(ledger).withColumn("is_history", F.year("month_start") <= year)
+
+    own = Window.partitionBy(*SERIES)
+    in_time = own.orderBy("month_start")
+    last_level = F.lag("level", 12).over(in_time)
+    full_earlier_level = F.lag(F.expr("if(say = 1, level, NULL)"), 24).over(in_time)
+    coming = (
+        _with_season(_with_level(months))
+        .withColumns(
+            {
+                "last_year_cg": F.lag("weight_cg", 12).over(in_time),
+                "last_level": last_level,
+                "own_growth": last_level / full_earlier_level,
+                "has_history": F.expr("bool_or(has_facts AND is_history)").over(own),
+            }
         )
-        .withColumn("has_history", F.bool_or("has_history").over(Window.partitionBy(*SERIES)))
-        .where("has_history")
+        .where("has_history AND NOT is_history")
     )
-    return with_forecast(months).select(
+    return coming.select(
         *SERIES,
-        F.expr(f"make_date({year + 1}, month, 1) AS month_start"),
-        kilograms("last_cg").alias("last_year_kg"),
-        kilograms("next_cg").alias("actual_kg"),
-        kilograms("forecast_cg").alias("forecast_kg"),
+        "month_start",
+        kilograms("last_year_cg").alias("last_year_kg"),
+        kilograms("weight_cg").alias("actual_kg"),
+        kilograms(F.col("last_level") * F.col("season") * _growth()).alias("forecast_kg"),
     )
 
 
-def with_forecast(months: DataFrame) -> DataFrame:
-    """Add ``forecast_cg`` to twelve rows per series that have ``earlier_cg`` and ``last_cg``."""
-    own = f"OVER (PARTITION BY {', '.join(SERIES)})"
-    # A year tells more about the season the more of its months have any weight.
-    years = months.selectExpr(
-        "*",
-        *(f"avg(greatest({year}_cg, 0)) {own} AS {year}_level" for year in ("earlier", "last")),
-        *(f"pow(avg(int({year}_cg > 0)) {own}, 4) AS {year}_say" for year in ("earlier", "last")),
+def _with_level(months: DataFrame) -> DataFrame:
+    """Add each year's monthly mean as ``level``, and how much ``say`` it has in the season.
+
+    That is 1 for a past year with weight in every month, and falls steeply with each gap.
+    """
+    own_year = Window.partitionBy(*SERIES, F.year("month_start"))
+    return months.withColumns(
+        {
+            "level": F.expr("avg(greatest(weight_cg, 0))").over(own_year),
+            "say": F.expr("avg(int(is_history AND weight_cg > 0))").over(own_year) ** 4,
+        }
     )
 
-    def ratio(year: str) -> str:
-        to_level = f"try_divide({year}_cg, {year}_level)"
-        return f"{year}_say * least(greatest({to_level}, 0), {MAX_SEASONAL_RATIO})"
 
-    def season(readings_of: str, prior: str, prior_weight: int) -> str:
-        window = f"OVER (PARTITION BY {readings_of})"
-        return (
-            f"(sum(ratios) {window} + {prior_weight} * {prior}) "
-            f"/ (sum(earlier_say + last_say) {window} + {prior_weight})"
-        )
+def _with_season(months: DataFrame) -> DataFrame:
+    """Add ``season``: the material's usual ratio of this calendar month to the year's level."""
+    ratio = _clamp(F.zeroifnull(F.try_divide("weight_cg", "level")), 0, MAX_SEASONAL_RATIO)
 
-    return (
-        years.selectExpr(
-            "*",
-            f"{ratio('earlier')} + {ratio('last')} AS ratios",
-            """
-            coalesce(median(if(earlier_say = 1, last_level / earlier_level, NULL))
-                OVER (PARTITION BY country_code), 1) AS growth
-            """,
-        )
-        .selectExpr("*", f"{season('month', '1', 1)} AS common_season")
-        .selectExpr(
-            "*", f"{season('month, material', 'common_season', COMMON_SEASON_WEIGHT)} AS season"
-        )
-        .selectExpr(
-            "*",
-            f"""
-            last_level * season * pow(
-                least(greatest(growth, 1 / {MAX_GROWTH_FACTOR}), {MAX_GROWTH_FACTOR}),
-                {GROWTH_DAMPING}) AS forecast_cg
-            """,
-        )
+    def shrunk_mean(readings: WindowSpec, prior: Column, prior_say: int) -> Column:
+        weighted = F.sum(F.col("say") * ratio).over(readings)
+        return (weighted + prior_say * prior) / (F.sum("say").over(readings) + prior_say)
+
+    all_series = Window.partitionBy(F.month("month_start"))
+    same_material = Window.partitionBy(F.month("month_start"), "material")
+    return months.withColumn("common_season", shrunk_mean(all_series, F.lit(1), 1)).withColumn(
+        "season", shrunk_mean(same_material, F.col("common_season"), COMMON_SEASON_SAY)
     )
+
+
+def _growth() -> Column:
+    """The damped median growth of the country's series that had a full first year."""
+    median = F.median("own_growth").over(Window.partitionBy("country_code"))
+    believed = _clamp(F.coalesce(median, F.lit(1)), 1 / MAX_GROWTH_FACTOR, MAX_GROWTH_FACTOR)
+    return believed**GROWTH_DAMPING
+
+
+def _clamp(value: Column, low: float, high: float) -> Column:
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))

@@ -12,6 +12,7 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,17 +64,19 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``predicted``, and its probability as ``confidence``."""
-        scored = self._scored(rows).withColumn("confidence", F.array_max("probability"))
-        return self._named(scored, "prediction")
+        confidence = F.array_max(vector_to_array(F.col("probability")))
+        return self._named(self._scored(rows).withColumn("confidence", confidence), "prediction")
 
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """One row per row and class, with the class as ``predicted`` and its ``confidence``."""
-        each_class = F.posexplode("probability").alias("class_index", "confidence")
-        return self._named(self._scored(rows).select("*", each_class), "class_index")
+    def mean_probabilities(self, rows: DataFrame, key: str) -> DataFrame:
+        """For each key and each class, as ``predicted``, the rows' mean ``probability``."""
+        means = self._scored(rows).groupBy(key).agg(
+            vector_to_array(Summarizer.mean(F.col("probability"))).alias("means")
+        )
+        each_class = means.selectExpr(key, "posexplode(means) AS (class_index, probability)")
+        return self._named(each_class, "class_index")
 
     def _scored(self, rows: DataFrame) -> DataFrame:
-        scored = self.model.transform(self.vectorizer.transform(rows))
-        return scored.withColumn("probability", vector_to_array(F.col("probability")))
+        return self.model.transform(self.vectorizer.transform(rows))
 
     def _named(self, rows: DataFrame, index: str) -> DataFrame:
         names = IndexToString(inputCol=index, outputCol="predicted", labels=self.classes)

@@ -47,11 +47,11 @@ def learn_term_materials(
     training = parts.where("actual_material IS NOT NULL AND NOT held_out")
     if classifier := Classifier.fit(training, "actual_material", smoothing=0.3):
         evidence = evidence.unionByName(
-            classifier.probabilities(open_parts).selectExpr(
-                "term", "predicted AS material", "confidence AS by_context", "0D AS likeness"
+            classifier.mean_probabilities(open_parts, "term").selectExpr(
+                "term", "predicted AS material", "probability AS by_context", "0D AS likeness"
             )
         )
-    score = (F.zeroifnull(F.avg("by_context")) + CONTEXT_FLOOR) * SPELLING_ODDS ** F.max("likeness")
+    score = (F.zeroifnull(F.max("by_context")) + CONTEXT_FLOOR) * SPELLING_ODDS ** F.max("likeness")
     scores = evidence.groupBy("term", "material").agg(
         score.alias("score"), F.expr("if(max(likeness) > 0, 'spelling', 'context') AS basis")
     )

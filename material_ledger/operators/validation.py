@@ -10,11 +10,17 @@ from pyspark.sql import functions as F
 from material_ledger.functions.weights import GRAMS
 from material_ledger.sources.scratch import materialize
 
+# Comparisons cost a fraction of what a pattern would on the largest table.
+_TWO_CAPITALS = """
+    octet_length(country_code) = 2 AND country_code BETWEEN 'AA' AND 'ZZ'
+    AND substring(country_code, 2) BETWEEN 'A' AND 'Z'
+"""
+
 FACT_RULES = {
     "null_article": "article_id IS NULL",
     "null_date": "date_date IS NULL",
     "dated_after_load": "date_date > CAST(loaded_at AS date)",
-    "bad_country": r"country_code IS NULL OR country_code NOT RLIKE r'\A[A-Z]{2}\z'",
+    "bad_country": f"({_TWO_CAPITALS}) IS NOT TRUE",
     "null_quantity": "net_despatch_qty IS NULL",
 }
 PROPERTY_RULES = {"null_article": "article_id IS NULL", "null_code": "property_code IS NULL"}
@@ -44,9 +50,14 @@ def flag_unknown_articles(rows: DataFrame, articles: DataFrame) -> DataFrame:
     return rows.join(unknown.withColumn("is_unknown_article", F.lit(True)), "article_id", "left")
 
 
-def with_broken_rules(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add ``broken_rules``: the names of all rules that the row breaks."""
+def breaks_any(rules: Mapping[str, str]) -> Column:
+    """Whether a row breaks at least one rule; never null."""
+    return F.expr(" OR ".join(f"({fails}) IS TRUE" for fails in rules.values()))
+
+
+def broken_rules(rules: Mapping[str, str]) -> Column:
+    """The names of all rules that a row breaks, or null if it breaks none."""
     names = ", ".join(f"if({fails}, '{name}', NULL)" for name, fails in rules.items())
     # Unlike ``array_compact``, these functions keep the scan inside generated code.
-    broken = f"coalesce(split(nullif(concat_ws(',', {names}), ''), ','), array())"
-    return rows.selectExpr("*", f"{broken} AS broken_rules")
+    listed = F.expr(f"split(concat_ws(',', {names}), ',')")
+    return F.when(breaks_any(rules), listed).alias("broken_rules")

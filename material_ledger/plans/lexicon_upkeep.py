@@ -116,9 +116,14 @@ def approx_frequent_labels(
     sketch = labels.freqItems(["label"], support=1 / (2 * one_in)).toDF("labels")
     # The sketch holds at most one label per counter, whatever the size of the table.
     candidates = F.broadcast(sketch.selectExpr("explode(labels) AS composition_label"))
-    return (
-        labels.join(candidates, F.expr("label = composition_label"))
+    counts = (
+        labels.join(candidates, F.expr("label = composition_label"), "left")
         .groupBy("composition_label")
         .agg(F.count("*").alias("approx_rows"))
-        .where(F.col("approx_rows") * one_in >= labels.agg(F.count("*")).scalar())
+    )
+    return (
+        counts.selectExpr("sum(approx_rows) AS all_rows", "collect_list(struct(*)) AS counted")
+        .selectExpr("all_rows", "inline(counted)")
+        .where(f"composition_label IS NOT NULL AND approx_rows * {one_in} >= all_rows")
+        .drop("all_rows")
     )

@@ -27,6 +27,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching the others."""
+        matches = self._files.globStatus(self._as_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._as_path(self._root, name))

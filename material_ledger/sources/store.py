@@ -182,8 +182,8 @@ class StoredTable:
 
     def _latest(self) -> _Commit | None:
         commits = self._commits()
-        names = [name for name in commits.names() if name.endswith(".json")]
-        return _Commit(**json.loads(commits.read_text(names[-1]))) if names else None
+        name = commits.last_name("*.json")
+        return _Commit(**json.loads(commits.read_text(name))) if name else None
 
     def _required(self) -> _Commit:
         latest = self._latest()

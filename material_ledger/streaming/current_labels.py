@@ -14,6 +14,8 @@ from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source
 from material_ledger.streaming.feeds import for_each_update, open_feed
 
+COPY_SALTS = 1024
+
 
 def stream_current_labels(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
@@ -42,8 +44,7 @@ def stream_current_labels(
 
     feed = open_feed(spark, source, "property_changes", target)
     latest = (
-        changes.label_edits(feed, settings.label_code)
-        .dropDuplicates(["change_id"])
+        _first_deliveries(changes.label_edits(feed, settings.label_code))
         .groupBy("article_id")
         .agg(
             changes.latest_edit("composition_label", "is_deleted").alias("edit"),
@@ -53,3 +54,14 @@ def stream_current_labels(
     )
     for_each_update(latest, target, update_labels)
     return table.read()
+
+
+def _first_deliveries(edits: DataFrame) -> DataFrame:
+    """Each edit once.
+
+    A stream drops duplicates only after its shuffle, so a flood of copies of one edit would go to
+    one task. They are first thinned out per salt. The salt is the row's place in its file, which
+    a repeated task finds unchanged.
+    """
+    salted = edits.withColumn("salt", F.col("_metadata.row_index") % COPY_SALTS)
+    return salted.dropDuplicates(["change_id", "salt"]).dropDuplicates(["change_id"]).drop("salt")

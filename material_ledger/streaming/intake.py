@@ -57,8 +57,8 @@ def stream_route_daily_facts(
 def route_facts(facts: DataFrame) -> DataFrame:
     """Add each fact's ``broken_rules`` and its ``route``: rejected, late or on time."""
     route = (
-        F.when(F.size("broken_rules") > 0, "rejected")
+        F.when(validation.breaks_any(validation.FACT_RULES), "rejected")
         .when(F.datediff(F.col("loaded_at").cast("date"), "date_date") > LATE_AFTER_DAYS, "late")
         .otherwise("on_time")
     )
-    return validation.with_broken_rules(facts, validation.FACT_RULES).withColumn("route", route)
+    return facts.select("*", validation.broken_rules(validation.FACT_RULES), route.alias("route"))
