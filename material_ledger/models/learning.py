@@ -64,24 +64,19 @@ class Classifier:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``predicted``, and its probability as ``confidence``."""
+        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=self.classes)
         confidence = F.array_max(vector_to_array(F.col("probability")))
-        return self._named(self._scored(rows).withColumn("confidence", confidence), "prediction")
+        return names.transform(self._scored(rows)).withColumn("confidence", confidence)
 
     def mean_probabilities(self, rows: DataFrame, key: str) -> DataFrame:
-        """For each key and each class, as ``predicted``, the rows' mean ``probability``."""
-        means = self._scored(rows).groupBy(key).agg(
-            vector_to_array(Summarizer.mean(F.col("probability"))).alias("means")
-        )
-        each_class = means.selectExpr(key, "posexplode(means) AS (class_index, probability)")
-        return self._named(each_class, "class_index")
+        """For each key, the map ``probabilities`` from class to its mean over the key's rows."""
+        means = vector_to_array(Summarizer.mean(F.col("probability")))
+        by_class = F.map_from_arrays(F.lit(self.classes), means)
+        return self._scored(rows).groupBy(key).agg(by_class.alias("probabilities"))
 
     def _scored(self, rows: DataFrame) -> DataFrame:
         return self.model.transform(self.vectorizer.transform(rows))
 
-    def _named(self, rows: DataFrame, index: str) -> DataFrame:
-        names = IndexToString(inputCol=index, outputCol="predicted", labels=self.classes)
-        return names.transform(rows)
-
 
 def classify(rows: DataFrame, target: str, smoothing: float) -> DataFrame:
     """Learn from the rows that have a target and aren't ``held_out``, and predict for all."""

@@ -25,6 +25,8 @@ SPELLING_ODDS = 5000
 # No context rules a material out altogether.
 CONTEXT_FLOOR = 0.002
 
+_NO_EVIDENCE = "CAST(map() AS map<string, double>)"
+
 
 def learn_term_materials(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
@@ -43,29 +45,29 @@ def learn_term_materials(
             F.count_distinct("article_id").alias("article_count")
         )
     )
-    evidence = _spelling_evidence(terms, ledger.lexicon.spellings())
+    evidence = terms.join(_spelling_evidence(terms, ledger.lexicon.spellings()), "term", "left")
     training = parts.where("actual_material IS NOT NULL AND NOT held_out")
     if classifier := Classifier.fit(training, "actual_material", smoothing=0.3):
-        evidence = evidence.unionByName(
-            classifier.mean_probabilities(open_parts, "term").selectExpr(
-                "term", "predicted AS material", "probability AS by_context", "0D AS likeness"
-            )
-        )
-    score = (F.zeroifnull(F.max("by_context")) + CONTEXT_FLOOR) * SPELLING_ODDS ** F.max("likeness")
-    scores = evidence.groupBy("term", "material").agg(
-        score.alias("score"), F.expr("if(max(likeness) > 0, 'spelling', 'context') AS basis")
-    )
-    verdicts = scores.groupBy("term").agg(
-        F.max(F.struct("score", "material", "basis")).alias("best"), F.sum("score").alias("total")
-    )
-    return terms.join(verdicts, "term", "left").selectExpr(
+        evidence = evidence.join(classifier.mean_probabilities(open_parts, "term"), "term")
+    else:
+        evidence = evidence.withColumn("probabilities", F.expr(_NO_EVIDENCE))
+
+    scores = f"""
+        map_values(map_zip_with(probabilities, coalesce(likenesses, {_NO_EVIDENCE}),
+            (material, probability, likeness) -> struct(
+                (coalesce(probability, 0) + {CONTEXT_FLOOR}D)
+                    * pow({SPELLING_ODDS}, coalesce(likeness, 0)) AS score,
+                material AS material,
+                if(likeness IS NULL, 'context', 'spelling') AS basis)))
+    """
+    return evidence.withColumn("scores", F.expr(scores)).selectExpr(
         "term",
         "article_count",
         "actual_material",
         "held_out",
-        "best.material AS predicted_material",
-        "best.score / total AS confidence",
-        "best.basis",
+        "array_max(scores).material AS predicted_material",
+        "array_max(scores.score) / aggregate(scores.score, 0D, (a, b) -> a + b) AS confidence",
+        "array_max(scores).basis AS basis",
     )
 
 
@@ -107,7 +109,7 @@ def _parts_in_context(ledger: Ledger) -> DataFrame:
 
 
 def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
-    """The ``likeness``, up to 1, of each term to the spellings that are near it or a word of it.
+    """Per term, the map ``likenesses``: how near, up to 1, it or a word of it is to a material.
 
     One of many words is easily near a spelling by chance, so its errors count more heavily.
     """
@@ -119,12 +121,10 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
     return (
         spelling.near_pairs(pieces, "text", visible, "spelling", MAX_TYPING_ERRORS)
         .where(f"distance * {CHARACTERS_PER_TYPING_ERROR} <= length(text)")
-        .selectExpr(
-            "term",
-            "material",
-            "double(NULL) AS by_context",
-            f"pow(1 - {errors} / length(text), if(text = term, 1, 3)) AS likeness",
-        )
+        .groupBy("term", "material")
+        .agg(F.expr(f"max(pow(1 - {errors} / length(text), if(text = term, 1, 3))) AS likeness"))
+        .groupBy("term")
+        .agg(F.expr("map_from_entries(collect_list(struct(material, likeness))) AS likenesses"))
     )
 
 

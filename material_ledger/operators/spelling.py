@@ -30,7 +30,8 @@ def near_pairs(
     # Some unchanged segment has at most as many edits before it as there are segments before it,
     # and likewise after it. That bounds how far it has shifted.
     candidates = (
-        probes.selectExpr("*", f"explode(sequence(-{max_distance}, {max_distance})) AS growth")
+        _spread(probes)
+        .selectExpr("*", f"explode(sequence(-{max_distance}, {max_distance})) AS growth")
         .selectExpr("*", f"length({probe}) - growth AS size", each_segment)
         .selectExpr("*", "explode(sequence(-segment, segment)) AS shift")
         .where(f"abs(growth - shift) <= {max_distance} - segment AND {start} + shift >= 0")
@@ -53,7 +54,7 @@ def single_edit_links(terms: DataFrame, node: str, text: str) -> DataFrame:
     the alphabet. Whatever lies outside the gap's block enters the pattern as a digest, so a long
     text gives patterns of bounded size.
     """
-    blocks = terms.selectExpr(
+    blocks = _spread(terms.select(node, text)).selectExpr(
         f"{node} AS node",
         f"{text} AS text",
         f"explode(sequence(0, length({text}), {_BLOCK})) AS at",
@@ -73,3 +74,9 @@ def single_edit_links(terms: DataFrame, node: str, text: str) -> DataFrame:
     ).selectExpr("node", "context", "gap", "overlay(core, '', gap + 1, left_out) AS rest")
     least = F.min("node").over(Window.partitionBy("rest", "gap", "context"))
     return patterns.select("node", least.alias("least")).where("node != least")
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """Use all shuffle partitions. Spark sizes tasks by their input, but each row becomes dozens."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *rows.columns)

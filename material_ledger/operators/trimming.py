@@ -3,31 +3,25 @@
 One pass over the data sums each group up in narrow bins of the logarithm, of which 64-bit values
 can fill at most 44 × ``BINS_PER_UNIT``. Trims are then worked out on the bins for as long as
 their limits fall between bins. A limit inside a bin sends that group into another pass, so the
-result is exact, and most groups need a single pass however often they are trimmed.
+result is exact, and most groups need one pass instead of one for each trim.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.sources.scratch import materialize
 
 BINS_PER_UNIT = 2048
+# A group that needs more trims than this goes on in the next pass.
+STEPS_PER_PASS = 8
 
 # Keeps a value that lies exactly on the limit from being lost to floating-point noise.
 _TOLERANCE = 1e-9
 
-# Count, mean and sum of squared deviations of two sets taken together (Chan et al., 1979).
-_POOL_MOMENTS = """
-    (a, b) -> named_struct(
-        'n', a.n + b.n,
-        'mean', a.mean + (b.mean - a.mean) * (b.n / (a.n + b.n)),
-        'squares', a.squares + b.squares + pow(b.mean - a.mean, 2) * a.n * (b.n / (a.n + b.n)))
-"""
-
 
 def trim_extremes(rows: DataFrame, key: str, value: str, deviations: float) -> DataFrame:
     """Remove values too many standard deviations from their group's mean, until none is.
@@ -49,8 +43,8 @@ def trim_extremes(rows: DataFrame, key: str, value: str, deviations: float) -> D
     return reduce(DataFrame.unionByName, settled).selectExpr(
         key,
         "trims",
-        "kept_count",
-        "row_count - kept_count AS removed_count",
+        "n AS kept_count",
+        "row_count - n AS removed_count",
         "low",
         "high",
         "exp(mean) AS geometric_mean",
@@ -77,41 +71,73 @@ def _bins(remaining: DataFrame, key: str) -> DataFrame:
 
 
 def _trim_bins(binned: DataFrame, key: str, deviations: float) -> DataFrame:
-    """Trim each group until nothing is removed or a limit splits a bin."""
-    reach = f"({deviations} * sqrt(m.squares / m.n) + {_TOLERANCE})"
-    lower, upper = f"greatest(s.lower, m.mean - {reach})", f"least(s.upper, m.mean + {reach})"
-    inside = f"(b.start >= {lower} AND b.end <= {upper})"
-    trim_once = f"""
-        aggregate(s.bins, named_struct('n', 0L, 'mean', 0D, 'squares', 0D), {_POOL_MOMENTS},
-            m -> named_struct(
-                'bins', filter(s.bins, b -> {inside}),
-                'steps', s.steps + 1,
-                'lower', {lower},
-                'upper', {upper},
-                'kept_count', m.n,
-                'mean', m.mean,
-                'is_settled', forall(s.bins, b -> {inside}),
-                'splits_bin', exists(
-                    s.bins, b -> NOT {inside} AND b.end >= {lower} AND b.start <= {upper})))
-    """
-    untrimmed = """
-        named_struct(
-            'bins', bins, 'steps', 0, 'lower', bins[0].start, 'upper', element_at(bins, -1).end,
-            'kept_count', 0L, 'mean', 0D, 'is_settled', false, 'splits_bin', false)
-    """
-    # Every step but the last removes a bin, so there can't be more steps than bins.
-    trimmed = f"""
-        aggregate(bins, {untrimmed}, (s, _) -> if(s.is_settled OR s.splits_bin, s, {trim_once}))
-    """
-    return binned.selectExpr(key, "trims", "row_count", f"inline(array({trimmed}))").selectExpr(
+    """Trim each group until nothing is removed, a limit splits a bin, or the steps run out."""
+    untrimmed = F.expr(
+        """
+        struct(
+            bins, 0 AS trims, false AS is_settled, false AS splits_bin,
+            struct(bins[0].start AS lower, element_at(bins, -1).end AS upper, 0L AS n, 0D AS mean)
+                AS limits)
+        """
+    )
+
+    def step(state: Column, _: Column) -> Column:
+        # Passing the limits through a one-element array works them out once, not once per bin.
+        new_limits = F.array(_limits(state, deviations))
+        narrowed = F.transform(new_limits, lambda limits: _narrow(state, limits))[0]
+        return F.when(state.is_settled | state.splits_bin, state).otherwise(narrowed)
+
+    steps = F.array_repeat(F.lit(0), STEPS_PER_PASS)
+    trimmed = binned.withColumn("state", F.aggregate(steps, untrimmed, step))
+    return trimmed.selectExpr(
         key,
-        "trims + steps - int(is_settled) AS trims",
+        "trims + state.trims AS trims",
         "row_count",
-        "kept_count",
-        "mean",
-        "lower",
-        "upper",
-        "is_settled",
-        "array_min(bins.low) AS low",
-        "array_max(bins.high) AS high",
+        "state.is_settled",
+        "state.limits.*",
+        "array_min(state.bins.low) AS low",
+        "array_max(state.bins.high) AS high",
+    )
+
+
+def _limits(state: Column, deviations: float) -> Column:
+    """The limits that the remaining bins set. They never widen, so nothing removed returns."""
+
+    def from_moments(pooled: Column) -> Column:
+        reach = deviations * F.sqrt(pooled.squares / pooled.n) + _TOLERANCE
+        return F.struct(
+            F.greatest(state.limits.lower, pooled.mean - reach).alias("lower"),
+            F.least(state.limits.upper, pooled.mean + reach).alias("upper"),
+            pooled.n.alias("n"),
+            pooled.mean.alias("mean"),
+        )
+
+    nothing = F.expr("struct(0L AS n, 0D AS mean, 0D AS squares)")
+    return F.aggregate(state.bins, nothing, _pool_moments, from_moments)
+
+
+def _pool_moments(one: Column, other: Column) -> Column:
+    """Count, mean and sum of squared deviations of two sets together (Chan et al., 1979)."""
+    gap, share = other.mean - one.mean, other.n / (one.n + other.n)
+    return F.struct(
+        (one.n + other.n).alias("n"),
+        (one.mean + gap * share).alias("mean"),
+        (one.squares + other.squares + gap * gap * one.n * share).alias("squares"),
+    )
+
+
+def _narrow(state: Column, limits: Column) -> Column:
+    """The state after dropping the bins that lie wholly outside the limits."""
+
+    def all_inside(bins: Column) -> Column:
+        return (bins[0].start >= limits.lower) & (F.element_at(bins, -1).end <= limits.upper)
+
+    is_settled = all_inside(state.bins)
+    left = F.filter(state.bins, lambda b: (b.end >= limits.lower) & (b.start <= limits.upper))
+    return F.struct(
+        left.alias("bins"),
+        (state.trims + (~is_settled).cast("int")).alias("trims"),
+        is_settled.alias("is_settled"),
+        (~all_inside(left)).alias("splits_bin"),
+        limits.alias("limits"),
     )
