@@ -25,7 +25,7 @@ def incremental_monthly_quantities(
     """
     facts = open_tables(spark, source)["article_day"]
     table = monthly_table(spark, target or scratch_path(spark, "monthly"))
-    for until in (*loads.even_cuts(facts, CATCH_UP_RUNS), None):
+    for until in loads.stretch_ends(facts, CATCH_UP_RUNS) or [None]:
         apply_new_loads(facts, table, until)
     return table.read()
 

@@ -27,12 +27,12 @@ def loaded_between(rows: DataFrame, after: datetime | None, until: datetime | No
     return rows
 
 
-def even_cuts(rows: DataFrame, stretches: int) -> list[datetime]:
-    """The moments that divide the time from first to last load evenly; none without rows."""
+def stretch_ends(rows: DataFrame, stretches: int) -> list[datetime]:
+    """Where equal stretches of the time from first to last load end; none without rows."""
     first, last = rows.agg(F.min(load_time()), F.max(load_time())).first()
     if first is None:
         return []
-    return [first + (last - first) * cut / stretches for cut in range(1, stretches)]
+    return [first + (last - first) * (number + 1) / stretches for number in range(stretches)]
 
 
 def _instant(moment: datetime) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -34,24 +36,25 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._files.open(self._as_path(self._root, name))
-        try:
+        with closing(self._files.open(self._as_path(self._root, name))) as stream:
             return getattr(self._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
-        finally:
-            stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small new file that readers see whole or not at all."""
-        draft = self._as_path(self._root, f"_draft-{uuid4().hex}")
-        target = self._as_path(self._root, name)
-        stream = self._files.create(draft, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Add an entry that readers see whole or not at all; ``write`` makes it at a given path."""
+        draft, target = f"{self.path}/draft-{uuid4().hex}", self._as_path(self._root, name)
+        write(draft)
+        if self._files.exists(target) or not self._files.rename(self._as_path(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Publish a small file."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(self._as_path(path), False)) as stream:
+                stream.write(text.encode())
+
+        self.publish(name, write)
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends."""
         name = f"{prefix}-{uuid4().hex}"

@@ -1,13 +1,14 @@
 """Reading input tables as streams, and running a stream until it has caught up.
 
-A streaming job keeps its tables and checkpoints in one ``target`` folder. Each run takes the
-files that earlier runs haven't, in several batches, and then ends; schedule it as often as the
-results must be fresh. A run that was stopped resumes at its last batch.
+A streaming job keeps its tables and checkpoints in a ``target`` folder, which belongs to one
+source and one set of settings. Each run takes the rows that earlier runs haven't, and then ends;
+schedule it as often as the results must be fresh. A stopped run resumes at its last batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 
@@ -17,26 +18,30 @@ from material_ledger.operators import loads
 from material_ledger.sources.files import Folder
 from material_ledger.sources.schemas import ddl
 from material_ledger.sources.scratch import materialize
-from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source, open_tables
 
+# A table's history is taken in this many batches, or in more if it has very many files.
 BACKLOG_BATCHES = 3
+MAX_FILES_PER_BATCH = 10_000
+
+_LANDED_FOLDERS = "until-*"
+_LANDED_FOLDER_FORMAT = "until-%Y%m%dT%H%M%S.%f"
 
 
 def open_feed(spark: SparkSession, source: Source, name: str, target: str) -> DataFrame:
     """A table as a stream with its declared schema.
 
-    A table that is a folder of Parquet files is followed in place. Any other table can't grow by
-    files, so it is replayed: copied once into ``target``, cut into several files by load time.
+    A table that is a folder of Parquet files is followed in place. A single file, a view or a
+    DataFrame doesn't grow by files, so its new loads are first landed as files in ``target``.
     """
     tables = open_tables(spark, source)
-    rows, folder = tables[name], tables.paths.get(name)
-    if folder is None or not Folder(spark, folder).exists():
-        folder = _replay(rows, f"{target}/replayed_{name}")
-    files = len(spark.read.schema(ddl(name)).parquet(folder).inputFiles())
-    files_per_batch = max(1, round(files / BACKLOG_BATCHES))
+    rows, path = tables[name], tables.paths.get(name)
+    if path is None or not Folder(spark, path).exists():
+        path = _land_new_loads(rows, Folder(spark, f"{target}/landed_{name}"))
+    files = len(spark.read.schema(ddl(name)).parquet(path).inputFiles())
+    files_per_batch = min(max(1, round(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def for_each_batch(
@@ -63,11 +68,17 @@ def for_each_update(totals: DataFrame, target: str, apply: Callable[[DataFrame],
     for_each_batch(totals, target, lambda batch, _: apply(materialize(batch, totals.sparkSession)))
 
 
-def _replay(rows: DataFrame, path: str) -> str:
-    copy = StoredTable(rows.sparkSession, path)
-    if not copy.exists():
-        cuts = [None, *loads.even_cuts(rows, BACKLOG_BATCHES), None]
-        stretches = (loads.loaded_between(rows, *ends) for ends in pairwise(cuts))
+def _land_new_loads(rows: DataFrame, landing: Folder) -> str:
+    """Copy the rows that haven't landed into a subfolder, which is named after their last load."""
+    newest = landing.last_name(_LANDED_FOLDERS)
+    landed_until = datetime.strptime(newest, _LANDED_FOLDER_FORMAT) if newest else None
+    ends = loads.stretch_ends(loads.loaded_between(rows, landed_until, None), BACKLOG_BATCHES)
+    if ends:
+        stretches = (loads.loaded_between(rows, *pair) for pair in pairwise([landed_until, *ends]))
         # Each side of a union has tasks of its own, and so files of its own.
-        copy.replace(reduce(DataFrame.union, stretches))
-    return copy.current_folders()[0]
+        writer = reduce(DataFrame.union, stretches).write
+        landing.publish(ends[-1].strftime(_LANDED_FOLDER_FORMAT), writer.parquet)
+    elif not newest:
+        # An empty table lands too, so that the job gets one batch in which to create its tables.
+        landing.publish(datetime(1900, 1, 1).strftime(_LANDED_FOLDER_FORMAT), rows.write.parquet)
+    return f"{landing.path}/{_LANDED_FOLDERS}"

@@ -10,7 +10,7 @@ import pytest
 from material_ledger.streaming import current_labels, declaration, intake, monitoring
 from material_ledger.streaming.feeds import for_each_batch, open_feed
 from tests.builders import article, deliver, edit, fact, label, write_tables
-from tests.compare import assert_rows, query
+from tests.compare import assert_rows
 from tests.stops import stopped_at_commit
 
 
@@ -29,13 +29,16 @@ def target(tmp_path) -> str:
     return str(tmp_path / "target")
 
 
-def test_a_single_file_is_replayed_once_in_several_batches(spark, small_data, target):
-    sizes = []
-    for _ in range(2):
-        feed = open_feed(spark, small_data, "article_day", target)
-        for_each_batch(feed, target, lambda batch, _: sizes.append(batch.count()))
-    assert len(sizes) >= 3 and all(sizes)
-    assert [(sum(sizes),)] == query(small_data, "SELECT count(*) FROM article_day")
+def test_a_single_file_is_taken_in_several_batches_and_each_load_once(spark, tmp_path, target):
+    facts = [fact(1, day, loaded=f"2025-01-0{day}T00:00:00.000001") for day in range(1, 10)]
+    batches = []
+    for present in (facts[:6], facts[:6], facts):
+        source = write_tables(tmp_path / "files", article_day=present)
+        feed = open_feed(spark, source, "article_day", target)
+        for_each_batch(feed, target, lambda batch, _: batches.append(batch.collect()))
+        assert len(batches) >= 3
+        units = sorted(row.net_despatch_qty for batch in batches for row in batch)
+        assert units == [row["net_despatch_qty"] for row in present]
 
 
 @pytest.mark.parametrize("committed", [False, True])
