@@ -55,15 +55,15 @@ def tokenize_composition(
 ) -> DataFrame:
     """One row per label part: ``part_index``, the ``stated`` percentage as text, and ``words``.
 
-    A null label counts as an empty one, which has one empty part. The label itself stays only on
-    its first part, so that a long one isn't copied for each of its parts.
+    A null or empty label has no parts; its row stays, with nulls in those columns. The label itself
+    stays only on its first part, so that a long one isn't copied for each of its parts.
     """
-    parts = F.coalesce(notation.parts(label), F.expr("array('')"))
+    parts = F.when(F.col(label) != "", notation.parts(label))
     return (
-        labelled.select("*", F.posexplode(parts).alias("part_index", "part"))
+        labelled.select("*", F.posexplode_outer(parts).alias("part_index", "part"))
         .withColumns(
             {
-                label: F.expr(f"if(part_index = 0, {label}, NULL)"),
+                label: F.expr(f"if(part_index > 0, NULL, {label})"),
                 "stated": F.nullif(notation.number("part"), F.lit("")),
                 "words": notation.words("part"),
             }

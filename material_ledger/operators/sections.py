@@ -134,24 +134,26 @@ def _components(mentions: DataFrame) -> DataFrame:
             """
         ),
     )
-    outermost = F.expr(
-        """
-        filter(found, a -> NOT exists(found, b ->
+    outermost = """
+        filter(found, a -> NOT exists(phrases, b ->
             b.word_count > a.word_count AND b.word_index <= a.word_index
             AND b.word_index + b.word_count >= a.word_index + a.word_count))
-        """
-    )
-    other_words = F.expr(
-        """
-        filter(words, (word, i) -> NOT exists(found, m ->
-            i >= m.word_index AND i < m.word_index + m.word_count))
-        """
-    )
+    """
+    other_words = """
+        transform(
+            array_except(
+                transform(words, (word, i) -> i),
+                flatten(transform(found, m ->
+                    sequence(m.word_index, m.word_index + m.word_count - 1)))),
+            i -> words[i])
+    """
     return (
         items.where("stated IS NOT NULL OR size(found) > 0")
-        .withColumn("found", outermost)
+        .withColumn("phrases", F.expr("filter(found, m -> m.word_count > 1)"))
+        .withColumn("found", F.expr(f"if(size(phrases) = 0, found, {outermost})"))
         .withColumn("found", F.expr("if(stated IS NULL, found, slice(found, 1, 1))"))
-        .withColumn("qualifier", F.nullif(F.array_join(other_words, " "), F.lit("")))
+        .withColumn("qualifier", F.expr(f"nullif(array_join({other_words}, ' '), '')"))
+        .drop("words", "phrases")
         .selectExpr("*", "inline_outer(found)")
-        .drop("found", "words")
+        .drop("found")
     )

@@ -82,6 +82,7 @@ text_tokens AS (
     FROM (SELECT property_text AS text FROM cleaned
           UNION SELECT composition_label FROM label_edits),
          unnest(regexp_split_to_array(text, '[,/]')) WITH ORDINALITY AS split(part, place)
+    WHERE text <> ''
 ),
 text_parts AS (
     SELECT t.*, coalesce(stated, 100) AS percentage, coalesce(is_alias, false) AS is_alias,
@@ -112,7 +113,7 @@ decimal_texts AS (
                '([0-9])[.,]([0-9])', '\1D\2', 'g'),
                '([0-9])[.,]([0-9])', '\1D\2', 'g'), '.', '') AS text
     FROM article_properties
-    WHERE property_code = 'Y02'
+    WHERE property_code = 'Y02' AND property_text <> ''
 ),
 decimal_tokens AS (
     SELECT property_text, place,

@@ -1 +1 @@
-SELECT article_id, part_index, stated::DOUBLE AS percentage, words FROM parts WHERE text <> ''
+SELECT article_id, part_index, stated::DOUBLE AS percentage, words FROM parts

@@ -120,6 +120,16 @@ def test_sectioned_reading_agrees_with_the_strict_one_on_plain_labels(spark, med
     assert [(number, found[number]) for number, _ in plain] == plain
 
 
+def test_a_blank_vocabulary_entry_gives_missing_labels_no_material(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        article_properties=[label(1, None), label(2, "")],
+        material_vocabulary=[{"material": ""}],
+    )
+    readings = labels.parse_composition(spark, source)
+    assert_rows(readings, [(1, None, "", 0, False), (2, "", "", 0, False)])
+
+
 def test_decimal_reading(spark, tmp_path):
     texts = ["97.5% Katoen,2,5\xa0% wol", "1.2.3% p.u./onzin/zijde"]
     source = write_tables(tmp_path, article_properties=[label(None, text) for text in texts * 2])
