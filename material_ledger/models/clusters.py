@@ -64,7 +64,9 @@ def cluster_compositions(
     profiles = table.read()
     profiles.createOrReplaceTempView(PROFILES_VIEW)
 
-    return _with_cluster(articles, centres).join(profiles, "cluster_id").selectExpr(
+    # There is one profile per cluster, however many articles there are.
+    clustered = _with_cluster(articles, centres).join(F.broadcast(profiles), "cluster_id")
+    return clustered.selectExpr(
         "article_id",
         "size(shares) AS material_count",
         "cluster_id",

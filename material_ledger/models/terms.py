@@ -15,7 +15,6 @@ from material_ledger.models import learning
 from material_ledger.models.learning import Classifier, value_tokens
 from material_ledger.operators import composition, properties, spelling
 from material_ledger.plans.ledger import Ledger
-from material_ledger.plans.lexicon_upkeep import CHARACTERS_PER_TYPING_ERROR, MAX_TYPING_ERRORS
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize
 from material_ledger.sources.tables import Source
@@ -97,14 +96,13 @@ def _parts_in_context(ledger: Ledger) -> DataFrame:
             "concat(is_main, ' ', mcc_2_name) AS role_in_category",
         )
     )
+    tokens = value_tokens("share_band", "before", "after", "general_if_main", "role_in_category")
     return parts.select(
         "article_id",
         "term",
         "actual_material",
         _is_hidden("term", "actual_material").alias("held_out"),
-        value_tokens("share_band", "before", "after", "general_if_main", "role_in_category").alias(
-            "tokens"
-        ),
+        tokens.alias("tokens"),
     )
 
 
@@ -119,8 +117,7 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
     errors = "distance / if(sort_array(split(text, '')) = sort_array(split(spelling, '')), 2, 1)"
     visible = spellings.where(~_is_hidden("spelling", "material"))
     return (
-        spelling.near_pairs(pieces, "text", visible, "spelling", MAX_TYPING_ERRORS)
-        .where(f"distance * {CHARACTERS_PER_TYPING_ERROR} <= length(text)")
+        spelling.likely_spellings(pieces, "text", visible)
         .groupBy("term", "material")
         .agg(F.expr(f"max(pow(1 - {errors} / length(text), if(text = term, 1, 3))) AS likeness"))
         .groupBy("term")

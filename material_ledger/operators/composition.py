@@ -1,7 +1,7 @@
 """Reading free-text composition labels: tokenise, normalise, resolve aliases, match, regroup.
 
-Every step is a projection or a lookup in the lexicon. While Spark finds the lexicon small enough
-to broadcast, labels that are partitioned by their key are therefore parsed without a shuffle.
+Every step is a projection or a lookup in the lexicon. While the lexicon is small enough to
+broadcast, labels that are partitioned by their key are therefore parsed without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from material_ledger.functions.components import is_matched, mix_of_components
 from material_ledger.functions.labels import WHOLE_NUMBERS, Notation
 from material_ledger.functions.lists import is_listed
 from material_ledger.functions.text import digest, fold_to_ascii, strip_white_space
+from material_ledger.sources.broadcast import broadcast_if
 
 MATCHED_VIEW = "matched_articles"
 UNMATCHED_VIEW = "unmatched_articles"
@@ -31,14 +32,19 @@ _UNKNOWN_PARTS = """
 
 
 class Lexicon(NamedTuple):
-    """The known materials (``material``) and other names for them (``alias``, ``material``)."""
+    """The known materials (``material``) and other names for them (``alias``, ``material``).
+
+    ``is_small`` says that both tables were found small enough to broadcast.
+    """
 
     vocabulary: DataFrame
     aliases: DataFrame
+    is_small: bool = False
 
     def resolve(self, terms: DataFrame) -> DataFrame:
         """Add ``is_alias``, ``material`` and ``is_known`` to rows that have a ``term``."""
-        return match_vocabulary(resolve_aliases(terms, self.aliases), self.vocabulary)
+        resolved = resolve_aliases(terms, broadcast_if(self.is_small, self.aliases))
+        return match_vocabulary(resolved, broadcast_if(self.is_small, self.vocabulary))
 
     def names(self) -> DataFrame:
         """Every alias and vocabulary entry as a ``term``, repeats included."""
@@ -47,7 +53,7 @@ class Lexicon(NamedTuple):
     def spellings(self) -> DataFrame:
         """Every ``spelling`` that resolves to a known material, once, with that ``material``."""
         known = self.resolve(self.names().distinct()).where("is_known")
-        return known.selectExpr("term AS spelling", "material")
+        return broadcast_if(self.is_small, known.selectExpr("term AS spelling", "material"))
 
 
 def tokenize_composition(

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import materialize, materialize_lookup
 
 _SLICE = "_slice"
 
@@ -114,8 +114,8 @@ def _neighbour(row: Column, edge: Callable[..., Column], shift: Callable[..., Co
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The ``median`` and ``row_count`` of each group; keys and values must not be null.
 
-    Equal values are counted first, so only a histogram is sorted. The result is stored, so that
-    Spark knows its size before it shuffles a table that is joined to it.
+    Equal values are counted first, so only a histogram is sorted. The result is ready to be
+    joined back to the rows.
     """
     histogram = rows.groupBy(*keys, value).count()
     placed = Sliced.of(histogram, [value], keys).measure(
@@ -123,4 +123,4 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     )
     # One value covers the middle, or two meet exactly there.
     middle = placed.rows().where("row_count BETWEEN 2 * (last_place - count) AND 2 * last_place")
-    return materialize(middle.groupBy(*keys, "row_count").agg(F.avg(value).alias("median")))
+    return materialize_lookup(middle.groupBy(*keys, "row_count").agg(F.avg(value).alias("median")))

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_TYPING_ERRORS = 2
+CHARACTERS_PER_TYPING_ERROR = 3
+
 # Edits are looked for within blocks of this many characters; see ``single_edit_links``.
 _BLOCK = 64
 
@@ -45,6 +48,12 @@ def near_pairs(
     )
 
 
+def likely_spellings(texts: DataFrame, text: str, spellings: DataFrame) -> DataFrame:
+    """Join each text to every ``spelling`` that it could be a slip of, given its length."""
+    near = near_pairs(texts, text, spellings, "spelling", MAX_TYPING_ERRORS)
+    return near.where(f"distance * {CHARACTERS_PER_TYPING_ERROR} <= length({text})")
+
+
 def single_edit_links(terms: DataFrame, node: str, text: str) -> DataFrame:
     """Links that connect exactly those distinct texts that chains of single edits connect.
 

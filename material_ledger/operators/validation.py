@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.functions.weights import GRAMS
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import materialize_lookup
 
 # Comparisons cost a fraction of what a pattern would on the largest table.
 _TWO_CAPITALS = """
@@ -42,11 +42,11 @@ def article_rules(cap_grams: int) -> dict[str, str]:
 def flag_unknown_articles(rows: DataFrame, articles: DataFrame) -> DataFrame:
     """Add ``is_unknown_article``: true for a non-null id that the catalogue lacks, else null.
 
-    The rows are joined to the unknown ids rather than to the catalogue. While there are few, Spark
-    broadcasts them and the rows stay where they are. Otherwise it splits the hot partitions.
+    The rows are joined to the unknown ids rather than to the catalogue. While those are few enough
+    to broadcast, the rows aren't shuffled at all.
     """
     ids = rows.select("article_id").dropna().distinct()
-    unknown = materialize(ids.join(articles, "article_id", "anti"))
+    unknown = materialize_lookup(ids.join(articles, "article_id", "anti"))
     return rows.join(unknown.withColumn("is_unknown_article", F.lit(True)), "article_id", "left")
 
 

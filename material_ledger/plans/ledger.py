@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -21,6 +20,7 @@ from material_ledger.operators import (
 from material_ledger.operators.composition import Lexicon
 from material_ledger.operators.declarations import Scope
 from material_ledger.settings import DEFAULTS, Settings
+from material_ledger.sources.broadcast import broadcast_if
 from material_ledger.sources.schemas import COLUMNS
 from material_ledger.sources.tables import Source, open_tables
 
@@ -47,24 +47,25 @@ class Ledger:
     """
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
-        self.spark = spark
-        self.tables = open_tables(spark, source)
+        self.tables = open_tables(spark, source).replacing(**_scope_overrides(spark, settings))
         self.settings = settings
 
     @cached_property
     def lexicon(self) -> Lexicon:
         """The vocabulary and the aliases."""
-        return Lexicon(self.tables["material_vocabulary"], self.tables["material_aliases"])
+        names = "material_vocabulary", "material_aliases"
+        vocabulary, aliases = (self.tables[name] for name in names)
+        return Lexicon(vocabulary, aliases, is_small=all(map(self.tables.is_small, names)))
 
     @cached_property
     def listed_categories(self) -> DataFrame:
-        """The categories to declare, from the settings or else from their table."""
-        return self._scope_list("scope_categories", self.settings.scope_categories)
+        """The categories to declare, ready to be looked up in."""
+        return self._lookup("scope_categories")
 
     @cached_property
     def listed_suppliers(self) -> DataFrame:
-        """The suppliers to declare, from the settings or else from their table."""
-        return self._scope_list("scope_suppliers", self.settings.scope_suppliers)
+        """The suppliers to declare, ready to be looked up in."""
+        return self._lookup("scope_suppliers")
 
     @property
     def scope(self) -> Scope:
@@ -183,8 +184,18 @@ class Ledger:
         listed = self.despatched(self.listed_articles)
         return declarations.declared_lines(listed, self.settings.business_model)
 
-    def _scope_list(self, table: str, entries: Sequence[str] | None) -> DataFrame:
-        if entries is None:
-            return self.tables[table]
-        values = pa.table([pa.array(entries, pa.string())], names=list(COLUMNS[table]))
-        return self.spark.createDataFrame(values)
+    def _lookup(self, table: str) -> DataFrame:
+        return broadcast_if(self.tables.is_small(table), self.tables[table])
+
+
+def _scope_overrides(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
+    """The scope lists that the settings give in place of their tables."""
+    lists = {
+        "scope_categories": settings.scope_categories,
+        "scope_suppliers": settings.scope_suppliers,
+    }
+    return {
+        name: spark.createDataFrame(pa.table([pa.array(entries, pa.string())], list(COLUMNS[name])))
+        for name, entries in lists.items()
+        if entries is not None
+    }

@@ -15,8 +15,6 @@ from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.scratch import materialize
 from material_ledger.sources.tables import Source
 
-MAX_TYPING_ERRORS = 2
-CHARACTERS_PER_TYPING_ERROR = 3
 MIN_GROUPED_TERM_LENGTH = 5
 
 
@@ -59,11 +57,9 @@ def alias_suggestions(
         .where("NOT is_known")
         .select("term", "article_count")
     )
-    near = spelling.near_pairs(
-        unknown, "term", ledger.lexicon.spellings(), "spelling", MAX_TYPING_ERRORS
-    ).where(f"distance * {CHARACTERS_PER_TYPING_ERROR} <= length(term)")
     return (
-        near.groupBy("term", "article_count")
+        spelling.likely_spellings(unknown, "term", ledger.lexicon.spellings())
+        .groupBy("term", "article_count")
         .agg(F.min(F.struct("distance", "spelling", "material")).alias("nearest"))
         .select("term", "nearest.spelling", "nearest.distance", "nearest.material", "article_count")
     )

@@ -75,8 +75,8 @@ def unused_list_entries(
         .agg(F.count("*").alias("articles"), F.count("is_active").alias("active_articles"))
     )
     lists = {
-        "scope_categories": ledger.listed_categories,
-        "scope_suppliers": ledger.listed_suppliers,
+        "scope_categories": ledger.tables["scope_categories"],
+        "scope_suppliers": ledger.tables["scope_suppliers"],
         "material_vocabulary": ledger.lexicon.vocabulary,
         "material_aliases": ledger.lexicon.aliases.select("alias"),
     }

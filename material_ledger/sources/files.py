@@ -23,6 +23,10 @@ class Folder:
         """Whether there is a folder at this path, and not a file or nothing."""
         return self._files.isDirectory(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():

@@ -8,6 +8,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from material_ledger.sources.broadcast import broadcast_if, has_small_files
 from material_ledger.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -31,7 +32,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     measured size, on which Spark then bases its choice between broadcast and shuffle joins.
     """
     spark = spark or rows.sparkSession
-    path = scratch_path(spark, "step")
+    return _through_files(spark, rows, scratch_path(spark, "step"))
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """Materialize rows that a skewed table will be joined to, and broadcast them if small."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "lookup")
+    stored = _through_files(spark, rows, path)
+    return broadcast_if(has_small_files(spark, path), stored)
+
+
+def _through_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -8,6 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from material_ledger.sources.broadcast import has_few_rows, has_small_files
 from material_ledger.sources.schemas import COLUMNS, SchemaError, conform, ddl
 
 
@@ -63,6 +64,11 @@ class Tables:
             {name: path for name, path in self.paths.items() if name not in frames},
         )
 
+    def is_small(self, name: str) -> bool:
+        """Whether a table may be broadcast."""
+        rows, path = self[name], self.paths.get(name)
+        return has_small_files(rows.sparkSession, path) if path else has_few_rows(rows)
+
     def require(self, *names: str) -> Tables:
         """Open these tables now, so that a bad one stops a job before it has written anything."""
         for name in names:

@@ -62,6 +62,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make Spark treat small data as it would large data: no broadcasts, no merged partitions."""
+    """Keep Spark from broadcasting and from merging partitions just because data is small."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from material_ledger import crosscheck
+from material_ledger import Settings, crosscheck
 from material_ledger.plans import (
     base_table,
     declarations,
@@ -14,14 +14,15 @@ from material_ledger.plans import (
     restatements,
     shares,
     spot_checks,
+    weight_quality,
 )
+from material_ledger.sources import broadcast
 from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
-def plan_of(configure, capsys):
-    """Explain a result as if only the four hand-kept lists were small enough to broadcast."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "8k")
+def plan_of(as_if_large, capsys):
+    """Explain a result, with nothing broadcast but what has passed the library's own check."""
 
     def explain(result) -> str:
         result.explain("formatted")
@@ -40,6 +41,13 @@ def test_declaration_shuffles_each_large_table_once_by_article(spark, medium_dat
     assert shuffle_keys(plan) == ["article_id"] * 3
 
 
+def test_a_list_without_files_is_broadcast_only_if_short(spark, small_data, plan_of, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_ROWS", 2)
+    for suppliers, is_shuffled in ((("S1", "S2"), False), (("S1", "S2", "S3"), True)):
+        listed = base_table.apply_scope(spark, small_data, Settings(scope_suppliers=suppliers))
+        assert ("preferred_supplier_name" in shuffle_keys(plan_of(listed))) == is_shuffled
+
+
 def test_declaration_filters_and_prunes_at_the_scans(spark, medium_data, plan_of):
     plan = plan_of(declarations.matched_declaration(spark, medium_data))
     pushed = " ".join(re.findall("PushedFilters: .*", plan))
@@ -71,11 +79,13 @@ def test_top_articles_are_cut_before_the_shuffle(spark, small_data, plan_of):
         restatements.material_weight_as_labelled,
         shares.material_share,
         spot_checks.audit_sample_by_weight,
+        weight_quality.weight_outliers,
     ],
 )
 def test_reports_need_no_broadcast_python_or_nested_loop(
-    spark, small_data, plan_of, as_if_large, report
+    spark, small_data, plan_of, monkeypatch, report
 ):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
     result = report(spark, small_data)
     assert not re.search("Broadcast|Python|Cartesian", plan_of(result))
     assert_matches_sql(result, small_data, crosscheck.sql_for(report))
