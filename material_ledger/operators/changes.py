@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from material_ledger.functions.text import clean_text
+from material_ledger.functions.weights import GRAMS, QUANTITY
 from material_ledger.operators import ordering, volumes
 from material_ledger.operators.ordering import Sliced
 from material_ledger.settings import Settings
@@ -74,14 +75,17 @@ def label_history(labels: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
-def quantities_as_labelled(
+def label_spells(
     facts: DataFrame, articles: DataFrame, labels: DataFrame, edits: DataFrame, settings: Settings
 ) -> DataFrame:
-    """The quantities of these articles per country and the label in force when the day began.
+    """Divide each article's facts by the label that was in force when their day began.
 
-    ``labelled_since`` is the first day of the period on which an edited label applied, and null
-    for the original one. This as-of join merges facts and edits into one timeline per article.
-    Both are first reduced to days, so a timeline is bounded by the length of the period.
+    One row per article and ``labelled_since``: the first day of the period on which an edited
+    label applied, or null for the original one. It has the ``composition_label``, the article's
+    weight, and the quantities in the array ``countries``.
+
+    This as-of join merges facts and edits into one timeline per article. Both are first reduced
+    to days, so a timeline is bounded by the length of the period.
     """
     first_day = F.greatest(
         F.expr("date_add(CAST(changed_at - INTERVAL 1 MICROSECOND AS date), 1)"),
@@ -89,26 +93,24 @@ def quantities_as_labelled(
     )
     switches = last_labels(
         edits.where(first_day <= settings.period_end), first_day.alias("labelled_since")
-    )
+    ).withColumn("date_date", F.col("labelled_since"))
     daily = volumes.net_quantities(volumes.in_period(facts, settings), "country_code", "date_date")
-    timeline = daily.unionByName(
-        switches.selectExpr("article_id", "labelled_since", "labelled_since AS date_date"),
-        allowMissingColumns=True,
-    ).join(articles, "article_id", "semi")
     # A switch has no country, so it sorts before the facts of its day.
     so_far = (
         Window.partitionBy("article_id")
         .orderBy("date_date", "country_code")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    dated = timeline.withColumn("labelled_since", F.max("labelled_since").over(so_far))
-    quantities = volumes.net_quantities(
-        dated.where("country_code IS NOT NULL"), "country_code", "labelled_since"
-    )
     return (
-        quantities.join(articles, "article_id")
-        .join(labels.toDF("article_id", "original"), "article_id", "left")
-        .join(switches, ["article_id", "labelled_since"], "left")
-        .withColumn("composition_label", F.nvl2("labelled_since", "composition_label", "original"))
-        .drop("original")
+        daily.unionByName(switches, allowMissingColumns=True)
+        .join(articles.select("article_id", GRAMS), "article_id")
+        .withColumn("labelled_since", F.max("labelled_since").over(so_far))
+        .groupBy("article_id", GRAMS, "labelled_since")
+        .agg(
+            volumes.country_sums(settings.countries, [QUANTITY]),
+            F.max("composition_label").alias("edited"),
+        )
+        .join(labels, "article_id", "left")
+        .withColumn("composition_label", F.nvl2("labelled_since", "edited", "composition_label"))
+        .drop("edited")
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from material_ledger.sources.scratch import materialize, materialize_lookup
 
 _SLICE = "_slice"
+_ONLY_GROUP = "_group"
 
 
 class Measure(NamedTuple):
@@ -38,8 +39,13 @@ class Sliced:
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> Sliced:
-        """Slice rows whose ``keys`` aren't null and whose ``order`` has no ties in a group."""
+        """Slice rows whose ``keys`` aren't null and whose ``order`` has no ties in a group.
+
+        Without keys, the whole table is one group.
+        """
         ranges = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
+        if not keys:
+            ranges, keys = ranges.withColumn(_ONLY_GROUP, F.lit(0)), [_ONLY_GROUP]
         # The cuts come from a sample. Storing the rows fixes them for all who read the slices.
         return cls(materialize(ranges), order, keys)
 
@@ -50,7 +56,7 @@ class Sliced:
     def measure(self, **measures: Measure) -> Sliced:
         """Add one column per measure."""
         cell = [*self.keys, _SLICE]
-        # This window sees one row per slice, so it stays small even without keys.
+        # This window sees one row per slice, so it stays small even if all rows are one group.
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         within = Window.partitionBy(*cell).orderBy(*self.order)
         carried = (
@@ -65,7 +71,7 @@ class Sliced:
 
     def rows(self) -> DataFrame:
         """The rows with all measures added so far."""
-        return self.frame.drop(_SLICE)
+        return self.frame.drop(_SLICE, _ONLY_GROUP)
 
 
 def running_total(value: Column | str) -> Measure:

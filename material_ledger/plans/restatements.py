@@ -95,18 +95,16 @@ def material_weight_as_labelled(
     Days on which an article had no readable label count whole, under a null material.
     """
     ledger = Ledger(spark, source, settings)
-    spells = changes.quantities_as_labelled(
+    spells = changes.label_spells(
         ledger.tables["article_day"],
-        ledger.declarable_articles.select("article_id", GRAMS),
+        ledger.declarable_articles,
         ledger.labels,
         ledger.label_edits,
         settings,
     )
-    parsed = composition.parse_composition(
-        spells, ledger.lexicon, ["article_id", "country_code", "labelled_since"]
-    )
+    parsed = composition.parse_composition(spells, ledger.lexicon, ["article_id", "labelled_since"])
     return (
-        declarations.material_lines(parsed)
+        declarations.material_lines(volumes.per_country(parsed))
         .groupBy("country_code", "material")
         .agg(
             F.count_distinct("article_id").alias("article_count"),

@@ -45,7 +45,7 @@ class Folder:
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Add an entry that readers see whole or not at all; ``write`` makes it at a given path."""
-        draft, target = f"{self.path}/draft-{uuid4().hex}", self._as_path(self._root, name)
+        draft, target = f"{self.path}/_draft-{uuid4().hex}", self._as_path(self._root, name)
         write(draft)
         if self._files.exists(target) or not self._files.rename(self._as_path(draft), target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")

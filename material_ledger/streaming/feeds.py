@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from material_ledger.operators import loads
 from material_ledger.sources.files import Folder
-from material_ledger.sources.schemas import ddl
+from material_ledger.sources.schemas import COLUMNS, ddl
 from material_ledger.sources.scratch import materialize
 from material_ledger.sources.tables import Source, open_tables
 
@@ -24,8 +24,8 @@ from material_ledger.sources.tables import Source, open_tables
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-_LANDED_FOLDERS = "until-*"
-_LANDED_FOLDER_FORMAT = "until-%Y%m%dT%H%M%S.%f"
+_LANDED_FOLDERS = "landed_until=*"
+_LANDED_FOLDER_FORMAT = "landed_until=%Y%m%dT%H%M%S.%f"
 
 
 def open_feed(spark: SparkSession, source: Source, name: str, target: str) -> DataFrame:
@@ -37,11 +37,12 @@ def open_feed(spark: SparkSession, source: Source, name: str, target: str) -> Da
     tables = open_tables(spark, source)
     rows, path = tables[name], tables.paths.get(name)
     if path is None or not Folder(spark, path).exists():
-        path = _land_new_loads(rows, Folder(spark, f"{target}/landed_{name}"))
+        path = f"{target}/landed_{name}"
+        _land_new_loads(rows, Folder(spark, path))
     files = len(spark.read.schema(ddl(name)).parquet(path).inputFiles())
     files_per_batch = min(max(1, round(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(path).select(*COLUMNS[name])
 
 
 def for_each_batch(
@@ -68,7 +69,7 @@ def for_each_update(totals: DataFrame, target: str, apply: Callable[[DataFrame],
     for_each_batch(totals, target, lambda batch, _: apply(materialize(batch, totals.sparkSession)))
 
 
-def _land_new_loads(rows: DataFrame, landing: Folder) -> str:
+def _land_new_loads(rows: DataFrame, landing: Folder) -> None:
     """Copy the rows that haven't landed into a subfolder, which is named after their last load."""
     newest = landing.last_name(_LANDED_FOLDERS)
     landed_until = datetime.strptime(newest, _LANDED_FOLDER_FORMAT) if newest else None
@@ -81,4 +82,3 @@ def _land_new_loads(rows: DataFrame, landing: Folder) -> str:
     elif not newest:
         # An empty table lands too, so that the job gets one batch in which to create its tables.
         landing.publish(datetime(1900, 1, 1).strftime(_LANDED_FOLDER_FORMAT), rows.write.parquet)
-    return f"{landing.path}/{_LANDED_FOLDERS}"
