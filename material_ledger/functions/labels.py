@@ -24,6 +24,11 @@ class Notation(NamedTuple):
     words: Callable[[str], Column]
 
 
+def decimal_percentage(text: Column | str) -> Column:
+    """The first percentage in a text, written with a decimal point; empty if there is none."""
+    return F.replace(F.regexp_extract(text, DECIMAL_PERCENTAGE, 1), F.lit(","), F.lit("."))
+
+
 def _whole_parts(label: str) -> Column:
     # Splitting on one plain character spares compiling a pattern for every row.
     return F.split(F.replace(label, F.lit("/"), F.lit(",")), ",")
@@ -38,12 +43,11 @@ def _whole_words(part: Column | str) -> Column:
 
 
 def _decimal_parts(label: str) -> Column:
-    return F.split(F.lower(label), "/|(?<![0-9]),|,(?![0-9])")
+    return F.split(F.regexp_replace(F.lower(label), "(?<![0-9]),|,(?![0-9])", "/"), "/")
 
 
 def _decimal_number(part: str) -> Column:
-    without_stray_dots = F.regexp_replace(part, r"(?<![0-9])\.|\.(?![0-9])", "")
-    return F.translate(F.regexp_extract(without_stray_dots, DECIMAL_PERCENTAGE, 1), ",", ".")
+    return decimal_percentage(F.regexp_replace(part, r"(?<![0-9])\.|\.(?![0-9])", ""))
 
 
 def _decimal_words(part: str) -> Column:

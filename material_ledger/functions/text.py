@@ -61,8 +61,9 @@ def ascii_words(text: Column | str) -> Column:
 
 
 def digest(text: Column | str) -> Column:
-    """A 32-byte stand-in for a text, to group by without carrying the text itself."""
-    return F.unhex(F.sha2(text, 256))
+    """At most 32 bytes that identify a text, to group by without carrying a long one along."""
+    is_short = F.octet_length(text) < 32
+    return F.when(is_short, F.encode(text, "UTF-8")).otherwise(F.unhex(F.sha2(text, 256)))
 
 
 @cache

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from material_ledger.functions.labels import DECIMAL_PERCENTAGE
+from material_ledger.functions.labels import DECIMAL_PERCENTAGE, decimal_percentage
 from material_ledger.functions.text import WHITE_SPACE, fold_to_ascii
 from material_ledger.operators.composition import Lexicon
 from material_ledger.operators.mentions import find_mentions
@@ -31,8 +31,10 @@ SECTION_HEADINGS = {
 
 # White space has become plain spaces by the time this is put before each heading.
 _SECTION_MARK = "\t"
-_ITEM_SEPARATOR = r"[;/+&|]|(?<![0-9]),|,(?![0-9])|(?<=[a-z]{4}|%)\. | (?:en|and) "
-_NUMBER_START = r"(?<![0-9])(?<![0-9][.,])"
+# Besides the semicolon: other signs, a comma outside a number, the end of a sentence but not of
+# an abbreviation, and the word "and".
+_ITEM_SEPARATOR = r"[/+&|]|,(?<![0-9],)|,(?![0-9])|\. (?<=[a-z]{4}\. |%\. )| (?:en|and) "
+_INNER_NUMBER_START = r"(?<=[^0-9])(?<![0-9][.,])"
 
 
 def parse_sections(labelled: DataFrame, lexicon: Lexicon, label: str) -> DataFrame:
@@ -75,14 +77,15 @@ def _sections(labelled: DataFrame, label: str) -> DataFrame:
         r"|(?<=^|[;,./(]|[;,./(] )[a-z]++(?: [a-z]++){0,2}(?= ?:)"
         r"|[a-z]++(?= ?:)) ?:?"
     )
-    lines = F.regexp_replace(F.translate(label, "™®©", ""), r"\R", ";")
-    spaced = labelled.select(
+    lines = F.regexp_replace(F.regexp_replace(label, "[™®©]", ""), r"\R", ";")
+    plain = labelled.select(
         "article_id", F.trim(F.regexp_replace(lines, f"{WHITE_SPACE}+", " ")).alias("text")
-    )
-    marked = F.regexp_replace(F.lower(fold_to_ascii("text")), heading, f"{_SECTION_MARK}$1:")
-    pieces = spaced.select(
-        "article_id", F.posexplode(F.split(marked, _SECTION_MARK)).alias("section_index", "piece")
-    )
+    ).withColumn("text", F.lower(fold_to_ascii("text")))
+    # Most labels have no heading, and a simple pattern tells so far quicker.
+    may_have_heading = F.col("text").rlike(":|[a-z] ?[0-9]")
+    marked = F.when(may_have_heading, F.regexp_replace("text", heading, f"{_SECTION_MARK}$1:"))
+    sections = F.split(F.coalesce(marked, "text"), _SECTION_MARK)
+    pieces = plain.select("article_id", F.posexplode(sections).alias("section_index", "piece"))
     return pieces.selectExpr(
         "article_id",
         "section_index",
@@ -103,20 +106,23 @@ def _standard_name(heading: str) -> Column:
 def _items(sections: DataFrame) -> DataFrame:
     """One row per item, with its ``stated`` percentage and its ``words``."""
 
+    def cut(text: Column | str, pattern: str, marked: str) -> Column:
+        # ``split`` would compile a pattern anew for every row, but ``regexp_replace`` doesn't.
+        return F.split(F.regexp_replace(text, pattern, marked), ";")
+
     def at_percentages(chunk: Column) -> Column:
-        percentages_trail = chunk.rlike(r"%[ .)]*+$")
-        return F.when(percentages_trail, F.split(chunk, "(?<=%)")).otherwise(
-            F.split(chunk, f"{_NUMBER_START}(?={DECIMAL_PERCENTAGE})")
+        percentages_trail = F.btrim(chunk, F.lit(" .)")).endswith("%")
+        return F.when(percentages_trail, cut(chunk, "%(?!$)", "%;")).otherwise(
+            cut(F.ltrim(chunk), f"{_INNER_NUMBER_START}{DECIMAL_PERCENTAGE}", ";$0")
         )
 
-    items = F.flatten(F.transform(F.split("body", _ITEM_SEPARATOR), at_percentages))
-    number = F.translate(F.regexp_extract("item", DECIMAL_PERCENTAGE, 1), ",", ".")
+    items = F.flatten(F.transform(cut("body", _ITEM_SEPARATOR, ";"), at_percentages))
     keys = ("article_id", "section_index", "section")
     return sections.select(*keys, F.posexplode(items).alias("item_index", "item")).select(
         *keys,
         "item_index",
-        F.nullif(number, F.lit("")).cast("double").alias("stated"),
-        F.regexp_extract_all(F.translate("item", ".", ""), F.lit("[a-z]+"), 0).alias("words"),
+        F.nullif(decimal_percentage("item"), F.lit("")).cast("double").alias("stated"),
+        F.regexp_extract_all(F.replace("item", F.lit(".")), F.lit("[a-z]+"), 0).alias("words"),
     )
 
 
