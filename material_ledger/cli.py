@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -26,11 +27,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command = available[options.command]
     if keeps_tables(command) != bool(options.target):
         parser.error(f"{options.command} {'takes no' if options.target else 'needs'} --target")
+    if unknown := sorted(dict(options.table).keys() - COLUMNS.keys()):
+        parser.error(f"there is no input called {unknown[0]}")
     try:
         settings = _settings(options)
     except ValueError as problem:
         parser.error(str(problem))
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("material_ledger").setLevel(logging.INFO)
     spark = build_session(options.master)
     extra = {"target": options.target} if options.target else {}
     result = command(spark, _tables(spark, options), settings, **extra)
@@ -55,6 +60,14 @@ def _parser(available: dict) -> argparse.ArgumentParser:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", help="folder that holds <table>.parquet for each input")
     source.add_argument("--database", help="catalog database that holds the input tables")
+    parser.add_argument(
+        "--table",
+        action="append",
+        nargs=2,
+        default=[],
+        metavar=("INPUT", "CATALOG_TABLE"),
+        help="read this one input from a catalog table or view of another name",
+    )
     parser.add_argument(
         "--standard-lexicon", action="store_true", help="use the built-in vocabulary and aliases"
     )
@@ -90,4 +103,5 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     else:
         names = {name: f"{options.database}.{name}" for name in COLUMNS}
         tables = Tables.from_catalog(spark, names)
+    tables = tables.replacing(**{name: spark.table(stored) for name, stored in options.table})
     return with_standard_lexicon(spark, tables) if options.standard_lexicon else tables

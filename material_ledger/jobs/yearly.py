@@ -17,10 +17,25 @@ from material_ledger.sources.tables import Source
 _YEAR_FOLDER = "report_year="
 
 
+def publish_declaration(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
+) -> DataFrame:
+    """File or refile the reporting year alone, and give the stored table of all years."""
+    ledger = Ledger(spark, source, settings)
+    target = target or scratch_path(spark, "yearly")
+    facts = ledger.tables["article_day"]
+    publish_year(facts, ledger.declarable_mixes, settings.year, target, settings)
+    return read_yearly_declarations(spark, target)
+
+
 def publish_yearly_declarations(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
-    """Publish last year, this year as on its filing day, and this year again; read the table."""
+    """Build up the table with its history of filings, and give the filings in force.
+
+    Last year is published, then this year as it stood on its filing day, then this year with the
+    rows that came late. Labels are parsed once for all three.
+    """
     ledger = Ledger(spark, source, settings)
     target = target or scratch_path(spark, "yearly")
     mixes = materialize(ledger.declarable_mixes)

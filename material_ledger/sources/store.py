@@ -9,6 +9,7 @@ record. A table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.sql.types import BooleanType, StructType
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
 _DELETED = "_deleted"
 
 # After this many merges the table is written anew, which bounds the work of reading it.
@@ -105,8 +108,12 @@ class StoredTable:
         ``delete_when`` names an extra boolean column. Where it is true, the key is deleted.
         Only the given rows are written, so the cost follows the change and not the table.
         """
-        changes = rows.withColumn(_DELETED, F.col(delete_when) if delete_when else F.lit(False))
-        changes = changes.drop(delete_when) if delete_when else changes
+        if not self.keys:
+            raise ValueError("only a table with keys can be merged into")
+        if delete_when:
+            changes = rows.withColumnRenamed(delete_when, _DELETED)
+        else:
+            changes = rows.withColumn(_DELETED, F.lit(False))
         latest = self._latest()
         if latest is None:
             self.replace(changes.where(f"NOT {_DELETED}").drop(_DELETED), progress)
@@ -179,6 +186,7 @@ class StoredTable:
 
     def _commit(self, commit: _Commit) -> None:
         self._commits().publish_text(f"{commit.version:08d}.json", json.dumps(asdict(commit)))
+        _log.info("committed version %d of %s", commit.version, self.path)
 
     def _latest(self) -> _Commit | None:
         commits = self._commits()

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from material_ledger.cli import main
-from tests.builders import article, fact, label, write_tables
+from tests.builders import arrow_table, article, fact, label, write_tables
 
 
 def test_a_report_is_written_with_the_given_settings(spark, tmp_path):
@@ -22,11 +22,18 @@ def test_a_report_is_written_with_the_given_settings(spark, tmp_path):
     assert (line.material, line.total_weight) == ("kasjmier", 3.0)
 
 
+def test_an_input_can_come_from_a_table_of_another_name(spark, capsys):
+    spark.createDataFrame(arrow_table("articles", [article(7, 999_999)])).createTempView("master")
+    main("article_weights --database absent --table articles master --weight-cap 1234".split())
+    assert "|1234 " in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         ("annual_declaration_run --source x", "needs --target"),
         ("material_share --source x --target y", "takes no --target"),
+        ("material_share --source x --table sales y", "no input called sales"),
         ("material_share --source x --end 2020-01-01", "ends before it starts"),
     ],
 )

@@ -16,7 +16,7 @@ from material_ledger.jobs import annual, export, monthly, property_merge, valida
 from material_ledger.plans.ledger import Ledger
 from material_ledger.sources.schemas import SchemaError
 from material_ledger.sources.store import StoredTable
-from tests.builders import article, arrow_table, edit, fact, label, write_tables
+from tests.builders import arrow_table, article, edit, fact, label, write_tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.stops import stopped_at_commit
 
