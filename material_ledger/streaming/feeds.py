@@ -24,6 +24,8 @@ from material_ledger.sources.tables import Source, open_tables
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# Keeps landed files small enough for a batch to spread over many tasks.
+_LANDED_ROWS_PER_FILE = 500_000
 _LANDED_FOLDERS = "landed_until=*"
 _LANDED_FOLDER_FORMAT = "landed_until=%Y%m%dT%H%M%S.%f"
 
@@ -78,6 +80,7 @@ def _land_new_loads(rows: DataFrame, landing: Folder) -> None:
         stretches = (loads.loaded_between(rows, *pair) for pair in pairwise([landed_until, *ends]))
         # Each side of a union has tasks of its own, and so files of its own.
         writer = reduce(DataFrame.union, stretches).write
+        writer = writer.option("maxRecordsPerFile", _LANDED_ROWS_PER_FILE)
         landing.publish(ends[-1].strftime(_LANDED_FOLDER_FORMAT), writer.parquet)
     elif not newest:
         # An empty table lands too, so that the job gets one batch in which to create its tables.

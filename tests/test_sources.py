@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.errors import PySparkException
 from material_ledger import Tables
 from material_ledger.sources.files import Folder
 from material_ledger.sources.schemas import SchemaError
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import materialize, scratch_path
 from material_ledger.sources.store import MAX_PENDING_MERGES, StoredTable
 from tests.compare import assert_rows
 
@@ -46,6 +47,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None})
+    cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "step")
+
+
 def test_merge_inserts_updates_and_deletes_with_null_as_a_key(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), keys=["key"])
     table.replace(rows_of(spark, "(1, 10), (1, 11), (2, 20), (3, 30), (3, 31), (NULL, 0)"))
