@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def is_matched() -> Column:
     """Whether a material was recognised; false also for a row that has no parsed label."""
-    return F.expr("coalesce(array_size(components), 0) > 0")
+    return F.expr("coalesce(component_count, 0) > 0")
 
 
 def lacks_label() -> Column:

@@ -21,14 +21,18 @@ from material_ledger.sources.broadcast import broadcast_if
 MATCHED_VIEW = "matched_articles"
 UNMATCHED_VIEW = "unmatched_articles"
 
-_COMPONENTS = """
-    sort_array(collect_list(if(is_known, struct(part_index, material, percentage, stated), NULL)))
-    AS components
-"""
-_UNKNOWN_PARTS = """
-    collect_list(if(NOT is_known AND term != '', struct(term, is_alias, percentage), NULL))
-    AS unknown_parts
-"""
+# What the resolved parts of one label add up to.
+_READINGS = {
+    "components": """
+        sort_array(collect_list(
+            if(is_known, struct(part_index, material, percentage, stated), NULL)))
+    """,
+    "component_count": "CAST(count_if(is_known) AS int)",
+    "unknown_parts": """
+        collect_list(if(NOT is_known AND term != '', struct(term, is_alias, percentage), NULL))
+    """,
+    "alias_used": "bool_or(is_alias)",
+}
 
 
 class Lexicon(NamedTuple):
@@ -132,15 +136,14 @@ def parse_composition(
     """Add the reading of its label to each row; ``keys`` must identify a row.
 
     Added are ``components`` and ``mix`` (see :mod:`material_ledger.functions.components`),
-    ``unknown_parts`` and ``alias_used``. Spark computes only those that a report goes on to use.
-    A group here is the parts of one text, so it can't grow with the data.
+    ``component_count``, ``unknown_parts`` and ``alias_used``. Spark computes only those that a
+    report goes on to use. A group here is the parts of one text, so it can't grow with the data.
     """
-    carried = [f"first({name}, true) AS {name}" for name in labelled.columns if name not in keys]
-    readings = [_COMPONENTS, _UNKNOWN_PARTS, "bool_or(is_alias) AS alias_used"]
+    carried = {name: f"first({name}, true)" for name in labelled.columns if name not in keys}
     return (
         lexicon.resolve(label_terms(labelled, label, notation))
         .groupBy(*keys)
-        .agg(*map(F.expr, carried + readings))
+        .agg(*(F.expr(f"{value} AS {name}") for name, value in (carried | _READINGS).items()))
         .select("*", mix_of_components().alias("mix"))
     )
 

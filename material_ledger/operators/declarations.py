@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from material_ledger.functions.components import is_matched
 from material_ledger.functions.lists import is_listed
-from material_ledger.functions.weights import QUANTITY, centigrams, kilograms, round_line
+from material_ledger.functions.weights import (
+    QUANTITY,
+    centigrams,
+    gross_centigrams,
+    kilograms,
+    round_line,
+)
 from material_ledger.operators.allocation import has_business_model
 
 REPORTS = ("matched", "unmatched")
@@ -75,8 +81,8 @@ def matched_lines(despatched: DataFrame) -> DataFrame:
 
 
 def unmatched_lines(despatched: DataFrame) -> DataFrame:
-    """The whole-article lines of the rows in which no material was recognised."""
-    return material_lines(despatched.where(~is_matched()))
+    """The rows in which no material was recognised, with their whole weight as ``line_cg``."""
+    return despatched.where(~is_matched()).withColumn("line_cg", round_line(gross_centigrams()))
 
 
 def declared_lines(listed: DataFrame, business_model: str) -> DataFrame:

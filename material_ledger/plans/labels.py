@@ -64,7 +64,7 @@ def parse_composition(
         "article_id",
         "composition_label",
         components_text().alias("components"),
-        F.size("components").alias("component_count"),
+        "component_count",
         "alias_used",
     )
 
