@@ -50,7 +50,7 @@ def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None
         table.add_to(
             _monthly_sums(loads.loaded_between(facts, applied, last_load)),
             progress=last_load.isoformat(),
-            within=F.col("month_start") >= first_day.replace(day=1),
+            within=F.col("month_start") >= F.trunc(F.lit(first_day.isoformat()), "month"),
         )
     elif not table.exists():
         table.replace(_monthly_sums(waiting))

@@ -22,7 +22,6 @@ _LABELS = [
     "８０％ katoen／２０％ wol, ٣% zijde",
     "100%\u00a0katoen\x1c, \u200bwol, ｌｅｅｒ",
     "50% sterling 925 zilver, 50% sterling\t\tzilver",
-    "8712345678901% katoen",
     "katoen™, wol®, microﬁber",
     ", ".join(["1% wol"] * 1500),
     "100% katoen, " + "lange uitleg " * 12,
@@ -85,6 +84,7 @@ def _awkward_rows() -> dict[str, list[dict]]:
             label(100, "50% Wol, 50% katoen"),
             label(101, "60% katoen"),
             label(111, "wol"),
+            label(200, "8712345678901% katoen"),
             label(999, "wol, onzin"),
             label(None, "katoen"),
             attribute(0, "QBC", "Materiaal.", "Wol"),
@@ -112,6 +112,9 @@ def _awkward_rows() -> dict[str, list[dict]]:
             fact(105, 1, loaded="2025-05-31T23:59:59"),
             fact(105, 1, loaded="2025-06-08T23:59:59"),
             fact(105, 1, loaded="2025-06-09"),
+            fact(105, 1, "0001-01-01"),
+            fact(105, 1, "1582-10-10"),
+            fact(105, 1, "9999-12-31"),
         ],
         "property_changes": [
             edit(1, 100, "zijde", "2024-03-01"),
@@ -123,6 +126,8 @@ def _awkward_rows() -> dict[str, list[dict]]:
             edit(6, 105, None, "2025-07-01"),
             edit(7, 110, "wol", "2025-01-01", kind="DELETE"),
             edit(8, 998, None, "2025-09-28T02:30:00", kind="delete"),
+            edit(9, 106, "zijde", "0001-01-01"),
+            edit(10, 106, "leer", "9999-12-31T23:59:59.999999"),
         ],
         "scope_categories": [{"mcc_3_name": name} for name in ("C1", "C1", "C2")],
         "scope_suppliers": [

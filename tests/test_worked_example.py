@@ -142,6 +142,17 @@ def test_facts_may_have_fractions_and_lack_load_times(spark, source):
     assert_rows(lines.where("article_id = 3").select(*LINE), [(3, "NL", "wol", 1.25, 0.13)])
 
 
+def test_an_absurd_label_or_weight_spoils_only_its_own_line(spark, tmp_path):
+    source = write_tables(
+        tmp_path,
+        articles=[article(1), article(2, 2**62), article(3, 67)],
+        article_properties=[label(1, f"{10**45}% wol"), label(2, "wol"), label(3, "wol")],
+        article_day=[fact(1, 1), fact(2, 1000), fact(3, -15)],
+    )
+    lines = declarations.matched_declaration(spark, source).select("article_id", "total_weight")
+    assert_rows(lines, [(1, 1e43), (2, 2.0**62), (3, -1.01)])
+
+
 def test_an_empty_scope_list_declares_nothing(spark, source):
     totals = declarations.declaration_totals(spark, source, Settings(scope_suppliers=()))
     assert_rows(totals, [("matched", 0, None, None), ("unmatched", 0, None, None)])
