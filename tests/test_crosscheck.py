@@ -34,7 +34,7 @@ def outcomes(request, spark, small_data, tmp_path_factory) -> Iterator[dict[tupl
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = [(item.callspec.params["name"], item.callspec.params["data"]) for item in selected]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(check, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

@@ -14,6 +14,12 @@ from tests.compare import assert_rows
 from tests.stops import stopped_at_commit
 
 
+@pytest.fixture(autouse=True)
+def few_state_partitions(configure):
+    """Every partition of a stream's state writes files of its own in every batch."""
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.fixture
 def source(tmp_path) -> Path:
     """Two articles and a first load of facts and of edits, in folders that can grow."""
