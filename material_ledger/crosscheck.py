@@ -25,8 +25,8 @@ _ASCII_FOLD = r"""coalesce(array_to_string(list_transform(
 def sql_for(report: Callable) -> str | None:
     """The statement for a report function, or ``None`` if SQL can't say what it returns."""
     package = report.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{report.__name__}.sql"
-    if not statement.is_file():
+    statement = package and files(package) / "sql" / f"{report.__name__}.sql"
+    if not statement or not statement.is_file():
         return None
     return with_shared_tables(statement.read_text("utf-8"))
 

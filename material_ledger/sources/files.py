@@ -59,6 +59,14 @@ class Folder:
 
         self.publish(name, write)
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give files that were just written the name ending that Spark's writer can't."""
+        for name in self.names():
+            if name.endswith(old):
+                renamed = self._as_path(self._root, name.removesuffix(old) + new)
+                if not self._files.rename(self._as_path(self._root, name), renamed):
+                    raise OSError(f"{self.path}/{name} could not be renamed")
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends."""
         name = f"{prefix}-{uuid4().hex}"
