@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.functions.weights import GRAMS
-from material_ledger.sources.scratch import materialize_lookup
+from material_ledger.operators.lookup import Lookup
 
 # Comparisons cost a fraction of what a pattern would on the largest table.
 _TWO_CAPITALS = """
@@ -43,11 +43,11 @@ def flag_unknown_articles(rows: DataFrame, articles: DataFrame) -> DataFrame:
     """Add ``is_unknown_article``: true for a non-null id that the catalogue lacks, else null.
 
     The rows are joined to the unknown ids rather than to the catalogue. While those are few enough
-    to broadcast, the rows aren't shuffled at all.
+    to broadcast, the rows aren't shuffled at all; beyond that, a hot article is spread over salts.
     """
     ids = rows.select("article_id").dropna().distinct()
-    unknown = materialize_lookup(ids.join(articles, "article_id", "anti"))
-    return rows.join(unknown.withColumn("is_unknown_article", F.lit(True)), "article_id", "left")
+    unknown = ids.join(articles, "article_id", "anti").withColumn("is_unknown_article", F.lit(True))
+    return Lookup.of(unknown, "article_id").onto(rows, F.struct(*rows.columns))
 
 
 def breaks_any(rules: Mapping[str, str]) -> Column:

@@ -37,10 +37,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 def materialize_lookup(rows: DataFrame) -> DataFrame:
     """Materialize rows that a skewed table will be joined to, and broadcast them if small."""
+    stored, is_small = materialize_measured(rows)
+    return broadcast_if(is_small, stored)
+
+
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialize rows, and tell whether they are small enough to broadcast."""
     spark = rows.sparkSession
     path = scratch_path(spark, "lookup")
-    stored = _through_files(spark, rows, path)
-    return broadcast_if(has_small_files(spark, path), stored)
+    return _through_files(spark, rows, path), has_small_files(spark, path)
 
 
 def _through_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from material_ledger import Settings, crosscheck
+from material_ledger.operators import validation
 from material_ledger.plans import (
     base_table,
     declarations,
+    label_quality,
     labels,
     restatements,
     shares,
@@ -17,7 +20,8 @@ from material_ledger.plans import (
     weight_quality,
 )
 from material_ledger.sources import broadcast
-from tests.compare import assert_matches_sql
+from tests.builders import label, write_tables
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -89,3 +93,21 @@ def test_reports_need_no_broadcast_python_or_nested_loop(
     result = report(spark, small_data)
     assert not re.search("Broadcast|Python|Cartesian", plan_of(result))
     assert_matches_sql(result, small_data, crosscheck.sql_for(report))
+
+
+def test_an_attribute_with_very_many_texts_stays_spread(spark, tmp_path, plan_of, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    rows = [label(1, f"{number % 5000}% wol") for number in range(20_000)] + [label(2, "wol")]
+    source = write_tables(tmp_path, article_properties=rows)
+    result = label_quality.conflicting_properties(spark, source)
+    assert {"cell, text_key", "cell, _salt"} <= set(shuffle_keys(plan_of(result)))
+    assert_rows(result, [(1, "Y02 - materiaal", 5000, "0% wol", True)])
+
+
+def test_a_hot_unknown_article_is_flagged_in_many_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    facts = spark.range(4000).selectExpr("if(id < 10, nullif(id, 0), 99) AS article_id", "id")
+    flagged = validation.flag_unknown_articles(facts, spark.range(9).toDF("article_id"))
+    per_task = flagged.groupBy(F.spark_partition_id()).agg(F.count("is_unknown_article")).collect()
+    counts = [count for _, count in per_task]
+    assert sum(counts) == 3991 and max(counts) < 1000
