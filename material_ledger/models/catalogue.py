@@ -41,7 +41,7 @@ def predict_main_material(
     examples = _examples(
         articles.join(general, "article_id", "left"), main_material(), value_tokens("general")
     )
-    return learning.classify(examples, "actual", smoothing=0.1).selectExpr(
+    return learning.classify(examples, "actual", smoothing=0.2).selectExpr(
         "article_id",
         "actual AS actual_material",
         "held_out",
@@ -88,7 +88,7 @@ def predict_missing_category(
         F.col("mcc_3_name"),
         value_tokens("mcc_1_name", "mcc_2_name", "bss_2_name"),
     )
-    return learning.classify(examples, "actual", smoothing=0.1).select(
+    return learning.classify(examples, "actual", smoothing=0.02).select(
         "article_id",
         F.col("actual").alias("actual_category"),
         "held_out",
@@ -99,7 +99,7 @@ def predict_missing_category(
 
 def _examples(articles: DataFrame, actual: Column, attribute_tokens: Column) -> DataFrame:
     """Articles as a model sees them, stored because fitting passes over them several times."""
-    # The brand in a description says little, and its many values would crowd out other words.
+    # The brand in a description says little, and its many values invite chance matches.
     words = F.array_except(word_tokens("article_desc"), word_tokens("brand_name"))
     return materialize(
         articles.withColumn("actual", actual).select(

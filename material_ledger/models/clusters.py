@@ -3,7 +3,8 @@
 K-means runs over the distinct mixes, each weighted by its number of articles, which is far less
 work than running over articles. MLlib's k-means ignores weights when it picks starting points and
 accepts no others, so it would spend its clusters on rare mixes. The steps are therefore plain
-aggregations here, and only the centres leave the executors.
+aggregations here, and only the centres leave the executors. Seeding is that of Bahmani et al.,
+"Scalable K-Means++" (2012), with weights.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from material_ledger.sources.tables import Source
 
 PROFILES_VIEW = "composition_profiles"
 
-# Starting points are chosen among this many of the commonest mixes.
-STARTING_CANDIDATES = 500
+# Seeding passes over all mixes so many times, and draws so many candidates per cluster each time.
+SEEDING_PASSES, OVERSAMPLING = 3, 4
 # K-means stops once a step lowers the mean squared distance by less than this.
 MIN_IMPROVEMENT = 1e-3
 
@@ -81,15 +82,19 @@ def cluster_compositions(
 
 
 def _starting_centres(mixes: DataFrame, clusters: int) -> list[Centre]:
-    """Pick common mixes one by one, each time the one that brings the others nearest a centre."""
-    candidates = mixes.orderBy(F.desc("count"), "shares").take(STARTING_CANDIDATES)
-    shares = [dict(row.shares) for row in candidates]
+    """Pick candidates one by one, each time the one that brings the others nearest a centre.
+
+    A candidate stands for all articles that are nearest to it, so many rare mixes that resemble
+    each other weigh as much as one common mix.
+    """
+    candidates = sorted(_profiles(_with_cluster(mixes, _candidates(mixes, clusters))).collect())
+    shares = [row.centre for row in candidates]
     if len(shares) <= clusters:
         return shares
     materials = sorted(set().union(*shares))
     points = np.array([[mix.get(name, 0.0) for name in materials] for mix in shares])
     distances = np.array([((points - point) ** 2).sum(axis=1) for point in points])
-    weights = np.array([row["count"] for row in candidates])
+    weights = np.array([row.article_count for row in candidates])
 
     chosen, nearest = [], np.inf
     for _ in range(clusters):
@@ -99,6 +104,19 @@ def _starting_centres(mixes: DataFrame, clusters: int) -> list[Centre]:
     return chosen
 
 
+def _candidates(mixes: DataFrame, clusters: int) -> list[Centre]:
+    """Draw mixes with odds of their articles times their squared distance to those drawn before."""
+    drawn = []
+    for seed in range(SEEDING_PASSES):
+        odds = F.col("count") * F.coalesce("distance", F.lit(1))
+        # Those whose exponential clocks ring first are a weighted sample without replacement.
+        clock = -F.log(F.xxhash64("shares", F.lit(seed)) / 2.0**64 + 0.5) / odds
+        undrawn = _with_cluster(mixes, drawn).withColumn("clock", F.when(odds > 1e-9, clock))
+        sample = undrawn.orderBy(F.asc_nulls_last("clock")).take(OVERSAMPLING * clusters)
+        drawn += [dict(row.shares) for row in sample if row.clock is not None]
+    return drawn
+
+
 def _k_means(mixes: DataFrame, centres: list[Centre]) -> list[Centre]:
     """Move each centre to the mean of its mixes, for as long as that helps."""
     explained = -np.inf
@@ -115,19 +133,20 @@ def _k_means(mixes: DataFrame, centres: list[Centre]) -> list[Centre]:
 
 
 def _with_cluster(rows: DataFrame, centres: list[Centre]) -> DataFrame:
-    """Add the ``cluster_id`` of the nearest centre; equal mixes get the same one."""
+    """Add the ``cluster_id`` of the nearest centre, and the squared ``distance`` to it."""
     described = json.dumps([{"length": _squared_length(c), "shares": c} for c in centres])
     schema = "array<struct<length: double, shares: map<string, double>>>"
     nearest = """
         array_min(transform(centres, (centre, id) -> struct(
-            aggregate(shares, centre.length, (gap, own) ->
-                gap - 2 * own.share * coalesce(try_element_at(centre.shares, own.material), 0)),
-            id AS id))).id
+            aggregate(shares, centre.length, (gap, own) -> gap + own.share
+                * (own.share - 2 * coalesce(try_element_at(centre.shares, own.material), 0)))
+                AS distance,
+            id AS id)))
     """
     return (
         rows.withColumn("centres", F.from_json(F.lit(described), schema))
-        .withColumn("cluster_id", F.zeroifnull(F.expr(nearest)))
-        .drop("centres")
+        .withColumn("nearest", F.expr(nearest))
+        .selectExpr(*rows.columns, "nvl(nearest.id, 0) AS cluster_id", "nearest.distance")
     )
 
 

@@ -1,29 +1,27 @@
-"""Training and applying MLlib models on rows that are described by an array of ``tokens``.
+"""Training and applying models on rows that are described by an array of ``tokens``.
 
-Only model parameters leave the executors, and their number is bounded by ``MAX_FEATURES`` times
-``MAX_CLASSES``. Every row is trained on or predicted, however many there are.
+Every row, token and class takes part, however rare. The classifier's parameters are a table that
+is joined to the rows, and the regression hashes tokens into a fixed number of weights.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from material_ledger.functions.text import fold_to_ascii
+from material_ledger.operators.lookup import Lookup
+from material_ledger.sources.scratch import materialize
 
-MAX_FEATURES = 4096
-MAX_CLASSES = 2048
-# The exact least-squares solver takes cubic time in the number of features.
-MAX_REGRESSION_FEATURES = 768
-MIN_TOKEN_ROWS = 2
 HELD_OUT_SHARE = 0.2
+HASHED_WEIGHTS = 2**16
+
+# Every row has this token. It makes the commonest class a candidate where no other token helps.
+_ANY_ROW = ""
 
 
 def is_held_out(key: str) -> Column:
@@ -45,37 +43,86 @@ def word_tokens(text: str) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A naive Bayes model, which takes a single pass to fit however many classes there are."""
+    """Naive Bayes, as a table with a row for each token and class that were seen together.
+
+    A token's frequency in a class is blended with its frequency among all rows. A token never seen
+    with a class then weighs the same in every such class, so those pairs need no row.
+    """
 
-    vectorizer: CountVectorizerModel
-    model: NaiveBayesModel
-    classes: list[str]
+    weights: Lookup
 
     @classmethod
     def fit(cls, training: DataFrame, target: str, smoothing: float) -> Classifier | None:
-        """Learn ``target`` from ``tokens``; gives ``None`` if there is nothing to learn from."""
-        classes = commonest(training.select(target), MAX_CLASSES)
-        if not classes:
+        """Learn ``target`` from ``tokens``; gives ``None`` if there is nothing to learn from.
+
+        ``smoothing``, between 0 and 1, is the part of the blend that comes from all rows.
+        """
+        counts = materialize(
+            training.select(F.col(target).alias("class"), _each_token())
+            .groupBy("token", "class")
+            .count()
+        )
+        classes = counts.where(F.col("token") == _ANY_ROW).selectExpr("class", "count AS members")
+        rows, commonest = classes.selectExpr("sum(members)", "min(struct(-members, class))").first()
+        if not rows:
             return None
-        vectorizer = _fit_vectorizer(training, MAX_FEATURES)
-        indexer = StringIndexerModel.from_labels(classes, target, "label", handleInvalid="skip")
-        examples = vectorizer.transform(indexer.transform(training))
-        return cls(vectorizer, NaiveBayes(smoothing=smoothing).fit(examples), classes)
+        # This window holds one row per class at most.
+        overall = F.sum("count").over(Window.partitionBy("token")) / rows
+        lift = F.log1p((1 / smoothing - 1) * F.expr("count / members") / overall)
+        weights = (
+            Lookup.of(classes, "class")
+            .onto(counts, "token")
+            .select("token", "class", (F.col("members") / rows).alias("prior"), lift.alias("lift"))
+            .where((F.col("token") != _ANY_ROW) | (F.col("class") == commonest["class"]))
+            .withColumn("lift", F.when(F.col("token") != _ANY_ROW, F.col("lift")).otherwise(0))
+        )
+        return cls(Lookup.of(weights, "token"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``predicted``, and its probability as ``confidence``."""
-        names = IndexToString(inputCol="prediction", outputCol="predicted", labels=self.classes)
-        confidence = F.array_max(vector_to_array(F.col("probability")))
-        return names.transform(self._scored(rows)).withColumn("confidence", confidence)
+        best = self._posteriors(rows).selectExpr(
+            "profile",
+            "array_max(classes).class AS predicted",
+            "array_max(classes.probability) AS confidence",
+        )
+        return Lookup.of(best, "profile").onto(_profiled(rows), F.struct(*rows.columns))
 
     def mean_probabilities(self, rows: DataFrame, key: str) -> DataFrame:
         """For each key, the map ``probabilities`` from class to its mean over the key's rows."""
-        means = vector_to_array(Summarizer.mean(F.col("probability")))
-        by_class = F.map_from_arrays(F.lit(self.classes), means)
-        return self._scored(rows).groupBy(key).agg(by_class.alias("probabilities"))
-
-    def _scored(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(self.vectorizer.transform(rows))
+        counted = _profiled(rows).groupBy(key, "profile").count()
+        return (
+            Lookup.of(self._posteriors(rows), "profile")
+            .onto(counted, key)
+            .selectExpr(key, "count", "posexplode(classes) AS (place, entry)")
+            .groupBy(key, "entry.class")
+            .agg(
+                F.expr("sum(count * entry.probability) AS mass"),
+                F.expr("sum(if(place = 0, count, 0)) AS counted"),
+            )
+            .groupBy(key)
+            .agg(F.sum("counted").alias("n"), F.expr("collect_list(struct(class, mass)) AS sums"))
+            .withColumn("means", F.expr("transform(sums.mass, mass -> mass / n)"))
+            .select(key, F.map_from_arrays("sums.class", "means").alias("probabilities"))
+        )
+
+    def _posteriors(self, rows: DataFrame) -> DataFrame:
+        """Per distinct set of tokens, the probability of each class that shares one of them."""
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Spark sizes tasks by their input, but here each row becomes one per token and class.
+        profiles = _profiled(rows.select("tokens").distinct()).repartition(partitions, "profile")
+        candidates = (
+            self.weights.onto(profiles.select("profile", _each_token()), "profile", "inner")
+            .groupBy("profile", "class", "prior")
+            .agg(F.expr("prior * exp(least(sum(lift), 700)) AS odds"))
+            .groupBy("profile")
+            .agg(
+                # The classes that share no token keep their priors.
+                F.expr("sum(odds) + greatest(1 - sum(prior), 0) AS total"),
+                F.expr("collect_list(struct(odds, class)) AS found"),
+            )
+        )
+        shares = "transform(found, c -> struct(c.odds / total AS probability, c.class AS class))"
+        return candidates.selectExpr("profile", f"{shares} AS classes")
 
 
 def classify(rows: DataFrame, target: str, smoothing: float) -> DataFrame:
@@ -96,27 +143,24 @@ def regress(rows: DataFrame, target: str, gross_error: float) -> DataFrame:
     size = training.count()
     if size == 0:
         return rows.selectExpr("*", "double(NULL) AS predicted")
-    vectorizer = _fit_vectorizer(training, MAX_REGRESSION_FEATURES)
+    vectorizer = HashingTF(numFeatures=HASHED_WEIGHTS, inputCol="tokens", outputCol="features")
     examples = vectorizer.transform(training)
     ridge = LinearRegression(
         labelCol=target,
         predictionCol="predicted",
         regParam=1 / size,
         standardization=False,
-        solver="normal",
+        solver="l-bfgs",
+        maxIter=25,
     )
     trust = F.expr(f"pow({gross_error} / greatest(abs({target} - predicted), {gross_error}), 2)")
     weighted = ridge.fit(examples).transform(examples).withColumn("trust", trust).drop("predicted")
     return ridge.setWeightCol("trust").fit(weighted).transform(vectorizer.transform(rows))
 
 
-def commonest(values: DataFrame, most: int, min_rows: int = 1) -> list[str]:
-    """Up to ``most`` values of a single column, the commonest first."""
-    counted = values.toDF("value").groupBy("value").count().where(f"count >= {min_rows}")
-    return [row.value for row in counted.orderBy(F.desc("count"), "value").take(most)]
+def _each_token() -> Column:
+    return F.explode(F.array_union("tokens", F.lit([_ANY_ROW]))).alias("token")
 
 
-def _fit_vectorizer(training: DataFrame, features: int) -> CountVectorizerModel:
-    # MLlib wants at least one feature, and the empty token is one that no row has.
-    tokens = commonest(training.selectExpr("explode(tokens)"), features, MIN_TOKEN_ROWS) or [""]
-    return CountVectorizerModel.from_vocabulary(tokens, "tokens", "features")
+def _profiled(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("profile", F.xxhash64("tokens"))

@@ -4,6 +4,9 @@ Two kinds of evidence are multiplied. Context: a classifier learns from the reco
 material takes which share next to which others in which kind of article, so a trade name that
 always makes up 3 percent of cotton socks looks like elastane. Spelling: a term that, or one of
 whose words, is nearly a known spelling probably means the same.
+
+Not every term stands for one material. Those that name several, or are no material at all, are
+flagged instead, since adopting them as aliases would falsify the declaration.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from material_ledger.sources.tables import Source
 SPELLING_ODDS = 5000
 # No context rules a material out altogether.
 CONTEXT_FLOOR = 0.002
+# A material has a percentage or a recognised neighbour in at least this share of its uses.
+MIN_SHARE_IN_BLENDS = 0.2
 
 _NO_EVIDENCE = "CAST(map() AS map<string, double>)"
 
@@ -35,18 +40,22 @@ def learn_term_materials(
     ``basis`` is ``spelling`` if a like spelling supports the prediction, else ``context``. About a
     fifth of the aliases are ``held_out``: hidden from the model and predicted like unknown terms.
     Their ``actual_material`` shows how often it is right.
+
+    Two kinds of term get no material. The basis is ``several_materials`` if its words name more
+    than one, and ``junk`` if it has no word, or is neither spelt nor used like a material.
     """
     ledger = Ledger(spark, source, settings)
     parts = materialize(_parts_in_context(ledger))
     open_parts = parts.where("actual_material IS NULL OR held_out")
     terms = materialize(
         open_parts.groupBy("term", "actual_material", "held_out").agg(
-            F.count_distinct("article_id").alias("article_count")
+            F.count_distinct("article_id").alias("article_count"),
+            F.avg(F.col("in_blend").cast("int")).alias("share_in_blends"),
         )
     )
     evidence = terms.join(_spelling_evidence(terms, ledger.lexicon.spellings()), "term", "left")
     training = parts.where("actual_material IS NOT NULL AND NOT held_out")
-    if classifier := Classifier.fit(training, "actual_material", smoothing=0.3):
+    if classifier := Classifier.fit(training, "actual_material", smoothing=0.05):
         evidence = evidence.join(classifier.mean_probabilities(open_parts, "term"), "term")
     else:
         evidence = evidence.withColumn("probabilities", F.expr(_NO_EVIDENCE))
@@ -59,14 +68,21 @@ def learn_term_materials(
                 material AS material,
                 if(likeness IS NULL, 'context', 'spelling') AS basis)))
     """
-    return evidence.withColumn("scores", F.expr(scores)).selectExpr(
+    objection = f"""
+        CASE WHEN materials_named > 1 THEN 'several_materials'
+             WHEN NOT term RLIKE '[A-Za-z]{{2}}' THEN 'junk'
+             WHEN likenesses IS NULL AND share_in_blends < {MIN_SHARE_IN_BLENDS} THEN 'junk' END
+    """
+    confidence = "array_max(scores.score) / aggregate(scores.score, 0D, (a, b) -> a + b)"
+    judged = evidence.withColumns({"scores": F.expr(scores), "objection": F.expr(objection)})
+    return judged.selectExpr(
         "term",
         "article_count",
         "actual_material",
         "held_out",
-        "array_max(scores).material AS predicted_material",
-        "array_max(scores.score) / aggregate(scores.score, 0D, (a, b) -> a + b) AS confidence",
-        "array_max(scores).basis AS basis",
+        "if(objection IS NULL, array_max(scores).material, NULL) AS predicted_material",
+        f"if(objection IS NULL, {confidence}, NULL) AS confidence",
+        "coalesce(objection, array_max(scores).basis) AS basis",
     )
 
 
@@ -102,6 +118,9 @@ def _parts_in_context(ledger: Ledger) -> DataFrame:
         "term",
         "actual_material",
         _is_hidden("term", "actual_material").alias("held_out"),
+        F.expr("(stated IS NOT NULL OR before != 'nothing' OR after != 'nothing') IS TRUE").alias(
+            "in_blend"
+        ),
         tokens.alias("tokens"),
     )
 
@@ -110,18 +129,30 @@ def _spelling_evidence(terms: DataFrame, spellings: DataFrame) -> DataFrame:
     """Per term, the map ``likenesses``: how near, up to 1, it or a word of it is to a material.
 
     One of many words is easily near a spelling by chance, so its errors count more heavily.
+    ``materials_named`` counts those that are the nearest to some word, within one error, unless the
+    term as a whole is near a spelling.
     """
     words = "regexp_extract_all(term, '[a-z]{3,}', 0)"
     pieces = terms.selectExpr("term", f"explode(array_union(array(term), {words})) AS text")
     # Swapped letters are two edits, but one typing error.
     errors = "distance / if(sort_array(split(text, '')) = sort_array(split(spelling, '')), 2, 1)"
     visible = spellings.where(~_is_hidden("spelling", "material"))
+    nearest = F.min(F.struct("errors", "material")).over(Window.partitionBy("term", "text"))
     return (
         spelling.likely_spellings(pieces, "text", visible)
+        .withColumn("errors", F.expr(errors))
+        .withColumn("nearest", nearest["material"])
         .groupBy("term", "material")
-        .agg(F.expr(f"max(pow(1 - {errors} / length(text), if(text = term, 1, 3))) AS likeness"))
+        .agg(
+            F.expr("max(pow(1 - errors / length(text), if(text = term, 1, 3))) AS likeness"),
+            F.expr("bool_or(material = nearest AND errors <= int(length(text) > 4)) AS is_named"),
+            F.expr("bool_or(text = term) AS is_whole"),
+        )
         .groupBy("term")
-        .agg(F.expr("map_from_entries(collect_list(struct(material, likeness))) AS likenesses"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(material, likeness))) AS likenesses"),
+            F.expr("if(bool_or(is_whole), 1, count_if(is_named)) AS materials_named"),
+        )
     )
 
 

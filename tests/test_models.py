@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from material_ledger import Tables
-from material_ledger.models import catalogue, clusters, forecast, terms
+from material_ledger.models import catalogue, clusters, forecast, learning, terms
 from material_ledger.models.learning import is_held_out
 from tests.builders import article, fact, label, write_tables
 from tests.compare import query
@@ -117,21 +117,50 @@ def test_forecast_ignores_the_year_it_forecasts(spark, tmp_path):
     assert sum(row.actual_kg for row in result) == 999
 
 
-def test_terms_are_learnt_from_context_and_from_spelling(spark, tmp_path):
+def test_terms_are_learnt_from_context_and_spelling_or_flagged(spark, tmp_path):
     # "Rekflex" is a made-up trade name, and "kateon" a deliberate typing error.
     texts = ["97% katoen, 3% elastaan", "60% wol, 40% acryl", "100% leer"] * 30
     texts += ["97% katoen, 3% rekflex", "96% katoen, 4% rekflex", "100% kateon"]
+    texts += ["-", "zie etiket", "95% katoen; 5% elastaan"]
     source = write_tables(tmp_path, article_properties=list(map(label, range(len(texts)), texts)))
     result = terms.learn_term_materials(spark, source).collect()
     assert {(row.term, row.article_count, row.predicted_material, row.basis) for row in result} == {
         ("rekflex", 2, "elastaan", "context"),
         ("kateon", 1, "katoen", "spelling"),
+        ("-", 1, None, "junk"),
+        ("zie etiket", 1, None, "junk"),
+        ("katoen;   elastaan", 1, None, "several_materials"),
     }
 
 
 def test_hidden_aliases_are_mostly_recovered(spark, medium_data):
     result = terms.learn_term_materials(spark, medium_data).toPandas()
     hidden = result[result.held_out]
-    assert len(hidden) >= 5 and result.confidence.between(0, 1).all()
+    assert len(hidden) >= 5 and hidden.predicted_material.notna().all()
+    assert (result.confidence.between(0, 1) == result.predicted_material.notna()).all()
     right = hidden.actual_material == hidden.predicted_material
     assert np.average(right, weights=hidden.article_count) > 0.7
+
+
+def test_thousands_of_rare_classes_and_tokens_are_all_learnt(spark):
+    rows = spark.range(15_000).selectExpr(
+        "array(concat('word', id % 5000)) AS tokens",
+        "string(id % 2500) AS category",
+        "double(id % 5000 % 7) AS size",
+        "id >= 10000 AS held_out",
+    )
+    classified = learning.classify(rows, "category", smoothing=0.02)
+    assert classified.where("held_out AND predicted = category").count() == 5000
+    fitted = learning.regress(rows, "size", gross_error=10).where("held_out")
+    assert fitted.corr("size", "predicted") > 0.95
+
+
+def test_a_family_of_rare_mixes_gets_a_cluster_of_its_own(spark, tmp_path):
+    common = [f"{5000 + step}% katoen, {step}% elastaan" for step in range(600)] * 2
+    rare = [f"{1000 + step}% wol, {step}% zijde" for step in range(150)]
+    rarer = [f"{1000 + step}% leer, {step}% linnen" for step in range(50)]
+    labels = list(map(label, range(1400), common + rare + rarer))
+    source = write_tables(tmp_path, article_properties=labels)
+    result = clusters.cluster_compositions(spark, source, clusters=3)
+    sizes = dict(result.groupBy("centre_material").count().collect())
+    assert sizes == {"katoen": 1200, "wol": 150, "leer": 50}
