@@ -71,6 +71,9 @@ def _parser(available: dict) -> argparse.ArgumentParser:
     parser.add_argument(
         "--standard-lexicon", action="store_true", help="use the built-in vocabulary and aliases"
     )
+    for listed in ("categories", "suppliers"):
+        purpose = f"text file with the {listed} to declare, one per line"
+        parser.add_argument(f"--scope-{listed}", metavar="FILE", help=purpose)
     parser.add_argument("--target", help="folder in which a job keeps its stored tables")
     parser.add_argument("--output", help="write the result to this new folder instead of showing")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
@@ -103,5 +106,7 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     else:
         names = {name: f"{options.database}.{name}" for name in COLUMNS}
         tables = Tables.from_catalog(spark, names)
-    tables = tables.replacing(**{name: spark.table(stored) for name, stored in options.table})
+    lists = {name: getattr(options, name) for name in ("scope_categories", "scope_suppliers")}
+    tables = tables.with_catalog_tables(spark, **dict(options.table))
+    tables = tables.with_list_files(spark, **{name: file for name, file in lists.items() if file})
     return with_standard_lexicon(spark, tables) if options.standard_lexicon else tables

@@ -37,7 +37,7 @@ def annual_declaration_run(
     source column stops the run before anything is written. The matched and the unmatched base
     rows are left in the views ``matched_articles`` and ``unmatched_articles``.
     """
-    tables = open_tables(spark, source, verify=True).require(*DECLARATION_TABLES)
+    tables = open_tables(spark, source).require(*DECLARATION_TABLES)
     target = target or scratch_path(spark, "annual")
     outputs = annual_outputs(Ledger(spark, tables, settings))
 

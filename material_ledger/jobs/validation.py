@@ -28,7 +28,7 @@ def validate_sources(
     in one pass and one commit, so no row can be in both or in neither. Later jobs find them
     with :func:`accepted_tables` and :func:`quarantined_rows`.
     """
-    opened = open_tables(spark, source, verify=True)
+    opened = open_tables(spark, source)
     tables = {name: conform(opened[name], name, complete=True) for name in CHECKED_TABLES}
     target = target or scratch_path(spark, "validation")
     rules = {

@@ -95,14 +95,9 @@ def month_start() -> Column:
 
 
 def article_weights(articles: DataFrame, cap_grams: int) -> DataFrame:
-    """Turn a missing supplier id or weight into 0, and add the weight lowered to the cap."""
-    return articles.withColumns(
-        {
-            "preferred_supplier_id": F.zeroifnull("preferred_supplier_id"),
-            GRAMS: F.zeroifnull(GRAMS),
-            f"{GRAMS}_corrected": capped_grams(cap_grams),
-        }
-    )
+    """Turn a missing weight or numeric supplier id into 0, and add the capped weight."""
+    filled = articles.fillna(0, ["preferred_supplier_id", GRAMS])
+    return filled.withColumn(f"{GRAMS}_corrected", capped_grams(cap_grams))
 
 
 def enrich_with_articles(quantities: DataFrame, articles: DataFrame) -> DataFrame:

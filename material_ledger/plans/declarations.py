@@ -10,6 +10,7 @@ from material_ledger.functions.weights import (
     QUANTITY,
     centigrams,
     gross_centigrams,
+    kilograms,
     total_kilograms,
 )
 from material_ledger.operators import declarations
@@ -39,6 +40,23 @@ def unmatched_declaration(
     return declarations.unmatched_declaration(lines)
 
 
+def declaration_lines(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The lines of both declarations with the source's own ids and flag, to load back into it."""
+    ledger = Ledger(spark, source, settings)
+    listed = declarations.apply_scope(ledger.tables["articles"], ledger.scope)
+    return declarations.declared_lines(ledger.despatched(listed), settings.business_model).select(
+        "report",
+        *declarations.LINE_KEY,
+        "preferred_supplier_id",
+        "article_type_id",
+        "private_brand_ind",
+        QUANTITY,
+        kilograms("line_cg").alias("total_weight"),
+    )
+
+
 def declaration_totals(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime, time, timedelta
 
 
@@ -61,5 +62,17 @@ class Settings:
         """The same settings with whole calendar years as their period."""
         return replace(self, period_start=date(first, 1, 1), period_end=date(last or first, 12, 31))
 
+    def to_json(self) -> str:
+        """The settings as text, to be kept with what they produced."""
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        """The settings that ``to_json`` wrote."""
+        values = json.loads(text)
+        lists = {name: tuple(value) for name, value in values.items() if isinstance(value, list)}
+        days = {name: date.fromisoformat(values[name]) for name in ("period_start", "period_end")}
+        return cls(**values | lists | days)
+
 
 DEFAULTS = Settings()

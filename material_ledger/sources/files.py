@@ -27,6 +27,13 @@ class Folder:
         """The bytes of all files at or under this path."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def file_version(self) -> tuple | None:
+        """What changes when the file at this path is rewritten; ``None`` if it is no file."""
+        if not self._files.isFile(self._root):
+            return None
+        status = self._files.getFileStatus(self._root)
+        return self.path, status.getModificationTime(), status.getLen()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder doesn't exist."""
         if not self.exists():

@@ -63,6 +63,9 @@ _CONVERTIBLE = {
 # These may also be stored with fractions, and are then read as doubles.
 _MEASURES = {"actualised_sales_qty", "net_despatch_qty", "article_gross_weight_num"}
 
+# These are only compared or carried along, so they keep any other type that they are stored in.
+_OF_ANY_TYPE = {"article_id", "preferred_supplier_id", "article_type_id", "private_brand_ind"}
+
 # Only the jobs that follow loads need this column, so the others work without it.
 _OPTIONAL = {"loaded_at"}
 
@@ -71,11 +74,6 @@ class SchemaError(ValueError):
     """An input table lacks a needed column or holds it in an unusable type."""
 
 
-def ddl(table: str) -> str:
-    """The table's declared schema as a DDL string."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
-
-
 def conform(rows: DataFrame, table: str, complete: bool = False) -> DataFrame:
     """Give the declared columns in their types, or name everything that stands in the way.
 
@@ -87,12 +85,14 @@ def conform(rows: DataFrame, table: str, complete: bool = False) -> DataFrame:
         if name not in stored:
             if complete or name not in _OPTIONAL:
                 problems.append(f"column {name} is missing")
-        elif stored[name] == kind or stored[name] in _CONVERTIBLE.get(kind, ()):
+        elif stored[name] in _CONVERTIBLE.get(kind, ()):
             casts.append(f"CAST({name} AS {kind}) AS {name}")
         elif name in _MEASURES and stored[name].startswith(("decimal", "float", "double")):
             casts.append(f"CAST({name} AS double) AS {name}")
+        elif stored[name] == kind or name in _OF_ANY_TYPE:
+            casts.append(name)
         else:
             problems.append(f"column {name} is {stored[name]}, expected {kind}")
     if problems:
         raise SchemaError(f"table {table}: {'; '.join(problems)}")
-    return rows.selectExpr(*casts)
+    return rows if casts == rows.columns else rows.selectExpr(*casts)

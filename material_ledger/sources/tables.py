@@ -7,46 +7,48 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from material_ledger.sources.broadcast import has_few_rows, has_small_files
-from material_ledger.sources.schemas import COLUMNS, SchemaError, conform, ddl
+from material_ledger.sources.files import Folder
+from material_ledger.sources.schemas import COLUMNS, SchemaError, conform
+
+_file_schemas: dict[tuple, StructType] = {}
 
 
 class Tables:
-    """The input tables by name. Each is opened on first use, so a job needs only its own.
+    """The input tables by name. Each is opened and checked on first use.
 
-    ``paths`` has the location of those that are plain Parquet, which a stream can follow.
+    ``paths`` has the location of those that are plain files, and ``catalog_names`` the name of
+    those in a catalog; a stream follows either in place. Article ids may be of any type, but must
+    be of the same one in all tables.
     """
 
     def __init__(
-        self, open_table: Callable[[str], DataFrame], paths: Mapping[str, str] | None = None
+        self,
+        open_table: Callable[[str], DataFrame],
+        paths: Mapping[str, str] | None = None,
+        catalog_names: Mapping[str, str] | None = None,
     ) -> None:
-        self._open = cache(open_table)
-        self.paths = paths or {}
+        self._open = cache(lambda name: self._checked(open_table(name), name))
+        self._id_types: dict[str, str] = {}
+        self.paths = dict(paths or {})
+        self.catalog_names = dict(catalog_names or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open(name)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, verify: bool = True) -> Tables:
-        """Read ``<folder>/<name>.parquet``, a file or a folder of files.
-
-        With ``verify`` the stored columns are checked, at the price of one small job per table.
-        Without it the declared schema is trusted, and a missing column reads as nulls.
-        """
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Tables:
+        """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
         paths = {name: f"{folder.rstrip('/')}/{name}.parquet" for name in COLUMNS}
-
-        def open_table(name: str) -> DataFrame:
-            if verify:
-                return conform(spark.read.parquet(paths[name]), name)
-            return spark.read.schema(ddl(name)).parquet(paths[name])
-
-        return cls(open_table, paths)
+        return cls(lambda name: _read_parquet(spark, paths[name]), paths)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, names: Mapping[str, str] | None = None) -> Tables:
         """Read catalog tables or views; ``names`` gives those that are called differently there."""
-        return cls(lambda name: conform(spark.table((names or {}).get(name, name)), name))
+        names = {**{name: name for name in COLUMNS}, **(names or {})}
+        return cls(lambda name: spark.table(names[name]), catalog_names=names)
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Tables:
@@ -60,10 +62,27 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables with some of them swapped."""
         return Tables(
-            lambda name: conform(frames[name], name) if name in frames else self[name],
+            lambda name: frames[name] if name in frames else self[name],
             {name: path for name, path in self.paths.items() if name not in frames},
+            {name: stored for name, stored in self.catalog_names.items() if name not in frames},
         )
 
+    def with_catalog_tables(self, spark: SparkSession, **names: str) -> Tables:
+        """The same tables, with some of them taken from the catalog."""
+        tables = self.replacing(**{name: spark.table(stored) for name, stored in names.items()})
+        tables.catalog_names |= names
+        return tables
+
+    def with_list_files(self, spark: SparkSession, **paths: str) -> Tables:
+        """The same tables, with lists taken from UTF-8 text files that hold one entry per line.
+
+        Lines are read literally, quotes and outer spaces included. Empty ones are skipped.
+        """
+        lines = {name: spark.read.text(path).where("value != ''") for name, path in paths.items()}
+        tables = self.replacing(**{name: rows.toDF(*COLUMNS[name]) for name, rows in lines.items()})
+        tables.paths |= paths
+        return tables
+
     def is_small(self, name: str) -> bool:
         """Whether a table may be broadcast."""
         rows, path = self[name], self.paths.get(name)
@@ -75,12 +94,30 @@ class Tables:
             self._open(name)
         return self
 
+    def _checked(self, stored: DataFrame, name: str) -> DataFrame:
+        rows = conform(stored, name)
+        if id_type := dict(rows.dtypes).get("article_id"):
+            # Spark would convert one side of a join, and so take '007' and '7' for one article.
+            self._id_types[name] = id_type
+            if len(set(self._id_types.values())) > 1:
+                raise SchemaError(f"article_id differs in type between tables: {self._id_types}")
+        return rows
+
 
 Source = str | os.PathLike | Tables
 
 
-def open_tables(spark: SparkSession, source: Source, verify: bool = False) -> Tables:
+def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Accept either a folder of Parquet tables or tables that are already open."""
-    if isinstance(source, Tables):
-        return source
-    return Tables.from_parquet(spark, os.fspath(source), verify)
+    return source if isinstance(source, Tables) else Tables.from_parquet(spark, os.fspath(source))
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table in its stored schema. Finding that takes a job, so a file's is remembered."""
+    version = Folder(spark, path).file_version()
+    if version in _file_schemas:
+        return spark.read.schema(_file_schemas[version]).parquet(path)
+    rows = spark.read.parquet(path)
+    if version:
+        _file_schemas[version] = rows.schema
+    return rows

@@ -9,10 +9,9 @@ from material_ledger.functions.components import components_text
 from material_ledger.operators import changes, composition
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
-from material_ledger.sources.scratch import scratch_path
 from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source
-from material_ledger.streaming.feeds import for_each_update, open_feed
+from material_ledger.streaming.feeds import claim_target, for_each_update, open_feed
 
 COPY_SALTS = 1024
 
@@ -26,11 +25,11 @@ def stream_current_labels(
     late changes nothing but ``edit_count``. It also remembers every edit's id, because nothing
     bounds how long after the first delivery a second may come.
     """
-    target = target or scratch_path(spark, "label-stream")
+    target = claim_target(spark, target, "label-stream", settings)
     lexicon = Ledger(spark, source, settings).lexicon
     table = StoredTable(spark, f"{target}/labels", keys=["article_id"])
 
-    def update_labels(latest: DataFrame) -> None:
+    def update_labels(latest: DataFrame, _: int) -> None:
         labels = composition.parse_composition(latest, lexicon).select(
             "article_id",
             "change_id",
@@ -60,8 +59,8 @@ def _first_deliveries(edits: DataFrame) -> DataFrame:
     """Each edit once.
 
     A stream drops duplicates only after its shuffle, so a flood of copies of one edit would go to
-    one task. They are first thinned out per salt. The salt is the row's place in its file, which
-    a repeated task finds unchanged.
+    one task. They are first thinned out per salt. The salt is the number of the task that read the
+    row, which a repeated task finds unchanged.
     """
-    salted = edits.withColumn("salt", F.col("_metadata.row_index") % COPY_SALTS)
+    salted = edits.withColumn("salt", F.spark_partition_id() % COPY_SALTS)
     return salted.dropDuplicates(["change_id", "salt"]).dropDuplicates(["change_id"]).drop("salt")

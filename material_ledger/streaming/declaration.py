@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from material_ledger.functions.weights import GRAMS, QUANTITY, total_kilograms
+from material_ledger.functions.weights import GRAMS, QUANTITY, kilograms
 from material_ledger.operators import changes, composition, declarations, volumes
 from material_ledger.operators.composition import Lexicon
 from material_ledger.parallel import run_together
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
-from material_ledger.sources.scratch import materialize, scratch_path
+from material_ledger.sources.scratch import materialize
 from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source
-from material_ledger.streaming.feeds import for_each_update, open_feed
+from material_ledger.streaming.feeds import claim_target, for_each_update, open_feed
+
+_TOTAL_KEY = ("country_code", "material")
 
 
 def stream_matched_declaration(
@@ -25,7 +27,7 @@ def stream_matched_declaration(
     The stream keeps running quantities. Lines are worked out from them, so that rounding applies
     to a whole period's weight and never to one batch's share of it.
     """
-    target = target or scratch_path(spark, "declaration-stream")
+    target = claim_target(spark, target, "declaration-stream", settings)
     mixes, feed = run_together(
         spark,
         lambda: materialize(Ledger(spark, source, settings).declarable_mixes),
@@ -33,7 +35,7 @@ def stream_matched_declaration(
     )
     table = StoredTable(spark, f"{target}/lines", keys=declarations.LINE_KEY)
 
-    def update_lines(changed: DataFrame) -> None:
+    def update_lines(changed: DataFrame, _: int) -> None:
         lines = declarations.material_lines(mixes.join(changed, "article_id"))
         table.merge(declarations.line_figures(lines))
 
@@ -48,10 +50,10 @@ def stream_totals_under_relabelling(
     """Keep the totals per country and material right while facts and label edits both arrive.
 
     Both streams feed one aggregate per article: its quantities and its latest edit. Whichever of
-    the two moves, the article's stored mix and quantities are replaced, which withdraws the weight
-    of its old label. The totals are summed from the stored articles, so they can't drift.
+    the two moves, the article's new lines are added to the totals and its old ones subtracted,
+    which withdraws the weight of its old label. No other article is summed again.
     """
-    target = target or scratch_path(spark, "relabelling-stream")
+    target = claim_target(spark, target, "relabelling-stream", settings)
     ledger = Ledger(spark, source, settings)
     parsed = ledger.with_compositions(ledger.declarable_articles)
     originals, fact_feed, edit_feed = run_together(
@@ -61,11 +63,15 @@ def stream_totals_under_relabelling(
         lambda: open_feed(spark, source, "property_changes", target),
     )
     articles = StoredTable(spark, f"{target}/articles", keys=["article_id"])
-    totals = StoredTable(spark, f"{target}/totals")
+    totals = StoredTable(spark, f"{target}/totals", keys=_TOTAL_KEY)
 
-    def update_totals(changed: DataFrame) -> None:
-        articles.merge(_with_current_mix(changed, originals, ledger.lexicon))
-        totals.replace(_material_totals(articles.read()))
+    def update_totals(changed: DataFrame, number: int) -> None:
+        new = materialize(_with_current_mix(changed, originals, ledger.lexicon))
+        # The totals go first: until they have the batch, the stored articles must be the old ones.
+        if totals.progress() != number:
+            old = articles.read().join(new, "article_id", "semi") if number else new.limit(0)
+            totals.add_to(_change_in_totals(new, old), progress=number)
+        articles.merge(new)
 
     edits = changes.label_edits(edit_feed, settings.label_code)
     per_article = (
@@ -78,7 +84,8 @@ def stream_totals_under_relabelling(
         )
     )
     for_each_update(per_article, target, update_totals)
-    return totals.read()
+    weight = kilograms("line_cg").alias("total_weight")
+    return totals.read().where("article_count > 0").select(*_TOTAL_KEY, "article_count", weight)
 
 
 def _with_current_mix(changed: DataFrame, originals: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -92,8 +99,9 @@ def _with_current_mix(changed: DataFrame, originals: DataFrame, lexicon: Lexicon
     )
 
 
-def _material_totals(articles: DataFrame) -> DataFrame:
-    lines = declarations.material_lines(volumes.per_country(articles.where("size(mix) > 0")))
-    return lines.groupBy("country_code", "material").agg(
-        F.count("*").alias("article_count"), total_kilograms("line_cg").alias("total_weight")
+def _change_in_totals(new: DataFrame, old: DataFrame) -> DataFrame:
+    signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+    lines = declarations.material_lines(volumes.per_country(signed.where("size(mix) > 0")))
+    return lines.groupBy(*_TOTAL_KEY).agg(
+        F.sum("sign").alias("article_count"), F.expr("sum(sign * line_cg) AS line_cg")
     )

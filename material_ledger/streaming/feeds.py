@@ -7,17 +7,21 @@ schedule it as often as the results must be fresh. A stopped run resumes at its
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
-from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from material_ledger.operators import loads
+from material_ledger.operators.lookup import Lookup
+from material_ledger.settings import Settings
 from material_ledger.sources.files import Folder
-from material_ledger.sources.schemas import COLUMNS, ddl
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.schemas import conform
+from material_ledger.sources.scratch import materialize, scratch_path
 from material_ledger.sources.tables import Source, open_tables
 
 # A table's history is taken in this many batches, or in more if it has very many files.
@@ -26,25 +30,43 @@ MAX_FILES_PER_BATCH = 10_000
 
 # Keeps landed files small enough for a batch to spread over many tasks.
 _LANDED_ROWS_PER_FILE = 500_000
-_LANDED_FOLDERS = "landed_until=*"
-_LANDED_FOLDER_FORMAT = "landed_until=%Y%m%dT%H%M%S.%f"
+_CLAIM = "stream.json"
+
+
+class TargetMismatch(ValueError):
+    """What a target holds can't be continued with this job, these settings or this source."""
+
+
+def claim_target(spark: SparkSession, target: str | None, job: str, settings: Settings) -> str:
+    """The folder for a job's state. The first run records its settings; later ones must agree."""
+    folder = Folder(spark, target or scratch_path(spark, job))
+    wanted = {"job": job, **json.loads(settings.to_json())}
+    if _CLAIM not in folder.names():
+        folder.publish_text(_CLAIM, json.dumps(wanted))
+    recorded = json.loads(folder.read_text(_CLAIM))
+    if differing := [name for name in wanted if wanted[name] != recorded.get(name)]:
+        raise TargetMismatch(f"{folder.path} was started with another {', '.join(differing)}")
+    return folder.path
 
 
 def open_feed(spark: SparkSession, source: Source, name: str, target: str) -> DataFrame:
-    """A table as a stream with its declared schema.
+    """A table as a stream, read with the schema it is stored in and given in the declared one.
 
-    A table that is a folder of Parquet files is followed in place. A single file, a view or a
-    DataFrame doesn't grow by files, so its new loads are first landed as files in ``target``.
+    Catalog tables and folders of Parquet files are followed in place. A single file, a view or a
+    DataFrame doesn't grow by files, so its new rows are first landed as files in ``target``.
     """
     tables = open_tables(spark, source)
-    rows, path = tables[name], tables.paths.get(name)
-    if path is None or not Folder(spark, path).exists():
+    rows = conform(tables[name], name, complete=True)
+    path, catalog_name = tables.paths.get(name), tables.catalog_names.get(name)
+    if catalog_name and spark.catalog.getTable(catalog_name).tableType in ("MANAGED", "EXTERNAL"):
+        return conform(_reader(rows).table(catalog_name), name)
+    if path and Folder(spark, path).exists():
+        stored = spark.read.parquet(path)
+    else:
         path = f"{target}/landed_{name}"
-        _land_new_loads(rows, Folder(spark, path))
-    files = len(spark.read.schema(ddl(name)).parquet(path).inputFiles())
-    files_per_batch = min(max(1, round(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(ddl(name)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*COLUMNS[name])
+        _land_new_rows(rows, Folder(spark, path))
+        stored = spark.read.schema(rows.schema).parquet(path)
+    return conform(_reader(stored).schema(stored.schema).parquet(path), name)
 
 
 def for_each_batch(
@@ -60,28 +82,55 @@ def for_each_batch(
     )
 
 
-def for_each_update(totals: DataFrame, target: str, apply: Callable[[DataFrame], None]) -> None:
-    """Hand the rows of a streaming aggregate that each batch changed to ``apply``.
+def for_each_update(
+    totals: DataFrame, target: str, apply: Callable[[DataFrame, int], None]
+) -> None:
+    """Hand the rows of a streaming aggregate that a batch changed, and its number, to ``apply``.
 
-    The rows hold totals over the whole stream so far, so applying them twice does no harm. There
+    The rows hold totals over the whole stream so far, so storing them twice does no harm. There
     is no watermark: a row counts however late it comes, and the state has one entry per key.
     """
     # The state is saved only if the whole batch is computed, and a join could cut that short.
     # Storing the batch first also lets ``apply`` run in the main session, where plans adapt.
-    for_each_batch(totals, target, lambda batch, _: apply(materialize(batch, totals.sparkSession)))
+    stored = partial(materialize, spark=totals.sparkSession)
+    for_each_batch(totals, target, lambda batch, number: apply(stored(batch), number))
+
+
+def _reader(present: DataFrame) -> DataStreamReader:
+    files = min(max(1, round(len(present.inputFiles()) / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+    return present.sparkSession.readStream.option("maxFilesPerTrigger", files)
 
 
-def _land_new_loads(rows: DataFrame, landing: Folder) -> None:
-    """Copy the rows that haven't landed into a subfolder, which is named after their last load."""
-    newest = landing.last_name(_LANDED_FOLDERS)
-    landed_until = datetime.strptime(newest, _LANDED_FOLDER_FORMAT) if newest else None
-    ends = loads.stretch_ends(loads.loaded_between(rows, landed_until, None), BACKLOG_BATCHES)
-    if ends:
-        stretches = (loads.loaded_between(rows, *pair) for pair in pairwise([landed_until, *ends]))
+def _land_new_rows(rows: DataFrame, landing: Folder) -> None:
+    """Copy the rows that haven't landed into a new subfolder."""
+    landings = sum(name.startswith("landing=") for name in landing.names())
+    if landings:
+        landed = rows.sparkSession.read.schema(rows.schema).parquet(landing.path)
+        rows = _unseen(rows, landed.select(rows.columns))
+    ends = loads.stretch_ends(rows, BACKLOG_BATCHES)
+    # An empty table lands once too, so that the job gets a batch in which to create its tables.
+    if ends or not landings:
+        stretches = pairwise([None, *ends[:-1], None])
         # Each side of a union has tasks of its own, and so files of its own.
-        writer = reduce(DataFrame.union, stretches).write
+        writer = reduce(DataFrame.union, (loads.loaded_between(rows, *s) for s in stretches)).write
         writer = writer.option("maxRecordsPerFile", _LANDED_ROWS_PER_FILE)
-        landing.publish(ends[-1].strftime(_LANDED_FOLDER_FORMAT), writer.parquet)
-    elif not newest:
-        # An empty table lands too, so that the job gets one batch in which to create its tables.
-        landing.publish(datetime(1900, 1, 1).strftime(_LANDED_FOLDER_FORMAT), rows.write.parquet)
+        landing.publish(f"landing={landings}", writer.parquet)
+
+
+def _unseen(rows: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that are new, also within a load that was incomplete when it first landed.
+
+    Only loads whose count or checksum has changed are compared row by row. A source may forget
+    whole loads, but a stream can't take back single rows that it has counted.
+    """
+    row = F.to_json(F.struct(*rows.columns))
+
+    def tally(table: DataFrame) -> DataFrame:
+        checksum = F.sum(F.xxhash64(row).cast("decimal(20)"))
+        return table.groupBy("loaded_at").agg(F.count("*"), checksum)
+
+    changed = Lookup.of(tally(rows).subtract(tally(landed)).select("loaded_at"), "loaded_at")
+    now, before = (changed.onto(side, row, "semi").select(rows.columns) for side in (rows, landed))
+    if lost := before.exceptAll(now).first():
+        raise TargetMismatch(f"rows loaded at {lost.loaded_at} were altered after they counted")
+    return materialize(now.exceptAll(before))

@@ -11,9 +11,8 @@ from material_ledger.functions.weights import QUANTITY
 from material_ledger.operators import validation, volumes
 from material_ledger.parallel import run_together
 from material_ledger.settings import DEFAULTS, Settings
-from material_ledger.sources.scratch import scratch_path
 from material_ledger.sources.tables import Source
-from material_ledger.streaming.feeds import open_feed
+from material_ledger.streaming.feeds import claim_target, open_feed
 
 LATE_AFTER_DAYS = 7
 
@@ -25,9 +24,10 @@ def stream_route_daily_facts(
 
     Usable rows go to ``<target>/facts``, divided by the month of their date and marked ``on_time``
     or ``late``. The others go to ``<target>/quarantine`` with their ``broken_rules``. Both are
-    Spark file sinks, whose own log makes a repeated batch harmless. Nothing is shuffled.
+    Spark file sinks, whose own log makes a repeated batch harmless. Nothing is shuffled, and no
+    setting has any effect.
     """
-    target = target or scratch_path(spark, "intake-stream")
+    target = claim_target(spark, target, "intake-stream", DEFAULTS)
     routed = route_facts(open_feed(spark, source, "article_day", target))
     usable = routed.where("route != 'rejected'").drop("broken_rules")
     sinks = {

@@ -11,10 +11,10 @@ from material_ledger.operators import volumes
 from material_ledger.parallel import run_together
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
-from material_ledger.sources.scratch import materialize, scratch_path
+from material_ledger.sources.scratch import materialize
 from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source
-from material_ledger.streaming.feeds import for_each_batch, for_each_update, open_feed
+from material_ledger.streaming.feeds import claim_target, for_each_batch, for_each_update, open_feed
 
 _WEEK_KEY = ("week_start", "country_code", "material")
 
@@ -27,7 +27,7 @@ def stream_weekly_material_weight(
     A batch is summed per article before it meets the labels, which a streaming join wouldn't
     allow, so a hot article costs nothing extra. A late row counts in the week of its own date.
     """
-    target = target or scratch_path(spark, "weekly-stream")
+    target = claim_target(spark, target, "weekly-stream", settings)
     ledger = Ledger(spark, source, settings)
     mixes, feed = run_together(
         spark,
@@ -53,7 +53,7 @@ def stream_unmatched_worklist(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, target: str | None = None
 ) -> DataFrame:
     """Keep a list of the articles that move but can't be declared by material, with the reason."""
-    target = target or scratch_path(spark, "worklist-stream")
+    target = claim_target(spark, target, "worklist-stream", settings)
     ledger = Ledger(spark, source, settings)
     reason = (
         F.when(lacks_label(), "no_label")
@@ -69,7 +69,7 @@ def stream_unmatched_worklist(
     )
     table = StoredTable(spark, f"{target}/worklist", keys=["article_id"])
 
-    def update_entries(movements: DataFrame) -> None:
+    def update_entries(movements: DataFrame, _: int) -> None:
         entries = reasons.join(movements, "article_id", "right")
         table.merge(entries.fillna("unknown_article", ["reason"]).where("reason != 'none'"))
 

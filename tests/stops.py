@@ -17,6 +17,8 @@ def stopped_at_commit(number: int = 1, committed: bool = False) -> Iterator[None
     publish, calls = Folder.publish_text, []
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        if not folder.path.endswith("_commits"):
+            return publish(folder, name, text)
         calls.append(name)
         is_last = len(calls) >= number
         if committed or not is_last:

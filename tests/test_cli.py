@@ -47,3 +47,16 @@ def test_help_says_what_each_command_does(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert "Kilograms of each material per listed" in capsys.readouterr().out
+
+
+def test_scope_lists_are_read_literally_from_text_files(spark, tmp_path):
+    suppliers = [' "Één", B.V. ', '"Één", B.V.', "", "S1"]
+    source = write_tables(
+        tmp_path / "source",
+        articles=[article(at, preferred_supplier_name=name) for at, name in enumerate(suppliers)],
+        article_day=[fact(number, 1) for number in range(4)],
+    )
+    (tmp_path / "suppliers.txt").write_bytes(f"{suppliers[0]}\r\n\n{suppliers[0]}".encode())
+    options = f"--scope-suppliers {tmp_path}/suppliers.txt --output {tmp_path}/output"
+    main(["unmatched_declaration", "--source", source, *options.split()])
+    assert [row.article_id for row in spark.read.parquet(f"{tmp_path}/output").collect()] == [0]

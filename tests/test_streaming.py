@@ -6,10 +6,12 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from material_ledger import Settings, Tables
 from material_ledger.streaming import current_labels, declaration, intake, monitoring
-from material_ledger.streaming.feeds import for_each_batch, open_feed
-from tests.builders import article, deliver, edit, fact, label, write_tables
+from material_ledger.streaming.feeds import TargetMismatch, for_each_batch, open_feed
+from tests.builders import arrow_table, article, deliver, edit, fact, label, write_tables
 from tests.compare import assert_rows
 from tests.stops import stopped_at_commit
 
@@ -92,14 +94,15 @@ def test_late_and_redelivered_edits_revive_and_overwrite_nothing(spark, source,
     )
 
 
-def test_relabelling_withdraws_weight_that_was_counted_before(spark, source, target):
+@pytest.mark.parametrize("committed", [False, True])
+def test_relabelling_withdraws_weight_that_was_counted_before(spark, source, target, committed):
     def totals():
         return declaration.stream_totals_under_relabelling(spark, source, target=target)
 
     assert_rows(totals(), [("NL", "wol", 1, 0.0), ("NL", "leer", 1, 7.0)])
     edits = [edit(6, 2, "zijde", "2025-07-01"), edit(7, 1, None, "2025-07-01", "delete")]
     deliver(source, "property_changes", edits)
-    with stopped_at_commit(2):
+    with stopped_at_commit(2, committed):
         totals()
     assert_rows(totals(), [("NL", "zijde", 1, 7.0)])
 
@@ -118,3 +121,62 @@ def test_intake_files_rows_by_month_and_keeps_the_reason_of_a_rejection(spark, s
     assert Path(target, "facts", "month_start=2025-06-01").is_dir()
     rejected = spark.read.parquet(f"{target}/quarantine").first()
     assert rejected.broken_rules == ["null_article", "bad_country"]
+
+
+def test_one_edit_sums_only_its_own_article(spark, source, target, monkeypatch):
+    declaration.stream_totals_under_relabelling(spark, source, target=target)
+    material_lines, summed = declaration.declarations.material_lines, set()
+
+    def watched(articles):
+        summed.update(row.article_id for row in articles.collect())
+        return material_lines(articles)
+
+    monkeypatch.setattr(declaration.declarations, "material_lines", watched)
+    deliver(source, "property_changes", [edit(6, 2, "wol", "2025-07-01")])
+    totals = declaration.stream_totals_under_relabelling(spark, source, target=target)
+    assert_rows(totals, [("NL", "wol", 2, 7.0)])
+    assert summed == {2}
+
+
+def test_the_rest_of_a_load_still_counts_but_an_altered_row_is_refused(spark, tmp_path, target):
+    def run(*units: int):
+        source = write_tables(
+            tmp_path / "files",
+            articles=[article(1)],
+            article_properties=[label(1, "wol")],
+            article_day=[fact(1, number) for number in units],
+        )
+        return declaration.stream_matched_declaration(spark, source, target=target)
+
+    run(5)
+    assert_rows(run(5, 5, 2), [(1, "NL", "wol", 12, 12.0)])
+    with pytest.raises(TargetMismatch, match="altered"):
+        run(5, 5, 3)
+
+
+def test_a_catalog_table_is_followed_without_a_copy(spark, source, target):
+    for units in (5, 7):
+        load = spark.createDataFrame(arrow_table("article_day", [fact(1, units)]))
+        load.write.saveAsTable("growing_facts", mode="append", partitionBy="country_code")
+        tables = Tables.from_parquet(spark, str(source))
+        tables = tables.with_catalog_tables(spark, article_day="growing_facts")
+        lines = declaration.stream_matched_declaration(spark, tables, target=target)
+    assert_rows(lines, [(1, "NL", "wol", 12, 0.05)])
+    assert not list(Path(target).glob("landed*"))
+
+
+def test_fractional_quantities_are_streamed_as_they_are_stored(spark, tmp_path, target):
+    facts = spark.createDataFrame(arrow_table("article_day", [fact(1, 5)]))
+    halved = facts.withColumn("net_despatch_qty", F.col("net_despatch_qty") / 2)
+    halved.write.parquet(f"{tmp_path}/article_day.parquet")
+    source = write_tables(tmp_path, articles=[article(1)], article_properties=[label(1, "wol")])
+    lines = declaration.stream_matched_declaration(spark, source, target=target)
+    assert_rows(lines, [(1, "NL", "wol", 2.5, 2.5)])
+
+
+def test_a_target_refuses_another_year_and_another_job(spark, source, target):
+    declaration.stream_matched_declaration(spark, source, target=target)
+    with pytest.raises(TargetMismatch, match="period_start, period_end"):
+        declaration.stream_matched_declaration(spark, source, Settings().for_years(2026), target)
+    with pytest.raises(TargetMismatch, match="another job"):
+        monitoring.stream_unmatched_worklist(spark, source, target=target)

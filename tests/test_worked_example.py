@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from material_ledger import Settings, Tables
 from material_ledger.plans import attributes, base_table, declarations, shares
-from tests.builders import article, attribute, fact, label, write_tables
+from material_ledger.sources.schemas import SchemaError
+from tests.builders import arrow_table, article, attribute, fact, label, write_tables
 from tests.compare import assert_rows
 
 LINE = ("article_id", "country_code", "material", "net_despatch_qty", "total_weight")
@@ -177,3 +179,33 @@ def test_many_material_codes_are_joined_instead_of_listed(spark, tmp_path):
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)
+
+
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [("articles", "article_gross_weight_num"), ("article_day", "net_despatch_qty")],
+)
+def test_a_missing_column_stops_every_report_on_a_bare_folder(spark, tmp_path, table, column):
+    source = write_tables(tmp_path)
+    declarations.matched_declaration(spark, source)
+    pq.write_table(arrow_table(table, []).drop_columns(column), f"{source}/{table}.parquet")
+    reports = declarations.matched_declaration, declarations.unmatched_declaration
+    for report in (*reports, shares.material_share):
+        with pytest.raises(SchemaError, match=f"{column} is missing"):
+            report(spark, source)
+
+
+@pytest.mark.parametrize("new_id", ["repeat('0', int(article_id)) || '7'", "decimal(article_id)"])
+def test_ids_and_flags_may_be_of_any_type(spark, source, new_id):
+    tables = Tables.from_parquet(spark, source)
+    names = "articles", "article_day", "article_properties"
+    frames = {name: tables[name].withColumn("article_id", F.expr(new_id)) for name in names}
+    carried = {"private_brand_ind": F.lit("Y"), "preferred_supplier_id": F.lit("S-1")}
+    frames["articles"] = frames["articles"].withColumns(carried)
+
+    lines = declarations.declaration_lines(spark, tables.replacing(**frames))
+    sums = lines.groupBy("report", *carried).sum("total_weight")
+    assert_rows(sums, [("matched", "Y", "S-1", 339.0), ("unmatched", "Y", "S-1", 1.01)])
+    assert len(base_table.combine_article_facts(spark, tables.replacing(**frames)).collect()) == 12
+    with pytest.raises(SchemaError, match="article_id differs in type"):
+        declarations.declaration_lines(spark, tables.replacing(articles=frames["articles"]))
