@@ -138,10 +138,12 @@ def parse_composition(
     Added are ``components`` and ``mix`` (see :mod:`material_ledger.functions.components`),
     ``component_count``, ``unknown_parts`` and ``alias_used``. Spark computes only those that a
     report goes on to use. A group here is the parts of one text, so it can't grow with the data.
+    The row's other columns travel on its first part alone.
     """
     carried = {name: f"first({name}, true)" for name in labelled.columns if name not in keys}
+    on_first_part = {name: F.expr(f"if(part_index > 0, NULL, {name})") for name in carried}
     return (
-        lexicon.resolve(label_terms(labelled, label, notation))
+        lexicon.resolve(label_terms(labelled, label, notation).withColumns(on_first_part))
         .groupBy(*keys)
         .agg(*(F.expr(f"{value} AS {name}") for name, value in (carried | _READINGS).items()))
         .select("*", mix_of_components().alias("mix"))

@@ -22,6 +22,11 @@ def main_attribute(code: str) -> str:
     return f"{code} - materiaal"
 
 
+def main_attributes(settings: Settings) -> list[str]:
+    """The ``code_desc`` of the composition label and that of the general material."""
+    return [main_attribute(settings.label_code), main_attribute(settings.general_code)]
+
+
 def rows_of_code(properties: DataFrame, code: str) -> DataFrame:
     """The rows of one property code, compared exactly."""
     return properties.where(F.col("property_code") == code)
@@ -100,36 +105,26 @@ def pivot_properties(cleaned: DataFrame, attributes: Sequence[str] | None = None
 
     Columns get names that every file format accepts (``y02_materiaal``), and keep the
     attribute's own name as their comment. Values without a description share ``undescribed``.
-    Spark refuses to discover more columns than ``spark.sql.pivotMaxValues``.
+    No more than ``spark.sql.pivotMaxValues`` columns are discovered.
+
+    An article's values are gathered in a map first. Spark's own pivot would test every row against
+    every attribute, although an article has only a few of them.
     """
-    chosen = None if attributes is None else list(attributes)
-    wide = cleaned.groupBy("article_id").pivot("code_desc", chosen).agg(F.min("property_text"))
-    headings = wide.columns[1:]
-    names = _column_names(headings)
-    return wide.toDF("article_id", *names).select(
-        "article_id",
-        *(
-            F.col(name).alias(name, metadata={"comment": heading})
-            for name, heading in zip(names, headings)
-        ),
+    headings = _discover_headings(cleaned) if attributes is None else list(attributes)
+    entry = F.struct(F.coalesce("code_desc", F.lit("null")), "property_text")
+    texts = F.map_from_entries(F.collect_list(entry)).alias("texts")
+    columns = (
+        F.col("texts")[heading].alias(name, metadata={"comment": heading})
+        for name, heading in zip(_column_names(headings), headings)
     )
+    return attribute_values(cleaned).groupBy("article_id").agg(texts).select("article_id", *columns)
 
 
-def collect_other_materials(wide: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Fold the columns of a pivot, except those of the attributes to keep, into one array.
-
-    An attribute to keep that the pivot lacks is given as a column of nulls.
-    """
-    columns = {field.metadata["comment"]: field.name for field in wide.schema.fields[1:]}
-    kept = [
-        f"CAST({columns.get(attribute, 'NULL')} AS string) AS {name}"
-        for attribute, name in zip(keep, _column_names(keep))
-    ]
-    others = ", ".join(name for attribute, name in columns.items() if attribute not in keep)
-    values = f"array_compact(CAST(array({others}) AS array<string>))"
-    return wide.selectExpr(
-        "article_id", *kept, f"sort_array(array_distinct({values})) AS other_materials"
-    ).withColumn("size_list_other", F.size("other_materials"))
+def collect_other_materials(cleaned: DataFrame, settings: Settings) -> DataFrame:
+    """The pivot's two main columns with all others folded into one array, without the pivot."""
+    names = _column_names(main_attributes(settings))
+    renamed = dict(zip(["composition_label", "general_material"], names))
+    return article_materials(cleaned, settings).withColumnsRenamed(renamed)
 
 
 def article_materials(cleaned: DataFrame, settings: Settings) -> DataFrame:
@@ -169,6 +164,14 @@ def attribute_coverage(materials: DataFrame) -> DataFrame:
     )
 
 
+def _discover_headings(cleaned: DataFrame) -> list[str]:
+    most = int(cleaned.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    found = cleaned.select("code_desc").distinct().orderBy("code_desc").take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"there are over {most} attributes; choose some, or keep the long form")
+    return [row.code_desc or "null" for row in found]
+
+
 def _column_name(heading: str) -> str:
     """A plain column name for a heading of the pivot, where null is spelled ``null``."""
     if heading == "null":

@@ -41,7 +41,7 @@ def pivot_properties(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Label, general material, lining and sole as columns, one row per article."""
-    attributes = [*_main_attributes(settings), *SECONDARY_ATTRIBUTES]
+    attributes = [*properties.main_attributes(settings), *SECONDARY_ATTRIBUTES]
     return properties.pivot_properties(clean_properties(spark, source, settings), attributes)
 
 
@@ -56,8 +56,7 @@ def collect_other_materials(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The wide attribute table with all but its two main columns folded into one."""
-    wide = pivot_discovered_properties(spark, source, settings)
-    folded = properties.collect_other_materials(wide, _main_attributes(settings))
+    folded = properties.collect_other_materials(clean_properties(spark, source, settings), settings)
     return properties.with_other_materials_as_text(folded)
 
 
@@ -73,8 +72,3 @@ def attribute_coverage(
 ) -> DataFrame:
     """How many articles lack both main attributes, by the number of values to fall back on."""
     return properties.attribute_coverage(Ledger(spark, source, settings).materials)
-
-
-def _main_attributes(settings: Settings) -> list[str]:
-    codes = settings.label_code, settings.general_code
-    return [properties.main_attribute(code) for code in codes]

@@ -77,8 +77,7 @@ def alias_usage_count(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How many base rows depend on the alias list."""
-    ledger = Ledger(spark, source, settings)
-    return audits.alias_usage_count(ledger.compositions.join(ledger.quantities, "article_id"))
+    return audits.alias_usage_count(Ledger(spark, source, settings).parsed_base)
 
 
 def filter_business_model(

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from material_ledger.functions.components import is_matched
-from material_ledger.functions.weights import GRAMS
+from material_ledger.functions.weights import GRAMS, QUANTITY
 from material_ledger.operators import (
     allocation,
     changes,
@@ -42,12 +42,13 @@ _REPORTED_ARTICLE_COLUMNS = (
 class Ledger:
     """One source under one set of settings, as DataFrames that are planned on first use.
 
-    Articles are filtered before their labels are parsed, and a label is parsed once per article
-    before it meets the quantities. Each of the three large tables is shuffled once, by article.
+    Only the labels of articles that a report needs, and that moved, are parsed, and each once for
+    all countries. Each of the three large tables is shuffled once, by article.
     """
 
     def __init__(self, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> None:
-        self.tables = open_tables(spark, source).replacing(**_scope_overrides(spark, settings))
+        tables, overrides = open_tables(spark, source), _scope_overrides(spark, settings)
+        self.tables = tables.replacing(**overrides) if overrides else tables
         self.settings = settings
 
     @cached_property
@@ -151,7 +152,7 @@ class Ledger:
 
     def despatched(self, articles: DataFrame) -> DataFrame:
         """These articles with their parsed label, once per country with its quantity."""
-        return self.with_compositions(articles).join(self.quantities, "article_id")
+        return self._parsed_per_country(articles.join(self._movements, "article_id"))
 
     def despatched_anywhere(self, articles: DataFrame) -> DataFrame:
         """Those of these articles that moved, with their parsed label and pooled quantity."""
@@ -169,9 +170,8 @@ class Ledger:
     @cached_property
     def parsed_base(self) -> DataFrame:
         """The rows of the base table with what the audits show: article and parsed label."""
-        return self.quantities.join(self.articles.fillna(0, [GRAMS]), "article_id", "left").join(
-            self.compositions, "article_id", "left"
-        )
+        parsed = self._parsed_per_country(self._movements)
+        return parsed.join(self.articles.fillna(0, [GRAMS]), "article_id", "left")
 
     @cached_property
     def matched_lines(self) -> DataFrame:
@@ -184,6 +184,14 @@ class Ledger:
         listed = self.despatched(self.listed_articles)
         return declarations.declared_lines(listed, self.settings.business_model)
 
+    @cached_property
+    def _movements(self) -> DataFrame:
+        sums = volumes.country_sums(self.settings.countries, [QUANTITY])
+        return self.facts.groupBy("article_id").agg(sums)
+
+    def _parsed_per_country(self, moved: DataFrame) -> DataFrame:
+        return volumes.per_country(self.with_compositions(moved)).fillna(0, [QUANTITY])
+
     def _lookup(self, table: str) -> DataFrame:
         return broadcast_if(self.tables.is_small(table), self.tables[table])
 

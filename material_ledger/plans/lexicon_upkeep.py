@@ -109,12 +109,13 @@ def approx_frequent_labels(
         .where("property_text IS NOT NULL")
         .select(clean_text("property_text").alias("label"))
     )
-    sketch = labels.freqItems(["label"], support=1 / (2 * one_in)).toDF("labels")
-    # The sketch holds at most one label per counter, whatever the size of the table.
-    candidates = F.broadcast(sketch.selectExpr("explode(labels) AS composition_label"))
+    hashes = labels.select(F.xxhash64("label").alias("hash"))
+    sketch = hashes.freqItems(["hash"], support=1 / (2 * one_in)).toDF("hashes")
+    # The sketch holds at most one hash per counter, whatever the size of the table or its texts.
+    candidates = F.broadcast(sketch.selectExpr("explode(hashes) AS candidate"))
     counts = (
-        labels.join(candidates, F.expr("label = composition_label"), "left")
-        .groupBy("composition_label")
+        labels.join(candidates, F.expr("xxhash64(label) = candidate"), "left")
+        .groupBy(F.expr("if(candidate IS NULL, NULL, label) AS composition_label"))
         .agg(F.count("*").alias("approx_rows"))
     )
     return (
