@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +13,13 @@ from material_ledger.functions.weights import QUANTITY, kilograms
 from material_ledger.operators.declarations import LINE_COLUMNS
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
+from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize, scratch_path
 from material_ledger.sources.store import FileFormat, StoredTable
 from material_ledger.sources.tables import Source
 
+_log = logging.getLogger(__name__)
+
 _FOLDERS = ("report", "country_code")
 
 # RFC 4180 quoting. A null is an empty field, and an empty text is a pair of quotes.
@@ -50,10 +55,14 @@ def export_lines(lines: DataFrame, target: str) -> DataFrame:
 
     The export replaces the one before it only after its line counts, totals and content have been
     found equal to those of the lines. Otherwise :class:`ExportMismatch` is raised.
+
+    Earlier exports stay on record. Each export that passed adds a file ``handover-<number>.txt``
+    to the target, and the one with the highest number names the folder to hand over.
     """
     written = materialize(lines.withColumn("total_weight", F.format_string("%.2f", "total_weight")))
     table = exported_files(lines.sparkSession, target)
     table.replace(written, check=lambda read_back: _compare(written, read_back))
+    _announce(table)
     return table.read().withColumn("total_weight", F.col("total_weight").cast("double"))
 
 
@@ -62,6 +71,14 @@ def exported_files(spark: SparkSession, target: str) -> StoredTable:
     return StoredTable(spark, target, partition_by=_FOLDERS, file_format=CSV)
 
 
+def _announce(table: StoredTable) -> None:
+    (current,) = table.current_folders()
+    target = Folder(table.spark, table.path)
+    number = 1 + sum(name.startswith("handover-") for name in target.names())
+    target.publish_text(f"handover-{number:06d}.txt", f"{basename(current)}\n")
+    _log.info("the files to hand over are in %s", current)
+
+
 def _compare(written: DataFrame, read_back: DataFrame) -> None:
     """Subtract the files' figures from those of the lines, per folder; nothing may remain."""
     signed = written.withColumn("sign", F.lit(1)).union(read_back.withColumn("sign", F.lit(-1)))

@@ -21,11 +21,13 @@ def incremental_monthly_quantities(
 ) -> DataFrame:
     """Bring the monthly table up to date, in runs that each cover an equal stretch of load time.
 
-    Stretches that the table in ``target`` already has are skipped. Gives the stored table.
+    Only loads later than the last one applied are read, so a load must be complete by the time a
+    run sees it. Gives the stored table.
     """
     facts = open_tables(spark, source)["article_day"]
     table = monthly_table(spark, target or scratch_path(spark, "monthly"))
-    for until in loads.stretch_ends(facts, CATCH_UP_RUNS) or [None]:
+    waiting = loads.loaded_between(facts, _last_applied(table), None)
+    for until in sorted(set(loads.stretch_ends(waiting, CATCH_UP_RUNS))) or [None]:
         apply_new_loads(facts, table, until)
     return table.read()
 
@@ -42,20 +44,25 @@ def apply_new_loads(facts: DataFrame, table: StoredTable, until: datetime | None
     The last load is recorded in the same commit as its rows, so a stopped or repeated run adds
     nothing twice. A load must be complete by the time it is applied.
     """
-    progress = table.progress()
-    applied = datetime.fromisoformat(progress) if progress else None
+    applied = _last_applied(table)
     waiting = loads.loaded_between(facts, applied, until)
-    last_load, first_day = waiting.agg(F.max(loads.load_time()), F.min("date_date")).first()
-    if first_day is not None:
+    month = volumes.month_start().cast("string")
+    last_load, months = waiting.agg(F.max(loads.load_time()), F.collect_set(month)).first()
+    if months:
         table.add_to(
             _monthly_sums(loads.loaded_between(facts, applied, last_load)),
             progress=last_load.isoformat(),
-            within=F.col("month_start") >= F.trunc(F.lit(first_day.isoformat()), "month"),
+            within=F.col("month_start").cast("string").isin(months),
         )
     elif not table.exists():
         table.replace(_monthly_sums(waiting))
 
 
+def _last_applied(table: StoredTable) -> datetime | None:
+    progress = table.progress()
+    return datetime.fromisoformat(progress) if progress else None
+
+
 def _monthly_sums(facts: DataFrame) -> DataFrame:
     return (
         facts.where("date_date IS NOT NULL")

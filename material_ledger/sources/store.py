@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
+from itertools import groupby
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,7 +28,7 @@ _log = logging.getLogger(__name__)
 
 _DELETED = "_deleted"
 
-# After this many merges the table is written anew, which bounds the work of reading it.
+# After this many merges the partitions they touched are written anew, which bounds reading work.
 MAX_PENDING_MERGES = 8
 
 
@@ -41,13 +43,17 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class _Commit:
-    """One state of a table: a snapshot and the merges on top of it, oldest first."""
+    """One state of a table: a snapshot and the merges on top of it, oldest first.
+
+    ``kept`` names the partition folders of earlier snapshots that no merge has touched since.
+    """
 
     version: int
     schema: dict
     snapshot: str
     merges: list[str]
     progress: int | str | None
+    kept: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
@@ -77,7 +83,7 @@ class StoredTable:
     def current_folders(self) -> list[str]:
         """The folders that hold the present state. All other version folders are history."""
         latest = self._required()
-        return [f"{self.path}/{name}" for name in (latest.snapshot, *latest.merges)]
+        return [f"{self.path}/{name}" for name in (*latest.kept, latest.snapshot, *latest.merges)]
 
     def read(self) -> DataFrame:
         """The rows as last committed."""
@@ -120,11 +126,8 @@ class StoredTable:
             return
         version = latest.version + 1
         merges = [*latest.merges, self._write(changes, version)]
-        merged = _Commit(version, latest.schema, latest.snapshot, merges, progress)
-        if len(merges) > MAX_PENDING_MERGES:
-            self.replace(self._read(merged), progress)
-        else:
-            self._commit(merged)
+        merged = replace(latest, version=version, merges=merges, progress=progress)
+        self._commit(self._compacted(merged) if len(merges) > MAX_PENDING_MERGES else merged)
 
     def add_to(
         self, increments: DataFrame, progress: int | str, within: Column | None = None
@@ -146,15 +149,31 @@ class StoredTable:
             )
         self.merge(increments, progress=progress)
 
-    def _read(self, commit: _Commit) -> DataFrame:
-        snapshot = self._load(commit.snapshot, StructType.fromJson(commit.schema))
+    def _compacted(self, commit: _Commit) -> _Commit:
+        """Fold the merges into a new snapshot of the partitions that they touched."""
+        rewritten, kept = [commit.snapshot], []
+        if self.partition_by and self.partition_by[0] in self.keys:
+            touched = {basename(part) for name in commit.merges for part in self._partitions(name)}
+            present = [*commit.kept, *self._partitions(commit.snapshot)]
+            rewritten = [part for part in present if basename(part) in touched]
+            kept = [part for part in present if basename(part) not in touched]
+        snapshot = self._write(self._read(commit, rewritten), commit.version)
+        return replace(commit, snapshot=snapshot, merges=[], kept=kept)
+
+    def _partitions(self, name: str) -> list[str]:
+        entries = Folder(self.spark, f"{self.path}/{name}").names()
+        return [f"{name}/{entry}" for entry in entries if "=" in entry]
+
+    def _read(self, commit: _Commit, folders: Sequence[str] | None = None) -> DataFrame:
+        folders = [*commit.kept, commit.snapshot] if folders is None else folders
+        snapshot = self._load(folders, StructType.fromJson(commit.schema))
         if not commit.merges:
             return snapshot
         schema = StructType.fromJson(commit.schema).add(_DELETED, BooleanType())
         changes = reduce(
             DataFrame.unionByName,
             (
-                self._load(name, schema).selectExpr("*", f"{order} AS _order")
+                self._load([name], schema).selectExpr("*", f"{order} AS _order")
                 for order, name in enumerate(commit.merges)
             ),
         )
@@ -170,10 +189,13 @@ class StoredTable:
     def _same_key(self) -> Column:
         return F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in self.keys))
 
-    def _load(self, name: str, schema: StructType) -> DataFrame:
-        form = self.file_format
-        rows = self.spark.read.load(f"{self.path}/{name}", form.name, schema, **form.read_options)
-        return rows.selectExpr(*schema.names)
+    def _load(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        form, parts = self.file_format, []
+        for version, names in groupby(folders, lambda folder: folder.partition("/")[0]):
+            reader = self.spark.read.options(basePath=f"{self.path}/{version}", **form.read_options)
+            rows = reader.load([f"{self.path}/{name}" for name in names], form.name, schema)
+            parts.append(rows.selectExpr(*schema.names))
+        return reduce(DataFrame.union, parts or [self.spark.createDataFrame([], schema)])
 
     def _write(self, rows: DataFrame, version: int) -> str:
         name = f"v{version:08d}-{uuid4().hex[:8]}"

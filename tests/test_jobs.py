@@ -12,8 +12,17 @@ import pytest
 
 from material_ledger import Settings, crosscheck
 from material_ledger.commands import commands
-from material_ledger.jobs import annual, export, monthly, property_merge, validation, yearly
+from material_ledger.jobs import (
+    annual,
+    evidence,
+    export,
+    monthly,
+    property_merge,
+    validation,
+    yearly,
+)
 from material_ledger.plans.ledger import Ledger
+from material_ledger.sources import store
 from material_ledger.sources.schemas import SchemaError
 from material_ledger.sources.store import StoredTable
 from tests.builders import arrow_table, article, edit, fact, label, write_tables
@@ -76,7 +85,7 @@ def test_a_second_export_replaces_the_first_with_plain_csv(spark, export_source,
     export.export_declaration_files(spark, export_source, target=target)
     export.export_declaration_files(spark, export_source, Settings(countries=("BE",)), target)
 
-    (folder,) = map(Path, export.exported_files(spark, target).current_folders())
+    folder = Path(target, max(Path(target).glob("handover-*.txt")).read_text().strip())
     (file,) = folder.rglob("*.csv")
     assert file.parent == folder / "report=matched" / "country_code=BE"
     with file.open(encoding="utf-8", newline="") as text:
@@ -149,3 +158,40 @@ def test_edits_can_be_applied_in_parts_out_of_order_and_again(spark, target):
         copy.apply(frame("property_changes", part))
     found = copy.read().select("article_id", "property_text", "change_id")
     assert_rows(found, [(1, "zijde", 3), (3, "wol", None)])
+
+
+def test_merges_into_one_month_leave_the_other_months_unwritten(spark, target, monkeypatch):
+    monkeypatch.setattr(store, "MAX_PENDING_MERGES", 1)
+    facts = [fact(1, 5, f"2025-0{month}-01", loaded="2025-03-01") for month in (1, 2)]
+    table = monthly.monthly_table(spark, target)
+    for load, month in enumerate([None, 3, 3, 2, 2], 1):
+        facts += [fact(1, 1, f"2025-0{month}-09", loaded=f"2025-04-0{load}")] if month else []
+        monthly.apply_new_loads(spark.createDataFrame(arrow_table("article_day", facts)), table)
+
+    (january,) = Path(target).glob("*/month_start=2025-01-01")
+    assert str(january) in table.current_folders() and len(table.current_folders()) == 3
+    found = table.read().selectExpr("month(month_start)", "net_despatch_qty")
+    assert_rows(found, [(1, 5), (2, 7), (3, 2)])
+
+
+def test_evidence_appears_only_if_it_bears_out_the_filing_and_then_stays(spark, tmp_path, target):
+    def source(units: int) -> str:
+        return write_tables(
+            tmp_path / "source",
+            articles=[article(1), article(2, mcc_3_name="C2")],
+            article_properties=[label(1, "Wol."), label(1, None), label(2, "leer")],
+            article_day=[fact(1, units), fact(1, units), fact(1, 9, "2024-01-01"), fact(2, 9)],
+        )
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(evidence.EvidenceMismatch):
+        patch.setattr(evidence.Lookup, "onto", lambda lookup, rows, *_: rows.distinct())
+        evidence.archive_filing_evidence(spark, source(2), target=target)
+    assert not Path(target, "evidence").exists()
+
+    for units in (2, 50):
+        traced = evidence.archive_filing_evidence(spark, source(units), target=target)
+        figures = traced.select("fact_rows", "label_rows", "source_label", "total_weight")
+        assert_rows(figures, [(2, 2, "Wol.", 4.0)])
+    assert pq.read_table(f"{target}/evidence/article_day.parquet").to_pylist() == [fact(1, 2)] * 2
+    with pytest.raises(evidence.EvidenceMismatch, match="other settings"):
+        evidence.archive_filing_evidence(spark, source(2), Settings(countries=("BE",)), target)
