@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
-from material_ledger.llm.skew import Lookup, crowded_keys, with_parts
+from material_ledger.llm.skew import crowded_keys, with_parts
+from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
 # Buckets hold once to twice this many nodes on average. Larger groups than the maximum are cut.

@@ -23,9 +23,10 @@ from xxhash import xxh64_intdigest
 from material_ledger.llm.batches import per_text, whole_groups
 from material_ledger.llm.bitslice import BITS, bits_of, close_pairs
 from material_ledger.llm.corpus import document_key
-from material_ledger.llm.skew import Lookup, crowded_keys, with_parts
+from material_ledger.llm.skew import crowded_keys, with_parts
 from material_ledger.operators import salting
 from material_ledger.operators.graph import with_components
+from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
 # A bucket with more distinct fingerprints than this is cut into parts.

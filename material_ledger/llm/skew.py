@@ -1,44 +1,11 @@
-"""Joins and groups in which one key may hold much of the table."""
+"""Cutting groups into parts of bounded size, when one key may hold much of the table."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from material_ledger.operators.salting import SALTS
-from material_ledger.sources.broadcast import has_small_files
-from material_ledger.sources.scratch import scratch_path
-
-
-@dataclass(frozen=True)
-class Lookup:
-    """A stored table, to be joined to rows whose keys are skewed."""
-
-    table: DataFrame
-    key: str
-    is_small: bool
-
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> Lookup:
-        """Store the rows in the shared folder and measure them."""
-        spark = rows.sparkSession
-        path = scratch_path(spark, "lookup")
-        rows.write.parquet(path)
-        return cls(spark.read.schema(rows.schema).parquet(path), key, has_small_files(spark, path))
-
-    def onto(self, rows: DataFrame, spread_by: Column | str, how: str = "left") -> DataFrame:
-        """Join the table to rows among which ``spread_by`` varies within a key.
-
-        A small table is broadcast. Otherwise the rows are salted, and an entry is copied only to
-        the salts that occur with its key, so that rare keys cost no more than in a plain join.
-        """
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), self.key, how)
-        salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-        copies = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
-        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+from material_ledger.operators.lookup import Lookup
 
 
 def crowded_keys(rows: DataFrame, key: str, limit: int) -> Lookup:

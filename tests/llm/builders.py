@@ -16,8 +16,9 @@ _WORDS = ["".join(parts) for parts in product("bdklmnprst", "aeiou", "lmnrs", "a
 _FREQUENCIES = list(accumulate(1 / rank for rank in range(3, len(_WORDS) + 3)))
 
 # Names that the operators use for their own columns.
-_CLASHING = """block component count digest document family fingerprint gram grams host key lot merit
-    node offset page path payload quality row score shard site size stream vector words _salt"""
+_CLASHING = """block component count digest document family fingerprint gram grams host key lot
+    merit node offset page path payload quality row score shard site size stream vector words _salt
+"""
 
 
 def prose(seed: int, words: int) -> str:

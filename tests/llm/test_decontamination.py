@@ -86,7 +86,8 @@ def test_copies_are_reported_with_their_place(spark):
     items = table(spark, "item_id long, text string", ITEMS)
     report = contamination_report(documents(spark, LEAKS + CLEAN), items).collect()
     found = {row.doc_id: row for row in report if row.contaminated}
-    assert len(report) == len(LEAKS + CLEAN) and sum(row.contaminated for row in report) == len(LEAKS)
+    assert len(report) == len(LEAKS + CLEAN)
+    assert sum(row.contaminated for row in report) == len(LEAKS)
     assert found.keys() == dict(LEAKS).keys()
     assert found[1][2:] == (2, 1, 80, 1.0, 100, 140)
     assert found[2].similarity == 1 and 0.5 < found[3].similarity < 0.7

@@ -42,7 +42,8 @@ def model(spark) -> LicenceModel:
 
 
 def test_families_are_named_and_other_text_is_unknown(spark, model):
-    rows = [(n, text and f"{prose(n, 40)}.\n{text}\n\n{prose(n, 9)}") for n, (text, _) in enumerate(CASES)]
+    texts = (text and f"{prose(1, 40)}.\n{text}\n\n{prose(2, 9)}" for text, _ in CASES)
+    rows = list(enumerate(texts))
     scanned = scan_licences(documents(spark, [*rows, rows[0], (None, rows[0][1])]), model).collect()
     by_id = {row.doc_id: row for row in scanned}
     assert len(scanned) == len(CASES) + 2 and by_id[None][1:] == by_id[0][1:]

@@ -18,12 +18,13 @@ RESULT = "query_id long, rank int, vec_id long, score double"
 
 def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     ids, vectors = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], float)
-    found = []
+    lengths, found = np.linalg.norm(vectors, axis=1), []
     for query_id, query in queries:
         query = np.array(query, float)
-        cosines = (vectors * query).sum(axis=1) / np.linalg.norm(vectors, axis=1) / math.hypot(*query)
+        cosines = (vectors * query).sum(axis=1) / lengths / math.hypot(*query)
         nearest = [at for at in np.lexsort([ids, -cosines])[: k + 1] if ids[at] != query_id][:k]
-        found += [(query_id, n, int(ids[at]), float(cosines[at])) for n, at in enumerate(nearest, 1)]
+        for rank, at in enumerate(nearest, 1):
+            found.append((query_id, rank, int(ids[at]), float(cosines[at])))
     return found
 
 

@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_kind_and_a_rerun_resumes(spark, tmp_path, mo
     assert {doc_id for row in blocks for doc_id in row.doc_ids} <= dict(clean).keys()
     assert sum(row.n_words for row in blocks) == pytest.approx(1.5 * 600 * len(clean), abs=1)
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    unrunnable = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", unrunnable)
     assert corpus_pipeline.run(spark, source, f"{tmp_path}/out").count() == len(blocks)
 
 

@@ -61,7 +61,7 @@ def clustered_fingerprints(count: int, most_flips: int) -> np.ndarray:
     chance = random.Random(count)
     centres = [chance.getrandbits(64) for _ in range(4)]
     flips = (chance.sample(range(64), chance.randint(0, most_flips)) for _ in range(count))
-    return np.array([chance.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips], "u8")
+    return np.array([chance.choice(centres) ^ sum(1 << at for at in bits) for bits in flips], "u8")
 
 
 @pytest.fixture(scope="module")
