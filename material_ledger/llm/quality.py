@@ -20,8 +20,8 @@ from material_ledger.operators.ordering import Sliced, group_total, running_tota
 from material_ledger.sources.scratch import materialize
 
 # The ranker is fitted on a sample of at most this many pairs, about 6 kB each.
-MAX_PAIRS = 8000
-# A document at the cut gets this score, and so do no rejected ones.
+MAX_PAIRS = 5000
+# A document at the cut gets this score, and every rejected one less.
 KEEP_SCORE = 0.3
 
 _PAIRS_PER_DOCUMENT = 4
@@ -134,15 +134,7 @@ def fit_ranker(
         .groupBy("doc_id")
         .agg(F.min("features"))
     )
-    features = {doc_id: np.frombuffer(raw, np.float32) for doc_id, raw in described.collect()}
-    differences = np.array(
-        [
-            features[winner] - features[loser]
-            for winner, loser in sorted(pairs.collect())
-            if winner in features and loser in features
-        ],
-        np.float64,
-    )
+    differences = _differences(sorted(pairs.collect()), dict(described.collect()))
     if not len(differences):
         return Ranker(np.zeros(FEATURES))
     # The many frequencies stay on their small scale, so they count only on much evidence.
@@ -168,6 +160,14 @@ def _feature_bytes(text: bytes) -> bytes:
     return text_features(text).tobytes()
 
 
+def _differences(pairs: list[tuple], features: dict[int, bytes]) -> np.ndarray:
+    known = [pair for pair in pairs if all(doc_id in features for doc_id in pair)]
+    differences = np.empty((len(known), FEATURES))
+    for row, pair in zip(differences, known):
+        np.subtract(*(np.frombuffer(features[doc_id], np.float32) for doc_id in pair), out=row)
+    return differences
+
+
 def _merits(docs: DataFrame, ranker: Ranker) -> DataFrame:
     return materialize(docs.select("doc_id", ranker.merit().alias("merit")))
 
