@@ -8,7 +8,9 @@ template: paths whose text stays the same while the pages differ.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +19,8 @@ from xxhash import xxh32_intdigest
 from material_ledger.llm.batches import flat_map
 from material_ledger.llm.corpus import or_empty
 from material_ledger.llm.outline import Outline, best_container
-from material_ledger.llm.skew import Lookup
 from material_ledger.llm.urls import host_of
+from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
 # A path says something about a host if this share of its pages, and at least so many, agree.
@@ -27,6 +29,8 @@ MIN_PAGES = 2
 # A path is template if its text varies so many times less than the whole pages do.
 TEMPLATE_REPETITION = 4
 
+_TRUSTED_SHARE = 0.05
+
 
 def extract_main_text(pages: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, ``text``, ``n_chars`` and where it was found.
@@ -52,14 +56,14 @@ def extract_main_text(pages: DataFrame, layouts: DataFrame | None = None) -> Dat
 def host_layouts(pages: DataFrame) -> DataFrame:
     """Per ``host``: the hashed paths that are ``winners``, by falling votes, and its ``template``.
 
-    Equal votes are ordered by hash. As a path needs a fifth of the host's pages, both lists stay
-    short however large the host is.
+    Exact places are counted like paths. Equal votes are ordered by hash. As a path needs a fifth of
+    the host's pages, both lists stay short however large the host is.
     """
     hosted = pages.select(host_of("url").alias("host"), or_empty("html")).where("host != ''")
     ballots = flat_map(
         hosted,
         _ballots,
-        "host string, path long, is_root boolean, is_named boolean, vote long, text long",
+        "host string, path long, is_root boolean, is_content boolean, vote long, text long",
     )
     tallies = materialize(
         ballots.groupBy("host", "path", "is_root")
@@ -67,7 +71,7 @@ def host_layouts(pages: DataFrame) -> DataFrame:
             F.count("*").alias("pages"),
             F.sum("vote").alias("votes"),
             F.approx_count_distinct("text", 0.1).alias("texts"),
-            F.bool_or("is_named").alias("is_named"),
+            F.bool_or("is_content").alias("is_content"),
         )
         .where(F.col("pages") >= MIN_PAGES)
     )
@@ -75,7 +79,7 @@ def host_layouts(pages: DataFrame) -> DataFrame:
         "host", f"pages * {MIN_HOST_SHARE} AS quorum", "least(texts / pages, 1) AS variety"
     )
     common = Lookup.of(hosts, "host").onto(tallies, "path").where("pages >= quorum")
-    is_fixed = F.expr(f"NOT is_named AND {TEMPLATE_REPETITION} * texts <= variety * pages")
+    is_fixed = F.expr(f"NOT is_content AND {TEMPLATE_REPETITION} * texts <= variety * pages")
     wins = ~is_fixed & F.expr(f"NOT is_root AND votes >= greatest(quorum, {MIN_PAGES})")
     ranked = F.sort_array(F.collect_list(F.when(wins, F.struct("votes", "path"))), asc=False)
     return common.groupBy("host").agg(
@@ -85,23 +89,23 @@ def host_layouts(pages: DataFrame) -> DataFrame:
 
 
 def _ballots(host: str, html: str) -> Iterator[tuple]:
-    """One row per path that holds text, with a checksum of that text."""
+    """One row per path and per place that holds text, with a checksum of that text."""
     outline = Outline(html)
     content = outline.weigh()
     best = best_container(content)
-    checksums = dict.fromkeys(content, 0)
+    checksums = Counter()
     for element, text, _ in outline.blocks:
-        if not element.is_furniture:
-            checksums[element] += xxh32_intdigest(text.encode()) + 1
-    by_path = {}
+        checksums[element] += xxh32_intdigest(text.encode()) + 1
+    texts, examples = Counter(), {}
     for element in reversed(content):
-        if element.parent:
-            checksums[element.parent] += checksums[element]
-        if checksums[element] and (element.is_container or element.step != element.tag):
-            by_path.setdefault(element.path, []).append(element)
-    for path, (element, *others) in by_path.items():
-        checksum = checksums[element] + sum(map(checksums.get, others))
-        yield host, path, not element.parent, element.is_named, int(path == best.path), checksum
+        checksums[element.parent] += checksums[element]
+        if checksums[element] and (element.is_container or element.name):
+            for path in {element.path, element.place}:
+                texts[path] += checksums[element]
+                examples[path] = element
+    for path, element in examples.items():
+        vote = int(path in (best.path, best.place))
+        yield host, path, not element.parent, element.is_content, vote, texts[path]
 
 
 def _extract(
@@ -109,8 +113,21 @@ def _extract(
 ) -> Iterator[tuple]:
     outline = Outline(html)
     content = outline.weigh(set(template or ()))
-    present = {element.path: element for element in content}
-    agreed = next((present[path] for path in winners or () if path in present), None)
+    agreed = _agreed_container(content, winners or ())
     container = agreed or best_container(content)
-    text = outline.text_within(container.path)
+    text = outline.text_within(container)
     yield page_id, url, text, len(text), container.full_path(), agreed is not None
+
+
+def _agreed_container(content: list[Element], winners: Sequence[int]) -> Element | None:
+    """The element on the first winning path that the page has; of several, that in a winning place.
+
+    Places shift when a page has an extra box, so one with next to no text is not trusted.
+    """
+    for path in winners:
+        if matches := [element for element in content if element.path == path]:
+            best = max(matches, key=attrgetter("score"))
+            least = _TRUSTED_SHARE * best.score
+            trusted = {element.place: element for element in matches if element.score >= least}
+            return next(filter(None, map(trusted.get, winners)), best)
+    return None

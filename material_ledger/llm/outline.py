@@ -56,28 +56,37 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 # The part of a container's score that counts for the container around it.
 _INHERITED = 0.5
-_NAMED_BONUS = 1.5
+# Paragraphs next to a title count so many times, and so does a container named like content.
+_TITLE_BONUS, _NAMED_BONUS = 3, 1.5
 _MAX_LINK_SHARE = 0.7
 
 
 class Element:
     """An element that shapes the text. ``path`` hashes the ``step`` of it and all its ancestors.
 
-    A step is the tag with its sorted classes, or else its id, and with numbers generalised.
+    A step is the tag with its ``name``, which is its sorted classes or else its id, with numbers
+    generalised. Elements on one path are told apart by ``place``, which keeps those numbers and
+    counts off the siblings that have no name.
     """
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.step = tag, parent, tag
+        self.tag, self.parent, self.name = tag, parent, ""
         self.is_article = tag == "article"
-        self.is_named = self.is_article or tag == "main"
+        self.is_content = self.is_article or tag == "main"
         self.is_furniture = tag in _FURNITURE or tag in _UNREAD
         self.is_aside = tag in _ASIDES or bool(parent and parent.is_aside)
-        self.is_wrapper = False
-        self.prose = self.links = self.score = 0
+        self.is_wrapper = self.has_title = False
+        self.prose = self.links = self.score = self.nameless_children = self.path = self.place = 0
         if attributes:
             found = _ATTRIBUTE.findall(attributes)
             self._describe({name.lower(): "".join(value) for name, *value in found})
-        self.path = xxh3_64_intdigest(self.step.encode(), parent.path if parent else 0) >> 1
+        self.step = tag + _DIGITS.sub("*", self.name)
+        if parent:
+            parent.has_title |= tag == "h1"
+            parent.nameless_children += self.is_container and not self.name
+            exact_step = f"{tag} {self.name or parent.nameless_children}"
+            self.path = xxh3_64_intdigest(self.step.encode(), parent.path) >> 1
+            self.place = xxh3_64_intdigest(exact_step.encode(), parent.place) >> 1
 
     @property
     def is_container(self) -> bool:
@@ -104,11 +113,10 @@ class Element:
         classes = sorted(name for name in classes if not name.startswith(_DESCRIBING_CLASSES))
         others = [attributes.get(name, "") for name in ("id", "role", "itemprop")]
         if classes or others[0]:
-            suffix = "." + ".".join(classes) if classes else "#" + others[0]
-            self.step += _DIGITS.sub("*", suffix)
+            self.name = "." + ".".join(classes) if classes else "#" + others[0]
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(classes + others))}
         self.is_article |= attributes.get("itemprop") == "articleBody"
-        self.is_named |= bool(words & _CONTENT_NAMES)
+        self.is_content |= bool(words & _CONTENT_NAMES)
         self.is_furniture |= bool(
             words & _FURNITURE_NAMES
             or "hidden" in attributes
@@ -158,16 +166,22 @@ class Outline:
         for element in reversed(content[1:]):
             element.parent.prose += element.prose
             element.parent.links += element.links
-            element.parent.score += element.score * (_INHERITED if element.is_container else 1)
+            own = _TITLE_BONUS if element.parent.has_title else 1
+            element.parent.score += element.score * (_INHERITED if element.is_container else own)
         return content
 
-    def text_within(self, path: int) -> str:
-        """The blocks inside the weighed elements on a path, without boxes of links."""
+    def text_within(self, container: Element) -> str:
+        """The blocks of a weighed container and any in the same place, without boxes of links.
+
+        A title that stands next to the container is taken too.
+        """
         inside = set()
         for element in self.elements:
             is_links = element.links > _MAX_LINK_SHARE * (element.links + element.prose)
             belongs = element.parent in inside and (element.tag in _PARAGRAPHS or not is_links)
-            if not element.is_furniture and (belongs or element.path == path):
+            is_title = element.tag == "h1" and element.parent is container.parent
+            is_start = element.place == container.place or is_title and not container.has_title
+            if not element.is_furniture and (belongs or is_start):
                 inside.add(element)
         return "\n".join(text for element, text, _ in self.blocks if element in inside)
 
@@ -179,7 +193,7 @@ class Outline:
         if tag == "h1" and parent.is_furniture and parent.parent.is_article:
             # The title belongs to the article, even if the rest of the article's header does not.
             parent = parent.parent
-        if tag == "main" or tag == "h1" and parent.is_article:
+        if tag == "main" or tag == "h1" and parent.is_content:
             parent.mark_as_wrapper()
         self.elements.append(Element(tag, attributes, parent))
         self._open.append(self.elements[-1])
@@ -201,7 +215,7 @@ class Outline:
 def best_container(content: list[Element]) -> Element:
     """The container with the highest score, or the article that it is a part of."""
     containers = (element for element in content if element.is_container)
-    best = max(containers, key=lambda found: found.score * (_NAMED_BONUS if found.is_named else 1))
+    best = max(containers, key=lambda found: found.score * (_NAMED_BONUS if found.is_content else 1))
     around = best
     while around and not around.is_article:
         around = around.parent

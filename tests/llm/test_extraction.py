@@ -19,17 +19,23 @@ FURNITURE = """<header>Site</header><nav><a href="/">Home</a></nav><!-- <p>note<
     <form><label>Search</label></form><div id="comments"><p>A long remark by a reader</p></div>
     <script>if (a < b) write("</p>x")</script><style>p > a {}</style><p hidden>Unseen</p>"""
 
+LOOKALIKE_LAYOUTS = {
+    "http://numbered.test": "<div class=c1>{}</div><div class=c2>{}</div><div class=c3>{}</div>",
+    "http://nameless.test": "<table><tr><td>{}<td>{}<td>{}</table>",
+}
+
 
 def alone(html: str) -> str:
     outline = Outline(html)
-    return outline.text_within(best_container(outline.weigh()).path)
+    return outline.text_within(best_container(outline.weigh()))
 
 
 def unnamed_layout(number: int, article_words: int, comment_words: int) -> tuple[str, str]:
     """A page whose classes say nothing, and its article."""
     lines = [prose(number, article_words), prose(number + 500, article_words)]
-    html = f"""<div class="x1"><div class="k-{number}"><p>{lines[0]}<div class="q">Buy our book</div>
-        <p>{lines[1]}</div><div class="r"><p>{prose(number + 900, comment_words)}</div></div>"""
+    html = f"""<div class="x1"><div class="k-{number}"><p>{lines[0]}
+        <div class="q">Buy our book</div><p>{lines[1]}</div>
+        <div class="r"><p>{prose(number + 900, comment_words)}</div></div>"""
     return html, "\n".join(lines)
 
 
@@ -44,7 +50,9 @@ def unnamed_layout(number: int, article_words: int, comment_words: int) -> tuple
         ('<p title="a > b" class=it\'s>see <a href="/x">this</a>.', "see this."),
         ("<form><div class=sidebar-left><main><p>Kept</p></main></div></form>", "Kept"),
         ('<div class="post has-comments tag-ads"><p>Kept</p></div>', "Kept"),
-        ("<article><header><h1>T</h1><p>By me</header><section><p>Long part</section>", "T\nLong part"),
+        ("<article><header><h1>T</h1><p>By me</header><section><p>Part</section>", "T\nPart"),
+        ("<h1>T</h1><div><p>The whole story</div><div><p>Aside</div>", "T\nThe whole story"),
+        ("<div><h1>T</h1><p>Short story</div><div><p>A longer comment</div>", "T\nShort story"),
         ('<div><p>Story</p><ul><li><a href="/1">Other story</a></ul></div>', "Story"),
         ('<table><tr><td><a href="/">Menu</a><td><p>One<p>Two<tr><td>Foot</table>', "One\nTwo"),
         ("just text <svg/> and more <!-- unfinished", "just text\nand more"),
@@ -75,8 +83,14 @@ def test_a_host_overrules_misleading_pages(spark, monkeypatch, broadcast_bytes):
     assert alone(misleading[2]) != misleading[3]
     notice = f'<div class="z"><p>{prose(77, 200)}</div>'
     noticed = [(n, "x://b.test", f"{notice}<div><p>Brief {n}", f"Brief {n}") for n in range(20, 26)]
+    alike = [
+        (n, url, layout.format(prose(n + 50, 9), prose(n, 30), prose(n + 99, 5 * n)), prose(n, 30))
+        for url, layout in LOOKALIKE_LAYOUTS.items()
+        for n in (1, 2, 3, 20)
+    ]
     cases = [
         *usual,
+        *alike,
         misleading,
         misleading,
         *noticed,
