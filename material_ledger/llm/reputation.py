@@ -100,13 +100,13 @@ def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
     """The value that a beta variable exceeds with the given confidence.
 
     This is Paulson's approximation: the cube roots of the two gamma variables behind a beta one
-    are nearly normal. It is good to about 0.01, and gives 0 where ``alpha`` is tiny.
+    are nearly normal. It is good to 0.01 for shapes from 0.5 up, and gives 0 for a tiny ``alpha``.
     """
     if not 0.5 <= confidence < 1:
         raise ValueError("the confidence must be from 0.5 to below 1")
     z = NormalDist().inv_cdf(confidence)
     # The approximation fails for a tiny beta; raising that errs towards a lower bound.
-    beta = F.greatest(beta, F.lit(0.5))
+    beta = F.greatest(beta, F.lit(0.15))
     spread_a, spread_b = 1 / (9 * F.greatest(alpha, F.lit(1e-9))), 1 / (9 * beta)
     mean_a, mean_b = 1 - spread_a, 1 - spread_b
     margin = mean_a**2 - z**2 * spread_a
