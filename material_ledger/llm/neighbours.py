@@ -29,6 +29,8 @@ BUCKET_SIZE, MAX_GROUP_SIZE = 128, 512
 
 _TABLES, _ENTRY_TABLES = 16, 3
 _OFFERS = 6
+# The many steps are sized by the graph, not by a partition count that is meant for the corpus.
+_NODES_PER_TASK = 20_000
 _NO_FLOOR = -2.0
 # Well above the error that coding brings into a cosine.
 _CODING_MARGIN = 0.02
@@ -51,6 +53,7 @@ class NeighbourGraph:
     rows: DataFrame
     edges: DataFrame
     buckets: _Buckets
+    tasks: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
@@ -64,22 +67,24 @@ class NeighbourGraph:
         lengths = rows.selectExpr("node", "size(vector) AS length").distinct().groupBy("length")
         length, nodes = lengths.count().orderBy(F.desc("count"), "length").first() or (1, 0)
         rows = rows.where(F.size("vector") == length)
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, nodes // _NODES_PER_TASK)
 
         bits = max((nodes // BUCKET_SIZE).bit_length() - 1, 0)
         tables, offers = (_TABLES, _OFFERS) if bits else (1, descent.degree)
         planes = np.random.default_rng(descent.seed).normal(size=(tables, length, bits))
-        points = _points(rows, planes)
+        points = _points(rows, planes, tasks)
         crowded = crowded_keys(_bucketed(points, bits), "hub", MAX_GROUP_SIZE)
         buckets = _Buckets(planes, crowded, points)
 
-        edges = _improved(_unstarted(points), _introduced(buckets.groups(), offers), descent.degree)
+        first_offers = _introduced(buckets.groups().coalesce(tasks), offers)
+        edges = _improved(_unstarted(points), first_offers, descent.degree, tasks)
         for _ in range(descent.max_passes):
             new = edges.agg(F.sum(F.size("new"))).first()[0] or 0
             if new <= descent.min_new_share * descent.degree * nodes:
                 break
-            groups, _ = _neighbourhoods(edges)
-            edges = _improved(edges, _introduced(groups, _OFFERS), descent.degree)
-        return cls(rows, edges, buckets)
+            groups = _neighbourhoods(edges, tasks)[0].coalesce(tasks)
+            edges = _improved(edges, _introduced(groups, _OFFERS), descent.degree, tasks)
+        return cls(rows, edges, buckets, tasks)
 
     def search(self, queries: DataFrame, k: int = 5, beam: int = 160) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -89,8 +94,9 @@ class NeighbourGraph:
         wider ``beam`` finds more of the true neighbours; ``recall`` measures how many.
         """
         planes = self.buckets.planes
-        asked = materialize(_comparable(queries).where(F.size("vector") == planes.shape[1]))
-        beams = self._walk(_points(asked, planes), max(beam, k + 1))
+        usable = _comparable(queries).where(F.size("vector") == planes.shape[1])
+        asked = materialize(usable.coalesce(self.tasks))
+        beams = self._walk(_points(asked, planes, self.tasks), max(beam, k + 1))
         bar = f"nvl(get(nearest, {k}).similarity, {_NO_FLOOR}) - {_CODING_MARGIN} AS bar"
         finalists = beams.selectExpr("owner", bar, "inline(nearest)").where("similarity >= bar")
 
@@ -100,11 +106,11 @@ class NeighbourGraph:
         pairs = asked.selectExpr("node AS owner", "vec_id AS query_id", "vector AS query").join(
             finalists.select("owner", "node"), "owner"
         )
-        return _ranked(pairs.join(materialize(candidates), "node"), k)
+        return _ranked(pairs.join(materialize(candidates.coalesce(self.tasks)), "node"), k)
 
     def _walk(self, points: DataFrame, width: int) -> DataFrame:
         """Expand the new nodes of every query's beam, until no beam changes."""
-        neighbourhoods, crowded = _neighbourhoods(self.edges)
+        neighbourhoods, crowded = _neighbourhoods(self.edges, self.tasks)
         groups = neighbourhoods.union(self.buckets.groups(_ENTRY_TABLES)).drop("floors", "fresh")
         # Kept in place for all steps, so that only the queries travel. Spark rebuilds lost parts.
         groups = groups.repartition("group").sortWithinPartitions("group").persist()
@@ -114,8 +120,8 @@ class NeighbourGraph:
             visits = self.buckets.members(points, _ENTRY_TABLES).withColumnRenamed("node", "owner")
             while not visits.isEmpty():
                 met = visits.select("group", "owner", "code", "floor").join(groups, "group")
-                offers = met.mapInArrow(kernels.visit, kernels.SCORED_SCHEMA)
-                beams = _improved(beams, offers, width)
+                offers = met.coalesce(self.tasks).mapInArrow(kernels.visit, kernels.SCORED_SCHEMA)
+                beams = _improved(beams, offers, width, self.tasks)
                 frontier = beams.select("owner", "code", "floor", F.explode("new").alias("hub"))
                 visits = with_parts(frontier, crowded, "owner").withColumn("group", _group())
             return beams
@@ -157,8 +163,8 @@ def _comparable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _points(rows: DataFrame, planes: np.ndarray) -> DataFrame:
-    distinct = rows.select("node", "vector").distinct()
+def _points(rows: DataFrame, planes: np.ndarray, tasks: int) -> DataFrame:
+    distinct = rows.select("node", "vector").distinct().coalesce(tasks)
     schema = "node long, code binary, sides array<long>"
     return materialize(distinct.mapInArrow(partial(kernels.encode, planes), schema))
 
@@ -178,7 +184,7 @@ def _unstarted(points: DataFrame) -> DataFrame:
     return points.selectExpr("node AS owner", "code", nothing)
 
 
-def _improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
+def _improved(lists: DataFrame, offers: DataFrame, size: int, tasks: int) -> DataFrame:
     """Merge offers into each owner's ``nearest``; note what is ``new``, and the ``floor``."""
     held = lists.select("owner", F.inline("nearest")).drop("tie")
     # Ties are broken differently for each owner, or all would point to the same few nodes.
@@ -195,10 +201,11 @@ def _improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
             f"float(nvl(get(best, {size - 1}).similarity, {_NO_FLOOR})) AS floor",
             "best AS nearest",
         )
+        .coalesce(tasks)
     )
 
 
-def _neighbourhoods(edges: DataFrame) -> tuple[DataFrame, Lookup]:
+def _neighbourhoods(edges: DataFrame, tasks: int) -> tuple[DataFrame, Lookup]:
     """Around each node, those that it points to and those that point to it; and the hubs."""
     links = edges.select("owner", "code", "floor", "new", F.explode("nearest.node").alias("hub"))
     crowded = crowded_keys(links, "hub", MAX_GROUP_SIZE)
@@ -213,7 +220,8 @@ def _neighbourhoods(edges: DataFrame) -> tuple[DataFrame, Lookup]:
     outgoing = joined.selectExpr("hub AS node", "owner AS hub", "code", "floor", "fresh")
     member = _group(), "node", "code", "floor", "fresh"
     incoming = links.withColumnRenamed("owner", "node").select(*member)
-    return _gathered(incoming.union(in_every_part(outgoing, "node").select(*member))), crowded
+    outgoing = in_every_part(outgoing, "node").select(*member).coalesce(tasks)
+    return _gathered(incoming.union(outgoing)), crowded
 
 
 def _gathered(members: DataFrame) -> DataFrame:
