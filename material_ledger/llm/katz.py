@@ -47,6 +47,8 @@ MIN_SHARDS = 64
 MAX_DISCOUNTED_COUNT = 5
 
 _MANIFEST = "model.json"
+# A shard has room for so many parts of frequent words, which start a prime number of shards apart.
+_PARTS_PER_SHARD, _STRIDE = 8, 7919
 _ENTRIES_PER_PAGE = 2**15
 _PAGE_COLUMNS = ["shard", "page", "data"]
 _PAGE_SCHEMA = "shard long, page long, data binary"
@@ -214,8 +216,11 @@ class _Layout:
 
     def shard_range(self, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of the n-grams after each word, and over how many they are spread."""
-        parts = self.words.of(previous) * (8 * self.shards) // max(self.words.tokens, 1) + 1
-        return previous * 7919 % self.shards, np.minimum(parts, self.shards)
+        counts = self.words.of(previous)
+        parts = counts // (self.words.tokens // (_PARTS_PER_SHARD * self.shards) + 1) + 1
+        # No table knows what follows an unknown word, so any shard can answer for it.
+        parts = np.where(counts > 0, np.minimum(parts, self.shards), self.shards)
+        return previous * _STRIDE % self.shards, parts
 
     def count_ngrams(self, lengths: list, codes: bytes, rare_ids: list | None) -> Iterator[tuple]:
         for shard, counted in split_by_first(tally(self._ngrams(lengths, codes, rare_ids)[:-1])):
@@ -236,7 +241,8 @@ class _Layout:
         for back in range(1, self.order):
             columns[back] = np.where(places < back, self.words.end_id, np.roll(ids, back))
         first, parts = self.shard_range(columns[1])
-        columns[0] = (first + ids % parts) % self.shards
+        is_unknown = np.maximum(ids, columns[1]) == self.words.distinct
+        columns[0] = (first + np.where(is_unknown, np.arange(len(ids)), ids) % parts) % self.shards
         return columns
 
 
