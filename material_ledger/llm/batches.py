@@ -32,7 +32,10 @@ def per_text(function: Callable[[bytes], object], result: str, text: Column | st
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Stream each partition through a generator of tuples, in batches of bounded size."""
+    """Stream each partition through a generator of tuples, in batches of bounded size.
+
+    Bytes of a text that are no UTF-8, as crawled pages may have, arrive as U+FFFD.
+    """
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +49,9 @@ def map_rows(
         if pending:
             yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
 
-    return rows.mapInArrow(apply, schema)
+    rows = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    repairs = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
+    return rows.withColumns(repairs).mapInArrow(apply, schema)
 
 
 def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

@@ -52,6 +52,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
+_ENDLESS_CHARACTER_NUMBER = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # The part of a container's score that counts for the container around it.
@@ -132,7 +133,7 @@ class Outline:
         self.blocks: list[tuple[Element, str, int]] = []
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
-        position = 0
+        html, position = _ENDLESS_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
                 self._pieces.append(piece := unescape(html[position : markup.start()]))

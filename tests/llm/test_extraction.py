@@ -45,6 +45,7 @@ def unnamed_layout(number: int, article_words: int, comment_words: int) -> tuple
         (f"{FURNITURE}<article><h1>Title</h1><p>Body</p></article>{FURNITURE}", "Title\nBody"),
         (f"<div><p>One</p>{FURNITURE}<p>Two</p></div>", "One\nTwo"),
         (FURNITURE, ""),
+        pytest.param(f"a&#{'9' * 5000};", "a\ufffd", id="endless character number"),
         ("<P> a &amp;amp; b&#33;\n\t&eacute;<b>t</b>&#xE9; &lt;p&gt; </P>", "a &amp; b! été <p>"),
         ("<article><p><b>open<br><p>1 < 2<ul><li>x<li>y</ul></span>", "open\n1 < 2\nx\ny"),
         ('<p title="a > b" class=it\'s>see <a href="/x">this</a>.', "see this."),
@@ -107,3 +108,8 @@ def test_a_host_overrules_misleading_pages(spark, monkeypatch, broadcast_bytes):
 
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    page = spark.sql("SELECT 1L AS page_id, 'http://a.test' AS url, string(X'61E9') AS html")
+    assert extract_main_text(page).first().text == "a\ufffd"
