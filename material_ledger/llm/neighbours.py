@@ -12,6 +12,8 @@ Equal vectors are one node. Crowded buckets and the neighbourhoods of hubs are c
 
 from __future__ import annotations
 
+import logging
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +23,14 @@ from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.skew import crowded_keys, with_parts
+from material_ledger.llm.vector_kernels import SCORED_SCHEMA
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
+_log = logging.getLogger(__name__)
+
+# Recall is measured on so many queries.
+RECALL_SAMPLE = 400
 # Buckets hold once to twice this many nodes on average. Larger groups than the maximum are cut.
 BUCKET_SIZE, MAX_GROUP_SIZE = 128, 512
 
@@ -86,17 +93,21 @@ class NeighbourGraph:
             edges = _improved(edges, _introduced(groups, _OFFERS), descent.degree, tasks)
         return cls(rows, edges, buckets, tasks)
 
-    def search(self, queries: DataFrame, k: int = 5, beam: int = 160) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 5, beam: int = 160, min_recall: float = 0.92
+    ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Queries are rows of ``vec_id, embedding`` under the same conditions as indexed ones, and
-        never find their own id. The score is the exact cosine, and ties go to the smaller id. A
-        wider ``beam`` finds more of the true neighbours; ``recall`` measures how many.
+        never find their own id. The score is the exact cosine, and ties go to the smaller id.
+
+        Larger and noisier data need a wider ``beam``. It is doubled until a sample of the queries
+        reaches ``min_recall`` against brute force, or that no longer helps, which is logged.
         """
         planes = self.buckets.planes
         usable = _comparable(queries).where(F.size("vector") == planes.shape[1])
         asked = materialize(usable.coalesce(self.tasks))
-        beams = self._walk(_points(asked, planes, self.tasks), max(beam, k + 1))
+        beams = self._walk(_points(asked, planes, self.tasks), k, max(beam, k + 1), min_recall)
         bar = f"nvl(get(nearest, {k}).similarity, {_NO_FLOOR}) - {_CODING_MARGIN} AS bar"
         finalists = beams.selectExpr("owner", bar, "inline(nearest)").where("similarity >= bar")
 
@@ -108,32 +119,49 @@ class NeighbourGraph:
         )
         return _ranked(pairs.join(materialize(candidates.coalesce(self.tasks)), "node"), k)
 
-    def _walk(self, points: DataFrame, width: int) -> DataFrame:
+    def _walk(self, points: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
         """Expand the new nodes of every query's beam, until no beam changes."""
         neighbourhoods, crowded = _neighbourhoods(self.edges, self.tasks)
         groups = neighbourhoods.union(self.buckets.groups(_ENTRY_TABLES)).drop("floors", "fresh")
         # Kept in place for all steps, so that only the queries travel. Spark rebuilds lost parts.
         groups = groups.repartition("group").sortWithinPartitions("group").persist()
+
+        def visits_to(nodes: str, beams: DataFrame) -> DataFrame:
+            frontier = beams.select("owner", "code", "floor", F.explode(nodes).alias("hub"))
+            return with_parts(frontier, crowded, "owner").withColumn("group", _group())
+
         try:
             groups.count()
-            beams = _unstarted(points)
+            beams, recall = _unstarted(points), -math.inf
             visits = self.buckets.members(points, _ENTRY_TABLES).withColumnRenamed("node", "owner")
-            while not visits.isEmpty():
-                met = visits.select("group", "owner", "code", "floor").join(groups, "group")
-                offers = met.coalesce(self.tasks).mapInArrow(kernels.visit, kernels.SCORED_SCHEMA)
-                beams = _improved(beams, offers, width, self.tasks)
-                frontier = beams.select("owner", "code", "floor", F.explode("new").alias("hub"))
-                visits = with_parts(frontier, crowded, "owner").withColumn("group", _group())
-            return beams
+            while True:
+                while not visits.isEmpty():
+                    met = visits.select("group", "owner", "code", "floor").join(groups, "group")
+                    offers = met.coalesce(self.tasks).mapInArrow(kernels.visit, SCORED_SCHEMA)
+                    beams = _improved(beams, offers, width, self.tasks)
+                    visits = visits_to("new", beams)
+                before, recall = recall, self._sampled_recall(beams, k)
+                level = logging.INFO if recall > before else logging.WARNING
+                _log.log(level, "a beam of %d reaches a recall of %.3f", width, recall)
+                if not before < recall < min_recall:
+                    return beams
+                width *= 2
+                visits = visits_to("nearest.node", beams.withColumn("floor", F.lit(_NO_FLOOR)))
         finally:
             groups.unpersist()
 
-
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact ``query_id, vec_id`` pairs that were found; 1 if there are none."""
-    pair = ["query_id", "vec_id"]
-    marked = exact.select(pair).join(found.selectExpr(*pair, "1 AS hit"), pair, "left")
-    return marked.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+    def _sampled_recall(self, beams: DataFrame, k: int) -> float:
+        """The share of their true neighbours that some queries have found, their own node aside."""
+        found = F.slice("nearest.similarity", 1, k + 1).alias("found")
+        sample = beams.select("owner", "code", found).orderBy("owner").take(RECALL_SAMPLE)
+        if not sample:
+            return 1.0
+        scan = partial(kernels.scan, [(row.owner, row.code) for row in sample], k + 1)
+        place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("similarity")))
+        exact = self.buckets.points.mapInArrow(scan, SCORED_SCHEMA).withColumn("place", place)
+        bars = dict(exact.where(F.col("place") == k + 1).select("owner", "similarity").collect())
+        missed = sum(one < bars.get(row.owner, _NO_FLOOR) for row in sample for one in row.found)
+        return 1 - missed / (k * len(sample))
 
 
 @dataclass(frozen=True)
@@ -244,7 +272,7 @@ def _gathered(members: DataFrame) -> DataFrame:
 
 
 def _introduced(groups: DataFrame, offers: int) -> DataFrame:
-    return groups.mapInArrow(partial(kernels.introduce, offers), kernels.SCORED_SCHEMA)
+    return groups.mapInArrow(partial(kernels.introduce, offers), SCORED_SCHEMA)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

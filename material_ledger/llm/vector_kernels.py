@@ -40,7 +40,7 @@ def introduce(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         found = []
         for *lists, packed in zip(*batch.select(["nodes", "floors", "fresh", "codes"]).columns):
             nodes, floors, fresh = (one.values.to_numpy(zero_copy_only=False) for one in lists)
-            codes = _codes(packed, len(nodes))
+            codes = _codes(packed.as_py(), len(nodes))
             similarities = _cosines(codes, codes)
             similarities[(nodes[:, None] == nodes) | ~(fresh[:, None] | fresh)] = -np.inf
             nearest = np.argsort(-similarities, axis=1)[:, :offers]
@@ -58,20 +58,34 @@ def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queries = zip(batch["owner"].to_numpy(), batch["floor"].to_numpy(), batch["code"])
         for (query, floor, code), members, codes in zip(queries, batch["nodes"], batch["codes"]):
             nodes = members.values.to_numpy()
-            (similarities,) = _cosines(_codes(code, 1), _codes(codes, len(nodes)))
+            (similarities,) = _cosines(_codes(code.as_py(), 1), _codes(codes.as_py(), len(nodes)))
             better = np.flatnonzero(similarities > floor)
             found.append((np.full(len(better), query), nodes[better], similarities[better]))
         yield _scored(found)
 
 
+def scan(
+    queries: list[tuple[int, bytes]], count: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Score a few queries against every node, and keep the nearest ones of each batch."""
+    owners = np.array([owner for owner, _ in queries])
+    probes = _codes(b"".join(code for _, code in queries), len(queries))
+    for batch in _small_batches(batches):
+        similarities = _cosines(probes, _codes(b"".join(batch["code"].to_pylist()), len(batch)))
+        kept = min(count, len(batch))
+        nearest = np.argpartition(-similarities, kept - 1, axis=1)[:, :kept]
+        scores = np.take_along_axis(similarities, nearest, axis=1).ravel()
+        yield _scored([(owners.repeat(kept), batch["node"].to_numpy()[nearest.ravel()], scores)])
+
+
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_BATCH):
             yield batch.slice(start, _ROWS_PER_BATCH)
 
 
-def _codes(packed: pa.BinaryScalar, count: int) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), np.int8).reshape(count, -1).astype(np.float64)
+def _codes(packed: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(packed, np.int8).reshape(count, -1).astype(np.float64)
 
 
 def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -28,7 +28,8 @@ def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     return found
 
 
-def test_recall_is_high_among_noise_copies_and_a_dense_cloud(spark, monkeypatch):
+def test_recall_is_high_among_noise_copies_and_a_dense_cloud(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", neighbours.__name__)
     monkeypatch.setattr(neighbours, "BUCKET_SIZE", 8)
     monkeypatch.setattr(neighbours, "MAX_GROUP_SIZE", 64)
     random = np.random.default_rng(0)
@@ -39,10 +40,11 @@ def test_recall_is_high_among_noise_copies_and_a_dense_cloud(spark, monkeypatch)
     indexed, queries = rows[:1500], rows[:1500:25] + rows[1500:]
 
     graph = NeighbourGraph.build(table(spark, SCHEMA, indexed), Descent(degree=12, max_passes=2))
-    found = graph.search(table(spark, SCHEMA, queries), beam=40).collect()
+    found = graph.search(table(spark, SCHEMA, queries), beam=10, min_recall=0.97).collect()
     exact = brute_force(queries, indexed, 5)
     assert len(found) == len(exact)
-    assert neighbours.recall(table(spark, RESULT, found), table(spark, RESULT, exact)) >= 0.95
+    assert len({row[::2] for row in found} & {row[::2] for row in exact}) >= 0.95 * len(exact)
+    assert "a beam of 20" in caplog.text
     cosines = {(query, vec_id): score for query, _, vec_id, score in brute_force(queries, rows, 50)}
     assert all(row.score == pytest.approx(cosines[row[0], row[2]], abs=1e-12) for row in found)
     assert [row.vec_id for row in sorted(found) if row.query_id == 400] == [401, 402, 403, 404, 405]
