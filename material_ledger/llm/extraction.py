@@ -18,7 +18,7 @@ from xxhash import xxh32_intdigest
 
 from material_ledger.llm.batches import flat_map
 from material_ledger.llm.corpus import or_empty
-from material_ledger.llm.outline import Outline, best_container
+from material_ledger.llm.outline import Element, Outline, best_container
 from material_ledger.llm.urls import host_of
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize

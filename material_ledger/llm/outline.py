@@ -216,7 +216,7 @@ class Outline:
 def best_container(content: list[Element]) -> Element:
     """The container with the highest score, or the article that it is a part of."""
     containers = (element for element in content if element.is_container)
-    best = max(containers, key=lambda found: found.score * (_NAMED_BONUS if found.is_content else 1))
+    best = max(containers, key=lambda one: one.score * (_NAMED_BONUS if one.is_content else 1))
     around = best
     while around and not around.is_article:
         around = around.parent
