@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
+
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``, a file or a folder of files."""
@@ -37,7 +39,8 @@ def document_key() -> Column:
     Structs are equal if their fields are, nulls included. Only rows with the same id and the same
     text share a key, so a large group of copies is not a hot key.
     """
-    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"))
+    # With the type that a stored key has, a join can reuse the shuffle that came before it.
+    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(_DOCUMENT_KEY)
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:

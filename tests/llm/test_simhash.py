@@ -102,13 +102,18 @@ def test_groups_equal_those_of_all_pairs_when_nothing_is_broadcast(spark, expect
     assert_rows(simhash.near_duplicate_groups(documents(spark, ROWS)), expected)
 
 
-def test_one_whole_row_of_each_group_stays(spark, expected):
+def test_one_whole_row_of_each_group_stays_after_one_shuffle(spark, expected, configure, capsys):
     docs = documents(spark, ROWS)
     kept = simhash.drop_near_duplicates(docs)
     firsts = {row for row, (doc_id, _, name) in zip(ROWS, expected) if doc_id == name}
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text", "row"), [(*row, "row") for row in firsts])
 
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept.explain()
+    # Once for the rows, and once for the keys of those that stay.
+    assert len(re.findall("Exchange.*document", capsys.readouterr().out)) == 2
+
 
 def test_cutting_crowded_buckets_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "MAX_BUCKET_SIZE", 5)
