@@ -12,19 +12,21 @@ Equal vectors are one node. Crowded buckets and the neighbourhoods of hubs are c
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.skew import crowded_keys, with_parts
 from material_ledger.llm.vector_kernels import SCORED_SCHEMA
 from material_ledger.operators.lookup import Lookup
+from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
 
 _log = logging.getLogger(__name__)
@@ -34,6 +36,7 @@ RECALL_SAMPLE = 400
 # Buckets hold once to twice this many nodes on average. Larger groups than the maximum are cut.
 BUCKET_SIZE, MAX_GROUP_SIZE = 128, 512
 
+_MANIFEST, _STORED_TABLES = "graph.json", ("rows", "edges", "points")
 _TABLES, _ENTRY_TABLES = 16, 3
 _OFFERS = 6
 # The many steps are sized by the graph, not by a partition count that is meant for the corpus.
@@ -80,8 +83,7 @@ class NeighbourGraph:
         tables, offers = (_TABLES, _OFFERS) if bits else (1, descent.degree)
         planes = np.random.default_rng(descent.seed).normal(size=(tables, length, bits))
         points = _points(rows, planes, tasks)
-        crowded = crowded_keys(_bucketed(points, bits), "hub", MAX_GROUP_SIZE)
-        buckets = _Buckets(planes, crowded, points)
+        buckets = _Buckets.of(planes, points)
 
         first_offers = _introduced(buckets.groups().coalesce(tasks), offers)
         edges = _improved(_unstarted(points), first_offers, descent.degree, tasks)
@@ -93,6 +95,21 @@ class NeighbourGraph:
             edges = _improved(edges, _introduced(groups, _OFFERS), descent.degree, tasks)
         return cls(rows, edges, buckets, tasks)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> NeighbourGraph:
+        """The graph that was saved in this folder."""
+        manifest = json.loads(Folder(spark, folder).read_text(_MANIFEST))
+        rows, edges, points = (spark.read.parquet(f"{folder}/{name}") for name in _STORED_TABLES)
+        buckets = _Buckets.of(np.array(manifest["planes"]), points)
+        return cls(rows, edges, buckets, manifest["tasks"])
+
+    def save(self, target: str) -> None:
+        """Write the graph to a new folder. One that was written only in part cannot be loaded."""
+        for name, table in zip(_STORED_TABLES, (self.rows, self.edges, self.buckets.points)):
+            table.write.parquet(f"{target}/{name}")
+        manifest = {"planes": self.buckets.planes.tolist(), "tasks": self.tasks}
+        Folder(self.rows.sparkSession, target).publish_text(_MANIFEST, json.dumps(manifest))
+
     def search(
         self, queries: DataFrame, k: int = 5, beam: int = 160, min_recall: float = 0.92
     ) -> DataFrame:
@@ -172,6 +189,11 @@ class _Buckets:
     crowded: Lookup
     points: DataFrame
 
+    @classmethod
+    def of(cls, planes: np.ndarray, points: DataFrame) -> _Buckets:
+        crowded = crowded_keys(_bucketed(points, planes.shape[2]), "hub", MAX_GROUP_SIZE)
+        return cls(planes, crowded, points)
+
     def members(self, points: DataFrame, tables: int = _TABLES) -> DataFrame:
         placed = _bucketed(points, self.planes.shape[2]).where(F.col("table") < tables)
         grouped = with_parts(placed, self.crowded, "node").select(_group(), "node", "code")

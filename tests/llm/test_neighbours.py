@@ -28,7 +28,9 @@ def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     return found
 
 
-def test_recall_is_high_among_noise_copies_and_a_dense_cloud(spark, monkeypatch, caplog):
+def test_a_saved_graph_has_high_recall_among_noise_copies_and_a_dense_cloud(
+    spark, tmp_path, monkeypatch, caplog
+):
     caplog.set_level("INFO", neighbours.__name__)
     monkeypatch.setattr(neighbours, "BUCKET_SIZE", 8)
     monkeypatch.setattr(neighbours, "MAX_GROUP_SIZE", 64)
@@ -40,6 +42,8 @@ def test_recall_is_high_among_noise_copies_and_a_dense_cloud(spark, monkeypatch,
     indexed, queries = rows[:1500], rows[:1500:25] + rows[1500:]
 
     graph = NeighbourGraph.build(table(spark, SCHEMA, indexed), Descent(degree=12, max_passes=2))
+    graph.save(f"{tmp_path}/graph")
+    graph = NeighbourGraph.load(spark, f"{tmp_path}/graph")
     found = graph.search(table(spark, SCHEMA, queries), beam=10, min_recall=0.97).collect()
     exact = brute_force(queries, indexed, 5)
     assert len(found) == len(exact)
@@ -60,6 +64,9 @@ def test_few_candidates_are_all_returned_and_odd_vectors_take_no_part(spark):
     assert_rows(found, brute_force(sound, sound, 5))
 
 
-def test_no_vectors_give_no_neighbours(spark):
+def test_no_vectors_give_no_neighbours(spark, tmp_path):
     nothing = table(spark, SCHEMA, [])
-    assert NeighbourGraph.build(nothing).search(nothing).collect() == []
+    graph = NeighbourGraph.build(nothing)
+    assert graph.search(nothing).collect() == []
+    graph.save(f"{tmp_path}/graph")
+    assert NeighbourGraph.load(spark, f"{tmp_path}/graph").search(nothing).collect() == []
