@@ -118,6 +118,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     of ``segments``, and ``status``. That is ``ok``, or one of ``truncated``, ``missing_segment``,
     ``length_mismatch``, ``bad_chunking`` and ``digest_mismatch``, which come without a payload.
     A revisit has only the digest that it states. A segment that is stored twice counts once.
+    The records after a damaged one are still read.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
     segments = flat_map(

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
+from itertools import filterfalse
 from typing import BinaryIO, NamedTuple
 
 CRLF = b"\r\n"
 
-_GZIP_MAGIC = b"\x1f\x8b"
+_MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+_RECORD_START = re.compile(rb"WARC/[0-9.]+\s*?\n")
+_RECORD_END = re.compile(rb"\r?\n\s*WARC/|\s*\Z")
+_PADDING = re.compile(rb"\x00*")
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_BYTES_PER_STEP = 2**14
 _MAX_BLOCK_BYTES = 2**31 - 1
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(;.*)?\r?\n")
 
@@ -39,26 +45,26 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def read_records(content: bytes) -> Iterator[Record]:
-    """The records of a plain or gzipped file. Damage ends them with one truncated record."""
-    stream = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), buffer_size=512)
-    fields = {}
-    try:
-        for line in stream:
-            if line.isspace():
-                continue
-            if not line.startswith(b"WARC/"):
+    """The records of a plain or gzipped file.
+
+    A damaged stretch gives one truncated record. Reading goes on at the next record, which in a
+    gzipped file must start a member.
+    """
+    reader = _GzipReader if _MEMBER_START.match(content) else _PlainReader
+    stream = reader(content)
+    while True:
+        fields, place = {}, None
+        try:
+            if not (line := next(filterfalse(bytes.isspace, stream), None)):
+                return
+            place = stream.place()
+            if not _RECORD_START.match(line):
                 raise EOFError
             fields = read_fields(stream)
-            length = Record(fields, None).number("content-length")
-            block = stream.read(min(max(length or 0, 0), _MAX_BLOCK_BYTES))
-            if len(block) != length:
-                raise EOFError
-            yield Record(fields, block)
-            fields = {}
-    except (EOFError, gzip.BadGzipFile, zlib.error):
-        yield Record(fields, None)
+            yield Record(fields, _read_block(stream, Record(fields, None).number("content-length")))
+        except (EOFError, zlib.error):
+            yield Record(fields, None)
+            stream = reader(content, reader.next_record(content, place or stream.place()))
 
 
 def read_fields(stream: BinaryIO) -> dict[str, str]:
@@ -100,3 +106,85 @@ def http_payload(message: bytes) -> bytes | None:
 def sha1_base32(payload: bytes) -> str:
     """The payload's digest as archives write it, without the name of the algorithm."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+
+def _read_block(stream: _PlainReader | _GzipReader, length: int | None) -> bytes:
+    block = stream.read(min(max(length or 0, 0), _MAX_BLOCK_BYTES))
+    if len(block) != length or stream.has_overrun(block):
+        raise EOFError
+    return block
+
+
+class _PlainReader(io.BytesIO):
+    """A plain file from ``start`` on."""
+
+    def __init__(self, content: bytes, start: int = 0) -> None:
+        super().__init__(content)
+        self.seek(start)
+        self._content = content
+
+    def has_overrun(self, block: bytes) -> bool:
+        """Whether the block just read was cut short, and was filled up from the next record."""
+        if _RECORD_END.match(self._content, self.tell()):
+            return False
+        return self.next_record(self._content, self.tell() - len(block)) < self.tell()
+
+    def place(self) -> int:
+        """Where in the file to look for a later record."""
+        return self.tell()
+
+    @staticmethod
+    def next_record(content: bytes, place: int) -> int:
+        found = _RECORD_START.search(content, place)
+        return found.start() if found else len(content)
+
+
+class _GzipReader(io.BufferedReader):
+    """A gzipped file from the member at ``start`` on."""
+
+    def __init__(self, content: bytes, start: int = 0) -> None:
+        super().__init__(_Members(content, start), _BYTES_PER_STEP)
+
+    def has_overrun(self, block: bytes) -> bool:
+        """Whether the block just read was cut short, and was filled up from the next member."""
+        return bool(self.readline().strip())
+
+    def place(self) -> int:
+        """Where in the file to look for a later record."""
+        return self.raw.start + 1
+
+    @classmethod
+    def next_record(cls, content: bytes, place: int) -> int:
+        for found in _MEMBER_START.finditer(content, place):
+            with suppress(EOFError, zlib.error):
+                if _RECORD_START.match(cls(content, found.start()).readline(_BYTES_PER_STEP)):
+                    return found.start()
+        return len(content)
+
+
+class _Members(io.RawIOBase):
+    """Inflates members in turn and, unlike ``gzip``, knows the ``start`` of the current one."""
+
+    def __init__(self, content: bytes, start: int) -> None:
+        self.start = self._position = start
+        self._content, self._inflater = memoryview(content), None
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        plain = b""
+        while not plain and (self._inflater or self._position < len(self._content)):
+            if not self._inflater:
+                self.start, self._inflater = self._position, zlib.decompressobj(_GZIP_WINDOW)
+            packed = self._content[self._position : self._position + _BYTES_PER_STEP]
+            plain = self._inflater.decompress(packed, len(buffer))
+            unread = self._inflater.unused_data or self._inflater.unconsumed_tail
+            self._position += len(packed) - len(unread)
+            if self._inflater.eof:
+                self._position = _PADDING.match(self._content, self._position).end()
+                self._inflater = None
+            elif not packed and not plain:
+                raise EOFError
+        buffer[: len(plain)] = plain
+        return len(plain)

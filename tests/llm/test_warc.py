@@ -62,6 +62,34 @@ def test_chunked_framing_comes_off_again(payload, chunk_bytes):
     assert warc_format.http_payload(framed[:-5]) is None
 
 
+@given(st.lists(st.binary(max_size=40), max_size=4), st.integers(1, 900), st.integers(50, 50_000))
+def test_members_may_end_anywhere_and_be_padded(seeds, repeats, member_bytes):
+    blocks = [hashlib.shake_128(seed).digest(repeats * 20) + seed * repeats for seed in seeds]
+    plain = b"".join(record("any", block) for block in blocks)
+    members = (plain[at : at + member_bytes] for at in range(0, len(plain), member_bytes))
+    content = b"".join(gzip.compress(member, 1) + b"\0" * (repeats % 3) for member in members)
+    assert [found.block for found in warc_format.read_records(content)] == blocks
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_records_after_a_cut_one_are_still_read(pack):
+    block = prose(2, 60).encode()
+    first, second, *rest = (pack(record(name, block)) for name in "abcd")
+    # The second record is deliberately cut short, at every length that loses part of its block.
+    for length in range(len(second) - len(block) if pack is bytes else 1, len(second) - 16):
+        found = list(warc_format.read_records(b"".join([first, second[:length], *rest])))
+        sound = [one.fields["warc-record-id"] for one in found if one.block == block]
+        assert sound == ["a", "c", "d"] and len(found) == 4
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_junk_between_records_is_reported_once(pack):
+    # Made up to look like the start of a member and of a record.
+    junk = b"\x1f\x8b\x08 WARC/ junk\r\n" * 3
+    found = warc_format.read_records(pack(record("a", b"1")) + junk + pack(record("b", b"2")))
+    assert [one.block for one in found] == [b"1", None, b"2"]
+
+
 def test_pages_come_back_from_segments_in_many_files(spark, tmp_path):
     folder = tmp_path / "archives"
     settings = Archiving(segment_bytes=300, chunk_bytes=77, records_per_file=50)
