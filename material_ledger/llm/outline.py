@@ -17,6 +17,7 @@ _FURNITURE = frozenset("nav header footer aside form fieldset dialog menu".split
 _ASIDES = frozenset("nav footer aside template".split())
 _UNREAD = frozenset("button select svg template object video audio canvas".split())
 _BREAKS = frozenset(["br", "hr"])
+_PHRASES = frozenset("a b em font i ins label small span strong sub sup".split())
 _STRUCTURE = _PARAGRAPHS | _GROUPS | _CONTAINERS | _FURNITURE | _UNREAD | _BREAKS
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _ENDED_BY_START_OF = {
@@ -30,12 +31,14 @@ _ENDED_BY_START_OF = {
 
 # Words in a class, id or role that tell what an element is for.
 _CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-_FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert adverts advertisement advertising alert banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies disqus footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    related replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
+_ADVERT_NAMES = frozenset(
+    "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split()
+)
+_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
+    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
+    cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup related replies reply share sharing sidebar signup social subscribe
+    toolbar topbar widget""".split()
 )
 # A class such as ``has-sidebar`` or ``tag-ads`` describes the content instead of the element.
 _DESCRIBING_CLASSES = ("has-", "has_", "with-", "no-", "is-", "tag-", "category-")
@@ -79,8 +82,7 @@ class Element:
         self.is_wrapper = self.has_title = False
         self.prose = self.links = self.score = self.nameless_children = self.path = self.place = 0
         if attributes:
-            found = _ATTRIBUTE.findall(attributes)
-            self._describe({name.lower(): "".join(value) for name, *value in found})
+            self._describe(_by_name(attributes))
         self.step = tag + _DIGITS.sub("*", self.name)
         if parent:
             parent.has_title |= tag == "h1"
@@ -118,11 +120,7 @@ class Element:
         words = {word.lower() for word in _NAME_WORD.findall(" ".join(classes + others))}
         self.is_article |= attributes.get("itemprop") == "articleBody"
         self.is_content |= bool(words & _CONTENT_NAMES)
-        self.is_furniture |= bool(
-            words & _FURNITURE_NAMES
-            or "hidden" in attributes
-            or _INVISIBLE.search(attributes.get("style", ""))
-        )
+        self.is_furniture |= bool(words & _FURNITURE_NAMES) or _is_hidden(attributes)
 
 
 class Outline:
@@ -133,22 +131,26 @@ class Outline:
         self.blocks: list[tuple[Element, str, int]] = []
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._muted: list[str] = []
         html, position = _ENDLESS_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
-            if markup.start() > position:
+            if markup.start() > position and not self._muted:
                 self._pieces.append(piece := unescape(html[position : markup.start()]))
                 self._link_chars += len(piece.strip()) if self._in_link else 0
             position = markup.end()
             _, closes, tag, attributes = markup.groups("")
-            if (tag := tag.lower()) == "a":
-                self._in_link = not closes and "href" in attributes.lower()
-            elif tag in _STRUCTURE:
+            if (tag := tag.lower()) in _PHRASES:
+                self._pass_phrase_tag(tag, bool(closes), attributes)
+            elif tag in _STRUCTURE and not (self._muted and tag in _BREAKS):
                 self._end_block()
+                if tag not in _UNREAD:
+                    self._muted.clear()
                 if closes:
                     self._close(tag)
                 elif tag not in _BREAKS and not (tag == "svg" and attributes.endswith("/")):
                     self._start(tag, attributes)
-        self._pieces.append(unescape(html[position:]))
+        if not self._muted:
+            self._pieces.append(unescape(html[position:]))
         self._end_block()
 
     def weigh(self, template: Collection[int] = ()) -> list[Element]:
@@ -186,6 +188,16 @@ class Outline:
                 inside.add(element)
         return "\n".join(text for element, text, _ in self.blocks if element in inside)
 
+    def _pass_phrase_tag(self, tag: str, closes: bool, attributes: str) -> None:
+        """Note links, and mute a hidden phrase or an advert until it or its block ends."""
+        if tag == "a":
+            self._in_link = not closes and "href" in attributes.lower()
+        is_muted_tag = self._muted[-1:] == [tag]
+        if closes and is_muted_tag:
+            self._muted.pop()
+        elif not closes and (is_muted_tag or attributes and _is_unwanted_phrase(attributes)):
+            self._muted.append(tag)
+
     def _start(self, tag: str, attributes: str) -> None:
         ended = () if tag in _UNREAD else ("p", *_ENDED_BY_START_OF.get(tag, ()))
         while self._open[-1].tag in ended:
@@ -221,3 +233,18 @@ def best_container(content: list[Element]) -> Element:
     while around and not around.is_article:
         around = around.parent
     return around or best
+
+
+def _by_name(attributes: str) -> dict[str, str]:
+    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+
+
+def _is_unwanted_phrase(attributes: str) -> bool:
+    """Other furniture names don't count here: a ``comment`` in highlighted code is content."""
+    named = _by_name(attributes)
+    words = _NAME_WORD.findall(named.get("class", ""))
+    return _is_hidden(named) or any(word.lower() in _ADVERT_NAMES for word in words)

@@ -113,3 +113,16 @@ def test_no_pages_give_no_texts(spark):
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     page = spark.sql("SELECT 1L AS page_id, 'http://a.test' AS url, string(X'61E9') AS html")
     assert extract_main_text(page).first().text == "a\ufffd"
+
+
+def test_hidden_phrases_and_adverts_inside_a_paragraph_are_left_out(spark):
+    cases = {
+        'One <span class="inline-ad">Buy <span>now</span><br>cheap</span> two.': "One two.",
+        'One <ins class="adsbygoogle"><a href="/x">Buy</a></ins>two.': "One two.",
+        'One<span style="display: none"> unseen</span> <i hidden>unseen</i> two.': "One two.",
+        'One <span class="ad">never closed</p><p>two.': "One\ntwo.",
+        'x = 1 <span class="comment"># one</span> <b class="add">y</b></span>': "x = 1 # one y",
+    }
+    rows = [(at, None, f"<article><p>{html}</p></article>") for at, html in enumerate(cases)]
+    found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
+    assert [row.text for row in found] == list(cases.values())
