@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
-A first scan counts in how many documents each n-gram of the benchmark occurs, which tells the rare
-ones. A second scan cuts out the passages around those seeds. Only they are shuffled, joined to the
-items that share a seed, and scored by Smith-Waterman alignment.
+Every n-gram of the benchmark is a seed. One scan cuts out the passages around the seeds. Only they
+are shuffled and joined to the items that share a seed. Pairs that a quick upper bound cannot rule
+out are scored by Smith-Waterman alignment.
 """
 
 from __future__ import annotations
@@ -10,18 +10,16 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.llm.alignment import MATCH, align, score_bound
-from material_ledger.llm.batches import flat_map, hash_ngrams, hash_words, map_rows
+from material_ledger.llm.batches import flat_map, hash_ngrams, hash_words
 from material_ledger.llm.bloom import BloomFilter
 from material_ledger.llm.corpus import document_key, or_empty
 from material_ledger.operators.lookup import Lookup
@@ -30,7 +28,6 @@ from material_ledger.sources.scratch import materialize, materialize_lookup
 # Longer items are aligned in pieces that overlap by half, which bounds the work per alignment.
 PIECE_WORDS = 128
 
-_DOCUMENTS_PER_COUNT = 10_000
 _ASCII_MARKS = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # Latin-1, general and CJK punctuation, then kana and ideographs, which are a word each.
 _WIDE_CHARACTERS = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f\u3040-\u30ff\u3400-\u9fff]")
@@ -40,9 +37,9 @@ _WIDE_CHARACTERS = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f\u3040-\u30f
 class Matching:
     """When a passage is compared with an item, and when it counts as a copy.
 
-    An n-gram of ``seed_words`` is a seed if at most ``rare_share`` of the documents hold it, or no
-    more than ``rare_documents``. The rarest ``seed_share`` of an item's n-grams are seeds in any
-    case, so an item is found however often it has leaked.
+    They are compared if they share an n-gram of ``seed_words``. Frequent n-grams count like rare
+    ones, since a widely leaked passage makes its own n-grams frequent. A document's verdict thus
+    never depends on the other documents.
 
     An alignment earns 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     copy if it reaches ``min_similarity`` of the item's full score, or the score of ``enough_words``
@@ -50,9 +47,6 @@ class Matching:
     """
 
     seed_words: int = 3
-    rare_share: float = 1e-4
-    rare_documents: int = 10
-    seed_share: float = 0.6
     min_similarity: float = 0.5
     enough_words: int = 13
     min_words: int = 5
@@ -73,7 +67,7 @@ def find_copies(docs: DataFrame, items: DataFrame, matching: Matching = Matching
     """
     texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
     pieces = _pieces(items, matching)
-    seeds = _rare_seeds(texts.select("text"), pieces.table, matching)
+    seeds = Lookup.of(pieces.table.select(F.explode("piece_grams").alias("gram"), "piece"), "gram")
     # Within twice the piece's length of a seed, there is room for as many insertions as words.
     reach = 2 * (pieces.table.agg(F.max("piece_length")).first()[0] or 0)
     cut = partial(_passages, BloomFilter.of(seeds.table, "gram"), matching.seed_words, reach)
@@ -159,31 +153,6 @@ def _pieces(items: DataFrame, matching: Matching) -> Lookup:
     return Lookup.of(pieces.withColumn("piece", F.monotonically_increasing_id()), "piece")
 
 
-def _rare_seeds(texts: DataFrame, pieces: DataFrame, matching: Matching) -> Lookup:
-    """Each seed ``gram`` with the ``piece`` it belongs to."""
-    grams = pieces.select("piece", F.explode("piece_grams").alias("gram"))
-    count = partial(_count_grams, BloomFilter.of(grams, "gram"), matching.seed_words)
-    partial_counts = map_rows(texts, count, "gram long, documents long")
-    counts = partial_counts.groupBy("gram").agg(F.sum("documents").alias("documents"))
-    counted = Lookup.of(counts, "gram").onto(grams, "piece").fillna({"documents": 0})
-
-    rare = max(matching.rare_documents, matching.rare_share * texts.count())
-    rarer_share = F.percent_rank().over(Window.partitionBy("piece").orderBy("documents"))
-    is_seed = (F.col("documents") <= rare) | (rarer_share <= matching.seed_share)
-    seeds = counted.withColumn("is_seed", is_seed).where("is_seed")
-    return Lookup.of(seeds.select("gram", "piece"), "gram")
-
-
-def _count_grams(wanted: BloomFilter, length: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    def held_by(text: str) -> set[int]:
-        grams = hash_ngrams(hash_words(plain_words(text)), length)
-        return set(grams[wanted.positions(grams)].view(np.int64).tolist())
-
-    held = (held_by(text) for (text,) in rows)
-    while portion := list(islice(held, _DOCUMENTS_PER_COUNT)):
-        yield from Counter(gram for grams in portion for gram in grams).items()
-
-
 def _passages(
     seeds: BloomFilter, length: int, reach: int, doc_id: int | None, text_hash: int, text: str
 ) -> Iterator[tuple]:

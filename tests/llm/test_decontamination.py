@@ -46,6 +46,7 @@ LEAKS = [
     (6, prose(6, 20)),
     (None, ITEM),
     *((number, inside(FAMOUS_ITEM, number)) for number in range(100, 130)),
+    *((number, inside(STOCK, number)) for number in range(200, 230)),
 ]
 CLEAN = [
     (1, prose(8, 50)),
@@ -56,7 +57,7 @@ CLEAN = [
     (14, "bala bale"),
     (14, "bala bale"),
     (None, prose(9, 50)),
-    *((number, inside(STOCK, number)) for number in range(200, 230)),
+    *((number, inside(" ".join(STOCK.split()[:10]), number)) for number in range(300, 330)),
 ]
 
 
@@ -94,6 +95,19 @@ def test_copies_are_reported_with_their_place(spark):
     assert (found[5].start_word, found[6].item_id) == (60_000, None)
 
 
+@pytest.mark.parametrize("holders", [11, 1000])
+def test_edits_and_excerpts_are_found_however_many_documents_hold_them(spark, holders):
+    # Made-up damage: every third word is replaced, except that one trigram stays whole.
+    words = enumerate(FAMOUS_ITEM.split())
+    one_seed = " ".join("changed" if at and at % 3 == 0 else word for at, word in words)
+    copies = {1: edited(ITEM), 2: " ".join(LONG_ITEM.split()[500:520]), 3: one_seed}
+    held = [*copies.items(), (None, " ".join(ITEM.split()[:6]))] * holders
+    docs = documents(spark, ((at, inside(text, 100 + at)) for at, (_, text) in enumerate(held)))
+    items = table(spark, "item_id long, text string", [(1, ITEM), (2, LONG_ITEM), (3, FAMOUS_ITEM)])
+    report = contamination_report(docs, items).select("doc_id", "item_id")
+    assert_rows(report, [(at, item_id) for at, (item_id, _) in enumerate(held)])
+
+
 def test_clean_rows_stay_whole_when_nothing_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
     docs = documents(spark, LEAKS + CLEAN)
