@@ -5,7 +5,7 @@ Graph Construction for Generic Similarity Measures", 2011). Nodes start with the
 some random and random-projection buckets. Each pass then joins every node to its neighbours in
 both directions, and introduces those to each other. A query enters the graph at its own buckets,
 and keeps expanding the nearest nodes found until none is left. The finalists are ranked by their
-exact cosine.
+exact cosine. A query with more near-ties than its beam holds is compared with every node instead.
 
 Equal vectors are one node. Crowded buckets and the neighbourhoods of hubs are cut into parts.
 """
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.skew import crowded_keys, with_parts
-from material_ledger.llm.vector_kernels import SCORED_SCHEMA
+from material_ledger.llm.vector_kernels import EXACT_SCHEMA, SCORED_SCHEMA
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
@@ -35,6 +35,8 @@ _log = logging.getLogger(__name__)
 RECALL_SAMPLE = 400
 # Buckets hold once to twice this many nodes on average. Larger groups than the maximum are cut.
 BUCKET_SIZE, MAX_GROUP_SIZE = 128, 512
+# Exact cosines are computed between blocks of about so many vectors.
+BLOCK_SIZE = 1000
 
 _MANIFEST, _STORED_TABLES = "graph.json", ("rows", "edges", "points")
 _TABLES, _ENTRY_TABLES = 16, 3
@@ -119,25 +121,30 @@ class NeighbourGraph:
         never find their own id. The score is the exact cosine, and ties go to the smaller id.
 
         Larger and noisier data need a wider ``beam``. It is doubled until a sample of the queries
-        reaches ``min_recall`` against brute force, or that no longer helps, which is logged.
+        reaches ``min_recall`` against brute force, or that no longer helps, which is logged. Where
+        a whole beam lies within the coding error of its ``k``-th entry, codes cannot tell which
+        nodes belong in it, and the query is answered exactly from the original vectors.
         """
         planes = self.buckets.planes
         usable = _comparable(queries).where(F.size("vector") == planes.shape[1])
         asked = materialize(usable.coalesce(self.tasks))
-        beams = self._walk(_points(asked, planes, self.tasks), k, max(beam, k + 1), min_recall)
-        bar = f"nvl(get(nearest, {k}).similarity, {_NO_FLOOR}) - {_CODING_MARGIN} AS bar"
-        finalists = beams.selectExpr("owner", bar, "inline(nearest)").where("similarity >= bar")
+        beams = self._walk(asked, k, max(beam, k + 1), min_recall)
+        finalists = _finalists(beams.where(~_overflows(k)), k)
+        undecided = beams.where(_overflows(k)).select("owner")
+        if not undecided.isEmpty():
+            finalists = materialize(finalists.union(self._exact_nearest(asked, undecided, k + 1)))
 
         # Of the rows with one vector, only the smallest ids can be among the nearest.
         place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
         candidates = self.rows.withColumn("place", place).where(F.col("place") <= k + 1)
         pairs = asked.selectExpr("node AS owner", "vec_id AS query_id", "vector AS query").join(
-            finalists.select("owner", "node"), "owner"
+            finalists, "owner"
         )
         return _ranked(pairs.join(materialize(candidates.coalesce(self.tasks)), "node"), k)
 
-    def _walk(self, points: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
+    def _walk(self, asked: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
         """Expand the new nodes of every query's beam, until no beam changes."""
+        points = _points(asked, self.buckets.planes, self.tasks)
         neighbourhoods, crowded = _neighbourhoods(self.edges, self.tasks)
         groups = neighbourhoods.union(self.buckets.groups(_ENTRY_TABLES)).drop("floors", "fresh")
         # Kept in place for all steps, so that only the queries travel. Spark rebuilds lost parts.
@@ -157,7 +164,7 @@ class NeighbourGraph:
                     offers = met.coalesce(self.tasks).mapInArrow(kernels.visit, SCORED_SCHEMA)
                     beams = _improved(beams, offers, width, self.tasks)
                     visits = visits_to("new", beams)
-                before, recall = recall, self._sampled_recall(beams, k)
+                before, recall = recall, self._sampled_recall(asked, beams, k)
                 level = logging.INFO if recall > before else logging.WARNING
                 _log.log(level, "a beam of %d reaches a recall of %.3f", width, recall)
                 if not before < recall < min_recall:
@@ -167,18 +174,24 @@ class NeighbourGraph:
         finally:
             groups.unpersist()
 
-    def _sampled_recall(self, beams: DataFrame, k: int) -> float:
-        """The share of their true neighbours that some queries have found, their own node aside."""
-        found = F.slice("nearest.similarity", 1, k + 1).alias("found")
-        sample = beams.select("owner", "code", found).orderBy("owner").take(RECALL_SAMPLE)
-        if not sample:
+    def _sampled_recall(self, asked: DataFrame, beams: DataFrame, k: int) -> float:
+        """The share of their true neighbours that some beams have found, their own node aside."""
+        sample = materialize(beams.where(~_overflows(k)).orderBy("owner").limit(RECALL_SAMPLE))
+        if not (size := sample.count()):
             return 1.0
-        scan = partial(kernels.scan, [(row.owner, row.code) for row in sample], k + 1)
-        place = F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("similarity")))
-        exact = self.buckets.points.mapInArrow(scan, SCORED_SCHEMA).withColumn("place", place)
-        bars = dict(exact.where(F.col("place") == k + 1).select("owner", "similarity").collect())
-        missed = sum(one < bars.get(row.owner, _NO_FLOOR) for row in sample for one in row.found)
-        return 1 - missed / (k * len(sample))
+        exact = self._exact_nearest(asked, sample.select("owner"), k + 1)
+        missed = set(exact.collect()) - set(_finalists(sample, k).collect())
+        return 1 - len(missed) / (k * size)
+
+    def _exact_nearest(self, asked: DataFrame, owners: DataFrame, count: int) -> DataFrame:
+        """Each ``owner`` with its nearest ``node``s, by the cosine of the original vectors."""
+        queries = asked.join(owners.selectExpr("owner AS node"), "node", "semi")
+        queries = _blocks(queries, owners.count(), self.tasks).toDF("queries")
+        members = _blocks(self.rows, self.buckets.points.count(), self.tasks).toDF("members")
+        scored = members.crossJoin(queries).mapInArrow(partial(kernels.scan, count), EXACT_SCHEMA)
+        best_first = Window.partitionBy("owner").orderBy(F.desc("similarity"), "vec_id")
+        ranked = scored.withColumn("place", F.row_number().over(best_first))
+        return ranked.where(F.col("place") <= count).select("owner", "node").coalesce(self.tasks)
 
 
 @dataclass(frozen=True)
@@ -255,6 +268,30 @@ def _improved(lists: DataFrame, offers: DataFrame, size: int, tasks: int) -> Dat
     )
 
 
+def _bar(k: int) -> Column:
+    """The least coded similarity at which a node may be among a beam's nearest."""
+    return F.expr(f"nvl(get(nearest, {k}).similarity, {_NO_FLOOR}) - {_CODING_MARGIN}")
+
+
+def _overflows(k: int) -> Column:
+    """Whether nodes that found no room in a beam may reach its bar."""
+    return F.expr(f"nvl(try_element_at(nearest, -1).similarity, {_NO_FLOOR})") >= _bar(k)
+
+
+def _finalists(beams: DataFrame, k: int) -> DataFrame:
+    entries = beams.select("owner", _bar(k).alias("bar"), F.inline("nearest"))
+    return entries.where("similarity >= bar").select("owner", "node")
+
+
+def _blocks(rows: DataFrame, nodes: int, tasks: int) -> DataFrame:
+    """Lists that hold each of the rows' ``nodes`` once, with its vector and smallest id."""
+    blocks = max(math.ceil(nodes / BLOCK_SIZE), 1)
+    distinct = rows.groupBy("node", "vector").agg(F.min("vec_id").alias("vec_id")).coalesce(tasks)
+    listed = F.collect_list(F.struct("node", "vec_id", "vector")).alias("listed")
+    grouped = distinct.groupBy(F.pmod("node", F.lit(blocks))).agg(listed)
+    return grouped.select("listed").coalesce(min(blocks, tasks))
+
+
 def _neighbourhoods(edges: DataFrame, tasks: int) -> tuple[DataFrame, Lookup]:
     """Around each node, those that it points to and those that point to it; and the hubs."""
     links = edges.select("owner", "code", "floor", "new", F.explode("nearest.node").alias("hub"))

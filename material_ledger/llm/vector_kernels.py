@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SCORED_SCHEMA = "owner long, node long, similarity float"
+EXACT_SCHEMA = "owner long, node long, vec_id long, similarity double"
 
 _ROWS_PER_BATCH = 1000
 
@@ -64,18 +65,29 @@ def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _scored(found)
 
 
-def scan(
-    queries: list[tuple[int, bytes]], count: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Score a few queries against every node, and keep the nearest ones of each batch."""
-    owners = np.array([owner for owner, _ in queries])
-    probes = _codes(b"".join(code for _, code in queries), len(queries))
-    for batch in _small_batches(batches):
-        similarities = _cosines(probes, _codes(b"".join(batch["code"].to_pylist()), len(batch)))
-        kept = min(count, len(batch))
-        nearest = np.argpartition(-similarities, kept - 1, axis=1)[:, :kept]
-        scores = np.take_along_axis(similarities, nearest, axis=1).ravel()
-        yield _scored([(owners.repeat(kept), batch["node"].to_numpy()[nearest.ravel()], scores)])
+def scan(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For blocks of ``queries`` and ``members``, each query's nearest by exact cosine, and ties."""
+    for batch in batches:
+        for queries, members in zip(batch["queries"], batch["members"]):
+            queries, members = queries.values, members.values
+            similarities = _directions(queries) @ _directions(members).T
+            last = -min(count, len(members))
+            bars = np.partition(similarities, last, axis=1)[:, [last]]
+            query, member = np.nonzero(similarities >= bars)
+            yield pa.record_batch(
+                {
+                    "owner": queries.field("node").take(query),
+                    "node": members.field("node").take(member),
+                    "vec_id": members.field("vec_id").take(member),
+                    "similarity": similarities[query, member],
+                }
+            )
+
+
+def _directions(block: pa.StructArray) -> np.ndarray:
+    vectors = block.field("vector").flatten().to_numpy().reshape(len(block), -1)
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,6 +54,16 @@ def test_a_saved_graph_has_high_recall_among_noise_copies_and_a_dense_cloud(
     assert [row.vec_id for row in sorted(found) if row.query_id == 400] == [401, 402, 403, 404, 405]
 
 
+def test_vectors_that_codes_cannot_tell_apart_get_their_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 16)
+    vectors = np.random.default_rng(1).normal(size=(250, 16)).astype(np.float32)
+    vectors[1:200] = vectors[0] + 0.001 * vectors[1:200]
+    rows = list(enumerate(vectors.tolist()))
+    graph = NeighbourGraph.build(table(spark, SCHEMA, rows))
+    found = graph.search(table(spark, SCHEMA, rows[::5]), beam=20).collect()
+    assert {row[:3] for row in found} == {row[:3] for row in brute_force(rows[::5], rows, 5)}
+
+
 def test_few_candidates_are_all_returned_and_odd_vectors_take_no_part(spark):
     sound = [(0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, -1.0]), (1, [-3.0, 0.0]), (4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
