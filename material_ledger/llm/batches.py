@@ -39,15 +39,8 @@ def map_rows(
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for row in function(_tuples(batches)):
-            pending.append(row)
-            size += sum(map(_rough_size, row))
-            if size >= _SLICE_BYTES:
-                yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
-                pending, size = [], 0
-        if pending:
-            yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
+        for chunk in in_chunks(function(_tuples(batches)), _SLICE_BYTES):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     rows = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
     repairs = {name: F.make_valid_utf8(name) for name, kind in rows.dtypes if kind == "string"}
@@ -59,6 +52,19 @@ def flat_map(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
     return map_rows(rows, lambda part: (made for row in part for made in function(*row)), schema)
 
 
+def in_chunks(rows: Iterable[tuple], chunk_bytes: int) -> Iterator[list[tuple]]:
+    """Lists of consecutive rows, each ending with the row that fills it."""
+    chunk, size = [], 0
+    for row in rows:
+        chunk.append(row)
+        size += sum(map(_rough_size, row))
+        if size >= chunk_bytes:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Recut batches that are sorted by an integer key, so that no group of equal keys is split."""
     held = None

@@ -5,8 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # From 512 kB to 64 MB. Beyond some millions of keys the filter lets more through, and loses none.
@@ -40,3 +41,24 @@ class BloomFilter:
         for shift in _PROBE_SHIFTS:
             found = found & words >> (hashes >> np.uint64(shift) & np.uint64(63))
         return np.flatnonzero(found)
+
+    def may_hold(self, hashes: Column) -> Column:
+        """The same test on a column of hashes without nulls."""
+
+        def test(values: pa.Array) -> pa.Array:
+            held = np.zeros(len(values), bool)
+            held[self.positions(values.to_numpy().view(np.uint64))] = True
+            return pa.array(held)
+
+        return F.arrow_udf(test, "boolean")(hashes)
+
+
+def sparse_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A ``left`` or ``anti`` join of wide rows to a stored table that concerns only some of them.
+
+    Rows that surely have no partner go round the shuffle, at the price of a second scan.
+    """
+    key = F.xxhash64(*keys)
+    may_join = BloomFilter.of(table.select(key.alias("key")), "key").may_hold(key)
+    joined = rows.where(may_join).join(table, keys, how)
+    return joined.unionByName(rows.where(~may_join), allowMissingColumns=True)
