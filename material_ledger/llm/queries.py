@@ -1,6 +1,7 @@
 """Each operator applied to a folder of tables, with the settings that we run it with.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+The tokenizers' files lie in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -8,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from material_ledger.llm import extraction, licences, mixing, quality, simhash, warc
+from material_ledger.llm import extraction, licences, mixing, permuterm, quality, simhash, warc
 from material_ledger.llm.corpus import in_fold, read_table
 from material_ledger.llm.decontamination import contamination_report
 from material_ledger.llm.katz import KatzModel
 from material_ledger.llm.neighbours import NeighbourGraph
+from material_ledger.llm.repeats import remove_repeats
+from material_ledger.llm.token_alignment import align_tokens, with_link_statistics
+from material_ledger.llm.token_models import load_model
 from material_ledger.llm.vocabulary import Vocabulary
 from material_ledger.sources.scratch import scratch_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 SOURCE_WEIGHTS = (5, 2, 1)
 RECIPE = mixing.Recipe(volume=1.5, max_epochs=2)
+REPEAT_BYTES = 50
+MIN_WORD_LENGTH = 6
+TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 _QUALITY_FOLD, _LANGUAGE_MODEL_FOLD = 0, 1
 
@@ -85,6 +92,32 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", predicted, "merit")
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the rest."""
+    return remove_repeats(read_table(spark, sf_dir, "documents"), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each common word with its usual form, if it is a rarer spelling of one."""
+    words = permuterm.letter_runs(read_table(spark, sf_dir, "documents"), MIN_WORD_LENGTH)
+    return permuterm.group_spellings(words, MIN_WORD_LENGTH)
+
+
+def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the two tokenisations of each document fit together, and how usual their links are."""
+    aligned = align_tokens(read_table(spark, sf_dir, "documents"), *map(load_model, TOKENIZERS))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digested = with_link_statistics(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return digested.select("doc_id", *counts, "groups_sha256")
+
+
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityFilter:
     """The filter that four fifths of the folder's labels teach; the rest are kept for testing."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(_QUALITY_FOLD))
