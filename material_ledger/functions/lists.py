@@ -1,7 +1,9 @@
-"""Membership of a hand-kept list."""
+"""Membership of a hand-kept list, and lists that travel in the plan."""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,3 +11,8 @@ from pyspark.sql import functions as F
 def is_listed(column: str, entries: DataFrame) -> Column:
     """Whether a value is exactly in a one-column list; null isn't, and repeats change nothing."""
     return F.coalesce(F.col(column).isin(entries), F.lit(False))
+
+
+def constant(value: object, schema: str) -> Column:
+    """A nested literal, which Spark parses once while planning."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

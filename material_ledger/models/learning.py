@@ -9,18 +9,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from material_ledger.functions.lists import constant
 from material_ledger.functions.text import fold_to_ascii
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
 HELD_OUT_SHARE = 0.2
 HASHED_WEIGHTS = 2**16
+# The vectors of the commonest tokens go to every executor, up to so many scores in all.
+MAX_BROADCAST_SCORES = 2**20
 
-# Every row has this token. It makes the commonest class a candidate where no other token helps.
+# Every row has this token. Its vector holds the priors.
 _ANY_ROW = ""
 
 
@@ -43,13 +50,17 @@ def word_tokens(text: str) -> Column:
 
 @dataclass(frozen=True)
 class Classifier:
-    """Naive Bayes, as a table with a row for each token and class that were seen together.
+    """Naive Bayes, as one sparse vector of scores per token, with a place for each of ``classes``.
 
     A token's frequency in a class is blended with its frequency among all rows. A token never seen
-    with a class then weighs the same in every such class, so those pairs need no row.
+    with a class then weighs the same in every such class, so those places need no entry. A row's
+    log odds are the sum of its tokens' vectors. Those of ``common`` tokens are long and needed
+    everywhere, so they are never shuffled; those of ``rare`` ones are short.
     """
 
-    weights: Lookup
+    classes: list[str]
+    common: DataFrame
+    rare: Lookup
 
     @classmethod
     def fit(cls, training: DataFrame, target: str, smoothing: float) -> Classifier | None:
@@ -62,67 +73,69 @@ class Classifier:
             .groupBy("token", "class")
             .count()
         )
-        classes = counts.where(F.col("token") == _ANY_ROW).selectExpr("class", "count AS members")
-        rows, commonest = classes.selectExpr("sum(members)", "min(struct(-members, class))").first()
-        if not rows:
+        # The classes are the model's dimensions. Of those that tie, the first is predicted.
+        members = counts.where(F.col("token") == _ANY_ROW).select("class", "count").collect()
+        if not members:
             return None
+        classes, sizes = map(list, zip(*sorted(members, reverse=True)))
+        place = F.array_position(constant(classes, "array<string>"), F.col("class")).cast("int") - 1
+        placed = counts.withColumn("place", place)
+
         # This window holds one row per class at most.
-        overall = F.sum("count").over(Window.partitionBy("token")) / rows
-        lift = F.log1p((1 / smoothing - 1) * F.expr("count / members") / overall)
-        weights = (
-            Lookup.of(classes, "class")
-            .onto(counts, "token")
-            .select("token", "class", (F.col("members") / rows).alias("prior"), lift.alias("lift"))
-            .where((F.col("token") != _ANY_ROW) | (F.col("class") == commonest["class"]))
-            .withColumn("lift", F.when(F.col("token") != _ANY_ROW, F.col("lift")).otherwise(0))
+        overall = F.sum("count").over(Window.partitionBy("token")) / sum(sizes)
+        within = F.col("count") / constant(sizes, "array<long>")[F.col("place")]
+        score = F.when(F.col("token") == _ANY_ROW, F.ln("count")).otherwise(
+            F.log1p((1 / smoothing - 1) * within / overall)
+        )
+        entries = F.sort_array(F.collect_list(F.struct("place", "score")))
+        vectors = materialize(
+            placed.withColumn("score", score)
+            .groupBy("token")
+            .agg(
+                _sparse_vector(len(classes), entries["place"], entries["score"]).alias("scores"),
+                F.expr("double(sum(count)) * count(*) AS traffic"),
+            )
         )
-        return cls(Lookup.of(weights, "token"))
+        busiest = vectors.orderBy(F.desc("traffic"), "token").select("token", "scores")
+        common = materialize(busiest.limit(MAX_BROADCAST_SCORES // max(len(classes), 32)))
+        rare = vectors.join(F.broadcast(common), "token", "anti").select("token", "scores")
+        return cls(classes, common, Lookup.of(rare, "token"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the likeliest class as ``predicted``, and its probability as ``confidence``."""
-        best = self._posteriors(rows).selectExpr(
+        place = F.expr("int(array_position(log_odds, top)) - 1")
+        best = self._posteriors(rows).select(
             "profile",
-            "array_max(classes).class AS predicted",
-            "array_max(classes.probability) AS confidence",
+            constant(self.classes, "array<string>")[place].alias("predicted"),
+            F.expr("1 / total AS confidence"),
         )
         return Lookup.of(best, "profile").onto(_profiled(rows), F.struct(*rows.columns))
 
     def mean_probabilities(self, rows: DataFrame, key: str) -> DataFrame:
         """For each key, the map ``probabilities`` from class to its mean over the key's rows."""
+        shares = array_to_vector(F.expr("transform(log_odds, odds -> exp(odds - top) / total)"))
+        posteriors = self._posteriors(rows).select("profile", shares.alias("shares"))
         counted = _profiled(rows).groupBy(key, "profile").count()
-        return (
-            Lookup.of(self._posteriors(rows), "profile")
-            .onto(counted, key)
-            .selectExpr(key, "count", "posexplode(classes) AS (place, entry)")
-            .groupBy(key, "entry.class")
-            .agg(
-                F.expr("sum(count * entry.probability) AS mass"),
-                F.expr("sum(if(place = 0, count, 0)) AS counted"),
-            )
-            .groupBy(key)
-            .agg(F.sum("counted").alias("n"), F.expr("collect_list(struct(class, mass)) AS sums"))
-            .withColumn("means", F.expr("transform(sums.mass, mass -> mass / n)"))
-            .select(key, F.map_from_arrays("sums.class", "means").alias("probabilities"))
-        )
+        means = vector_to_array(Summarizer.mean(F.col("shares"), F.col("count").cast("double")))
+        probabilities = F.map_from_arrays(constant(self.classes, "array<string>"), means)
+        weighted = Lookup.of(posteriors, "profile").onto(counted, key)
+        return weighted.groupBy(key).agg(probabilities.alias("probabilities"))
 
     def _posteriors(self, rows: DataFrame) -> DataFrame:
-        """Per distinct set of tokens, the probability of each class that shares one of them."""
+        """Per distinct set of tokens: ``log_odds``, their ``top``, and the ``total`` odds to it."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        # Spark sizes tasks by their input, but here each row becomes one per token and class.
-        profiles = _profiled(rows.select("tokens").distinct()).repartition(partitions, "profile")
-        candidates = (
-            self.weights.onto(profiles.select("profile", _each_token()), "profile", "inner")
-            .groupBy("profile", "class", "prior")
-            .agg(F.expr("prior * exp(least(sum(lift), 700)) AS odds"))
+        tokens = _profiled(rows.select("tokens").distinct()).select("profile", _each_token())
+        # Spark sizes tasks by their input, but here each narrow row brings a whole vector.
+        gathered = self.rare.onto(tokens, "profile").repartition(partitions, "profile")
+        scored = gathered.join(F.broadcast(self.common.toDF("token", "common")), "token", "left")
+        summed = vector_to_array(Summarizer.sum(F.coalesce("common", "scores")))
+        return (
+            scored.where("common IS NOT NULL OR scores IS NOT NULL")
             .groupBy("profile")
-            .agg(
-                # The classes that share no token keep their priors.
-                F.expr("sum(odds) + greatest(1 - sum(prior), 0) AS total"),
-                F.expr("collect_list(struct(odds, class)) AS found"),
-            )
+            .agg(summed.alias("log_odds"))
+            .withColumn("top", F.array_max("log_odds"))
+            .withColumn("total", F.expr("aggregate(log_odds, 0D, (sum, x) -> sum + exp(x - top))"))
         )
-        shares = "transform(found, c -> struct(c.odds / total AS probability, c.class AS class))"
-        return candidates.selectExpr("profile", f"{shares} AS classes")
 
 
 def classify(rows: DataFrame, target: str, smoothing: float) -> DataFrame:
@@ -158,6 +171,13 @@ def regress(rows: DataFrame, target: str, gross_error: float) -> DataFrame:
     return ridge.setWeightCol("trust").fit(weighted).transform(vectorizer.transform(rows))
 
 
+def _sparse_vector(size: int, places: Column, values: Column) -> Column:
+    """An ML vector, by way of its JSON form, since no function builds a sparse one from columns."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": places, "values": values}
+    fields = F.struct(*(part.alias(name) for name, part in parts.items()))
+    return F.from_json(F.to_json(F.array(fields)), ArrayType(VectorUDT()))[0]
+
+
 def _each_token() -> Column:
     return F.explode(F.array_union("tokens", F.lit([_ANY_ROW]))).alias("token")
 

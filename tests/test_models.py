@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from material_ledger import Tables
 from material_ledger.models import catalogue, clusters, forecast, learning, terms
 from material_ledger.models.learning import is_held_out
+from material_ledger.sources import broadcast
 from tests.builders import article, fact, label, write_tables
 from tests.compare import query
 
@@ -155,6 +156,25 @@ def test_thousands_of_rare_classes_and_tokens_are_all_learnt(spark):
     assert fitted.corr("size", "predicted") > 0.95
 
 
+@pytest.mark.parametrize("broadcast_scores", [200, learning.MAX_BROADCAST_SCORES])
+def test_summed_vectors_equal_plain_naive_bayes(spark, monkeypatch, broadcast_scores):
+    monkeypatch.setattr(learning, "MAX_BROADCAST_SCORES", broadcast_scores)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    rows = spark.range(300).selectExpr(
+        "array(concat('a', id % 11), concat('b', id * id % 17), concat('c', id div 9)) AS tokens",
+        "string(pmod(hash(id), 3) + id % 11) AS category",
+        "id >= 250 AS held_out",
+    )
+    found = learning.classify(rows, "category", smoothing=0.1).collect()
+    training = pd.DataFrame([row.asDict() for row in found if not row.held_out])
+    present = training.tokens.str.join("|").str.get_dummies()
+    chances = 0.9 * present.groupby(training.category).mean() + 0.1 * present.mean()
+    for row in found:
+        odds = chances.filter(row.tokens).prod(axis=1) * training.category.value_counts()
+        assert odds[row.predicted] == pytest.approx(odds.max())
+        assert row.confidence == pytest.approx(odds.max() / odds.sum())
+
+
 def test_a_family_of_rare_mixes_gets_a_cluster_of_its_own(spark, tmp_path):
     common = [f"{5000 + step}% katoen, {step}% elastaan" for step in range(600)] * 2
     rare = [f"{1000 + step}% wol, {step}% zijde" for step in range(150)]
