@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.operators import salting
+from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
-# A node with more neighbours than this is spread over several tasks.
-MAX_NEIGHBOURS_PER_TASK = 100_000
-
-_AddLowest = Callable[[DataFrame], DataFrame]
-
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``: the least node that a row's node is connected to, itself included.
@@ -25,12 +19,8 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     never grows.
     """
     edges = materialize(_directed(links))
-    while True:
-        is_star_forest, most_neighbours = _inspect(edges)
-        if is_star_forest:
-            break
-        add_lowest = _lowest_by_salts if most_neighbours > MAX_NEIGHBOURS_PER_TASK else _lowest
-        edges = materialize(_small_star(_large_star(edges, add_lowest), add_lowest))
+    while not _is_star_forest(edges):
+        edges = materialize(_small_star(_large_star(edges)))
     centres = edges.toDF(node, "component")
     return rows.join(centres, node, "left").withColumn("component", F.coalesce("component", node))
 
@@ -38,7 +28,8 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
 def links_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
     """Link the nodes that share a key: each to the least of them, instead of all pairs."""
     pairs = keyed.select(key, node).toDF("node", "neighbour")
-    return _lowest_by_salts(pairs).select("neighbour", "lowest")
+    least = salting.least("neighbour")
+    return salting.with_group_figures(pairs, "node", "neighbour", lowest=least).drop("node")
 
 
 def _directed(links: DataFrame) -> DataFrame:
@@ -51,35 +42,33 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)")
 
 
-def _inspect(edges: DataFrame) -> tuple[bool, int | None]:
-    """Whether no node has a lower neighbour besides any other, and the greatest degree."""
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Whether no node has a lower neighbour besides any other."""
     degrees = _both_ways(edges).groupBy("node").agg(
         F.count("*").alias("degree"), F.expr("bool_or(neighbour < node) AS has_lower")
     )
-    return degrees.selectExpr("count_if(has_lower AND degree > 1) = 0", "max(degree)").first()
+    return degrees.where("has_lower AND degree > 1").count() == 0
 
 
-def _large_star(edges: DataFrame, add_lowest: _AddLowest) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's higher neighbours to the lowest of itself and its neighbours."""
     return (
-        add_lowest(_both_ways(edges))
+        _with_lowest(_both_ways(edges))
         .where("neighbour > node")
         .selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
     )
 
 
-def _small_star(edges: DataFrame, add_lowest: _AddLowest) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all of its lower neighbours to the lowest of them."""
     return (
-        add_lowest(edges)
+        _with_lowest(edges)
         .selectExpr("if(neighbour = lowest, node, neighbour) AS node", "lowest AS neighbour")
         .distinct()
     )
 
 
-def _lowest(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("lowest", F.min("neighbour").over(Window.partitionBy("node")))
-
-
-def _lowest_by_salts(pairs: DataFrame) -> DataFrame:
-    return salting.with_group_figures(pairs, "node", "neighbour", lowest=salting.least("neighbour"))
+def _with_lowest(pairs: DataFrame) -> DataFrame:
+    """Add each node's ``lowest`` neighbour, without ever gathering the links of a hub."""
+    lowest = pairs.groupBy("node").agg(F.min("neighbour").alias("lowest"))
+    return Lookup.of(lowest, "node").onto(pairs, "neighbour")

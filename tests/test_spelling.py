@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from material_ledger.operators import graph, spelling
+from material_ledger.sources import broadcast
 from tests.compare import assert_rows
 
 
@@ -55,9 +56,9 @@ def test_single_edits_are_linked_at_every_place_of_short_and_long_texts(spark):
     assert least_connected(range(len(texts)), found) == least_connected(range(len(texts)), expected)
 
 
-@pytest.mark.parametrize("neighbours_per_task", [500, 5000])
-def test_components_of_long_chains_a_hub_and_lone_nodes(spark, monkeypatch, neighbours_per_task):
-    monkeypatch.setattr(graph, "MAX_NEIGHBOURS_PER_TASK", neighbours_per_task)
+@pytest.mark.parametrize("broadcast_bytes", [0, broadcast.MAX_BROADCAST_BYTES])
+def test_components_of_long_chains_a_hub_and_lone_nodes(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", broadcast_bytes)
     shuffled = random.Random(4).sample(range(100, 300), 200)
     links = [
         *pairwise(range(-20, 100)),
