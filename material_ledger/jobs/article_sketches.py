@@ -39,7 +39,7 @@ def monthly_sketches(ledger: Ledger) -> DataFrame:
     return (
         materials.join(months, "article_id")
         .groupBy("material", "month_start")
-        .agg(F.hll_sketch_agg("article_id", SKETCH_PRECISION).alias("sketch"))
+        .agg(F.hll_sketch_agg(F.xxhash64("article_id"), SKETCH_PRECISION).alias("sketch"))
     )
 
 

@@ -5,14 +5,29 @@ from __future__ import annotations
 import random
 from bisect import bisect_left, bisect_right
 
+from pyspark.sql import functions as F
+
 from material_ledger.jobs import article_sketches
 from material_ledger.plans.lexicon_upkeep import approx_frequent_labels
 from material_ledger.plans.weight_quality import PERCENTILES, approx_weight_quantiles
 from material_ledger.sources.store import StoredTable
-from tests.builders import article, fact, label, write_tables
+from tests.builders import arrow_table, article, fact, label, write_tables
 from tests.compare import assert_rows, query
 
 
+def test_articles_with_decimal_ids_are_counted(spark, tmp_path):
+    tables = {
+        "article_properties": [label(number, "wol") for number in range(3)],
+        "article_day": [fact(number, 1) for number in range(3)],
+    }
+    for name, rows in tables.items():
+        decimal = F.col("article_id").cast("decimal(20, 0)")
+        given = spark.createDataFrame(arrow_table(name, rows)).withColumn("article_id", decimal)
+        given.write.parquet(f"{tmp_path}/{name}.parquet")
+    found = article_sketches.approx_articles_per_material(spark, write_tables(tmp_path))
+    assert_rows(found.select("material", "approx_articles"), [("wol", 3)] * 3)
+
+
 def test_article_counts_are_within_five_percent(spark, tmp_path):
     ids = range(40_000)
     source = write_tables(
