@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# An object store renames by copying on its own side, so many renames are best waited for at once.
+CONCURRENT_RENAMES = 64
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system."""
@@ -68,11 +72,15 @@ class Folder:
 
     def change_suffix(self, old: str, new: str) -> None:
         """Give files that were just written the name ending that Spark's writer can't."""
-        for name in self.names():
-            if name.endswith(old):
-                renamed = self._as_path(self._root, name.removesuffix(old) + new)
-                if not self._files.rename(self._as_path(self._root, name), renamed):
-                    raise OSError(f"{self.path}/{name} could not be renamed")
+
+        def rename(status: object) -> None:
+            path = status.getPath()
+            renamed = self._as_path(self._root, path.getName().removesuffix(old) + new)
+            if not self._files.rename(path, renamed):
+                raise OSError(f"{path} could not be renamed")
+
+        with ThreadPoolExecutor(CONCURRENT_RENAMES) as pool:
+            list(pool.map(rename, self._files.globStatus(self._as_path(self._root, f"*{old}"))))
 
     def make_temporary_child(self, prefix: str) -> str:
         """Create a uniquely named subfolder that lasts until the application ends."""
