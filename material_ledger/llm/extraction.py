@@ -3,22 +3,23 @@
 One page can mislead: its comments may outweigh a short article. But the pages of a host share a
 layout. So each page scores its containers and votes for the path of the best one, and then all
 pages are read again along the paths that won on their host. The same count exposes the host's
-template: paths whose text stays the same while the pages differ.
+template: paths whose text stays the same while the pages differ. Those cannot win, but the
+headings, lists and tables that a host's articles have in common stay in them (see ``containers``).
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from operator import attrgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from material_ledger.llm.batches import flat_map
+from material_ledger.llm.containers import ScoredPage
 from material_ledger.llm.corpus import or_empty
-from material_ledger.llm.outline import Element, Outline, best_container
+from material_ledger.llm.outline import Element
 from material_ledger.llm.urls import host_of
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
@@ -38,8 +39,9 @@ def extract_main_text(pages: DataFrame, layouts: DataFrame | None = None) -> Dat
     ``text`` has one line per block of the article, with character references decoded and white
     space collapsed. ``path`` is the container's, and ``by_consensus`` says whether the host chose
     it. A page that has none of its host's paths, or no host, takes its own best container. Null or
-    empty html gives an empty text, and broken markup is read as far as it goes. Repeated rows vote
-    and are returned each time. Other columns are ignored.
+    empty html gives an empty text, and broken markup is read as far as it goes. A page of any
+    length is read whole. Repeated rows vote and are returned each time, and of containers that tie
+    the first wins. Other columns are ignored, and an empty table gives no rows.
 
     ``layouts`` may be those of an earlier crawl; by default they are learnt from these pages.
     """
@@ -89,19 +91,23 @@ def host_layouts(pages: DataFrame) -> DataFrame:
 
 
 def _ballots(host: str, html: str) -> Iterator[tuple]:
-    """One row per path and per place that holds text, with a checksum of that text."""
-    outline = Outline(html)
-    content = outline.weigh()
-    best = best_container(content)
-    checksums = Counter()
-    for element, text, _ in outline.blocks:
-        checksums[element] += xxh32_intdigest(text.encode()) + 1
+    """One row per path and per place of a container with text, with a checksum of that text."""
+    page = ScoredPage(html)
+    best = page.best_container()
+    wrappers, counted = set(best.lineage()), {}
+    for element in page.elements:
+        if element in wrappers or element.parent in counted and not element.is_furniture:
+            counted[element] = 0
+    for block in page.blocks:
+        if block.element in counted:
+            counted[block.element] += xxh32_intdigest(block.text.encode()) + 1
     texts, examples = Counter(), {}
-    for element in reversed(content):
-        checksums[element.parent] += checksums[element]
-        if checksums[element] and (element.is_container or element.name):
+    for element in reversed(counted):
+        if element.parent:
+            counted[element.parent] += counted[element]
+        if counted[element] and element.is_container:
             for path in {element.path, element.place}:
-                texts[path] += checksums[element]
+                texts[path] += counted[element]
                 examples[path] = element
     for path, element in examples.items():
         vote = int(path in (best.path, best.place))
@@ -111,23 +117,22 @@ def _ballots(host: str, html: str) -> Iterator[tuple]:
 def _extract(
     page_id: int | None, url: str | None, html: str, winners: list | None, template: list | None
 ) -> Iterator[tuple]:
-    outline = Outline(html)
-    content = outline.weigh(set(template or ()))
-    agreed = _agreed_container(content, winners or ())
-    container = agreed or best_container(content)
-    text = outline.text_within(container)
+    page = ScoredPage(html, set(template or ()))
+    agreed = _agreed_container(page, winners or ())
+    container = agreed or page.best_container()
+    text = page.text_within(container)
     yield page_id, url, text, len(text), container.full_path(), agreed is not None
 
 
-def _agreed_container(content: list[Element], winners: Sequence[int]) -> Element | None:
+def _agreed_container(page: ScoredPage, winners: Sequence[int]) -> Element | None:
     """The element on the first winning path that the page has; of several, that in a winning place.
 
     Places shift when a page has an extra box, so one with next to no text is not trusted.
     """
     for path in winners:
-        if matches := [element for element in content if element.path == path]:
-            best = max(matches, key=attrgetter("score"))
-            least = _TRUSTED_SHARE * best.score
-            trusted = {element.place: element for element in matches if element.score >= least}
+        if matches := [element for element in page.elements if element.path == path]:
+            best = max(matches, key=page.scores.__getitem__)
+            least = _TRUSTED_SHARE * page.scores[best]
+            trusted = {one.place: one for one in matches if page.scores[one] >= least}
             return next(filter(None, map(trusted.get, winners)), best)
     return None

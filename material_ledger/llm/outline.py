@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Collection
 from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
+from material_ledger.llm.element_names import (
+    HEADINGS,
+    TABLE_PARTS,
+    Doubt,
+    describe,
+    is_unwanted_phrase,
+)
+
 # HTML elements, by what they mean for the text.
-_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre address caption figcaption".split())
-_GROUPS = frozenset("ul ol dl blockquote figure hgroup details summary".split())
-_CONTAINERS = frozenset("main article section div center table thead tbody tfoot tr td th".split())
-_FURNITURE = frozenset("nav header footer aside form fieldset dialog menu".split())
-_ASIDES = frozenset("nav footer aside template".split())
-_UNREAD = frozenset("button select svg template object video audio canvas".split())
+PARAGRAPHS = HEADINGS | frozenset("p li dt dd pre address caption figcaption".split())
+GROUPS = frozenset("ul ol dl blockquote figure hgroup details summary".split())
+_CONTAINERS = TABLE_PARTS | frozenset(
+    "main article section div center header form fieldset dialog menu".split()
+)
+_ASIDES = frozenset("nav footer aside".split())
+_CONTROLS = frozenset("button select svg template object video audio canvas".split())
 _BREAKS = frozenset(["br", "hr"])
 _PHRASES = frozenset("a b em font i ins label small span strong sub sup".split())
-_STRUCTURE = _PARAGRAPHS | _GROUPS | _CONTAINERS | _FURNITURE | _UNREAD | _BREAKS
+_STRUCTURE = PARAGRAPHS | GROUPS | _CONTAINERS | _ASIDES | _CONTROLS | _BREAKS
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _ENDED_BY_START_OF = {
     "li": ("li",),
@@ -29,20 +38,6 @@ _ENDED_BY_START_OF = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in a class, id or role that tell what an element is for.
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
-_ADVERT_NAMES = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split()
-)
-_FURNITURE_NAMES = _ADVERT_NAMES | frozenset(
-    """alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup related replies reply share sharing sidebar signup social subscribe
-    toolbar topbar widget""".split()
-)
-# A class such as ``has-sidebar`` or ``tag-ads`` describes the content instead of the element.
-_DESCRIBING_CLASSES = ("has-", "has_", "with-", "no-", "is-", "tag-", "category-")
-
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
@@ -52,39 +47,36 @@ _MARKUP = re.compile(
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile(r"\d+")
+_WORD_CHARACTER = re.compile(r"\w")
 _ENDLESS_CHARACTER_NUMBER = re.compile("&#[0-9]{100,};?")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
-# The part of a container's score that counts for the container around it.
-_INHERITED = 0.5
-# Paragraphs next to a title count so many times, and so does a container named like content.
-_TITLE_BONUS, _NAMED_BONUS = 3, 1.5
-_MAX_LINK_SHARE = 0.7
 
 
 class Element:
     """An element that shapes the text. ``path`` hashes the ``step`` of it and all its ancestors.
 
-    A step is the tag with its ``name``, which is its sorted classes or else its id, with numbers
-    generalised. Elements on one path are told apart by ``place``, which keeps those numbers and
-    counts off the siblings that have no name.
+    A step is the tag with its ``name``, with numbers generalised. Elements on one path are told
+    apart by ``place``, which keeps those numbers and counts off the siblings that have no name.
+    What HTML itself declares to be beside the text, such as ``nav``, ``is_aside``.
     """
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
-        self.tag, self.parent, self.name = tag, parent, ""
-        self.is_article = tag == "article"
-        self.is_content = self.is_article or tag == "main"
-        self.is_furniture = tag in _FURNITURE or tag in _UNREAD
-        self.is_aside = tag in _ASIDES or bool(parent and parent.is_aside)
-        self.is_wrapper = self.has_title = False
-        self.prose = self.links = self.score = self.nameless_children = self.path = self.place = 0
-        if attributes:
-            self._describe(_by_name(attributes))
+        self.tag, self.parent = tag, parent
+        self.name, self.doubt, self.is_article, self.is_main, self.is_content, is_header = describe(
+            tag, attributes
+        )
+        self.is_container = tag not in PARAGRAPHS and tag not in GROUPS
+        self.is_aside = tag in _ASIDES or tag in _CONTROLS
+        self.in_landmark = self.is_article or self.is_main
+        self.header = self if is_header else None
+        self.has_title = False
+        self.nameless_children = self.path = self.place = 0
         self.step = tag + _DIGITS.sub("*", self.name)
         if parent:
+            self.is_aside |= parent.is_aside
+            self.in_landmark |= parent.in_landmark
+            if not self.doubt:
+                self.header = parent.header
             parent.has_title |= tag == "h1"
             parent.nameless_children += self.is_container and not self.name
             exact_step = f"{tag} {self.name or parent.nameless_children}"
@@ -92,101 +84,65 @@ class Element:
             self.place = xxh3_64_intdigest(exact_step.encode(), parent.place) >> 1
 
     @property
-    def is_container(self) -> bool:
-        """Whether this could be the element around an article."""
-        return self.tag not in _PARAGRAPHS and self.tag not in _GROUPS
+    def is_furniture(self) -> bool:
+        """Whether this is left out of an article that it stands in. It may still hold one."""
+        return self.doubt >= Doubt.LAYOUT
+
+    def lineage(self) -> list[Element]:
+        """This element and its ancestors, up to the body."""
+        elements = [self]
+        while elements[-1].parent:
+            elements.append(elements[-1].parent)
+        return elements
 
     def full_path(self) -> str:
         """The steps from the body down to here."""
-        steps, element = [], self
-        while element:
-            steps.append(element.step)
-            element = element.parent
-        return " > ".join(reversed(steps))
-
-    def mark_as_wrapper(self) -> None:
-        """What lies around the main content is no furniture, even if it is a form."""
-        element = self
-        while element and not element.is_wrapper and not element.is_aside:
-            element.is_wrapper, element.is_furniture = True, False
-            element = element.parent
-
-    def _describe(self, attributes: dict[str, str]) -> None:
-        classes = attributes.get("class", "").split()
-        classes = sorted(name for name in classes if not name.startswith(_DESCRIBING_CLASSES))
-        others = [attributes.get(name, "") for name in ("id", "role", "itemprop")]
-        if classes or others[0]:
-            self.name = "." + ".".join(classes) if classes else "#" + others[0]
-        words = {word.lower() for word in _NAME_WORD.findall(" ".join(classes + others))}
-        self.is_article |= attributes.get("itemprop") == "articleBody"
-        self.is_content |= bool(words & _CONTENT_NAMES)
-        self.is_furniture |= bool(words & _FURNITURE_NAMES) or _is_hidden(attributes)
+        return " > ".join(element.step for element in reversed(self.lineage()))
+
+
+class Block(NamedTuple):
+    """A line of the page's text, and how many of its characters are ``prose``, outside links."""
+
+    element: Element
+    text: str
+    prose: int
 
 
 class Outline:
-    """The ``elements`` of a page, parents first, and its ``blocks`` of text in page order."""
+    """The ``elements`` of a page, parents first, and its ``blocks`` in page order; no asides."""
 
     def __init__(self, html: str) -> None:
         self.elements = [Element("body", "", None)]
-        self.blocks: list[tuple[Element, str, int]] = []
+        self.blocks: list[Block] = []
         self._open, self._open_tags = [self.elements[0]], Counter()
-        self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._pieces, self._link_chars, self._in_link, self._has_prose = [], 0, False, False
         self._muted: list[str] = []
         html, position = _ENDLESS_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
-            if markup.start() > position and not self._muted:
-                self._pieces.append(piece := unescape(html[position : markup.start()]))
-                self._link_chars += len(piece.strip()) if self._in_link else 0
+            if markup.start() > position:
+                self._read(html[position : markup.start()])
             position = markup.end()
             _, closes, tag, attributes = markup.groups("")
             if (tag := tag.lower()) in _PHRASES:
                 self._pass_phrase_tag(tag, bool(closes), attributes)
             elif tag in _STRUCTURE and not (self._muted and tag in _BREAKS):
                 self._end_block()
-                if tag not in _UNREAD:
+                if tag not in _CONTROLS:
                     self._muted.clear()
                 if closes:
                     self._close(tag)
                 elif tag not in _BREAKS and not (tag == "svg" and attributes.endswith("/")):
                     self._start(tag, attributes)
-        if not self._muted:
-            self._pieces.append(unescape(html[position:]))
+        self._read(html[position:])
         self._end_block()
 
-    def weigh(self, template: Collection[int] = ()) -> list[Element]:
-        """Score the elements outside furniture and the template's paths, and return those.
-
-        An element scores the characters outside links of its own paragraphs, and part of the score
-        of the containers in it. Many separate comments thus weigh less than one article.
-        """
-        for element in self.elements[1:]:
-            element.is_furniture |= element.parent.is_furniture or element.path in template
-        for element, text, link_chars in self.blocks:
-            element.links += min(link_chars, len(text))
-            element.prose += max(len(text) - link_chars, 0)
-            element.score = element.prose
-        content = [element for element in self.elements if not element.is_furniture]
-        for element in reversed(content[1:]):
-            element.parent.prose += element.prose
-            element.parent.links += element.links
-            own = _TITLE_BONUS if element.parent.has_title else 1
-            element.parent.score += element.score * (_INHERITED if element.is_container else own)
-        return content
-
-    def text_within(self, container: Element) -> str:
-        """The blocks of a weighed container and any in the same place, without boxes of links.
-
-        A title that stands next to the container is taken too.
-        """
-        inside = set()
-        for element in self.elements:
-            is_links = element.links > _MAX_LINK_SHARE * (element.links + element.prose)
-            belongs = element.parent in inside and (element.tag in _PARAGRAPHS or not is_links)
-            is_title = element.tag == "h1" and element.parent is container.parent
-            is_start = element.place == container.place or is_title and not container.has_title
-            if not element.is_furniture and (belongs or is_start):
-                inside.add(element)
-        return "\n".join(text for element, text, _ in self.blocks if element in inside)
+    def _read(self, source: str) -> None:
+        if not self._muted:
+            self._pieces.append(piece := unescape(source))
+            if self._in_link:
+                self._link_chars += len(piece.strip())
+            elif not self._has_prose:
+                self._has_prose = bool(_WORD_CHARACTER.search(piece))
 
     def _pass_phrase_tag(self, tag: str, closes: bool, attributes: str) -> None:
         """Note links, and mute a hidden phrase or an advert until it or its block ends."""
@@ -195,21 +151,27 @@ class Outline:
         is_muted_tag = self._muted[-1:] == [tag]
         if closes and is_muted_tag:
             self._muted.pop()
-        elif not closes and (is_muted_tag or attributes and _is_unwanted_phrase(attributes)):
+        elif not closes and (is_muted_tag or attributes and is_unwanted_phrase(attributes)):
             self._muted.append(tag)
 
     def _start(self, tag: str, attributes: str) -> None:
-        ended = () if tag in _UNREAD else ("p", *_ENDED_BY_START_OF.get(tag, ()))
+        ended = () if tag in _CONTROLS else ("p", *_ENDED_BY_START_OF.get(tag, ()))
         while self._open[-1].tag in ended:
             self._close(self._open[-1].tag)
+        if tag == "main":
+            # The main content is never part of an aside, so one that is open was not closed.
+            for aside in _ASIDES:
+                self._close(aside)
         parent = self._open[-1]
-        if tag == "h1" and parent.is_furniture and parent.parent.is_article:
-            # The title belongs to the article, even if the rest of the article's header does not.
-            parent = parent.parent
-        if tag == "main" or tag == "h1" and parent.is_content:
-            parent.mark_as_wrapper()
-        self.elements.append(Element(tag, attributes, parent))
-        self._open.append(self.elements[-1])
+        if tag in HEADINGS and parent.header and not parent.is_aside:
+            # A heading belongs to its article or section, unlike the rest of their header.
+            owner = parent.header.parent
+            if owner.in_landmark or owner.is_content or owner.tag == "section":
+                parent = owner
+        element = Element(tag, attributes, parent)
+        if not element.is_aside:
+            self.elements.append(element)
+        self._open.append(element)
         self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -220,31 +182,10 @@ class Outline:
 
     def _end_block(self) -> None:
         if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append((self._open[-1], text, self._link_chars))
-            self._pieces, self._link_chars = [], 0
-
-
-def best_container(content: list[Element]) -> Element:
-    """The container with the highest score, or the article that it is a part of."""
-    containers = (element for element in content if element.is_container)
-    best = max(containers, key=lambda one: one.score * (_NAMED_BONUS if one.is_content else 1))
-    around = best
-    while around and not around.is_article:
-        around = around.parent
-    return around or best
-
-
-def _by_name(attributes: str) -> dict[str, str]:
-    return {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
-
-
-def _is_unwanted_phrase(attributes: str) -> bool:
-    """Other furniture names don't count here: a ``comment`` in highlighted code is content."""
-    named = _by_name(attributes)
-    words = _NAME_WORD.findall(named.get("class", ""))
-    return _is_hidden(named) or any(word.lower() in _ADVERT_NAMES for word in words)
+            text = " ".join("".join(self._pieces).split())
+            if text and not self._open[-1].is_aside:
+                # The bars and dots between the links of a menu are no prose.
+                is_links = self._link_chars and not self._has_prose
+                prose = 0 if is_links else max(len(text) - self._link_chars, 1)
+                self.blocks.append(Block(self._open[-1], text, prose))
+            self._pieces, self._link_chars, self._has_prose = [], 0, False

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import random
 import time
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from material_ledger.llm.containers import ScoredPage
 from material_ledger.llm.extraction import extract_main_text
-from material_ledger.llm.outline import Outline, best_container
 from material_ledger.sources import broadcast
 from tests.compare import assert_rows
 from tests.llm.builders import pages, prose
@@ -24,10 +27,35 @@ LOOKALIKE_LAYOUTS = {
     "http://nameless.test": "<table><tr><td>{}<td>{}<td>{}</table>",
 }
 
+# Places for an article's blocks that are named like furniture, or lie within such a name.
+WRAPPERS = [
+    "<article>{}</article>",
+    '<div class="content-sidebar-wrap"><article>{}</article><div class="sidebar">Links</div></div>',
+    '<div class="content-sidebar-wrap"><div class="entry-content">{}</div></div>',
+    '<form id="aspnetForm"><div class="post">{}</div></form>',
+    '<div id="ad-layout"><div class="widget"><main>{}</main></div></div>',
+    '<article class="post sponsored social">{}</article>',
+    "<main><form>{}</form></main>",
+    "<nav><a href=/>Never closed</a><main>{}</main>",
+]
+# Parts of an article that look like furniture, and are the same on every page of a host.
+FIXED_PARTS = {
+    '<h2 class="section-title">Ingredients</h2>': "Ingredients",
+    '<div class="label">Serves four</div>': "Serves four",
+    '<ul><li><a href="/1">First book</a><li><a href="/2">Second</a></ul>': "First book\nSecond",
+    '<table><tr class="header"><th>Land<tr><td><a href="/fr">France</a></table>': "Land\nFrance",
+    '<section id="social-impact"><h2>Impact</h2><p>It grew.</p></section>': "Impact\nIt grew.",
+    '<section id="cookies"><header><h2>Cookies</h2></header><p>Bake.</section>': "Cookies\nBake.",
+    '<h2 id="related-work">Related work</h2>': "Related work",
+    '<div class="cookie-recipe"><p>Add flour.</p></div>': "Add flour.",
+    '<div class="share-buttons">Share</div><section id="comments"><p>First!</section><p>End': "End",
+    '<ul class="social-networks"><li><a href="/f">Follow</a></ul><p>End</p>': "End",
+}
+
 
 def alone(html: str) -> str:
-    outline = Outline(html)
-    return outline.text_within(best_container(outline.weigh()))
+    page = ScoredPage(html)
+    return page.text_within(page.best_container())
 
 
 def unnamed_layout(number: int, article_words: int, comment_words: int) -> tuple[str, str]:
@@ -56,6 +84,11 @@ def unnamed_layout(number: int, article_words: int, comment_words: int) -> tuple
         ("<div><h1>T</h1><p>Short story</div><div><p>A longer comment</div>", "T\nShort story"),
         ('<div><p>Story</p><ul><li><a href="/1">Other story</a></ul></div>', "Story"),
         ('<table><tr><td><a href="/">Menu</a><td><p>One<p>Two<tr><td>Foot</table>', "One\nTwo"),
+        ('<form id="aspnetForm"><div><h1>T</h1><p>Body</p></div></form>', "T\nBody"),
+        ('<div class="content-sidebar-wrap"><article><h2>T</h2><p>Body</p></article>', "T\nBody"),
+        ('<div><p>Read on:</p><ul><li><a href="/1">A book</a></ul></div>', "Read on:\nA book"),
+        ('<div><a href="/">Home</a> | <a href="/b">Blog</a></div><h1>T</h1><p>Body', "T\nBody"),
+        (f'<div class="ad">{prose(1, 99)}</div><header><p>{prose(2, 30)}</header><article>', ""),
         ("just text <svg/> and more <!-- unfinished", "just text\nand more"),
     ],
 )
@@ -106,6 +139,37 @@ def test_a_host_overrules_misleading_pages(spark, monkeypatch, broadcast_bytes):
     assert found.where("page_id = 8").first()[4:] == ("body > div.x* > div.k-*", True)
 
 
+def test_articles_keep_all_their_text_on_hosts_of_any_size(spark):
+    cases = []
+    for host, (size, wrapper, part) in enumerate(product((1, 3, 12), WRAPPERS, FIXED_PARTS)):
+        for number in range(len(cases), len(cases) + size):
+            title, body = prose(number, 3), prose(number + 9000, 25)
+            article = wrapper.format(f"<h2>{title}</h2><p>{body}</p>{part}")
+            text = "\n".join([title, body, FIXED_PARTS[part]])
+            cases.append((number, f"http://{host}.test/", FURNITURE + article + FURNITURE, text))
+    found = extract_main_text(pages(spark, [case[:3] for case in cases]))
+    assert_rows(found.select("page_id", "text"), [case[::3] for case in cases])
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    chance, rows, expected = random.Random(0), [], []
+    for host in range(30):
+        hosted = []
+        for number in range(len(rows), len(rows) + chance.choice([1, 3, 5, 9])):
+            words = [chance.randint(5, 50) for _ in "ab"]
+            html = "".join(f"<div class={c}>{prose(number, n)}</div>" for c, n in zip("ab", words))
+            rows.append((number, f"http://{host}.test/", html))
+            hosted.append((number, ScoredPage(html)))
+        ((winner, _),) = Counter(page.best_container().name for _, page in hosted).most_common(1)
+        expected += [
+            (number, block.text)
+            for number, page in hosted
+            for block in page.blocks
+            if block.element.name == winner
+        ]
+    assert_rows(extract_main_text(pages(spark, rows)).select("page_id", "text"), expected)
+
+
 def test_no_pages_give_no_texts(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
 
