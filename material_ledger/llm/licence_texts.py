@@ -4,74 +4,82 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterator, Mapping
+from itertools import product
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
 
 class Family(NamedTuple):
-    """The names that a licence goes by and its standard notices. Both serve as templates."""
+    """The names that a licence goes by, its standard notices, and the families its text cites."""
 
     names: tuple[str, ...]
     notices: tuple[str, ...] = ()
+    cites: tuple[str, ...] = ()
 
 
-def _gnu(kind: str, short: str) -> Family:
-    name = f"GNU {kind}General Public License"
-    notice = (
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        f"of the {name} as published by the Free Software Foundation"
-    )
-    return Family((name, f"GNU {short}", short, f"{short}v2", f"{short}v3"), (notice,))
+class Example(NamedTuple):
+    """A paragraph, the families that it speaks of, and whether it is kept for calibration."""
+
+    text: str
+    labels: tuple[str, ...]
+    held_out: bool
+
+
+def _gnu(short: str, *kinds: str) -> Family:
+    names = [f"{gnu}{kind}General Public License" for kind in kinds for gnu in ("GNU ", "")]
+    names += [f"GNU {short}", short, f"{short}v2", f"{short}v3", f"GNU {kinds[0]}GPL"]
+    return Family(tuple(dict.fromkeys(names)), cites=tuple(sorted(set(_GNU) - {short})))
 
 
 def _creative_commons(*terms: str) -> Family:
-    words = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
-    short, long = "-".join(terms), "-".join(map(words.get, terms))
-    address = f"creativecommons.org/licenses/{short}"
-    return Family((f"CC {short}", f"Creative Commons {long}", address))
+    words = dict(BY="Attribution", NC="Non Commercial", ND="No Derivatives", SA="Share Alike")
+    short, spaced = "-".join(terms), "-".join(map(words.get, terms))
+    long = (f"Creative Commons {name}" for name in sorted({spaced, spaced.replace(" ", "")}))
+    return Family((f"CC {short}", *long, f"creativecommons.org/licenses/{short}"))
 
 
+_GNU = ("GPL", "LGPL", "AGPL")
+
 FAMILIES: Mapping[str, Family] = {
     "MIT": Family(
-        ("MIT License", "Expat License"),
+        ("MIT License", "Expat License", "MIT", "Expat"),
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
             "software and associated documentation files, to deal in the Software without "
             "restriction",
-            "SPDX-License-Identifier: MIT",
         ),
     ),
     "Apache": Family(
-        ("Apache License", "Apache-2.0", "Apache Software License", "apache.org/licenses"),
+        ("Apache License", "Apache", "Apache Software License", "apache.org/licenses"),
         (
             'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
             "file except in compliance with the License",
         ),
     ),
     "BSD": Family(
-        ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license"),
+        ("BSD License", "BSD-2-Clause", "BSD-3-Clause", "BSD-style license", "BSD"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are "
             "permitted provided that the following conditions are met",
         ),
     ),
     "ISC": Family(
-        ("ISC License",),
+        ("ISC License", "ISC"),
         (
             "Permission to use, copy, modify, and/or distribute this software for any purpose with "
             "or without fee is hereby granted",
-            "SPDX-License-Identifier: ISC",
         ),
     ),
-    "GPL": _gnu("", "GPL"),
-    "LGPL": _gnu("Lesser ", "LGPL"),
-    "AGPL": _gnu("Affero ", "AGPL"),
+    "GPL": _gnu("GPL", ""),
+    "LGPL": _gnu("LGPL", "Lesser ", "Library "),
+    "AGPL": _gnu("AGPL", "Affero "),
     "MPL": Family(
-        ("Mozilla Public License", "MPL-2.0"),
+        ("Mozilla Public License", "MPL"),
         ("This Source Code Form is subject to the terms of the Mozilla Public License",),
+        cites=_GNU,
     ),
-    "EPL": Family(("Eclipse Public License", "EPL-1.0", "EPL-2.0")),
+    "EPL": Family(("Eclipse Public License", "EPL"), cites=("GPL",)),
     "CC-BY": _creative_commons("BY"),
     "CC-BY-SA": _creative_commons("BY", "SA"),
     "CC-BY-ND": _creative_commons("BY", "ND"),
@@ -99,23 +107,58 @@ FAMILIES: Mapping[str, Family] = {
     ),
 }
 
-# Ways of naming a licence, and the version that may follow the name.
+# Names that are also other things, and so need a version or a clear statement around them.
+AMBIGUOUS_NAMES = frozenset(["Apache", "BSD", "CC BY", "EPL", "Expat", "ISC", "MIT", "MPL"])
+
+# Ways of naming a licence, for training and for calibration, and what may follow or join names.
 _PHRASINGS = (
-    "{}",
     "License: {}",
     "SPDX-License-Identifier: {}",
     "Licensed under {}.",
-    "Licensed under the {}.",
+    "Dual licensed under the {}.",
     "This work is licensed under a {}.",
     "Released under the {}.",
     "Distributed under the terms of the {}.",
+    "The code is {} licensed.",
     "Text is available under the {}; additional terms may apply.",
     "Copyright the authors. Use of this source code is governed by the {}.",
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {} as published by the Free Software Foundation.",
 )
-_VERSIONS = ("", " 2.0", " 4.0 International", ", version 3", ", Version 2.0")
-
-# Invented licences, and sentences that share words with a notice without being one.
-_OTHER_LICENCES = ("Harbour Data License", "Orchard Public License", "End User License Agreement")
+_UNSEEN_PHRASINGS = (
+    "Everything in this repository comes under the {}, unless a file says otherwise.",
+    "You may share these pictures under {} with credit to the museum.",
+    "The contents of this file are subject to the {}.",
+)
+_VERSIONS = ("", "", " 1.0", "-2.0", "-3.0", " 4.0 International", ", version 3", ", Version 2.1")
+_JOINERS = (" OR ", " AND ", " or the ", ", ", "/")
+
+# Licences outside the families. The second kind is never trained on, only calibrated with.
+_OTHER_LICENCES = (
+    "Academic Free License",
+    "Boost Software License",
+    "Common Development and Distribution License",
+    "End User License Agreement",
+    "GNU All-permissive License",
+    "LaTeX Project Public License",
+    "Microsoft Public License",
+    "Open Database License",
+    "PostgreSQL License",
+    "zlib License",
+)
+_UNSEEN_LICENCES = (
+    "Artistic License",
+    "Business Source License",
+    "European Union Public Licence",
+    "GNU Free Documentation License",
+    "Open Government Licence",
+    "Python Software Foundation License",
+    "Server Side Public License",
+    "SIL Open Font License",
+)
+# What may stand between an invented name and the word License.
+_KINDS = ("", "", "", "Public", "Software", "Free", "Open Source")
+# Sentences that share words with a notice without being one.
 _LOOKALIKES = (
     "You need a driving license to rent a car.",
     "The restaurant is licensed to sell wine.",
@@ -133,22 +176,44 @@ _LOOKALIKES = (
     "The eclipse drew the public to the streets.",
     "Permission was granted to use the hall.",
     "The domain name is available for a fee.",
+    "The EPL season ended with a late goal.",
     "See the license file for the terms and conditions.",
 )
-_VARIANTS = 16
-_OMITTED_SHARE = 0.15
+_VARIANTS, _LISTS, _INVENTED = 16, 1200, 400
+_OMITTED_SHARE, _HELD_OUT_SHARE = 0.15, 0.2
 
 
-def labelled_paragraphs(families: Mapping[str, Family]) -> Iterator[tuple[str, str]]:
-    """Pairs of family and text: names in every phrasing, and notices with words left out."""
+def labelled_paragraphs(families: Mapping[str, Family]) -> Iterator[Example]:
+    """Names alone and in lists in every phrasing, and notices with words left out."""
     chance = random.Random(0)
-    for label, family in {**families, UNKNOWN: Family(_OTHER_LICENCES, _LOOKALIKES)}.items():
-        for name in family.names:
-            for phrasing in _PHRASINGS:
-                for version in chance.sample(_VERSIONS, 3):
-                    yield label, phrasing.format(name + version)
-        for notice in family.notices:
-            words = notice.split()
-            for _ in range(_VARIANTS):
-                omitted = chance.sample(range(len(words)), int(len(words) * _OMITTED_SHARE))
-                yield label, " ".join(word for at, word in enumerate(words) if at not in omitted)
+    known = [(label, name) for label, family in families.items() for name in family.names]
+    others = [(UNKNOWN, name) for name in _OTHER_LICENCES + _UNSEEN_LICENCES]
+    others = [entry for entry in others if entry[1] not in {name for _, name in known}]
+    phrasings = (*_PHRASINGS, *_UNSEEN_PHRASINGS, "{}", "{}")
+
+    def phrased(phrasing: str, *named: tuple[str, str]) -> Example:
+        labels, names = zip(*named)
+        listed = chance.choice(_JOINERS).join(name + chance.choice(_VERSIONS) for name in names)
+        is_unseen = phrasing in _UNSEEN_PHRASINGS or bool(set(names) & set(_UNSEEN_LICENCES))
+        text = phrasing.format(listed)
+        return Example(text, () if text in AMBIGUOUS_NAMES else labels, is_unseen)
+
+    yield from (phrased(one, entry) for entry in known + others for one in phrasings * 2)
+    for (label, name), version in product(known, filter(None, _VERSIONS * 2)):
+        yield Example(name + version, (label,), False)
+    for number in range(_INVENTED):
+        name = f"Name{number} {chance.choice(_KINDS)} License"
+        yield phrased(chance.choice(phrasings), (UNKNOWN, name))
+    # Lists mostly use the short names.
+    weights = [1 / len(name) for _, name in known + others]
+    for _ in range(_LISTS):
+        named = chance.choices(known + others, weights, k=chance.choice([2, 2, 3]))
+        yield phrased(chance.choice(phrasings), *named)
+
+    notices = [((label,), text) for label, family in families.items() for text in family.notices]
+    for labels, notice in notices + [((), text) for text in _LOOKALIKES]:
+        words = notice.split()
+        for _ in range(_VARIANTS):
+            omitted = chance.sample(range(len(words)), int(len(words) * _OMITTED_SHARE))
+            text = " ".join(word for at, word in enumerate(words) if at not in omitted)
+            yield Example(text, labels, chance.random() < _HELD_OUT_SHARE)

@@ -1,54 +1,67 @@
-"""Finding licence notices with a trained paragraph classifier, in native Spark expressions.
+"""Finding licence statements with a trained paragraph classifier, in native Spark expressions.
 
-A multinomial logistic regression on word unigrams and bigrams names the family of each paragraph,
-or calls it unknown. Its probabilities are calibrated on held-out paragraphs, and a prediction is
-confirmed only if the paragraph also holds most of one of that family's templates. The model
-travels in the plan and paragraphs are scored within their row, so no text is shuffled.
+Each family has its own logistic regression on word unigrams and bigrams, so a paragraph may name
+several. One more recognises the statement of an unknown licence. All are calibrated on phrasings
+and licences that training never saw. A prediction counts once a template confirms it, and the
+confirmed ones are pooled per document. The model travels in the plan and paragraphs are scored
+within their row, so no text is shuffled.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
-from itertools import product
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import compress, product
 from zlib import crc32
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from material_ledger.functions.lists import constant
 from material_ledger.llm.corpus import document_key, or_empty
-from material_ledger.llm.licence_texts import FAMILIES, UNKNOWN, Family, labelled_paragraphs
-from material_ledger.sources.scratch import materialize
+from material_ledger.llm.licence_templates import (
+    Templates,
+    affirmed_words,
+    grams_of,
+    plain_grams,
+    plain_line,
+    words_of,
+)
+from material_ledger.llm.licence_texts import (
+    FAMILIES,
+    UNKNOWN,
+    Example,
+    Family,
+    labelled_paragraphs,
+)
 
 # Training takes at most one paragraph from each of so many documents as examples of no licence.
 MAX_BACKGROUND_PARAGRAPHS = 2000
-# The share of a template's n-grams that a paragraph must hold.
-MIN_SIMILARITY = 0.7
 
 # A line break after a sentence, or before an empty line. Wrapped notices thus stay in one piece.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\r?\n)|(?=[ \t\r]*\n))"
 _FUNCTION_WORDS = frozenset(
     "a an and are as at be by for from in is it of on or that the this to was with".split()
 )
+# Words that tell of licensing but of no family, which every family's regression may use.
+_COMMON_WORDS = frozenset("dual identifier license licensed spdx terms under version".split())
+_STEPS, _STEP_SIZE, _PENALTY = 200, 0.25, 0.05
 _BUCKETS = 1024
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """The weight of each n-gram for each label, the unknown one first, and the labels' templates.
+    """The calibrated weight of each n-gram for each label, the unknown one first.
 
-    Only n-grams of the families' own wording have weights, so its size never follows the corpus.
+    Only n-grams of composed paragraphs have weights, so its size never follows the corpus.
     """
 
     labels: list[str]
     weights: dict[str, np.ndarray]
     intercepts: np.ndarray
-    templates: dict[str, list[list[str]]]
-    temperature: float = 1.0
+    templates: Templates
 
     @classmethod
     def fit(
@@ -58,113 +71,113 @@ class LicenceModel:
         max_background: int = MAX_BACKGROUND_PARAGRAPHS,
     ) -> LicenceModel:
         """Train on the families' wording against a sample of the corpus, which may be empty."""
-        spark, labels = docs.sparkSession, [UNKNOWN, *families]
-        wordings = [
-            (label, text)
-            for label, family in families.items()
-            for text in (*family.names, *family.notices)
-        ]
-        templates = {label: [] for label in families}
-        for label, grams in _with_grams(spark, wordings).collect():
-            templates[label].append(grams)
-
-        composed = _with_grams(spark, list(labelled_paragraphs(families)))
-        grams = composed.select(F.explode("grams")).distinct().collect()
-        vocabulary = sorted(gram for (gram,) in grams if _telling_words(gram))
-        examples = materialize(
-            composed.union(_background(docs, templates, max_background))
-            .withColumn("target", F.array_position(F.lit(labels), F.col("label")) - 1)
-            .withColumn("held_out", F.expr("pmod(xxhash64(grams), 5) = 0 AND size(grams) > 7"))
-            .repartition(1)
-            .sortWithinPartitions("target", "grams")
-        )
-        vectorise = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features")
-        training = vectorise.transform(examples.where("NOT held_out"))
-        fitted = LogisticRegression(
-            family="multinomial", regParam=1e-4, standardization=False, maxIter=60, tol=1e-4
-        ).fit(training.selectExpr("target AS label", "features"))
-
-        weights = dict(zip(vocabulary, fitted.coefficientMatrix.toArray().T))
-        model = cls(labels, weights, fitted.interceptVector.toArray(), templates)
-        return model._calibrated(examples.where("held_out"))
-
-    def findings(self, docs: DataFrame) -> DataFrame:
-        """One row per paragraph that is not classed as unknown.
-
-        The columns are ``document`` (see ``document_key``), the ``paragraph``'s number from 0,
-        ``family``, ``probability``, the ``similarity`` to its closest template, and ``confirmed``.
-        """
-        telling = ", ".join(map(repr, sorted(_telling_words(" ".join(self.weights)))))
-        paragraphs = docs.select(document_key().alias("document"), "text").select(
-            "document", F.posexplode(_paragraph_words("text")).alias("paragraph", "words")
-        )
-        # Without such a word a paragraph has no feature at all.
-        described = paragraphs.where(f"exists(words, word -> word IN ({telling}))")
-        scored = _once(_once(described, "grams", _grams("words")), "logits", self._logits("grams"))
-        best = _once(scored, "top", F.array_max("logits")).where("top > logits[0]")
-
-        family = F.get(F.lit(self.labels), F.expr("int(array_position(logits, top)) - 1"))
-        templates = _constant(self.templates, "map<string, array<array<string>>>")[family]
-        odds = F.expr("aggregate(logits, 0D, (total, logit) -> total + exp(logit - top))")
-        return best.select(
-            "document",
-            "paragraph",
-            family.alias("family"),
-            (1 / odds).alias("probability"),
-            _similarity(F.col("grams"), templates).alias("similarity"),
-        ).withColumn("confirmed", F.col("similarity") >= MIN_SIMILARITY)
-
-    def _logits(self, grams: str) -> Column:
+        labels, templates = [UNKNOWN, *families], Templates(families)
+        examples = list(labelled_paragraphs(families))
+        texts = (one.text for one in examples if not one.held_out)
+        seen = Counter(gram for text in texts for gram in plain_grams(text))
+        recurring = sorted(gram for gram in seen if seen[gram] > 1 and _telling_words(gram))
+        usable = np.array([_usable(family, recurring) for family in families.values()])
+        # An unknown licence shows in the words of licensing without those of a family.
+        by_any = usable.any(axis=0)
+        vocabulary = list(compress(recurring, by_any))
+        usable = np.vstack([by_any, usable])[:, by_any]
+
+        background = _background(docs, templates, vocabulary, max_background)
+        features = _indicators([plain_grams(one.text) for one in examples] + background, vocabulary)
+        examples += [Example("", (), at % 5 == 0) for at in range(len(background))]
+        targets = _indicators([one.labels for one in examples], labels)
+        held_out = np.array([one.held_out for one in examples])
+
+        weights, intercepts = _regressions(features[~held_out], targets[~held_out], usable)
+        slopes, offsets = _calibration(features[held_out] @ weights + intercepts, targets[held_out])
+        scaled = zip(vocabulary, (weights * slopes).round(3))
+        return cls(labels, dict(scaled), intercepts * slopes + offsets, templates)
+
+    def logits(self, grams: Column | str) -> Column:
+        """The log odds of every label, for a paragraph's distinct n-grams."""
         # Spark searches a map from end to end, so the weights are kept in many small ones.
         buckets = [{} for _ in range(_BUCKETS)]
         for gram, weights in self.weights.items():
-            scaled = (weights / self.temperature).round(3).tolist()
-            buckets[crc32(gram.encode()) % _BUCKETS][gram] = scaled
-        table = _constant(buckets, "array<map<string, array<double>>>")
+            buckets[crc32(gram.encode()) % _BUCKETS][gram] = weights.tolist()
+        table = constant(buckets, "array<map<string, array<double>>>")
 
         def weights_of(gram: Column) -> Column:
             return F.get(table, (F.crc32(gram.cast("binary")) % _BUCKETS).cast("int"))[gram]
 
         return F.aggregate(
             F.array_compact(F.transform(grams, weights_of)),
-            F.lit((self.intercepts / self.temperature).tolist()),
+            F.lit(self.intercepts.tolist()),
             lambda sums, weights: F.zip_with(sums, weights, lambda one, other: one + other),
         )
 
-    def _calibrated(self, held_out: DataFrame) -> LicenceModel:
-        """Choose the temperature and the unknown label's offset with the least held-out loss."""
-        scored = held_out.select("target", self._logits("grams").alias("logits")).collect()
-        targets, logits = map(np.array, zip(*scored))
-        unknown = np.eye(len(self.labels))[0]
-        # As in Platt's method, smoothed targets keep a faultless sample from proving certainty.
-        doubt = 1 / (np.bincount(targets)[targets, None] + 2)
-        wanted = np.eye(len(self.labels))[targets] * (1 - doubt) + doubt / len(self.labels)
-
-        def loss(setting: tuple[float, float]) -> float:
-            temperature, offset = setting
-            scaled = (logits + offset * unknown) / temperature
-            return float(np.sum(wanted * (np.logaddexp.reduce(scaled, axis=1)[:, None] - scaled)))
+    def findings(self, docs: DataFrame) -> DataFrame:
+        """One row per paragraph and label that is more likely than not.
 
-        settings = product(np.geomspace(0.4, 4, 21), np.linspace(-3, 3, 25))
-        temperature, offset = min(settings, key=loss)
-        return replace(self, temperature=temperature, intercepts=self.intercepts + offset * unknown)
+        The columns are ``document`` (see ``document_key``), the ``paragraph``'s number from 0,
+        ``family`` and ``probability``; then the kind of ``template`` that fits, its ``similarity``
+        and ``weight``, and whether the prediction is thereby ``confirmed``.
+        """
+        telling = ", ".join(map(repr, sorted(_telling_words(" ".join(self.weights)))))
+        wordings = F.split(or_empty("text"), _PARAGRAPH_END)
+        split = F.posexplode(wordings).alias("paragraph", "wording")
+        paragraphs = docs.select(document_key().alias("document"), "text").select("document", split)
+        worded = _once(paragraphs, "words", words_of(F.col("wording")))
+        # Without such a word a paragraph has no feature at all.
+        described = worded.where(f"exists(words, word -> word IN ({telling}))")
+        scored = _once(described, "logits", self.logits(grams_of("words")))
+        likely = scored.where("array_max(logits) > 0")
+
+        affirmed = _with_line_and_grams(likely, affirmed_words(F.col("wording")))
+        labelled = F.arrays_zip(F.lit(self.labels).alias("family"), F.col("logits").alias("logit"))
+        predicted = affirmed.select("*", F.inline(labelled)).where("logit > 0")
+        fit = self.templates.best_fit(F.col("family"), F.col("line"), F.col("grams"))
+        return _once(predicted, "fit", fit).selectExpr(
+            "document",
+            "paragraph",
+            "family",
+            "1 / (1 + exp(-logit)) AS probability",
+            "fit.*",
+            "fit.template IS NOT NULL AS confirmed",
+        )
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFrame:
-    """One row per input row: ``doc_id``, all its confirmed ``families``, and the likeliest of them.
+    """One row per input row: ``doc_id``, the ``families`` that it states, and the main one of them.
 
-    That ``family`` comes with its ``probability`` and ``similarity``; of equal ones the first in
-    the text is taken. Without any it is ``unknown``, as for null and empty texts. ``n_unconfirmed``
-    counts the paragraphs that resemble a notice but fit no template, which deserve a look. Ids may
-    be null or repeated, and other columns are ignored. By default a model is fitted first.
+    That ``family`` has the most evidence over all paragraphs, a title counting most; of equal ones
+    the first in the text is taken. It comes with its highest ``probability`` and ``similarity``.
+    What a licence's own text says about other families is not held against the document. Without
+    any family it is ``unknown``, as for null and empty texts. ``other_licence`` is the probability
+    of the clearest statement of a licence outside the families, if there is one. ``n_unconfirmed``
+    counts the predictions that fit no template, which deserve a look.
+
+    Texts of any length are read whole, ids may be null or repeated, other columns are ignored, and
+    an empty table gives no rows. By default a model is fitted first.
     """
-    findings = (model or LicenceModel.fit(docs)).findings(docs).distinct()
-    confirmed = F.col("confirmed")
-    ranked = F.struct(-F.col("probability"), "paragraph", "family", "probability", "similarity")
-    summaries = findings.groupBy("document").agg(
-        F.min(F.when(confirmed, ranked)).alias("best"),
-        F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
-        F.count_if(~confirmed).alias("n_unconfirmed"),
+    model = model or LicenceModel.fit(docs)
+    confirmed, is_known = F.col("confirmed"), F.col("family") != UNKNOWN
+    pooled = (
+        model.findings(docs)
+        .distinct()
+        .groupBy("document", "family")
+        .agg(
+            F.sum(F.when(confirmed, F.expr("weight * probability"))).alias("evidence"),
+            F.min(F.when(confirmed, F.col("paragraph"))).alias("first"),
+            F.max(F.when(confirmed, F.col("probability"))).alias("probability"),
+            F.max(F.when(confirmed, F.col("similarity"))).alias("similarity"),
+            F.expr("min(if(template = 'title', paragraph, NULL)) AS title"),
+            F.expr("bool_and(template = 'grant') AS only_grants"),
+            F.count_if(~confirmed & is_known).alias("n_unconfirmed"),
+        )
+        .withColumn("is_cited", _is_cross_reference(model.templates.families))
+    )
+    counts = is_known & F.isnotnull("evidence") & ~F.col("is_cited").eqNullSafe(True)
+    ranked = F.struct(-F.round("evidence"), "first", "family", "probability", "similarity")
+    summaries = pooled.groupBy("document").agg(
+        F.min(F.when(counts, ranked)).alias("best"),
+        F.sort_array(F.collect_list(F.when(counts, F.col("family")))).alias("families"),
+        F.max(F.when(~is_known, F.col("probability"))).alias("other_licence"),
+        F.sum("n_unconfirmed").alias("n_unconfirmed"),
     )
     keys = docs.select(document_key().alias("document"))
     return keys.join(summaries, "document", "left").select(
@@ -173,57 +186,97 @@ def scan_licences(docs: DataFrame, model: LicenceModel | None = None) -> DataFra
         "best.probability",
         "best.similarity",
         F.coalesce("families", F.array()).alias("families"),
+        "other_licence",
         F.zeroifnull("n_unconfirmed").alias("n_unconfirmed"),
     )
 
 
-def _words(text: Column) -> Column:
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return F.array_remove(F.split(spelled, r"[^\p{L}\p{N}]+"), "")
-
+def _is_cross_reference(families: Mapping[str, Family]) -> Column:
+    """Whether a family is granted only after the title of a licence whose text may cite it."""
+    cites = {label: family.cites for label, family in families.items()} | {UNKNOWN: list(families)}
+    cited = constant(cites, "map<string, array<string>>")[F.col("family")].alias("cited")
+    texts = F.collect_list(F.struct("title", cited)).over(Window.partitionBy("document"))
 
-def _paragraph_words(text: str) -> Column:
-    return F.transform(F.split(or_empty(text), _PARAGRAPH_END), _words)
+    def cites_it(text: Column) -> Column:
+        return (text["title"] < F.col("first")) & F.array_contains(text["cited"], F.col("family"))
 
-
-def _grams(words: str) -> Column:
-    following = f"slice({words}, 2, size({words}))"
-    bigrams = F.expr(f"zip_with({words}, {following}, (one, other) -> concat(one, ' ', other))")
-    return F.array_union(words, F.array_compact(bigrams))
+    return F.col("only_grants") & F.exists(texts, cites_it)
 
 
 def _telling_words(gram: str) -> set[str]:
     return set(gram.split()) - _FUNCTION_WORDS
 
 
-def _similarity(grams: Column, templates: Column) -> Column:
-    def held(template: Column) -> Column:
-        return F.size(F.array_intersect(grams, template)) / F.size(template)
+def _usable(family: Family, vocabulary: Sequence[str]) -> list[bool]:
+    """A family uses n-grams with a word of its own, so other names cannot count against it."""
+    names, notices = (plain_line(" ".join(texts)) for texts in (family.names, family.notices))
+    own = {*names.split(), *_telling_words(notices)} - _COMMON_WORDS
+    return [
+        _telling_words(gram) <= _COMMON_WORDS or not own.isdisjoint(gram.split())
+        for gram in vocabulary
+    ]
+
+
+def _indicators(rows: Sequence[Sequence[str]], columns: Sequence[str]) -> np.ndarray:
+    places = {name: place for place, name in enumerate(columns)}
+    matrix = np.zeros((len(rows), len(columns)), np.float32)
+    for indicators, row in zip(matrix, rows):
+        indicators[[places[name] for name in row if name in places]] = 1
+    return matrix
+
+
+def _regressions(
+    features: np.ndarray, targets: np.ndarray, usable: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and intercepts of one ridge logistic regression per target, fitted by Adam."""
+    features = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
+    usable = np.pad(usable.T, ((0, 1), (0, 0)), constant_values=True)
+    weights, drift, spread = np.zeros((3, *usable.shape), np.float32)
+    weights[-1] = -5
+    for step in range(1, _STEPS + 1):
+        gradient = features.T @ ((1 + np.tanh(features @ weights / 2)) / 2 - targets)
+        gradient[:-1] += _PENALTY * weights[:-1]
+        drift += 0.1 * (gradient - drift)
+        spread += 0.05 * (gradient**2 - spread)
+        size = _STEP_SIZE * (1 - step / _STEPS)
+        weights -= size * usable * drift / (np.sqrt(spread) + 1e-3)
+    return weights[:-1].astype(float), weights[-1].astype(float)
+
+
+def _calibration(logits: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Platt's slope and offset per label: one pair for the unknown one, one for all families."""
+
+    def fit(logits: np.ndarray, is_true: np.ndarray) -> tuple[float, float]:
+        # Smoothed targets keep a faultless sample from proving certainty.
+        wanted = np.where(is_true, 1 - 1 / (is_true.sum() + 2), 1 / ((~is_true).sum() + 2))
+
+        def loss(setting: tuple[float, float]) -> float:
+            scaled = logits * setting[0] + setting[1]
+            return float(np.sum(np.logaddexp(0, scaled) - wanted * scaled))
+
+        return min(product(np.geomspace(0.25, 2, 13), np.linspace(-3, 3, 25)), key=loss)
 
-    return F.array_max(F.transform(templates, held))
+    unknown, known = fit(logits[:, 0], targets[:, 0] > 0), fit(logits[:, 1:], targets[:, 1:] > 0)
+    return np.array([unknown, *[known] * (logits.shape[1] - 1)]).T
 
 
-def _background(docs: DataFrame, templates: Mapping[str, list], limit: int) -> DataFrame:
-    """Pseudorandom paragraphs of the corpus that fit no template."""
+def _background(
+    docs: DataFrame, templates: Templates, vocabulary: list[str], limit: int
+) -> list[list[str]]:
+    """The known n-grams of pseudorandom paragraphs of the corpus that can fit no template."""
     lots = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(2**30)).alias("lot"), "text")
     drawn = lots.where(F.col("lot") < 2**30 * limit / max(docs.count(), 1))
     paragraphs = _once(drawn, "paragraphs", F.split(or_empty("text"), _PARAGRAPH_END))
-    chosen = _once(paragraphs, "words", _words(F.expr("paragraphs[int(lot % size(paragraphs))]")))
-    sample = _once(chosen, "grams", _grams("words")).orderBy("lot", "grams").limit(limit)
-    every_template = _constant(sum(templates.values(), []), "array<array<string>>")
-    plain = sample.where(_similarity(F.col("grams"), every_template) < MIN_SIMILARITY)
-    return plain.select(F.lit(UNKNOWN).alias("label"), "grams")
-
-
-def _with_grams(spark: SparkSession, labelled: list[tuple[str, str]]) -> DataFrame:
-    pairs = F.explode(_constant(labelled, "array<array<string>>")).alias("pair")
-    worded = _once(spark.range(0, 1, 1, 1).select(pairs), "words", _words(F.col("pair")[1]))
-    return worded.select(F.col("pair")[0].alias("label"), _grams("words").alias("grams"))
+    words = words_of(F.expr("paragraphs[int(lot % size(paragraphs))]"))
+    chosen = _with_line_and_grams(paragraphs, words)
+    plain = chosen.where(~templates.may_fit(F.col("line"), F.col("grams")))
+    known = F.array_intersect("grams", constant(vocabulary, "array<string>")).alias("known")
+    return [row.known for row in plain.select("lot", known).orderBy("lot", "known").take(limit)]
 
 
-def _constant(value: object, schema: str) -> Column:
-    """A nested literal, which Spark parses once while planning."""
-    return F.from_json(F.lit(json.dumps(value)), schema)
+def _with_line_and_grams(rows: DataFrame, words: Column) -> DataFrame:
+    line = F.expr("concat(array_join(words, ' '), ' ')")
+    return _once(_once(_once(rows, "words", words), "line", line), "grams", grams_of("words"))
 
 
 def _once(rows: DataFrame, name: str, value: Column) -> DataFrame:

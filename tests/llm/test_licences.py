@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from material_ledger.llm.licence_templates import grams_of, plain_grams, words_of
 from material_ledger.llm.licences import LicenceModel, scan_licences
 from tests.llm.builders import documents, prose
 
@@ -27,12 +30,35 @@ CASES = [
     ("© 2031 Example Press. All rights reserved.", ["proprietary"]),
     ("Released under the MIT License.\nAlso under the Mozilla Public License.", ["MIT", "MPL"]),
     (f"{prose(1, 50_000)} released under the MIT License", ["MIT"]),
+    ("MIT OR GPL-3.0", ["GPL", "MIT"]),
+    ("SPDX-License-Identifier: (Apache-2.0 OR MIT) AND BSD-2-Clause", ["Apache", "BSD", "MIT"]),
+    ("Dual licensed under the MIT and GPL licenses.", ["GPL", "MIT"]),
+    ("Use it under either the GNU GPL or the GNU LGPL, at your option.", ["GPL", "LGPL"]),
+    ("This isn't licensed under the GPL, but under the MIT License.", ["MIT"]),
+    ("No warranty is provided or not. Licensed under the EPL 2.0.", ["EPL"]),
+    ("This project is not licensed under the GPL.", []),
+    ("In the EPL 2 0 was the most common score this season.", []),
+    ("They wrote an essay on the history of the GNU General Public License.", []),
+    ("They studied under MIT professors.", []),
     ("My fishing license expired while I studied at MIT.", []),
     ("Licensed under the Lighthouse Community License.", []),
     ("The general public has rights, and all tables are reserved.", []),
     ("", []),
     (None, []),
 ]
+# Full texts, as many Linux systems keep them.
+LICENCE_FOLDER = Path("/usr/share/common-licenses")
+FULL_TEXTS = {
+    **dict.fromkeys(["GPL-1", "GPL-2", "GPL-3"], ["GPL"]),
+    **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], ["LGPL"]),
+    **dict.fromkeys(["GFDL-1.2", "GFDL-1.3", "Artistic"], []),
+    "Apache-2.0": ["Apache"],
+    # These two also say "All rights reserved".
+    "BSD": ["BSD", "proprietary"],
+    "MPL-1.1": ["MPL", "proprietary"],
+    "MPL-2.0": ["MPL"],
+    "CC0-1.0": ["public-domain"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +79,38 @@ def test_families_are_named_and_other_text_is_unknown(spark, model):
         assert 0.3 < row.probability <= 1 if row.families else row.probability is None
 
 
+@pytest.mark.skipif(not LICENCE_FOLDER.is_dir(), reason="this system keeps no licence texts")
+def test_full_texts_get_their_own_family_and_not_those_that_they_cite(spark, model):
+    names = [name for name in FULL_TEXTS if (LICENCE_FOLDER / name).exists()]
+    docs = documents(spark, enumerate((LICENCE_FOLDER / name).read_text() for name in names))
+    found = {names[row.doc_id]: row for row in scan_licences(docs, model).collect()}
+    assert {name: found[name].families for name in names} == {n: FULL_TEXTS[n] for n in names}
+    assert all(row.family == [*row.families, "unknown"][0] for row in found.values())
+
+
+def test_evidence_is_pooled_and_an_unseen_licence_is_noticed(spark, model):
+    texts = [
+        "Icons are licensed under the MIT License.\n\nGNU GENERAL PUBLIC LICENSE\nVersion 3\n\n"
+        "You may link it with a work licensed under the GNU Affero General Public License.",
+        "Logo released under CC0.\nLicensed under the Apache License.\n\nLicense: Apache-2.0",
+        "Licensed under the Lighthouse Community License.",
+    ]
+    found = sorted(scan_licences(documents(spark, enumerate(texts)), model).collect())
+    assert [(row.family, row.families, row.other_licence is None) for row in found] == [
+        ("GPL", ["GPL", "MIT"], True),
+        ("Apache", ["Apache", "public-domain"], True),
+        ("unknown", [], False),
+    ]
+
+
+def test_logits_equal_a_plain_sum_of_weights(spark, model):
+    texts = [text for text, _ in CASES if text]
+    worded = documents(spark, enumerate(texts)).withColumn("words", words_of(F.col("text")))
+    for text, logits in worded.select("text", model.logits(grams_of("words"))).collect():
+        weights = (model.weights.get(gram, 0) for gram in plain_grams(text))
+        assert logits == pytest.approx(sum(weights, model.intercepts))
+
+
 def test_a_prediction_that_fits_no_template_is_not_confirmed(spark, model):
     docs = documents(spark, [(1, "Some Mozilla public code, MPL style.")])
     (finding,) = model.findings(docs).collect()
