@@ -1,119 +1,77 @@
 """Approximate nearest neighbours by cosine: a graph built by NN-descent, and searched greedily.
 
-A neighbour of a neighbour is likely to be a neighbour (Dong et al., "Efficient K-Nearest Neighbor
-Graph Construction for Generic Similarity Measures", 2011). Nodes start with the best fellows of
-some random and random-projection buckets. Each pass then joins every node to its neighbours in
-both directions, and introduces those to each other. A query enters the graph at its own buckets,
-and keeps expanding the nearest nodes found until none is left. The finalists are ranked by their
-exact cosine. A query with more near-ties than its beam holds is compared with every node instead.
-
-Equal vectors are one node. Crowded buckets and the neighbourhoods of hubs are cut into parts.
+Equal vectors are one node, so a flood of copies costs nothing. See ``descent`` for how the graph
+is built and ``graph_search`` for how it is walked.
 """
 
 from __future__ import annotations
 
 import json
-import logging
-import math
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
-from material_ledger.llm.skew import crowded_keys, with_parts
-from material_ledger.llm.vector_kernels import EXACT_SCHEMA, SCORED_SCHEMA
-from material_ledger.operators.lookup import Lookup
+from material_ledger.llm.descent import Descent, descend, neighbourhoods
+from material_ledger.llm.graph_search import ROUNDING, SHORTCUTS, Walk
+from material_ledger.llm.neighbour_lists import node_at
+from material_ledger.operators.ordering import Sliced, group_total, row_number, running_total
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
 
-_log = logging.getLogger(__name__)
-
-# Recall is measured on so many queries.
-RECALL_SAMPLE = 400
-# Buckets hold once to twice this many nodes on average. Larger groups than the maximum are cut.
-BUCKET_SIZE, MAX_GROUP_SIZE = 128, 512
-# Exact cosines are computed between blocks of about so many vectors.
-BLOCK_SIZE = 1000
-
-_MANIFEST, _STORED_TABLES = "graph.json", ("rows", "edges", "points")
-_TABLES, _ENTRY_TABLES = 16, 3
-_OFFERS = 6
+_MANIFEST, _STORED_TABLES = "graph.json", ("rows", "points", "links")
 # The many steps are sized by the graph, not by a partition count that is meant for the corpus.
 _NODES_PER_TASK = 20_000
-_NO_FLOOR = -2.0
-# Well above the error that coding brings into a cosine.
-_CODING_MARGIN = 0.02
-
-
-@dataclass(frozen=True)
-class Descent:
-    """Give each node ``degree`` neighbours; stop once few are new, or after ``max_passes``."""
-
-    degree: int = 20
-    max_passes: int = 4
-    min_new_share: float = 0.02
-    seed: int = 0
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """The indexed ``rows``, and per distinct vector (``owner``) its ``nearest`` other nodes."""
+    """The indexed ``rows``, their distinct vectors as numbered ``points``, and the ``links``."""
 
     rows: DataFrame
-    edges: DataFrame
-    buckets: _Buckets
-    tasks: int
+    points: DataFrame
+    links: DataFrame
+    seed: int
 
     @classmethod
     def build(cls, embeddings: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
-        """Index every row of ``vec_id, embedding`` that can be compared.
+        """Index every row of ``vec_id, embedding`` that has a direction.
 
-        Rows with a null id take no part, nor do vectors that are null, zero, not of the commonest
-        length, or hold null or non-finite components. A repeated row counts once. Other columns
-        are ignored.
+        Rows with a null id take no part, nor do vectors that are null, empty or zero, or hold null
+        or non-finite components. Vectors are compared with those of their own length. A repeated
+        row counts once, other columns are ignored, and an empty table gives an empty graph.
         """
-        rows = materialize(_comparable(embeddings))
-        lengths = rows.selectExpr("node", "size(vector) AS length").distinct().groupBy("length")
-        length, nodes = lengths.count().orderBy(F.desc("count"), "length").first() or (1, 0)
-        rows = rows.where(F.size("vector") == length)
-        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, nodes // _NODES_PER_TASK)
-
-        bits = max((nodes // BUCKET_SIZE).bit_length() - 1, 0)
-        tables, offers = (_TABLES, _OFFERS) if bits else (1, descent.degree)
-        planes = np.random.default_rng(descent.seed).normal(size=(tables, length, bits))
-        points = _points(rows, planes, tasks)
-        buckets = _Buckets.of(planes, points)
-
-        first_offers = _introduced(buckets.groups().coalesce(tasks), offers)
-        edges = _improved(_unstarted(points), first_offers, descent.degree, tasks)
-        for _ in range(descent.max_passes):
-            new = edges.agg(F.sum(F.size("new"))).first()[0] or 0
-            if new <= descent.min_new_share * descent.degree * nodes:
-                break
-            groups = _neighbourhoods(edges, tasks)[0].coalesce(tasks)
-            edges = _improved(edges, _introduced(groups, _OFFERS), descent.degree, tasks)
-        return cls(rows, edges, buckets, tasks)
+        rows = _comparable(embeddings)
+        points = numbered_points(rows, descent.seed)
+        tasks = _tasks(points)
+        *_, last = descend(points, descent, tasks)
+        around = points.join(neighbourhoods(last.edges, descent), "node", "left")
+        links = f"concat(nvl(concat(fresh, settled), array()), {SHORTCUTS}) AS links"
+        stored = materialize(around.selectExpr("node", links).coalesce(tasks))
+        return cls(rows, points, stored, descent.seed)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NeighbourGraph:
         """The graph that was saved in this folder."""
         manifest = json.loads(Folder(spark, folder).read_text(_MANIFEST))
-        rows, edges, points = (spark.read.parquet(f"{folder}/{name}") for name in _STORED_TABLES)
-        buckets = _Buckets.of(np.array(manifest["planes"]), points)
-        return cls(rows, edges, buckets, manifest["tasks"])
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _STORED_TABLES), **manifest)
 
     def save(self, target: str) -> None:
         """Write the graph to a new folder. One that was written only in part cannot be loaded."""
-        for name, table in zip(_STORED_TABLES, (self.rows, self.edges, self.buckets.points)):
-            table.write.parquet(f"{target}/{name}")
-        manifest = {"planes": self.buckets.planes.tolist(), "tasks": self.tasks}
-        Folder(self.rows.sparkSession, target).publish_text(_MANIFEST, json.dumps(manifest))
+        for name in _STORED_TABLES:
+            getattr(self, name).write.parquet(f"{target}/{name}")
+        manifest = json.dumps({"seed": self.seed})
+        Folder(self.rows.sparkSession, target).publish_text(_MANIFEST, manifest)
 
     def search(
-        self, queries: DataFrame, k: int = 5, beam: int = 160, min_recall: float = 0.92
+        self,
+        queries: DataFrame,
+        k: int = 5,
+        beam: int = 64,
+        min_recall: float = 0.93,
+        max_beam: int = 8192,
     ) -> DataFrame:
         """Each query's ``k`` nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -121,227 +79,90 @@ class NeighbourGraph:
         never find their own id. The score is the exact cosine, and ties go to the smaller id.
 
         Larger and noisier data need a wider ``beam``. It is doubled until a sample of the queries
-        reaches ``min_recall`` against brute force, or that no longer helps, which is logged. Where
-        a whole beam lies within the coding error of its ``k``-th entry, codes cannot tell which
-        nodes belong in it, and the query is answered exactly from the original vectors.
+        reaches ``min_recall`` against brute force; beyond ``max_beam``, ``RecallError`` is raised.
         """
-        planes = self.buckets.planes
-        usable = _comparable(queries).where(F.size("vector") == planes.shape[1])
-        asked = materialize(usable.coalesce(self.tasks))
-        beams = self._walk(asked, k, max(beam, k + 1), min_recall)
-        finalists = _finalists(beams.where(~_overflows(k)), k)
-        undecided = beams.where(_overflows(k)).select("owner")
-        if not undecided.isEmpty():
-            finalists = materialize(finalists.union(self._exact_nearest(asked, undecided, k + 1)))
-
+        asked = _comparable(queries)
+        placed = self._placed(asked)
+        tasks = max(_tasks(self.points), _tasks(placed))
+        with Walk.over(self.points, self.links, tasks) as walk:
+            beams = walk.beams(placed, k, max(beam, k + 1), max_beam, min_recall)
+
+        bar = f"nvl(get(similarities, {k}) - {ROUNDING}, {kernels.NO_FLOOR})"
+        finalists = beams.join(placed.select("node", "key"), "node").selectExpr(
+            "key AS query_key",
+            f"explode(filter(nearest, (entry, at) -> similarities[at] >= {bar})) AS node",
+        )
         # Of the rows with one vector, only the smallest ids can be among the nearest.
-        place = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-        candidates = self.rows.withColumn("place", place).where(F.col("place") <= k + 1)
-        pairs = asked.selectExpr("node AS owner", "vec_id AS query_id", "vector AS query").join(
-            finalists, "owner"
+        turn = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
+        holders = self.rows.withColumn("turn", turn).where(F.col("turn") <= k + 1)
+        found = materialize(
+            holders.join(self.points.select("key", "node"), "key")
+            .coalesce(tasks)
+            .join(finalists.coalesce(tasks), "node")
+            .select("query_key", "vec_id", "vector")
+            .coalesce(tasks)
         )
-        return _ranked(pairs.join(materialize(candidates.coalesce(self.tasks)), "node"), k)
-
-    def _walk(self, asked: DataFrame, k: int, width: int, min_recall: float) -> DataFrame:
-        """Expand the new nodes of every query's beam, until no beam changes."""
-        points = _points(asked, self.buckets.planes, self.tasks)
-        neighbourhoods, crowded = _neighbourhoods(self.edges, self.tasks)
-        groups = neighbourhoods.union(self.buckets.groups(_ENTRY_TABLES)).drop("floors", "fresh")
-        # Kept in place for all steps, so that only the queries travel. Spark rebuilds lost parts.
-        groups = groups.repartition("group").sortWithinPartitions("group").persist()
-
-        def visits_to(nodes: str, beams: DataFrame) -> DataFrame:
-            frontier = beams.select("owner", "code", "floor", F.explode(nodes).alias("hub"))
-            return with_parts(frontier, crowded, "owner").withColumn("group", _group())
-
-        try:
-            groups.count()
-            beams, recall = _unstarted(points), -math.inf
-            visits = self.buckets.members(points, _ENTRY_TABLES).withColumnRenamed("node", "owner")
-            while True:
-                while not visits.isEmpty():
-                    met = visits.select("group", "owner", "code", "floor").join(groups, "group")
-                    offers = met.coalesce(self.tasks).mapInArrow(kernels.visit, SCORED_SCHEMA)
-                    beams = _improved(beams, offers, width, self.tasks)
-                    visits = visits_to("new", beams)
-                before, recall = recall, self._sampled_recall(asked, beams, k)
-                level = logging.INFO if recall > before else logging.WARNING
-                _log.log(level, "a beam of %d reaches a recall of %.3f", width, recall)
-                if not before < recall < min_recall:
-                    return beams
-                width *= 2
-                visits = visits_to("nearest.node", beams.withColumn("floor", F.lit(_NO_FLOOR)))
-        finally:
-            groups.unpersist()
-
-    def _sampled_recall(self, asked: DataFrame, beams: DataFrame, k: int) -> float:
-        """The share of their true neighbours that some beams have found, their own node aside."""
-        sample = materialize(beams.where(~_overflows(k)).orderBy("owner").limit(RECALL_SAMPLE))
-        if not (size := sample.count()):
-            return 1.0
-        exact = self._exact_nearest(asked, sample.select("owner"), k + 1)
-        missed = set(exact.collect()) - set(_finalists(sample, k).collect())
-        return 1 - len(missed) / (k * size)
-
-    def _exact_nearest(self, asked: DataFrame, owners: DataFrame, count: int) -> DataFrame:
-        """Each ``owner`` with its nearest ``node``s, by the cosine of the original vectors."""
-        queries = asked.join(owners.selectExpr("owner AS node"), "node", "semi")
-        queries = _blocks(queries, owners.count(), self.tasks).toDF("queries")
-        members = _blocks(self.rows, self.buckets.points.count(), self.tasks).toDF("members")
-        scored = members.crossJoin(queries).mapInArrow(partial(kernels.scan, count), EXACT_SCHEMA)
-        best_first = Window.partitionBy("owner").orderBy(F.desc("similarity"), "vec_id")
-        ranked = scored.withColumn("place", F.row_number().over(best_first))
-        return ranked.where(F.col("place") <= count).select("owner", "node").coalesce(self.tasks)
-
-
-@dataclass(frozen=True)
-class _Buckets:
-    """Tables deal nodes by random planes; the first deals by lot, so has no empty bucket."""
-
-    planes: np.ndarray
-    crowded: Lookup
-    points: DataFrame
-
-    @classmethod
-    def of(cls, planes: np.ndarray, points: DataFrame) -> _Buckets:
-        crowded = crowded_keys(_bucketed(points, planes.shape[2]), "hub", MAX_GROUP_SIZE)
-        return cls(planes, crowded, points)
+        askers = asked.selectExpr("key AS query_key", "vec_id AS query_id", "vector AS query")
+        return _ranked(askers.join(found, "query_key").coalesce(tasks), k)
+
+    def _placed(self, asked: DataFrame) -> DataFrame:
+        """Each distinct query with a ``node`` number of its own, and its ``place`` in the graph."""
+        queries = _in_cells(asked, self.seed).withColumn("is_query", F.lit(1))
+        points = self.points.select("length", "cell", "key", F.lit(0).alias("is_query"))
+        both = queries.unionByName(points, allowMissingColumns=True)
+        ordered = Sliced.of(both, ["cell", "key", "is_query"], ["length"]).measure(
+            number=running_total("is_query"),
+            passed=running_total(1 - F.col("is_query")),
+            nodes=group_total(1 - F.col("is_query")),
+        )
+        placed = ordered.rows().where("is_query = 1 AND nodes > 0")
+        node = f"shiftleft(bigint(length), {kernels.PLACE_BITS}) + number AS node"
+        columns = node, "key", "vector", "length", "nodes", "passed - 1 AS place"
+        return materialize(placed.selectExpr(*columns).coalesce(_tasks(self.points)))
 
-    def members(self, points: DataFrame, tables: int = _TABLES) -> DataFrame:
-        placed = _bucketed(points, self.planes.shape[2]).where(F.col("table") < tables)
-        grouped = with_parts(placed, self.crowded, "node").select(_group(), "node", "code")
-        return grouped.selectExpr("*", f"float({_NO_FLOOR}) AS floor", "true AS fresh")
 
-    def groups(self, tables: int = _TABLES) -> DataFrame:
-        return _gathered(self.members(self.points, tables))
+def numbered_points(rows: DataFrame, seed: int) -> DataFrame:
+    """Each distinct ``key`` and ``vector`` with its ``place`` among the ``nodes`` of its length."""
+    ordered = Sliced.of(_in_cells(rows, seed), ["cell", "key"], ["length"]).measure(
+        number=row_number(), nodes=group_total(F.lit(1))
+    )
+    points = ordered.rows().withColumn("place", F.col("number") - 1).drop("number")
+    return materialize(points.withColumn("node", F.expr(node_at("place"))).coalesce(_tasks(rows)))
 
 
 def _comparable(embeddings: DataFrame) -> DataFrame:
-    return (
-        embeddings.selectExpr("bigint(vec_id)", "cast(embedding AS array<double>) AS vector")
+    is_single = dict(embeddings.dtypes)["embedding"] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    return materialize(
+        embeddings.select(F.col("vec_id").cast("long"), vector.alias("vector"))
         .where("vec_id IS NOT NULL AND exists(vector, x -> x != 0)")
         .where("forall(vector, x -> abs(x) < double('inf'))")
         .distinct()
-        .withColumn("node", F.xxhash64("vector"))
+        .withColumn("key", F.xxhash64("vector"))
+        .coalesce(_tasks(embeddings))
     )
 
 
-def _points(rows: DataFrame, planes: np.ndarray, tasks: int) -> DataFrame:
-    distinct = rows.select("node", "vector").distinct().coalesce(tasks)
-    schema = "node long, code binary, sides array<long>"
-    return materialize(distinct.mapInArrow(partial(kernels.encode, planes), schema))
-
-
-def _bucketed(points: DataFrame, bits: int) -> DataFrame:
-    return points.select("node", "code", F.posexplode("sides").alias("table", "side")).selectExpr(
-        "*", f"xxhash64(table, if(table = 0, pmod(node, {2**bits}), side)) AS hub"
-    )
-
-
-def _group() -> Column:
-    return F.xxhash64("hub", "part").alias("group")
-
-
-def _unstarted(points: DataFrame) -> DataFrame:
-    nothing = "cast(array() AS array<struct<similarity float, tie int, node long>>) AS nearest"
-    return points.selectExpr("node AS owner", "code", nothing)
-
-
-def _improved(lists: DataFrame, offers: DataFrame, size: int, tasks: int) -> DataFrame:
-    """Merge offers into each owner's ``nearest``; note what is ``new``, and the ``floor``."""
-    held = lists.select("owner", F.inline("nearest")).drop("tie")
-    # Ties are broken differently for each owner, or all would point to the same few nodes.
-    entry = F.struct("similarity", F.hash("owner", "node").alias("tie"), "node")
-    best = F.slice(F.sort_array(F.collect_list(entry), asc=False), 1, size).alias("best")
-    merged = held.unionByName(offers).repartition("owner").distinct().groupBy("owner").agg(best)
-    return materialize(
-        lists.join(merged, "owner", "left")
-        .withColumn("best", F.coalesce("best", "nearest"))
-        .selectExpr(
-            "owner",
-            "code",
-            "array_except(best.node, nearest.node) AS new",
-            f"float(nvl(get(best, {size - 1}).similarity, {_NO_FLOOR})) AS floor",
-            "best AS nearest",
-        )
-        .coalesce(tasks)
-    )
-
-
-def _bar(k: int) -> Column:
-    """The least coded similarity at which a node may be among a beam's nearest."""
-    return F.expr(f"nvl(get(nearest, {k}).similarity, {_NO_FLOOR}) - {_CODING_MARGIN}")
-
-
-def _overflows(k: int) -> Column:
-    """Whether nodes that found no room in a beam may reach its bar."""
-    return F.expr(f"nvl(try_element_at(nearest, -1).similarity, {_NO_FLOOR})") >= _bar(k)
-
-
-def _finalists(beams: DataFrame, k: int) -> DataFrame:
-    entries = beams.select("owner", _bar(k).alias("bar"), F.inline("nearest"))
-    return entries.where("similarity >= bar").select("owner", "node")
-
-
-def _blocks(rows: DataFrame, nodes: int, tasks: int) -> DataFrame:
-    """Lists that hold each of the rows' ``nodes`` once, with its vector and smallest id."""
-    blocks = max(math.ceil(nodes / BLOCK_SIZE), 1)
-    distinct = rows.groupBy("node", "vector").agg(F.min("vec_id").alias("vec_id")).coalesce(tasks)
-    listed = F.collect_list(F.struct("node", "vec_id", "vector")).alias("listed")
-    grouped = distinct.groupBy(F.pmod("node", F.lit(blocks))).agg(listed)
-    return grouped.select("listed").coalesce(min(blocks, tasks))
-
-
-def _neighbourhoods(edges: DataFrame, tasks: int) -> tuple[DataFrame, Lookup]:
-    """Around each node, those that it points to and those that point to it; and the hubs."""
-    links = edges.select("owner", "code", "floor", "new", F.explode("nearest.node").alias("hub"))
-    crowded = crowded_keys(links, "hub", MAX_GROUP_SIZE)
-    links = with_parts(links, crowded, "owner").selectExpr("*", "array_contains(new, hub) AS fresh")
-
-    def in_every_part(rows: DataFrame, spread_by: str) -> DataFrame:
-        parts = F.expr("explode(sequence(0, nvl(parts, 1) - 1))")
-        return crowded.onto(rows, spread_by).withColumn("part", parts).drop("parts")
-
-    targets = in_every_part(edges.selectExpr("owner AS hub", "code", "floor"), "hub")
-    joined = links.select("owner", "hub", "part", "fresh").join(targets, ["hub", "part"])
-    outgoing = joined.selectExpr("hub AS node", "owner AS hub", "code", "floor", "fresh")
-    member = _group(), "node", "code", "floor", "fresh"
-    incoming = links.withColumnRenamed("owner", "node").select(*member)
-    outgoing = in_every_part(outgoing, "node").select(*member).coalesce(tasks)
-    return _gathered(incoming.union(outgoing)), crowded
-
-
-def _gathered(members: DataFrame) -> DataFrame:
-    """One row per ``group``, with its members' ``nodes``, ``floors``, ``fresh`` and ``codes``."""
-    listed = F.sort_array(F.collect_list(F.struct("node", "fresh", "floor", "code")), asc=False)
-    once = F.expr("filter(listed, (member, at) -> at = 0 OR member.node != listed[at - 1].node)")
-    return (
-        members.repartition("group")
-        .groupBy("group")
-        .agg(listed.alias("listed"))
-        .withColumn("once", once)
-        .selectExpr(
-            "group",
-            "once.node AS nodes",
-            "once.floor AS floors",
-            "once.fresh AS fresh",
-            "binary(array_join(cast(once.code AS array<string>), '')) AS codes",
-        )
-    )
+def _in_cells(rows: DataFrame, seed: int) -> DataFrame:
+    distinct = rows.select("key", "vector", F.size("vector").alias("length")).distinct()
+    schema = distinct.withColumn("cell", F.lit(None).cast("long")).schema
+    celled = distinct.coalesce(_tasks(rows)).mapInArrow(partial(kernels.with_cells, seed), schema)
+    return materialize(celled)
 
 
-def _introduced(groups: DataFrame, offers: int) -> DataFrame:
-    return groups.mapInArrow(partial(kernels.introduce, offers), SCORED_SCHEMA)
+def _tasks(rows: DataFrame) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // _NODES_PER_TASK)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     def dot(one: str, other: str) -> Column:
-        products = F.zip_with(one, other, lambda x, y: x * y)
+        products = F.zip_with(one, other, lambda x, y: x.cast("double") * y)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
     lengths = F.sqrt(dot("query", "query")) * F.sqrt(dot("vector", "vector"))
     cosine = F.try_divide(dot("query", "vector"), lengths)
-    others = pairs.where("vec_id != query_id")
-    scored = others.groupBy("query_id", "vec_id").agg(F.max(cosine).alias("score"))
+    others = pairs.where("vec_id != query_id").select("query_id", "vec_id", cosine.alias("score"))
+    by_query = others.repartition("query_id").groupBy("query_id", "vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    scored = by_query.agg(F.max("score").alias("score"))
     return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")

@@ -1,109 +1,144 @@
 """The arithmetic inside the tasks of the neighbour search.
 
-While the graph is built and walked, a vector is a code of one signed byte per component. Products
-of codes are whole numbers, so a pair gets the very same similarity wherever it is computed.
+Vectors travel as they were given, and every cosine is computed in double precision, so the graph
+and its search tell apart whatever the vectors themselves do. A table that is passed here holds
+vectors of one length, unless it says otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-SCORED_SCHEMA = "owner long, node long, similarity float"
-EXACT_SCHEMA = "owner long, node long, vec_id long, similarity double"
+from material_ledger.llm.ragged import flattened, lists_of, places_in_runs, run_starts
 
-_ROWS_PER_BATCH = 1000
+# A node's number holds its place in so many bits, and above them the length of its vector.
+PLACE_BITS = 40
+# Below every cosine.
+NO_FLOOR = -2.0
+OFFER_SCHEMA = "node long, offered array<long>, similarities array<double>"
 
+_CELL_BITS = 62
+# So many components are gathered at a time.
+_STEP_COMPONENTS = 2**19
 
-def encode(planes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each ``node``'s code, and per table of random planes the ``sides`` that it lies on."""
-    for batch in filter(len, batches):
-        vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
-        codes = np.rint(vectors / np.abs(vectors).max(axis=1, keepdims=True) * 127)
-        sides = (codes @ planes > 0) @ 2 ** np.arange(planes.shape[2])
-        yield pa.record_batch(
-            {
-                "node": batch["node"],
-                "code": [code.tobytes() for code in codes.astype(np.int8)],
-                "sides": list(sides.T),
-            }
-        )
 
+def with_cells(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a ``cell`` to vectors of any length: the sides of random planes that each lies on."""
+    for length, rows in _by_length(batches):
+        planes = np.random.default_rng(seed).normal(size=(length, _CELL_BITS))
+        cells = (_directions(rows) @ planes > 0) @ 2 ** np.arange(_CELL_BITS)
+        yield rows.append_column("cell", cells)
 
-def introduce(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each member of a group its nearest fellows, if they beat its worst neighbour.
 
-    Two members that are both not ``fresh`` have met before.
+def local_joins(degree: int, neighbourhoods: pa.Table, members: pa.Table) -> pa.Table:
+    """Let each neighbourhood's ``fresh`` nodes meet one another and its ``settled`` ones.
+
+    A node is offered the best ``degree`` of those that it met and that beat its ``floor``.
     """
-    for batch in _small_batches(batches):
-        found = []
-        for *lists, packed in zip(*batch.select(["nodes", "floors", "fresh", "codes"]).columns):
-            nodes, floors, fresh = (one.values.to_numpy(zero_copy_only=False) for one in lists)
-            codes = _codes(packed.as_py(), len(nodes))
-            similarities = _cosines(codes, codes)
-            similarities[(nodes[:, None] == nodes) | ~(fresh[:, None] | fresh)] = -np.inf
-            nearest = np.argsort(-similarities, axis=1)[:, :offers]
-            offered = np.take_along_axis(similarities, nearest, axis=1)
-            better = offered > floors[:, None]
-            owners = np.repeat(nodes, better.sum(axis=1))
-            found.append((owners, nodes[nearest[better]], offered[better]))
-        yield _scored(found)
-
-
-def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Score each query against a group's members, and keep those that would enter its beam."""
-    for batch in _small_batches(batches):
-        found = []
-        queries = zip(batch["owner"].to_numpy(), batch["floor"].to_numpy(), batch["code"])
-        for (query, floor, code), members, codes in zip(queries, batch["nodes"], batch["codes"]):
-            nodes = members.values.to_numpy()
-            (similarities,) = _cosines(_codes(code.as_py(), 1), _codes(codes.as_py(), len(nodes)))
-            better = np.flatnonzero(similarities > floor)
-            found.append((np.full(len(better), query), nodes[better], similarities[better]))
-        yield _scored(found)
-
-
-def scan(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For blocks of ``queries`` and ``members``, each query's nearest by exact cosine, and ties."""
-    for batch in batches:
-        for queries, members in zip(batch["queries"], batch["members"]):
-            queries, members = queries.values, members.values
-            similarities = _directions(queries) @ _directions(members).T
-            last = -min(count, len(members))
-            bars = np.partition(similarities, last, axis=1)[:, [last]]
-            query, member = np.nonzero(similarities >= bars)
-            yield pa.record_batch(
-                {
-                    "owner": queries.field("node").take(query),
-                    "node": members.field("node").take(member),
-                    "vec_id": members.field("vec_id").take(member),
-                    "similarity": similarities[query, member],
-                }
-            )
-
-
-def _directions(block: pa.StructArray) -> np.ndarray:
-    vectors = block.field("vector").flatten().to_numpy().reshape(len(block), -1)
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-
-
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    members = members.sort_by("node")
+    nodes, vectors = members["node"].to_numpy(), _directions(members)
+    floors, found = members["floor"].to_numpy(), []
+    step = max(_STEP_COMPONENTS // (2 * degree * vectors.shape[1]), 1)
+    for part in (neighbourhoods.slice(at, step) for at in range(0, len(neighbourhoods), step)):
+        fresh, settled = _padded(part["fresh"], nodes), _padded(part["settled"], nodes)
+        everyone = np.hstack([fresh, settled])
+        cosines = vectors[fresh] @ vectors[everyone].mT
+        for takers, givers, scores in (
+            (fresh, everyone, cosines),
+            (settled, fresh, cosines[:, :, fresh.shape[1] :].mT),
+        ):
+            bars = np.where(takers < 0, np.inf, floors[takers])[:, :, None]
+            row, taker, giver = np.nonzero((scores > bars) & (givers >= 0)[:, None, :])
+            found.append((takers[row, taker], givers[row, giver], scores[row, taker, giver]))
+    takers, givers, scores = map(np.concatenate, zip(*found))
+    others = takers != givers
+    return _offers(nodes, takers[others], nodes[givers[others]], scores[others], degree)
+
+
+def visit(width: int, errands: pa.Table, block: pa.Table) -> pa.Table:
+    """Offer each query the best ``width`` of its ``candidates`` that beat its ``floor``."""
+    if not len(errands):
+        return _offers(*[np.zeros(0, np.int64)] * 3, np.zeros(0), width)
+    block = block.sort_by("node")
+    candidates, counts = flattened(errands["candidates"])
+    askers = np.repeat(np.arange(len(errands)), counts)
+    places = np.searchsorted(block["node"].to_numpy(), candidates)
+    queries, vectors = _directions(errands), _directions(block)
+    step = max(_STEP_COMPONENTS // vectors.shape[1], 1)
+    parts = (np.s_[at : at + step] for at in range(0, len(places), step))
+    scores = np.concatenate([np.vecdot(queries[askers[at]], vectors[places[at]]) for at in parts])
+    better = scores > errands["floor"].to_numpy()[askers]
+    nodes = errands["node"].to_numpy()
+    return _offers(nodes, askers[better], candidates[better], scores[better], width)
+
+
+def accept(size: int, lists: pa.Table, offers: pa.Table) -> pa.Table:
+    """Keep the ``size`` best of what each node holds and is offered; mark new ones ``fresh``."""
+    lists = lists.sort_by("node")
+    columns = []
+    for table, name in ((lists, "nearest"), (offers, "offered")):
+        entries, counts = flattened(table[name])
+        owners = np.searchsorted(lists["node"].to_numpy(), table["node"].to_numpy())
+        columns.append((np.repeat(owners, counts), entries, flattened(table["similarities"])[0]))
+    owners, entries, scores = map(np.concatenate, zip(*columns))
+    best = _best(owners, entries, scores, size)
+    counts = np.bincount(owners[best], minlength=len(lists))
+    return (
+        lists.select(["node", "vector"])
+        .append_column("nearest", lists_of(entries[best], counts))
+        .append_column("similarities", lists_of(scores[best], counts))
+        .append_column("fresh", lists_of(best >= len(columns[0][0]), counts))
+    )
+
+
+def highest_cosines(
+    probes: pa.Table, count: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each probe's ``node``, its ``count`` highest cosines in each batch, for any lengths."""
+    alike = dict(_by_length(probes.combine_chunks().to_batches()))
+    for length, rows in _by_length(batches):
+        if length in alike:
+            cosines = np.sort(_directions(alike[length]) @ _directions(rows).T)[:, -count:]
+            nodes = np.repeat(alike[length]["node"].to_numpy(), cosines.shape[1])
+            yield pa.record_batch({"node": nodes, "similarity": cosines.ravel()})
+
+
+def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            yield batch.slice(start, _ROWS_PER_BATCH)
+        lengths = batch["vector"].value_lengths().to_numpy()
+        yield from ((length, batch.filter(lengths == length)) for length in np.unique(lengths))
+
+
+def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = flattened(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
+    vectors /= np.abs(vectors).max(axis=1, keepdims=True)
+    return vectors / np.sqrt(np.vecdot(vectors, vectors))[:, None]
 
 
-def _codes(packed: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(packed, np.int8).reshape(count, -1).astype(np.float64)
+def _padded(lists: pa.ChunkedArray, nodes: np.ndarray) -> np.ndarray:
+    """The entries' places among the nodes, as a matrix that is filled up with -1."""
+    entries, counts = flattened(lists)
+    matrix = np.full((len(counts), counts.max()), -1)
+    matrix[np.arange(counts.max()) < counts[:, None]] = np.searchsorted(nodes, entries)
+    return matrix
 
 
-def _cosines(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    squares = np.einsum("ij,ij->i", ones, ones)[:, None] * np.einsum("ij,ij->i", others, others)
-    return (ones @ others.T / np.sqrt(squares)).astype(np.float32)
+def _best(owners: np.ndarray, entries: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
+    """The positions of each owner's best distinct entries; of equals, the one given first."""
+    pairs = owners << PLACE_BITS | entries % 2**PLACE_BITS
+    order = np.argsort(pairs)
+    distinct = np.sort(np.minimum.reduceat(order, run_starts(pairs[order])))
+    ranked = distinct[np.lexsort([-scores[distinct], owners[distinct]])]
+    return ranked[places_in_runs(owners[ranked]) < size]
 
 
-def _scored(found: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch(list(map(np.concatenate, zip(*found))), ["owner", "node", "similarity"])
+def _offers(
+    nodes: np.ndarray, owners: np.ndarray, entries: np.ndarray, scores: np.ndarray, size: int
+) -> pa.Table:
+    best = _best(owners, entries, scores, size)
+    takers, counts = np.unique(owners[best], return_counts=True)
+    lists = lists_of(entries[best], counts), lists_of(scores[best], counts)
+    return pa.table([nodes[takers], *lists], ["node", "offered", "similarities"])

@@ -7,8 +7,10 @@ import math
 import numpy as np
 import pytest
 
-from material_ledger.llm import neighbours
-from material_ledger.llm.neighbours import Descent, NeighbourGraph
+from material_ledger.llm import graph_search, neighbour_lists
+from material_ledger.llm.descent import Descent, descend
+from material_ledger.llm.graph_search import RecallError
+from material_ledger.llm.neighbours import NeighbourGraph, numbered_points
 from tests.compare import assert_rows
 from tests.llm.builders import table, with_clashing_columns
 
@@ -31,9 +33,8 @@ def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
 def test_a_saved_graph_has_high_recall_among_noise_copies_and_a_dense_cloud(
     spark, tmp_path, monkeypatch, caplog
 ):
-    caplog.set_level("INFO", neighbours.__name__)
-    monkeypatch.setattr(neighbours, "BUCKET_SIZE", 8)
-    monkeypatch.setattr(neighbours, "MAX_GROUP_SIZE", 64)
+    caplog.set_level("INFO", graph_search.__name__)
+    monkeypatch.setattr(neighbour_lists, "BLOCK_BITS", 8)
     random = np.random.default_rng(0)
     vectors = random.normal(size=(1530, 24)).astype(np.float32)
     vectors[1:400] = vectors[0] + 0.1 * vectors[1:400]
@@ -41,7 +42,7 @@ def test_a_saved_graph_has_high_recall_among_noise_copies_and_a_dense_cloud(
     rows = list(enumerate(vectors.tolist()))
     indexed, queries = rows[:1500], rows[:1500:25] + rows[1500:]
 
-    graph = NeighbourGraph.build(table(spark, SCHEMA, indexed), Descent(degree=12, max_passes=2))
+    graph = NeighbourGraph.build(table(spark, SCHEMA, indexed), Descent(degree=12))
     graph.save(f"{tmp_path}/graph")
     graph = NeighbourGraph.load(spark, f"{tmp_path}/graph")
     found = graph.search(table(spark, SCHEMA, queries), beam=10, min_recall=0.97).collect()
@@ -54,8 +55,45 @@ def test_a_saved_graph_has_high_recall_among_noise_copies_and_a_dense_cloud(
     assert [row.vec_id for row in sorted(found) if row.query_id == 400] == [401, 402, 403, 404, 405]
 
 
-def test_vectors_that_codes_cannot_tell_apart_get_their_true_neighbours(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "BLOCK_SIZE", 16)
+def test_each_pass_improves_the_graph_and_settled_neighbourhoods_drop_out(spark):
+    vectors = np.random.default_rng(2).normal(size=(2000, 8))
+    rows = table(spark, "key long, vector array<double>", enumerate(vectors.tolist()))
+    points = numbered_points(rows, seed=0)
+    keys = dict(points.select("node", "key").collect())
+    directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    exact = np.argsort(-directions @ directions.T)[:, 1:11]
+
+    recalls, joined = [], []
+    for done in descend(points, Descent(degree=10, min_new_share=0.001), tasks=2):
+        lists = done.edges.select("node", "nearest").collect()
+        hits = [keys[other] in exact[keys[node]] for node, nearest in lists for other in nearest]
+        recalls.append(sum(hits) / exact.size)
+        joined.append(done.neighbourhoods.count())
+    assert recalls[0] < 0.3 and recalls[-1] > 0.98 and recalls == sorted(recalls)
+    assert joined == sorted(joined, reverse=True) and joined[-1] < joined[0] / 4
+
+
+def test_the_walk_alone_finds_neighbours_in_tight_clusters_and_among_near_ties(spark):
+    random = np.random.default_rng(3)
+    spreads = np.repeat([0.3] * 5 + [0.01], 700)[:, None]
+    centres = np.repeat(random.normal(size=(6, 64)), 700, axis=0)
+    vectors = (centres + spreads * random.normal(size=centres.shape)).astype(np.float32)
+    rows = list(enumerate(vectors.tolist()))
+    graph = NeighbourGraph.build(table(spark, SCHEMA, rows))
+    nearest = graph.search(table(spark, SCHEMA, rows[::50]), min_recall=0)
+    found = {row[::2] for row in nearest.collect()}
+    for queries in (rows[:3500:50], rows[3500::50]):
+        assert np.mean([row[::2] in found for row in brute_force(queries, rows, 5)]) >= 0.95
+
+
+def test_a_beam_that_may_not_grow_enough_is_an_error(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(1000, 32)).tolist()))
+    random_graph = NeighbourGraph.build(table(spark, SCHEMA, rows), Descent(2, 2, min_new_share=1))
+    with pytest.raises(RecallError):
+        random_graph.search(table(spark, SCHEMA, rows[:5]), beam=6, max_beam=6)
+
+
+def test_vectors_that_barely_differ_get_their_true_neighbours(spark):
     vectors = np.random.default_rng(1).normal(size=(250, 16)).astype(np.float32)
     vectors[1:200] = vectors[0] + 0.001 * vectors[1:200]
     rows = list(enumerate(vectors.tolist()))
@@ -67,11 +105,12 @@ def test_vectors_that_codes_cannot_tell_apart_get_their_true_neighbours(spark, m
 def test_few_candidates_are_all_returned_and_odd_vectors_take_no_part(spark):
     sound = [(0, [1.0, 0.0]), (3, [0.0, 2.0]), (2, [0.0, -1.0]), (1, [-3.0, 0.0]), (4, [1.0, 0.0])]
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    rows = [*sound, sound[1], (None, [1.0, 1.0]), *enumerate(odd, 10)]
+    longer = [(20, [1.0, 0.0, 0.0, 1.0]), (21, [0.0, 1.0, 0.0, 1.0])]
+    rows = [*sound, *longer, sound[1], (None, [1.0, 1.0]), *enumerate(odd, 10)]
     embeddings = with_clashing_columns(table(spark, SCHEMA, rows))
     found = NeighbourGraph.build(embeddings).search(embeddings)
     assert found.dtypes == table(spark, RESULT, []).dtypes
-    assert_rows(found, brute_force(sound, sound, 5))
+    assert_rows(found, brute_force(sound, sound, 5) + brute_force(longer, longer, 5))
 
 
 def test_no_vectors_give_no_neighbours(spark, tmp_path):
