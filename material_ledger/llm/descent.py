@@ -31,8 +31,8 @@ class Descent:
     others in each pass, so a hub costs no more than any other node.
     """
 
-    degree: int = 20
-    reverse_sample: int = 30
+    degree: int = 32
+    reverse_sample: int = 48
     min_new_share: float = 0.02
     seed: int = 0
 

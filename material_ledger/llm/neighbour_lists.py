@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.vector_kernels import NO_FLOOR, PLACE_BITS
 
-BLOCK_BITS = 12
+BLOCK_BITS = 13
 
 
 def node_at(place: str) -> str:

@@ -21,8 +21,8 @@ NO_FLOOR = -2.0
 OFFER_SCHEMA = "node long, offered array<long>, similarities array<double>"
 
 _CELL_BITS = 62
-# So many components are gathered at a time.
-_STEP_COMPONENTS = 2**19
+# So many components are gathered at a time, and so many pairs before the best are picked.
+_STEP_COMPONENTS, _STEP_PAIRS = 2**19, 2**20
 
 
 def with_cells(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,22 +40,20 @@ def local_joins(degree: int, neighbourhoods: pa.Table, members: pa.Table) -> pa.
     """
     members = members.sort_by("node")
     nodes, vectors = members["node"].to_numpy(), _directions(members)
-    floors, found = members["floor"].to_numpy(), []
+    floors, found, kept = members["floor"].to_numpy().copy(), [], 0
     step = max(_STEP_COMPONENTS // (2 * degree * vectors.shape[1]), 1)
     for part in (neighbourhoods.slice(at, step) for at in range(0, len(neighbourhoods), step)):
         fresh, settled = _padded(part["fresh"], nodes), _padded(part["settled"], nodes)
-        everyone = np.hstack([fresh, settled])
-        cosines = vectors[fresh] @ vectors[everyone].mT
-        for takers, givers, scores in (
-            (fresh, everyone, cosines),
-            (settled, fresh, cosines[:, :, fresh.shape[1] :].mT),
-        ):
-            bars = np.where(takers < 0, np.inf, floors[takers])[:, :, None]
-            row, taker, giver = np.nonzero((scores > bars) & (givers >= 0)[:, None, :])
-            found.append((takers[row, taker], givers[row, giver], scores[row, taker, giver]))
+        found.extend(_meetings(fresh, settled, vectors, floors))
+        # Thinning bounds the memory, and a node with enough offers can ask more of the next.
+        if sum(len(takers) for takers, *_ in found) > 1.5 * kept + _STEP_PAIRS:
+            takers, givers, scores = map(np.concatenate, zip(*found))
+            best = _best(takers, givers, scores, degree)
+            last = best[places_in_runs(takers[best]) == degree - 1]
+            floors[takers[last]] = scores[last]
+            found, kept = [(takers[best], givers[best], scores[best])], len(best)
     takers, givers, scores = map(np.concatenate, zip(*found))
-    others = takers != givers
-    return _offers(nodes, takers[others], nodes[givers[others]], scores[others], degree)
+    return _offers(nodes, takers, nodes[givers], scores, degree)
 
 
 def visit(width: int, errands: pa.Table, block: pa.Table) -> pa.Table:
@@ -121,17 +119,34 @@ def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 def _padded(lists: pa.ChunkedArray, nodes: np.ndarray) -> np.ndarray:
     """The entries' places among the nodes, as a matrix that is filled up with -1."""
     entries, counts = flattened(lists)
-    matrix = np.full((len(counts), counts.max()), -1)
+    matrix = np.full((len(counts), counts.max()), -1, np.int32)
     matrix[np.arange(counts.max()) < counts[:, None]] = np.searchsorted(nodes, entries)
     return matrix
 
 
+def _meetings(
+    fresh: np.ndarray, settled: np.ndarray, vectors: np.ndarray, floors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Takers, givers and cosines, for the pairs within a row that beat the taker's floor."""
+    everyone = np.hstack([fresh, settled])
+    cosines = vectors[fresh] @ vectors[everyone].mT
+    for takers, givers, scores in (
+        (fresh, everyone, cosines),
+        (settled, fresh, cosines[:, :, fresh.shape[1] :].mT),
+    ):
+        takers, givers = takers[:, :, None], givers[:, None, :]
+        bars = np.where(takers < 0, np.inf, floors[takers])
+        better = (scores > bars) & (givers >= 0) & (givers != takers)
+        yield tuple(side[better] for side in np.broadcast_arrays(takers, givers, scores))
+
+
 def _best(owners: np.ndarray, entries: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
-    """The positions of each owner's best distinct entries; of equals, the one given first."""
-    pairs = owners << PLACE_BITS | entries % 2**PLACE_BITS
+    """The positions of each owner's best distinct entries; of repeats, the one given first."""
+    pairs = owners.astype(np.int64) << PLACE_BITS | entries & np.int64(2**PLACE_BITS - 1)
     order = np.argsort(pairs)
-    distinct = np.sort(np.minimum.reduceat(order, run_starts(pairs[order])))
-    ranked = distinct[np.lexsort([-scores[distinct], owners[distinct]])]
+    distinct = np.minimum.reduceat(order, run_starts(pairs[order]))
+    # Complex numbers sort by their real part first, which is in order already.
+    ranked = distinct[np.argsort(owners[distinct] - 1j * scores[distinct], kind="stable")]
     return ranked[places_in_runs(owners[ranked]) < size]
 
 
