@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
+DOCUMENT_KEY = "struct<doc_id long, text_hash long>"
 
 
 def read_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
@@ -40,7 +40,7 @@ def document_key() -> Column:
     text share a key, so a large group of copies is not a hot key.
     """
     # With the type that a stored key has, a join can reuse the shuffle that came before it.
-    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(_DOCUMENT_KEY)
+    return F.struct("doc_id", F.xxhash64(or_empty("text"))).cast(DOCUMENT_KEY)
 
 
 def in_fold(fold: int, folds: int = 5) -> Column:

@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
-Every n-gram of the benchmark is a seed. One scan cuts out the passages around the seeds. Only they
-are shuffled and joined to the items that share a seed. Pairs that a quick upper bound cannot rule
-out are scored by Smith-Waterman alignment.
+One scan cuts out the passages around the benchmark's n-grams. Rare seeds join them to the items
+(see ``seeding``). Pairs that a quick upper bound cannot rule out are scored by Smith-Waterman
+alignment, each distinct passage once, however many documents hold it.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from material_ledger.llm.alignment import MATCH, align, score_bound
 from material_ledger.llm.batches import flat_map, hash_ngrams, hash_words
 from material_ledger.llm.bloom import BloomFilter
-from material_ledger.llm.corpus import document_key, or_empty
+from material_ledger.llm.corpus import DOCUMENT_KEY, document_key, or_empty
+from material_ledger.llm.seeding import candidate_pairs
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize, materialize_lookup
 
@@ -37,13 +39,13 @@ _WIDE_CHARACTERS = re.compile(r"[\xa0-\xbf\u2000-\u206f\u3000-\u303f\u3040-\u30f
 class Matching:
     """When a passage is compared with an item, and when it counts as a copy.
 
-    They are compared if they share an n-gram of ``seed_words``. Frequent n-grams count like rare
-    ones, since a widely leaked passage makes its own n-grams frequent. A document's verdict thus
-    never depends on the other documents.
+    A copy must keep one n-gram of ``seed_words``. How frequent that is changes the way in which
+    the copy is found, but not whether, so a verdict never depends on the other documents.
 
     An alignment earns 2 for an equal word and loses 1 for a changed, added or missing one. It is a
     copy if it reaches ``min_similarity`` of the item's full score, or the score of ``enough_words``
-    equal words; but never below that of ``min_words``, so shorter items match nothing.
+    equal words; but never below that of ``min_words``. A shorter item must be there whole. One that
+    is shorter even than a seed would be in any text by chance, so it must be a line by itself.
     """
 
     seed_words: int = 3
@@ -53,7 +55,8 @@ class Matching:
 
     def needed_score(self, item_words: int) -> float:
         """The least score of a copy of an item with so many words."""
-        return MATCH * max(self.min_words, min(self.min_similarity * item_words, self.enough_words))
+        words = max(self.min_words, min(self.min_similarity * item_words, self.enough_words))
+        return MATCH * min(words, item_words)
 
 
 def find_copies(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -62,35 +65,24 @@ def find_copies(docs: DataFrame, items: DataFrame, matching: Matching = Matching
     ``items`` has ``item_id`` and ``text``. The result has ``document`` (see ``document_key``),
     ``item_id``, ``score``, ``similarity`` (the score as a share of the item's or piece's full
     score), and the document's words ``start_word:end_word``. Case and punctuation are ignored.
-    Null and empty texts match nothing, null ids are ids like any other, and repeated rows count
-    once. Other columns are ignored.
+    Null and empty texts match nothing, and texts of any length are searched whole. Null ids are ids
+    like any other, repeated rows count once, and other columns are ignored. If either table is
+    empty, there are no copies.
     """
-    texts = docs.select(document_key().alias("key"), or_empty("text").alias("text"))
     pieces = _pieces(items, matching)
-    seeds = Lookup.of(pieces.table.select(F.explode("piece_grams").alias("gram"), "piece"), "gram")
-    # Within twice the piece's length of a seed, there is room for as many insertions as words.
-    reach = 2 * (pieces.table.agg(F.max("piece_length")).first()[0] or 0)
-    cut = partial(_passages, BloomFilter.of(seeds.table, "gram"), matching.seed_words, reach)
-    passages = materialize(
-        flat_map(
-            texts.select("key.*", "text"),
-            cut,
-            "doc_id long, text_hash long, offset long, words binary, grams array<long>",
-        ).withColumn("passage", F.monotonically_increasing_id())
-    )
-
-    hits = passages.select("passage", F.explode("grams").alias("gram"))
-    candidates = seeds.onto(hits, "passage", "inner").select("passage", "piece").distinct()
-    pairs = pieces.onto(candidates, "passage", "inner").join(passages.drop("grams"), "passage")
+    passages = _seeded_passages(docs, pieces.table, matching)
+    distinct = passages.select("passage", "words").dropDuplicates(["passage"])
+    candidates = materialize(candidate_pairs(passages, pieces.table))
+    pairs = pieces.onto(candidates, "passage", "inner").join(distinct, "passage")
     aligned = flat_map(
-        pairs.select("doc_id", "text_hash", "item_id", "offset", "piece_words", "words"),
-        partial(_copies, matching),
-        "doc_id long, text_hash long, item_id long, "
-        "score long, similarity double, start_word long, end_word long",
+        pairs.select("passage", "item_id", "needed", "piece_words", "words"),
+        _copies,
+        "passage long, item_id long, score long, similarity double, start long, end long",
     )
-    best = F.max(F.struct("score", "similarity", "start_word", "end_word")).alias("best")
-    document = F.struct("doc_id", "text_hash").alias("document")
-    return aligned.groupBy(document, "item_id").agg(best).select("document", "item_id", "best.*")
+    placed = Lookup.of(aligned, "passage").onto(passages, "document", "inner")
+    places = (F.expr(f"offset + {edge} AS {edge}_word") for edge in ("start", "end"))
+    best = F.max(F.struct("score", "similarity", *places)).alias("best")
+    return placed.groupBy("document", "item_id").agg(best).select("document", "item_id", "best.*")
 
 
 def contamination_report(
@@ -136,26 +128,43 @@ def _spaced(character: re.Match) -> str:
 
 def _pieces(items: DataFrame, matching: Matching) -> Lookup:
     def cut(item_id: int | None, text: str) -> Iterator[tuple]:
-        words = hash_words(plain_words(text))
-        if len(words) < matching.min_words:
-            return
+        words = plain_words(text)
         last_start = max(len(words) - PIECE_WORDS, 0)
-        for start in (*range(0, last_start, PIECE_WORDS // 2), last_start):
-            piece = words[start : start + PIECE_WORDS]
-            grams = np.unique(hash_ngrams(piece, matching.seed_words)).view(np.int64)
-            yield item_id, len(piece), piece.astype(np.uint32).tobytes(), grams
+        for start in (*range(0, last_start, PIECE_WORDS // 2), last_start) if words else ():
+            piece = hash_words(words[start : start + PIECE_WORDS])
+            grams = hash_ngrams(piece, matching.seed_words)
+            stored = _stored(piece, grams if len(grams) else _line_seed(piece))
+            yield item_id, len(piece), matching.needed_score(len(piece)), *stored
 
     pieces = flat_map(
         items.select("item_id", or_empty("text")).distinct(),
         cut,
-        "item_id long, piece_length long, piece_words binary, piece_grams array<long>",
+        "item_id long, length long, needed double, piece_words binary, piece_grams array<long>",
     )
     return Lookup.of(pieces.withColumn("piece", F.monotonically_increasing_id()), "piece")
 
 
-def _passages(
-    seeds: BloomFilter, length: int, reach: int, doc_id: int | None, text_hash: int, text: str
-) -> Iterator[tuple]:
+def _seeded_passages(docs: DataFrame, pieces: DataFrame, matching: Matching) -> DataFrame:
+    """Each ``passage`` of a ``document``, with its ``offset``, ``words`` and seed ``grams``."""
+    seeds = BloomFilter.of(pieces.select(F.explode("piece_grams").alias("gram")), "gram")
+    shortest, longest = pieces.agg(F.min("length"), F.max("length")).first()
+    # Within twice the piece's length of a seed, there is room for as many insertions as words.
+    length, reach = matching.seed_words, 2 * (longest or 0)
+
+    def cut(document: dict, text: str) -> Iterator[tuple]:
+        yield from ((document, *found) for found in _around_seeds(seeds, length, reach, text))
+        if shortest and shortest < length:
+            yield from ((document, *found) for found in _seed_lines(seeds, length, text))
+
+    passages = flat_map(
+        docs.select(document_key(), or_empty("text")),
+        cut,
+        f"document {DOCUMENT_KEY}, offset long, words binary, grams array<long>",
+    )
+    return materialize(passages.withColumn("passage", F.xxhash64("words", "grams")))
+
+
+def _around_seeds(seeds: BloomFilter, length: int, reach: int, text: str) -> Iterator[tuple]:
     """The words around each cluster of seeds in a text."""
     words = hash_words(plain_words(text))
     grams = hash_ngrams(words, length)
@@ -163,23 +172,31 @@ def _passages(
     while len(hits):
         cluster, hits = np.split(hits, [np.searchsorted(hits, hits[0] + reach, side="right")])
         start = max(int(cluster[0]) - reach, 0)
-        passage = words[start : cluster[-1] + reach].astype(np.uint32).tobytes()
-        yield doc_id, text_hash, start, passage, np.unique(grams[cluster]).view(np.int64)
+        yield start, *_stored(words[start : cluster[-1] + reach], grams[cluster])
+
+
+def _seed_lines(seeds: BloomFilter, length: int, text: str) -> Iterator[tuple]:
+    """The lines of a text that may equal an item of fewer words than a seed."""
+    offset = 0
+    for words in filter(None, map(plain_words, text.split("\n"))):
+        if len(words) < length and len(seeds.positions(seed := _line_seed(hash_words(words)))):
+            yield offset, *_stored(hash_words(words), seed)
+        offset += len(words)
+
+
+def _line_seed(words: np.ndarray) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(words.tobytes())], np.uint64)
+
+
+def _stored(words: np.ndarray, grams: np.ndarray) -> tuple[bytes, np.ndarray]:
+    return words.astype(np.uint32).tobytes(), np.unique(grams).view(np.int64)
 
 
 def _copies(
-    matching: Matching,
-    doc_id: int | None,
-    text_hash: int,
-    item_id: int | None,
-    offset: int,
-    piece_words: bytes,
-    passage_words: bytes,
+    passage_id: int, item_id: int | None, needed: float, piece_words: bytes, passage_words: bytes
 ) -> Iterator[tuple]:
     piece, passage = np.frombuffer(piece_words, np.uint32), np.frombuffer(passage_words, np.uint32)
-    needed = matching.needed_score(len(piece))
     if score_bound(piece, passage) >= needed:
         score, start, end = align(piece, passage)
         if score >= needed:
-            similarity = score / (MATCH * len(piece))
-            yield doc_id, text_hash, item_id, score, similarity, offset + start, offset + end
+            yield passage_id, item_id, score, score / (MATCH * len(piece)), start, end

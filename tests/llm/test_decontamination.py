@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from material_ledger.llm import decontamination, seeding
 from material_ledger.llm.alignment import GAP, MATCH, MISMATCH, align, score_bound
-from material_ledger.llm.decontamination import contamination_report, drop_contaminated, plain_words
+from material_ledger.llm.decontamination import (
+    Matching,
+    contamination_report,
+    drop_contaminated,
+    find_copies,
+    plain_words,
+)
 from material_ledger.sources import broadcast
 from tests.compare import assert_rows
 from tests.llm.builders import documents, prose, table
@@ -23,6 +32,7 @@ ITEMS = [
     (4, f"{STOCK} {prose(5, 40)}"),
     (5, "bala bale"),
     (6, None),
+    (7, "Who wrote this play?"),
     (None, prose(6, 20)),
 ]
 
@@ -45,6 +55,10 @@ LEAKS = [
     (5, f"{prose(7, 60_000)} {ITEM}"),
     (6, prose(6, 20)),
     (None, ITEM),
+    (14, "bala bale"),
+    (14, "bala bale"),
+    (15, inside("\nBala, bale!\n")),
+    (16, inside("who wrote this play")),
     *((number, inside(FAMOUS_ITEM, number)) for number in range(100, 130)),
     *((number, inside(STOCK, number)) for number in range(200, 230)),
 ]
@@ -54,8 +68,9 @@ CLEAN = [
     (11, ""),
     (12, inside(" ".join(ITEM.split()[:6]))),
     (13, " ".join(sorted(ITEM.split()))),
-    (14, "bala bale"),
-    (14, "bala bale"),
+    (17, inside("bala bale")),
+    (17, inside("bala bale")),
+    (18, inside("who wrote this old play")),
     (None, prose(9, 50)),
     *((number, inside(" ".join(STOCK.split()[:10]), number)) for number in range(300, 330)),
 ]
@@ -78,6 +93,12 @@ def test_alignment_equals_the_textbook_table(item, passage):
     assert score <= score_bound(np.array(item), np.array(passage)) <= MATCH * len(item)
 
 
+@given(*[st.lists(st.integers(0, 9), max_size=25)] * 2)
+def test_a_score_needs_as_many_close_pairs_as_the_filter_assumes(item, passage):
+    (places, pairs), (_, held) = (seeding.close_pairs(np.array(side)) for side in (item, passage))
+    assert plain_score(item, passage) <= MATCH * (len(set(places[np.isin(pairs, held)])) + 1)
+
+
 def test_words_lose_case_and_punctuation_in_any_script():
     words = plain_words("¿Qué—STRAßE ﬁn’s? 東京。")
     assert [word.decode() for word in words] == ["qué", "strasse", "fin", "s", "東", "京"]
@@ -93,6 +114,7 @@ def test_copies_are_reported_with_their_place(spark):
     assert found[1][2:] == (2, 1, 80, 1.0, 100, 140)
     assert found[2].similarity == 1 and 0.5 < found[3].similarity < 0.7
     assert (found[5].start_word, found[6].item_id) == (60_000, None)
+    assert found[15][3:] == (5, 4, 1.0, 100, 102) and found[16][3:] == (7, 8, 1.0, 100, 104)
 
 
 @pytest.mark.parametrize("holders", [11, 1000])
@@ -108,6 +130,46 @@ def test_edits_and_excerpts_are_found_however_many_documents_hold_them(spark, ho
     assert_rows(report, [(at, item_id) for at, (item_id, _) in enumerate(held)])
 
 
+@pytest.mark.parametrize("rare_holders", [0, seeding.MAX_RARE_HOLDERS])
+def test_copies_equal_a_loop_over_all_documents_and_items(spark, monkeypatch, rare_holders):
+    monkeypatch.setattr(seeding, "MAX_RARE_HOLDERS", rare_holders)
+    chance = random.Random(0)
+    items = [[0, 1, 2, *chance.choices(range(60), k=length)] for length in range(30)]
+    # Made-up damage: after the stem, words are dropped, replaced or followed by a stray one.
+    edits = (lambda word: [word], lambda word: [], lambda word: [99], lambda word: [word, 98])
+    docs = [
+        sum((chance.choices(edits, [intact, 1, 1, 1])[0](word) for word in item[3:]), item[:3])
+        for item in items
+        for intact in (2, 3, 5)
+    ]
+    expected = [
+        (doc_id, item_id, int(score))
+        for doc_id, doc in enumerate(docs)
+        for item_id, item in enumerate(items)
+        if (score := plain_score(item, doc)) >= Matching().needed_score(len(item))
+    ]
+    docs, items = (list(enumerate(map(str, side))) for side in (docs, items))
+    found = find_copies(documents(spark, docs), table(spark, "item_id long, text string", items))
+    assert_rows(found.select("document.doc_id", "item_id", "score"), expected)
+
+
+def test_a_shared_stem_does_not_pair_everything_with_everything(spark, monkeypatch):
+    def counted(*tables):
+        sizes.append((pairs := seeding.candidate_pairs(*tables)).count())
+        return pairs
+
+    sizes = []
+    monkeypatch.setattr(decontamination, "candidate_pairs", counted)
+    items = [(n, f"Which of the following {prose(5000 + n, 30)}?") for n in range(300)]
+    docs = [(n, inside("one of the following", n)) for n in range(400)]
+    # Made-up damage that leaves no trigram but those of the stem.
+    words = enumerate(items[7][1].split())
+    docs.append((400, " ".join("x" if at > 3 and at % 3 == 1 else word for at, word in words)))
+    found = find_copies(documents(spark, docs), table(spark, "item_id long, text string", items))
+    assert_rows(found.select("document.doc_id", "item_id"), [(400, 7)])
+    assert sizes[0] < 0.03 * len(docs) * len(items)
+
+
 def test_clean_rows_stay_whole_when_nothing_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
     docs = documents(spark, LEAKS + CLEAN)
