@@ -2,8 +2,8 @@
 
 A record that is too large for one piece continues in further records, possibly in other files.
 Reading groups those by their origin, orders them by number, verifies the total length, and only
-then takes off the chunked transfer framing, whose chunks may straddle segments. Records that are
-whole never enter a shuffle.
+then takes off the chunked transfer framing, whose chunks may straddle segments. Each file is parsed
+once, record by record, and records that are whole never enter a shuffle.
 """
 
 from __future__ import annotations
@@ -11,17 +11,19 @@ from __future__ import annotations
 import base64
 import gzip
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from material_ledger.llm.batches import flat_map
+from material_ledger.llm.batches import flat_map, map_rows
 from material_ledger.llm.corpus import or_empty
 from material_ledger.llm.warc_format import (
     Record,
@@ -36,6 +38,9 @@ from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
 
+# A payload is one value of one row, so a record beyond this size is reported and not reassembled.
+MAX_RECORD_BYTES = 2**30
+
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\n"
     b"Content-Type: text/html; charset=utf-8\r\n"
@@ -51,15 +56,20 @@ _RECORD_SCHEMA = (
     "refers_to_record string, payload binary, payload_bytes long, payload_digest string, "
     "segments long, status string"
 )
+_SEGMENT_SCHEMA = "origin string, number long, total long, head binary, block binary"
+_NO_RECORD, _NO_SEGMENT = ((None,) * len(s.split(",")) for s in (_RECORD_SCHEMA, _SEGMENT_SCHEMA))
 
 
 @dataclass(frozen=True)
 class Archiving:
-    """How pages are written. Payloads under ``min_revisit_bytes`` are stored even if repeated."""
+    """How pages are written. Payloads under ``min_revisit_bytes`` are stored even if repeated.
+
+    Segments count as records, so by default a file holds up to the customary gigabyte of them.
+    """
 
     segment_bytes: int = 2**13
     chunk_bytes: int = 2**12
-    records_per_file: int = 10_000
+    records_per_file: int = 2**17
     min_revisit_bytes: int = 0
     captured_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
@@ -110,24 +120,24 @@ def write_archives(pages: DataFrame, target: str, archiving: Archiving | None =
     Folder(pages.sparkSession, target).change_suffix(".txt", ".warc.gz")
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
     """One row per logical record of the plain or gzipped files at a path, each under 2 GB.
 
     The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``date``,
     ``refers_to_record``, ``payload`` with its ``payload_bytes`` and ``payload_digest``, the number
     of ``segments``, and ``status``. That is ``ok``, or one of ``truncated``, ``missing_segment``,
-    ``length_mismatch``, ``bad_chunking`` and ``digest_mismatch``, which come without a payload.
-    A revisit has only the digest that it states. A segment that is stored twice counts once.
-    The records after a damaged one are still read.
+    ``length_mismatch``, ``too_large``, ``bad_chunking`` and ``digest_mismatch``, which come without
+    a payload. A revisit has only the digest that it states. A segment that is stored twice counts
+    once, and one that names no origin stands alone. The records after a damaged one are still read,
+    and no files give no rows. Without ``payloads`` these are verified and measured, but left null.
     """
     files = spark.read.format("binaryFile").load(path).select("content")
-    segments = flat_map(
-        files, _segments, "origin string, number long, total long, head binary, block binary"
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("number", "total", "head", "block")))
-    grouped = segments.repartition("origin").groupBy("origin").agg(in_order)
-    whole = flat_map(files, _whole_records, _RECORD_SCHEMA)
-    return whole.union(flat_map(grouped, _reassemble, _RECORD_SCHEMA))
+    parse, schema = partial(_parse, payloads), f"{_RECORD_SCHEMA}, {_SEGMENT_SCHEMA}"
+    parsed = materialize(flat_map(files, parse, schema))
+    segments = parsed.where("origin IS NOT NULL").select(parsed.columns[len(_NO_RECORD) :])
+    in_order = segments.repartition("origin").sortWithinPartitions(*segments.columns)
+    joined = map_rows(in_order, partial(_reassemble, payloads, MAX_RECORD_BYTES), _RECORD_SCHEMA)
+    return parsed.where("origin IS NULL").select(joined.columns).union(joined)
 
 
 def archive_index(records: DataFrame) -> DataFrame:
@@ -200,35 +210,42 @@ def _record_id(*identity: object) -> str:
     return f"<{uuid5(NAMESPACE_URL, ascii(identity)).urn}>"
 
 
-def _is_segment(record: Record) -> bool:
-    return record.block is not None and "warc-segment-number" in record.fields
-
-
-def _whole_records(content: bytes) -> Iterator[tuple]:
-    return (_row(record, 1) for record in read_records(content) if not _is_segment(record))
-
-
-def _segments(content: bytes) -> Iterator[tuple]:
-    for record in filter(_is_segment, read_records(content)):
+def _parse(payloads: bool, content: bytes) -> Iterator[tuple]:
+    """A row for each record of a file, filled either as a whole record or as a segment."""
+    for record in read_records(content):
         fields, number = record.fields, record.number("warc-segment-number")
-        origin = fields.get("warc-segment-origin-id", fields.get("warc-record-id"))
-        head = record_bytes(fields, b"") if number == 1 else None
-        yield origin, number, record.number("warc-segment-total-length"), head, record.block
-
-
-def _reassemble(origin: str | None, segments: list[dict]) -> Iterator[tuple]:
-    blocks = {segment["number"]: segment["block"] for segment in segments}
-    head, total = segments[0]["head"], segments[-1]["total"]
-    fields = next(read_records(head)).fields if head else {"warc-record-id": origin}
-    if total is None or list(blocks) != list(range(1, len(blocks) + 1)):
-        yield _row(Record(fields, None), len(blocks), "missing_segment")
-    elif total != sum(map(len, blocks.values())):
-        yield _row(Record(fields, None), len(blocks), "length_mismatch")
-    else:
-        yield _row(Record(fields, b"".join(blocks.values())), len(blocks))
+        origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
+        if record.block is None or "warc-segment-number" not in fields:
+            yield _row(record, payloads) + _NO_SEGMENT
+        elif not origin:
+            yield _row(Record(fields, None), payloads, damage="missing_segment") + _NO_SEGMENT
+        else:
+            head = record_bytes(fields, b"") if number == 1 else None
+            total = record.number("warc-segment-total-length")
+            yield _NO_RECORD + (origin, number, total, head, record.block)
+
+
+def _reassemble(payloads: bool, max_bytes: int, segments: Iterable[tuple]) -> Iterator[tuple]:
+    """Join sorted segments as they stream by, holding one record at most."""
+    for origin, group in groupby(segments, itemgetter(0)):
+        fields, blocks, size, has_gap = {"warc-record-id": origin}, [], 0, False
+        for count, (number, copies) in enumerate(groupby(group, itemgetter(1)), 1):
+            *_, total, head, block = next(copies)
+            fields = next(read_records(head)).fields if head else fields
+            size, has_gap = size + len(block), has_gap or number != count
+            if size <= max_bytes:
+                blocks.append(block)
+        if has_gap or total is None:
+            yield _row(Record(fields, None), payloads, count, "missing_segment")
+        elif size != total:
+            yield _row(Record(fields, None), payloads, count, "length_mismatch")
+        elif size > max_bytes:
+            yield _row(Record(fields, None), payloads, count, "too_large")
+        else:
+            yield _row(Record(fields, b"".join(blocks)), payloads, count)
 
 
-def _row(record: Record, segments: int, damage: str = "truncated") -> tuple:
+def _row(record: Record, payloads: bool, segments: int = 1, damage: str = "truncated") -> tuple:
     fields = record.fields
     payload, digest, status = (None, None, damage) if record.block is None else _payload(record)
     return (
@@ -238,7 +255,7 @@ def _row(record: Record, segments: int, damage: str = "truncated") -> tuple:
         fields.get("warc-target-uri"),
         fields.get("warc-date"),
         fields.get("warc-refers-to"),
-        payload,
+        payload if payloads else None,
         None if payload is None else len(payload),
         digest,
         segments,

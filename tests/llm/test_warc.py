@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from material_ledger.llm import warc, warc_format
 from material_ledger.llm.warc import Archiving
+from material_ledger.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.builders import pages, prose
 
@@ -156,3 +157,36 @@ def test_segments_in_any_order_are_reassembled_and_damage_is_named(spark, tmp_pa
             *((name, "truncated", None) for name in ("cut", None)),
         ]
     )
+
+
+def test_archives_are_scanned_once_and_only_named_segments_are_shuffled(
+    spark, tmp_path, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        parsed.append(materialize(rows))
+        return parsed[-1]
+
+    parsed = []
+    monkeypatch.setattr(warc, "materialize", explained)
+    monkeypatch.setattr(warc, "MAX_RECORD_BYTES", len(MESSAGE))
+    # Deliberately damaged for the test: these segments have neither an id nor an origin.
+    nameless = [warc_format.record_bytes({"WARC-Segment-Number": n}, b"x") for n in (1, 2, 3)]
+    records = [
+        record("whole", MESSAGE),
+        *(record(name, MESSAGE[:50], Segment_Number=1) for name in ("parts", "huge")),
+        continuation("parts", 2, MESSAGE[50:], len(MESSAGE)),
+        continuation("huge", 2, MESSAGE, 50 + len(MESSAGE)),
+    ]
+    (tmp_path / "one.warc").write_bytes(b"".join(records + nameless))
+
+    found = warc.read_archives(spark, str(tmp_path), payloads=False)
+    found.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan binaryFile") == plans.count("Exchange") == 1
+    assert parsed[0].where("origin IS NOT NULL").count() == 4
+    assert_rows(
+        found.select("record_id", "status", "payload", "payload_bytes"),
+        [("whole", "ok", None, 15), ("parts", "ok", None, 15), ("huge", "too_large", None, None)]
+        + [(None, "missing_segment", None, None)] * 3,
+    )
