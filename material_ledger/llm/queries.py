@@ -1,6 +1,7 @@
 """Each operator applied to a folder of tables, with the settings that we run it with.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings`` as Parquet.
+The URL filter also reads ``page_outcomes`` and, if the folder has it, ``public_suffixes``.
 The tokenizers' files lie in the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -15,14 +16,24 @@ from material_ledger.llm.decontamination import contamination_report
 from material_ledger.llm.katz import KatzModel
 from material_ledger.llm.neighbours import NeighbourGraph
 from material_ledger.llm.repeats import remove_repeats
+from material_ledger.llm.reputation import Policy, judge_urls
 from material_ledger.llm.token_alignment import align_tokens, with_link_statistics
 from material_ledger.llm.token_models import load_model
+from material_ledger.llm.urls import Rule
 from material_ledger.llm.vocabulary import Vocabulary
+from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import scratch_path
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 SOURCE_WEIGHTS = (5, 2, 1)
 RECIPE = mixing.Recipe(volume=1.5, max_epochs=2)
+URL_RULES = (
+    Rule("allow", "com"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
 REPEAT_BYTES = 50
 MIN_WORD_LENGTH = 6
 TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
@@ -73,11 +84,16 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, and list what is read back from the archives."""
     target = scratch_path(spark, "archives")
     warc.write_archives(read_table(spark, sf_dir, "pages"), target)
-    index = warc.archive_index(warc.read_archives(spark, target))
+    index = warc.archive_index(warc.read_archives(spark, target, payloads=False))
     payload = "payload_bytes", "payload_digest"
     return index.select("page_id", *payload, "record_type", "refers_to", "segments", "status")
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict, by the rules or else by the reputation of its host."""
+    return judged_pages(spark, sf_dir, read_table(spark, sf_dir, "page_outcomes"))
+
+
 def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     embeddings = read_table(spark, sf_dir, "embeddings")
@@ -118,6 +134,13 @@ def token_alignments(spark: SparkSession, sf_dir: str) -> DataFrame:
     return digested.select("doc_id", *counts, "groups_sha256")
 
 
+def judged_pages(spark: SparkSession, sf_dir: str, outcomes: DataFrame) -> DataFrame:
+    """The folder's pages under ``URL_RULES``, with reputations learnt from these outcomes."""
+    has_list = "public_suffixes.parquet" in Folder(spark, sf_dir).names()
+    policy = Policy(suffix_rules=read_table(spark, sf_dir, "public_suffixes") if has_list else None)
+    return judge_urls(read_table(spark, sf_dir, "pages"), outcomes, URL_RULES, policy)
+
+
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityFilter:
     """The filter that four fifths of the folder's labels teach; the rest are kept for testing."""
     labels = read_table(spark, sf_dir, "labels").where(~in_fold(_QUALITY_FOLD))

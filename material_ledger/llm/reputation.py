@@ -9,14 +9,14 @@ one with many speaks for itself. Everything here is native Spark.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from material_ledger.llm import urls
+from material_ledger.llm import public_suffixes, urls
 from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.scratch import materialize
 
@@ -28,11 +28,14 @@ _LEVELS = ("site", "domain", "suffix", "web")
 
 @dataclass(frozen=True)
 class Policy:
-    """Block a host once it is ``confidence`` sure that over ``max_bad_share`` of it is bad."""
+    """Block a host once it is ``confidence`` sure that over ``max_bad_share`` of it is bad.
+
+    ``suffix_rules`` is a table for ``public_suffixes.with_domains``; by default the common ones.
+    """
 
     max_bad_share: float = 0.5
     confidence: float = 0.95
-    suffixes: Collection[str] = urls.PUBLIC_SUFFIXES
+    suffix_rules: DataFrame | None = None
 
 
 def judge_urls(
@@ -46,7 +49,8 @@ def judge_urls(
     The verdict is that of the longest rule that fits, or else that of the policy. ``outcomes`` has
     the ``url`` of labelled pages and whether each ``is_bad``; null outcomes are ignored and
     repeated ones count each time. A host without outcomes gets its prior. A null url, or one
-    without ``://``, has an empty host and path and gathers no evidence. Other columns are ignored.
+    without ``://``, has an empty host and path and gathers no evidence. A url may have any length,
+    other columns are ignored, and no pages give no rows.
     """
     located = pages.select(
         "page_id", urls.host_of("url").alias("host"), urls.path_of("url").alias("path")
@@ -78,16 +82,14 @@ def host_reputation(outcomes: DataFrame, pages: DataFrame, policy: Policy = Poli
     seen = outcomes.select("url", F.col("is_bad").cast("boolean")).unionByName(
         pages.select("url"), allowMissingColumns=True
     )
-    sites = (
+    sites = materialize(
         seen.select(urls.bare_host(urls.host_of("url")).alias("site"), "is_bad")
         .selectExpr("site", "if(site = '', NULL, is_bad) AS is_bad")
         .groupBy("site")
         .agg(F.count("is_bad").alias("labelled"), F.count_if("is_bad").alias("bad"))
-        .withColumn("suffix", urls.suffix_of(F.col("site"), policy.suffixes))
-        .withColumn("domain", urls.domain_of(F.col("site"), F.col("suffix")))
-        .withColumn("web", F.lit(0))
     )
-    posteriors = _posteriors(sites, _LEVELS).drop("web")
+    placed = public_suffixes.with_domains(sites, policy.suffix_rules).withColumn("web", F.lit(0))
+    posteriors = _posteriors(placed, _LEVELS).drop("web")
     return posteriors.withColumns(
         {
             "bad_share": F.expr("alpha / (alpha + beta)"),

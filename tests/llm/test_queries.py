@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import shutil
 from importlib.resources import files
 from zlib import crc32
 
@@ -14,6 +15,7 @@ import pytest
 from material_ledger.llm import queries
 from material_ledger.llm.__main__ import main
 from tests.compare import assert_rows
+from tests.llm import builders
 
 
 def stated(folder: str, name: str) -> pa.Table:
@@ -39,6 +41,23 @@ def test_columns_equal_their_sql(spark, small_data, query, statement):
     assert_rows(found, zip(*expected.to_pydict().values()))
 
 
+def test_url_rules_equal_their_sql_and_outcomes_decide_the_rest(spark, small_data, tmp_path):
+    expected = list(zip(*stated(small_data, "rule_verdicts").to_pydict().values()))
+    shunned = next(host for _, host, _, rule, _ in expected if not rule)
+    # The outcomes are made up for the test.
+    outcomes = [(f"http://{host}/", host == shunned) for _, host, *_ in expected] * 40
+    shutil.copy(f"{small_data}/pages.parquet", tmp_path)
+    for name, schema, rows in (
+        ("page_outcomes", "url string, is_bad boolean", outcomes),
+        ("public_suffixes", "rule string", [("example.com",), ("*.example.net",)]),
+    ):
+        builders.table(spark, schema, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(
+        queries.url_verdicts(spark, str(tmp_path)).drop("bad_share", "lower_bound"),
+        [(*row[:4], row[4] or ("block" if row[1] == shunned else "allow")) for row in expected],
+    )
+
+
 def test_nearly_all_true_neighbours_are_found(spark, small_data):
     exact = stated(small_data, "exact_neighbours").to_pydict()
     found = queries.nearest_neighbours(spark, small_data).select("query_id", "vec_id").collect()

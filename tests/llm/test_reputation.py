@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from material_ledger.llm import reputation, urls
+from material_ledger.llm import public_suffixes, reputation, urls
 from material_ledger.llm.urls import Rule
 from tests.compare import assert_rows
 from tests.llm.builders import pages, table
@@ -46,13 +49,72 @@ def test_hosts_are_placed_under_their_domain_and_suffix(spark):
     cases = [
         ("me@a.b.example.co.uk.:8080", "example.co.uk", "co.uk"),
         ("www.example.org", "example.org", "org"),
+        ("a.co.il", "a.co.il", "co.il"),
         ("localhost", "localhost", "localhost"),
         ("192.0.2.7:80", "192.0.2.7", ""),
         ("[::1]", "[::1]", ""),
     ]
-    site = urls.bare_host("host")
-    given, suffix = table(spark, "host string", [case[:1] for case in cases]), urls.suffix_of(site)
-    assert_rows(given.select("host", urls.domain_of(site, suffix), suffix), cases)
+    given = table(spark, "host string", [case[:1] for case in cases])
+    placed = public_suffixes.with_domains(given.withColumn("site", urls.bare_host("host")))
+    assert_rows(placed.select("host", "domain", "suffix"), cases)
+
+
+def test_a_suffix_list_is_read_with_its_wildcards_and_exceptions(spark, tmp_path):
+    lines = "// a comment\n\njp\nAC.jp and a remark\n*.kobe.jp\n!city.kobe.jp\n*.ck\n!www.ck\njp\n"
+    (tmp_path / "list.dat").write_text(lines)
+    cases = [
+        ("www.test.ac.jp", "test.ac.jp", "ac.jp"),
+        ("ac.jp", "ac.jp", "ac.jp"),
+        ("kobe.jp", "kobe.jp", "jp"),
+        ("a.b.c.kobe.jp", "b.c.kobe.jp", "c.kobe.jp"),
+        ("www.city.kobe.jp", "city.kobe.jp", "kobe.jp"),
+        ("a.b.test.ck", "b.test.ck", "test.ck"),
+        ("www.www.ck", "www.ck", "ck"),
+        ("a." * 5000 + "unlisted.example", "unlisted.example", "example"),
+        ("", "", ""),
+    ]
+    rules = public_suffixes.read_rules(spark, f"{tmp_path}/list.dat")
+    sites = table(spark, "site string", [case[:1] for case in cases])
+    assert_rows(public_suffixes.with_domains(sites, rules), cases)
+
+
+def plain_posteriors(counts: dict[tuple, tuple], strengths: list[float]) -> dict[tuple, tuple]:
+    """The two shapes of each node, for ``(bad, labelled)`` by the path from the root to it."""
+    if not strengths:
+        return {node: (bad + 0.5, total - bad + 0.5) for node, (bad, total) in counts.items()}
+    strength, told, parents = strengths[0], {}, defaultdict(lambda: np.zeros(2))
+    for node, (bad, total) in counts.items():
+        told[node] = np.array([bad, total]) * strength / (strength + total)
+        parents[node[:-1]] += told[node]
+    above, shapes = plain_posteriors(parents, strengths[1:]), {}
+    for node, (bad, total) in counts.items():
+        alpha, beta = above[node[:-1]]
+        others = alpha + beta - told[node][1]
+        mean, weight = (alpha - told[node][0]) / others, strength * others / (strength + others + 1)
+        shapes[node] = mean * weight + bad, (1 - mean) * weight + total - bad
+    return shapes
+
+
+def test_posteriors_equal_a_plain_recursion(spark, monkeypatch):
+    def recorded(nodes, parent, estimate=reputation.prior_strength):
+        strengths.append(estimate(nodes, parent))
+        return strengths[-1]
+
+    strengths, random, counts, labelled = [], np.random.default_rng(1), {}, []
+    monkeypatch.setattr(reputation, "prior_strength", recorded)
+    for suffix, domain in product(["org", "net", "co.il"], "abcd"):
+        lean = random.beta(1, 2)
+        for host in "xyz":
+            total = int(random.integers(1, 30))
+            bad = int(random.binomial(total, random.beta(5 * lean, 5 * (1 - lean))))
+            counts[suffix, domain, host] = bad, total
+            labelled += outcomes(f"{host}.{domain}.{suffix}", bad, total - bad)
+    found = reputation.host_reputation(table(spark, OUTCOMES, labelled), pages(spark, []))
+    expected = plain_posteriors(counts, strengths).items()
+    assert_rows(
+        found.select("site", "alpha", "beta"),
+        [(".".join(reversed(node)), *map(float, shapes)) for node, shapes in expected],
+    )
 
 
 def test_the_bound_is_close_to_the_beta_quantile(spark):
