@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from material_ledger.llm.batches import per_text
+from material_ledger.llm.bloom import sparse_join
+from material_ledger.llm.corpus import document_key
 from material_ledger.llm.text_features import FEATURES, STATISTICS, text_features
 from material_ledger.operators.ordering import Sliced, group_total, running_total
 from material_ledger.sources.scratch import materialize
@@ -46,23 +48,31 @@ class Ranker:
 class QualityFilter:
     """A ranker, the least merit that is kept, and the log odds of being good per unit of merit.
 
-    ``merits`` has the ``doc_id`` and ``merit`` of each row that the cut was drawn over. A verdict
-    depends on the text alone, so equal texts are treated alike whatever their ids.
+    ``merits`` has the ``doc_id``, ``document`` key and ``merit`` of each of the ``docs`` that the
+    cut was drawn over. A verdict depends on the whole text alone, so equal texts are treated alike
+    whatever their ids. Other columns are never read, and an empty table gives no rows.
     """
 
     ranker: Ranker
     cut: float
     slope: float
+    docs: DataFrame
     merits: DataFrame
 
     def scores(self) -> DataFrame:
         """Per row: ``doc_id``, ``merit``, and a ``score`` that passes ``KEEP_SCORE`` at the cut."""
         shortfall = F.least((self.cut - F.col("merit")) * self.slope, F.lit(_MAX_LOG_ODDS))
         score = KEEP_SCORE / (KEEP_SCORE + (1 - KEEP_SCORE) * F.exp(shortfall))
-        return self.merits.withColumn("score", score)
+        return self.merits.select("doc_id", "merit", score.alias("score"))
+
+    def kept(self) -> DataFrame:
+        """Those of its own documents that reach the cut, by the merits that are already known."""
+        rejected = self.merits.where(F.col("merit") < self.cut).select("document")
+        keyed = self.docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+        return sparse_join(keyed, rejected, ["document"], "anti").select("row.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:
-        """The rows that reach the cut, with all their columns and without a shuffle."""
+        """The rows of any table that reach the cut, with all columns and without a shuffle."""
         return docs.where(self.ranker.merit() >= self.cut)
 
 
@@ -72,7 +82,7 @@ def filter_from_preferences(
     """Learn from ``winner_id, loser_id`` pairs, and reject the lowest share of the documents."""
     ranker = fit_ranker(docs, preferences, max_pairs)
     merits = _merits(docs, ranker)
-    return QualityFilter(ranker, merit_quantile(merits, reject_share), 1.0, merits)
+    return QualityFilter(ranker, merit_quantile(merits, reject_share), 1.0, docs, merits)
 
 
 def filter_from_labels(
@@ -94,7 +104,7 @@ def filter_from_labels(
     log_odds = F.col("merit") * slope + intercept
     poor = F.when(log_odds < 0, 1 / (1 + F.exp(log_odds))).otherwise(0)
     reject_share = merits.agg(F.avg(poor)).first()[0] or 0.0
-    return QualityFilter(ranker, merit_quantile(merits, reject_share), slope, merits)
+    return QualityFilter(ranker, merit_quantile(merits, reject_share), slope, docs, merits)
 
 
 def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
@@ -169,7 +179,8 @@ def _differences(pairs: list[tuple], features: dict[int, bytes]) -> np.ndarray:
 
 
 def _merits(docs: DataFrame, ranker: Ranker) -> DataFrame:
-    return materialize(docs.select("doc_id", ranker.merit().alias("merit")))
+    key, merit = document_key().alias("document"), ranker.merit().alias("merit")
+    return materialize(docs.select("doc_id", key, merit))
 
 
 def _calibrate(labelled: DataFrame) -> tuple[float, float]:

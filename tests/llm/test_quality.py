@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from material_ledger.llm import quality, queries
 from material_ledger.llm.corpus import read_table
+from material_ledger.llm.text_features import STATISTICS, text_features
 from tests.llm.builders import documents, prose, table
 
 
@@ -44,6 +46,24 @@ def test_odd_rows_and_labels_are_scored_and_junk_goes(spark):
     assert passing.keys() >= {None, *(number for number in range(120) if number % 4)}
     assert sum(number in passing for number in range(0, 120, 4)) <= 1
     assert {row.merit for row in kept} == {"merit"}
+    assert Counter(learnt.kept().collect()) == Counter(kept)
+
+
+def test_the_fit_is_optimal_and_merits_and_cut_equal_a_plain_calculation(spark):
+    pairs = [(loser + step, loser) for loser in range(0, 120, 4) for step in (1, 2)] + [(0, 3)]
+    preferences = table(spark, "winner_id long, loser_id long", pairs)
+    learnt = quality.filter_from_preferences(documents(spark, ROWS), preferences, reject_share=0.25)
+
+    features = np.array([text_features(text.encode()) for _, text in ROWS], float)
+    differences = np.array([features[winner] - features[loser] for winner, loser in pairs])
+    weights, scale = learnt.ranker.weights, np.ones(features.shape[1])
+    scale[:STATISTICS] = np.sqrt(np.mean(differences[:, :STATISTICS] ** 2, axis=0)) + 0.05
+    pull = differences.T @ (1 / (1 + np.exp(differences @ weights)))
+    assert pull == pytest.approx(weights * scale**2, abs=1e-4)
+
+    merits = features @ weights
+    assert [row.merit for row in sorted(learnt.scores().collect())] == pytest.approx(merits)
+    assert {row.doc_id for row in learnt.kept().collect()} == set(np.argsort(merits)[30:])
 
 
 def test_preferences_teach_what_no_statistic_shows(spark):
