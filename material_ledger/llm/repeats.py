@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -31,18 +32,21 @@ from material_ledger.operators.lookup import Lookup
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import materialize
 
-# A shard is planned for about so many suffixes, and takes them in batches of so many.
-SHARD_SUFFIXES, BATCH_SUFFIXES = 2**20, 3 * 2**17
-# A task cuts so much text at a time, and sends it on in at most so many packets. More shards are
+# A shard is planned for about so many suffixes, and takes them in batches of so many. Its arrays
+# then stay in the processor's cache. Shards travel and are stored together, in lanes.
+SHARD_SUFFIXES, BATCH_SUFFIXES, SHARDS_PER_LANE = 2**17, 3 * 2**14, 8
+# A task cuts so much text at a time, and sends it on in at most so many packets. More lanes are
 # reached in several hops, because thin packets would not compress.
 CHUNK_BYTES, MAX_LANES = 2**23, 1024
-# Crowded anchors are looked for in one text out of so many. They only balance the shards.
+# Anchors that would fill a lane are looked for in one text out of so many. They change no result.
 ANCHOR_SAMPLING = 64
 
 _MANIFEST = "index.json"
 _LAST_RANK = 2**63 - 1
 _PACKET_SCHEMA = "lane long, numbers binary, texts binary"
-_LEVEL = pa.schema({"shard": "int64", "level": "int64", "content": "binary", "starts": "binary"})
+_LEVEL = pa.schema(
+    {"lane": "int64", "shard": "int64", "level": "int64", "content": "binary", "starts": "binary"}
+)
 _RUN = pa.schema(dict.fromkeys(["rank", "variant", "start", "strings"], "int64"))
 _RUN_OR_LEVEL = pa.unify_schemas([_RUN, _LEVEL])
 
@@ -83,7 +87,8 @@ class SuffixIndex:
         sample = texts.where(F.pmod(F.xxhash64("content"), F.lit(ANCHOR_SAMPLING)) == 0).distinct()
         anchors = flat_map(sample, partial(_anchors, routing), "anchor array<long>, n array<long>")
         loads = anchors.selectExpr("inline(arrays_zip(anchor, n))").groupBy("anchor").sum("n")
-        crowded = loads.where(F.col("sum(n)") * ANCHOR_SAMPLING * growth > SHARD_SUFFIXES)
+        expected = F.col("sum(n)") * ANCHOR_SAMPLING * growth
+        crowded = loads.where(expected > SHARD_SUFFIXES * SHARDS_PER_LANE)
         return cls._of(
             replace(routing, shards=max(math.ceil(size * growth / SHARD_SUFFIXES), 1)),
             materialize(crowded.select("anchor")),
@@ -131,24 +136,26 @@ class SuffixIndex:
 
     def _scan(self, texts: DataFrame, keep_levels: bool) -> DataFrame:
         """Rows with a run of repeated strings and, if wanted, rows with a new level."""
-        width = 1
+        width = SHARDS_PER_LANE
         while self.routing.shards > width * MAX_LANES:
             width *= MAX_LANES
         cut = partial(_first_hop, self.routing, CHUNK_BYTES, width)
         packets = map_rows(texts.select("rank", "variant", "content"), cut, _PACKET_SCHEMA)
-        while width > 1:
-            spread = packets.repartition("lane", F.pmod(F.xxhash64("numbers"), F.lit(width)))
-            width //= MAX_LANES
+        while width > SHARDS_PER_LANE:
+            salt = F.pmod(F.xxhash64("numbers"), F.lit(width // SHARDS_PER_LANE))
+            spread, width = packets.repartition("lane", salt), width // MAX_LANES
             onward = partial(_next_hop, CHUNK_BYTES, width)
             packets = map_rows(spread.sortWithinPartitions("lane"), onward, _PACKET_SCHEMA)
 
         depth, batch_suffixes = self.routing.min_bytes, BATCH_SUFFIXES
 
         def scan(arrived: pa.Table, stored: pa.Table) -> pa.Table:
-            return _scan_shard(arrived, stored, depth, batch_suffixes, keep_levels)
+            found = _scan_lane(arrived, stored, depth, batch_suffixes, keep_levels)
+            tables = [_RUN_OR_LEVEL.empty_table(), *found]
+            return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
-        shards = packets.groupBy("lane").cogroup(self.levels.groupBy("shard"))
-        return shards.applyInArrow(scan, from_arrow_schema(_RUN_OR_LEVEL))
+        lanes = packets.groupBy("lane").cogroup(self.levels.groupBy("lane"))
+        return lanes.applyInArrow(scan, from_arrow_schema(_RUN_OR_LEVEL))
 
     def _cut_out(self, texts: DataFrame, runs: DataFrame) -> DataFrame:
         end = F.expr(f"start + strings + {self.routing.min_bytes - 1} AS end")
@@ -223,34 +230,33 @@ def _next_hop(size: int, width: int, packets: Iterable[tuple]) -> Iterator[tuple
         yield from fragments.thinned().packets(width)
 
 
-def _scan_shard(
+def _scan_lane(
     packets: pa.Table, stored: pa.Table, depth: int, batch_suffixes: int, keep_levels: bool
-) -> pa.Table:
-    before = [
-        SuffixArray(Text(row["content"]), np.frombuffer(row["starts"], "<u4").astype(int), depth)
-        for row in stored.sort_by("level").to_pylist()
-    ]
-    family, runs = LevelFamily(depth, list(before)), []
-    if len(packets):
-        packed = packets["numbers"].to_pylist(), packets["texts"].to_pylist()
-        fragments = Fragments.concatenate(map(Fragments.unpack, *packed))
-        runs.append(fragments.take(np.flatnonzero(~fragments.has_text))[1:-1])
-        runs.extend(_repeated_runs(family, batch) for batch in _batches(fragments, batch_suffixes))
-
-    tables = [_RUN_OR_LEVEL.empty_table()]
-    tables.extend(pa.table(list(columns), schema=_RUN) for columns in runs)
-    for number, level in enumerate(family.levels if keep_levels else ()):
-        if not any(level is old for old in before):
-            starts = level.starts.astype("<u4").tobytes()
-            row = [packets["lane"][0].as_py()], [number], [level.text.content], [starts]
-            tables.append(pa.table(list(row), schema=_LEVEL))
-    return pa.concat_tables(tables, promote_options="default")
+) -> Iterator[pa.Table]:
+    if not len(packets):
+        return
+    packed = packets["numbers"].to_pylist(), packets["texts"].to_pylist()
+    arrived = Fragments.concatenate(map(Fragments.unpack, *packed))
+    lane, has_text, before = packets["lane"][0].as_py(), arrived.has_text, defaultdict(list)
+    for row in stored.sort_by("level").to_pylist():
+        starts = np.frombuffer(row["starts"], "<u4").astype(np.int64)
+        before[row["shard"]].append(SuffixArray(Text(row["content"]), starts, depth))
+
+    yield pa.table(list(arrived.take(np.flatnonzero(~has_text))[1:-1]), schema=_RUN)
+    for shard in np.unique(arrived.shard).tolist():
+        family = LevelFamily(depth, list(before[shard]))
+        fragments = arrived.take(np.flatnonzero(has_text & (arrived.shard == shard)))
+        for batch in _batches(fragments, batch_suffixes):
+            yield pa.table(list(_repeated_runs(family, batch)), schema=_RUN)
+        for number, level in enumerate(family.levels if keep_levels else ()):
+            if not any(level is old for old in before[shard]):
+                row = lane, shard, number, level.text.content, level.starts.astype("<u4").tobytes()
+                yield pa.table([[value] for value in row], schema=_LEVEL)
 
 
 def _batches(fragments: Fragments, suffixes: int) -> Iterator[Fragments]:
-    """The fragments with text by rising rank, in batches that never part those of one rank."""
-    order = np.flatnonzero(fragments.has_text)
-    order = order[np.argsort(fragments.rank[order], kind="stable")]
+    """The fragments by rising rank, in batches that never part those of one rank."""
+    order = np.argsort(fragments.rank, kind="stable")
     ranks = run_starts(fragments.rank[order])
     cuts = ranks[run_starts(offsets_of(fragments.strings[order])[ranks] // suffixes)]
     return map(fragments.take, np.split(order, cuts)[1:])

@@ -25,12 +25,17 @@ class Text:
 
     def __init__(self, content: bytes) -> None:
         self.content = content
-        self.words = np.ndarray(len(content), "<u8", content + bytes(WORD_BYTES), strides=1)
+        self.words = np.ndarray(len(content) + 1, "<u8", content + bytes(WORD_BYTES), strides=1)
 
     def sort_keys(self, positions: np.ndarray) -> np.ndarray:
         """Numbers that sort like the words at these positions."""
         return self.words[positions].byteswap(inplace=True)
 
+    def whole(self, positions: np.ndarray, depth: int) -> np.ndarray:
+        """All ``depth`` bytes from each of these positions."""
+        count = len(self.content) - depth + 1
+        return np.ndarray(count, f"S{depth}", self.content, strides=1)[positions]
+
 
 @dataclass(frozen=True)
 class SuffixArray:
@@ -79,14 +84,12 @@ class SuffixArray:
         self, own: np.ndarray, text: Text, others: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """For pairs with one first word: whether the own suffix is less, and which are equal."""
-        is_less, tied = np.zeros(len(own), bool), np.arange(len(own))
-        for offset in range(WORD_BYTES, self.depth, WORD_BYTES):
-            offset = min(offset, self.depth - WORD_BYTES)
-            mine, theirs = self.text.sort_keys(own + offset), text.sort_keys(others + offset)
-            is_less[tied] = mine < theirs
-            still = np.flatnonzero(mine == theirs)
-            tied, own, others = tied[still], own[still], others[still]
-        return is_less, tied
+        second = min(WORD_BYTES, self.depth - WORD_BYTES)
+        mine, theirs = self.text.sort_keys(own + second), text.sort_keys(others + second)
+        is_less, tied = mine < theirs, np.flatnonzero(mine == theirs)
+        mine, theirs = self.text.whole(own[tied], self.depth), text.whole(others[tied], self.depth)
+        is_less[tied] = mine < theirs
+        return is_less, tied[mine == theirs]
 
 
 @dataclass
@@ -121,19 +124,26 @@ class LevelFamily:
 def sort_suffixes(text: Text, starts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the suffixes by ``depth`` bytes, and where in it each run of equal ones begins.
 
-    After the first word, only suffixes that are still tied are sorted on, by the number of their
-    run and as many further bytes as fit beside it.
+    They are sorted by their first word. Those that tie are sorted by the number of their run and
+    as many further bits as fit beside it. The few that still tie are compared whole.
     """
-    order, begins_run = np.arange(len(starts)), np.ones(len(starts) + 1, bool)
-    tied, keys, done = order.copy(), text.sort_keys(starts), WORD_BYTES
-    within = np.argsort(keys)
-    while True:
+    keys = text.sort_keys(starts)
+    order = np.argsort(keys)
+    keys, begins_run = keys[order], np.ones(len(starts) + 1, bool)
+    begins_run[1:-1] = keys[1:] != keys[:-1]
+
+    def still_tied() -> np.ndarray:
+        return np.flatnonzero(~(begins_run[:-1] & begins_run[1:]))
+
+    def refine(tied: np.ndarray, keys: np.ndarray) -> None:
+        within = np.argsort(keys, kind="stable")
         order[tied], keys = order[tied[within]], keys[within]
         begins_run[tied[1:]] = keys[1:] != keys[:-1]
-        tied = tied[~(begins_run[tied] & begins_run[tied + 1])]
-        if done == depth or not len(tied):
-            return order, np.flatnonzero(begins_run[:-1])
-        runs = np.cumsum(begins_run[tied], dtype=np.uint64)
-        step = min((64 - int(runs[-1]).bit_length()) // 8, depth - done)
-        keys = runs << 8 * step | text.sort_keys(starts[order[tied]] + done) >> 64 - 8 * step
-        within, done = np.argsort(keys, kind="stable"), done + step
+
+    tied = still_tied()
+    bits = min(64 - len(tied).bit_length(), 8 * (depth - WORD_BYTES))
+    following = text.sort_keys(starts[order[tied]] + WORD_BYTES) >> 64 - bits
+    refine(tied, np.cumsum(begins_run[tied], dtype=np.uint64) << bits | following)
+    tied = still_tied()
+    refine(tied, text.whole(starts[order[tied]], depth))
+    return order, np.flatnonzero(begins_run[:-1])

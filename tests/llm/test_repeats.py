@@ -106,8 +106,8 @@ def test_odd_rows_equal_brute_force(spark):
 
 
 def test_many_shards_hops_batches_and_crowded_anchors_change_nothing(spark, monkeypatch):
-    sizes = {"SHARD_SUFFIXES": 3000, "BATCH_SUFFIXES": 300, "CHUNK_BYTES": 40_000, "MAX_LANES": 8}
-    for name, value in (sizes | {"ANCHOR_SAMPLING": 1}).items():
+    sizes = {"SHARD_SUFFIXES": 1500, "BATCH_SUFFIXES": 300, "CHUNK_BYTES": 40_000, "MAX_LANES": 8}
+    for name, value in (sizes | {"ANCHOR_SAMPLING": 1, "SHARDS_PER_LANE": 2}).items():
         monkeypatch.setattr(repeats, name, value)
     monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
     phrase = "as everybody here is so fond of saying"
