@@ -45,6 +45,8 @@ from material_ledger.sources.scratch import scratch_path
 TOKENS_PER_SHARD = 2**21
 MIN_SHARDS = 64
 MAX_DISCOUNTED_COUNT = 5
+# Smoothed, the share of all n-grams that have a count falls at least with this power of the count.
+FLATTEST_SLOPE = -0.1
 
 _MANIFEST = "model.json"
 # A shard has room for so many parts of frequent words, which start a prime number of shards apart.
@@ -112,6 +114,7 @@ class KatzModel:
         ``score`` is the log10 probability of the whole text with its end token, so a null or empty
         text scores that of ending at once. ``n_tokens`` counts those tokens and ``n_known`` the
         ones seen in training. ``base_score`` comes from single word counts with a half added.
+        Blocks hold nothing of a document but id and words, so its other columns play no part.
         """
         rules, words = self._rules, self.vocabulary.counts
         ngrams, contexts = self._table("ngrams", _NGRAMS), self._table("contexts", _CONTEXTS)
@@ -192,18 +195,19 @@ class KatzModel:
 def good_turing(types: Mapping[int, int]) -> list[float]:
     """Katz's discount for each count from 0 to ``MAX_DISCOUNTED_COUNT + 1``.
 
-    ``types[c]`` is the number of n-grams seen ``c`` times. A count for which the estimate is not
-    between 0 and 1, as happens in tiny corpora and among many copies, is left undiscounted.
+    ``types[c]`` is the number of n-grams seen ``c`` times. In tiny corpora and among many copies,
+    these numbers are too uneven to give discounts between 0 and 1. They are then smoothed to a
+    falling power law, as in Gale and Sampson's Simple Good-Turing.
     """
-    limit = MAX_DISCOUNTED_COUNT + 1
-    discounts = [1.0] * (limit + 1)
-    if types.get(1, 0) > limit * types.get(limit, 0):
-        reliable = limit * types.get(limit, 0) / types[1]
-        for count in filter(types.get, range(1, limit)):
-            turing = (count + 1) * types.get(count + 1, 0) / (count * types[count])
-            if reliable < turing < 1:
-                discounts[count] = (turing - reliable) / (1 - reliable)
-    return discounts
+    counts = np.arange(1, MAX_DISCOUNTED_COUNT + 2)
+    masses = counts * np.array([types.get(count, 0) for count in counts.tolist()], float)
+    turing = masses[1:] / np.maximum(masses[:-1], 1)
+    if not (masses.all() and (turing < 1).all()):
+        seen = masses > 0
+        slope = np.polyfit(*np.log([counts[seen], masses[seen]]), 1)[0] if seen.sum() > 1 else -1
+        turing = (counts[1:] / counts[:-1]) ** min(slope, FLATTEST_SLOPE)
+    reliable = turing.prod()
+    return [1.0, *((turing - reliable) / (1 - reliable)).tolist(), 1.0]
 
 
 @dataclass(frozen=True)

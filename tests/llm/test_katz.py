@@ -100,7 +100,12 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert discounts[1] == pytest.approx((0.6 - 0.222) / (1 - 0.222)) and discounts[6] == 1
     freed = sum((1 - discounts[count]) * count * number for count, number in types.items())
     assert freed == pytest.approx(types[1])
-    assert good_turing({}) == good_turing({1: 1, 2: 50}) == [1] * 7
+
+
+@given(st.dictionaries(st.integers(1, 6), st.integers(0, 10**6)))
+def test_uneven_counts_of_counts_still_discount_every_low_count(types):
+    first, *discounts, last = good_turing(types)
+    assert first == last == 1 and all(0 < discount < 1 for discount in discounts)
 
 
 def test_every_distribution_of_the_plain_model_sums_to_one():
