@@ -11,6 +11,7 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from material_ledger.llm import decontamination, queries, simhash
 from material_ledger.llm.corpus import read_table
@@ -18,10 +19,13 @@ from material_ledger.session import build_session
 from material_ledger.sources.files import Folder
 from material_ledger.sources.scratch import scratch_path
 
+_INPUT_TABLES = ("documents", "labels", "benchmark")
+_INPUT_RECORD = "input.txt"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality ranker rejects."""
-    return queries.quality_filter(spark, docs, sf_dir).keep(docs)
+    return queries.quality_filter(spark, docs, sf_dir).kept()
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,10 +55,12 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     """Apply all stages to the folder's ``documents``, and give the blocks.
 
     The three filters pass on all columns unchanged. They treat a null text as an empty one and a
-    null id like any other; repeated rows are copies, of which one stays. No documents give no
-    blocks. A target belongs to one input: use a new one when that changes.
+    null id like any other, and read texts of any length whole; repeated rows are copies, of which
+    one stays. No documents give no blocks. A target remembers its input files, and refuses others.
     """
     folder = Folder(spark, target or scratch_path(spark, "corpus"))
+    if target:
+        _claim(folder, "\n".join(_describe(spark, sf_dir, table) for table in _INPUT_TABLES))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in folder.names():
@@ -63,6 +69,20 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     return docs
 
 
+def _describe(spark: SparkSession, sf_dir: str, table: str) -> str:
+    """A line that changes when any file of the table does."""
+    details = (f"_metadata.file_{detail}" for detail in ("path", "size", "modification_time"))
+    files = read_table(spark, sf_dir, table).select(F.xxhash64(*details).alias("file")).distinct()
+    return f"{table} {files.agg(F.bit_xor('file')).first()[0]}"
+
+
+def _claim(target: Folder, description: str) -> None:
+    if _INPUT_RECORD not in target.names():
+        target.publish_text(_INPUT_RECORD, description)
+    if target.read_text(_INPUT_RECORD) != description:
+        raise ValueError(f"{target.path} holds the stages of another input; choose a new target")
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
