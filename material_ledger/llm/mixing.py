@@ -116,7 +116,7 @@ def mix_sources(
     Each source gives its target to the nearest word, so its last block of an epoch may be short.
     Null is a source like any other, and a source without a weight gives nothing. Null and empty
     texts have size 0, long ones span several blocks, and repeated rows are separate documents.
-    Ids may be null or repeated. Other columns are ignored.
+    Ids may be null or repeated. Other columns are ignored, and an empty table gives an empty mix.
     """
     size = F.size(words_of("text")).cast("long").alias("size")
     sized = materialize(docs.select(document_key().alias("document"), "source", size))

@@ -46,7 +46,8 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and the
     component is named after the smallest id that links lead to. Null and empty texts have
     fingerprint zero and are linked like any other. Repeated rows are repeated. A null id never
-    names a component, unless the component has no other. Other columns are ignored.
+    names a component, unless the component has no other. Texts of any length count whole. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprints(docs, shingle_words)
     named = salting.with_group_figures(

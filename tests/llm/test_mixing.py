@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -86,6 +86,20 @@ def test_blocks_are_full_runs_of_consecutive_words(blocks):
             assert part.split() == numbered(doc_id, start + len(part.split())).split()[start:]
 
 
+def test_blocks_equal_a_plain_packing_and_none_comes_twice_in_an_epoch(mix, blocks):
+    streams, size = defaultdict(list), RECIPE.block_words
+    for row in mix.placed.orderBy("offset").collect():
+        streams[row.source] += numbered(row.document.doc_id, row.size).split()
+    unused = {
+        (source, epoch): [words[at : at + size] for at in range(0, len(words), size)]
+        for source, words in streams.items()
+        for epoch in {block.epoch for block in blocks}
+    }
+    for block in sorted(blocks, key=lambda block: -block.n_words):
+        left = unused[block.source, block.epoch]
+        del left[[packed[: block.n_words] for packed in left].index(block.text.split())]
+
+
 def test_the_order_of_the_input_does_not_matter(spark, blocks):
     docs = table(spark, SCHEMA, ROWS[::-1]).repartition(3)
     again = mixing.mix_sources(docs, mixing.repeating_weights(docs, [5, 2, 1]), RECIPE)

@@ -1,4 +1,4 @@
-"""Rotations find the same neighbours as comparing every two words. All typing errors are made up."""
+"""Rotations find the same neighbours as comparing every two words. The misspellings are made up."""
 
 from __future__ import annotations
 
@@ -67,8 +67,8 @@ def test_chains_ties_thresholds_and_endless_words(spark):
 
 
 def test_words_are_whole_runs_of_letters(spark):
-    rows = [(1, "DÉjà-vu×2 Straßenbahn's ŝip"), (None, "Hello"), (None, "Hello"), (2, None), (3, "")]
-    rows.append((4, "a " * 100_000 + "last"))
+    rows = [(1, "DÉjà-vu×2 Straßenbahn's ŝip"), (None, "Hello"), (None, "Hello")]
+    rows += [(2, None), (3, ""), (4, "a " * 100_000 + "last")]
     expected = [(1, "dÉjà"), (1, "vu×"), (1, "straßenbahn"), *[(None, "hello")] * 2, (4, "last")]
     assert_rows(letter_runs(documents(spark, rows), 3), expected)
 

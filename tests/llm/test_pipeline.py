@@ -5,44 +5,60 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
-from tests.llm.builders import prose, table
+from tests.llm.builders import prose, table, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = prose(999, 30)
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(doc_id, text, "xx", f"s{len(text) % 2}", len(text)) for doc_id, text in texts]
+    rows = [(doc_id, text, "xx", text and f"s{len(text) % 2}", None) for doc_id, text in texts]
     for name, schema, content in (
         ("documents", DOCUMENTS, rows),
         ("labels", "doc_id long, quality int", labels),
         ("benchmark", "item_id long, text string", [(0, ITEM)]),
     ):
-        table(spark, schema, content).write.parquet(f"{folder}/{name}.parquet")
+        stored = with_clashing_columns(table(spark, schema, content))
+        stored.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def test_each_stage_removes_its_own_kind_and_a_rerun_resumes(spark, tmp_path, monkeypatch):
     clean = [(number, prose(number, 600)) for number in range(40)] + [(None, prose(40, 600))]
+    clean.append((41, prose(41, 60_000)))
     # Deliberately spoilt for the test.
     junk = [(number, prose(100, 200).upper().replace(" ", "!! ")) for number in range(100, 110)]
+    junk += [(110, None), (111, ""), (113, " ")]
     copies = [clean[0], (200, clean[1][1]), (201, clean[2][1] + " postscript")]
     leak = [(300, f"{prose(300, 300)} {ITEM} {prose(301, 300)}")]
-    labels = [(number, int(number < 100)) for number in [*range(30), *range(100, 108)]]
+    labels = [(n, int(n < 100)) for n in [*range(30), 41, *range(100, 108), 110, 111, 113]]
     source = write_corpus(spark, tmp_path, clean + junk + copies + leak, labels)
 
     blocks = corpus_pipeline.run(spark, source, f"{tmp_path}/out").collect()
     kept = clean + copies + leak, clean + leak, clean
     for (name, _), expected in zip(corpus_pipeline.STAGES, kept):
         stored = spark.read.parquet(f"{tmp_path}/out/{name}")
-        assert stored.dtypes == table(spark, DOCUMENTS, []).dtypes
+        assert stored.dtypes == with_clashing_columns(table(spark, DOCUMENTS, [])).dtypes
         assert sorted((row[:2] for row in stored.collect()), key=str) == sorted(expected, key=str)
     assert {doc_id for row in blocks for doc_id in row.doc_ids} <= dict(clean).keys()
-    assert sum(row.n_words for row in blocks) == pytest.approx(1.5 * 600 * len(clean), abs=1)
+    words = sum(len(text.split()) for _, text in clean)
+    assert sum(row.n_words for row in blocks) == pytest.approx(1.5 * words, abs=1)
 
     unrunnable = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", unrunnable)
     assert corpus_pipeline.run(spark, source, f"{tmp_path}/out").count() == len(blocks)
+    more = table(spark, "item_id long, text string", [(1, "A newer item")])
+    more.write.parquet(f"{source}/benchmark.parquet", mode="append")
+    with pytest.raises(ValueError, match="another input"):
+        corpus_pipeline.run(spark, source, f"{tmp_path}/out")
+
+
+def test_null_and_empty_texts_pass_through_every_stage_that_keeps_them(spark, tmp_path):
+    source = write_corpus(spark, tmp_path, [(1, None), (2, ""), (3, prose(3, 10))], [])
+    blocks = corpus_pipeline.run(spark, source, f"{tmp_path}/out").collect()
+    kept = spark.read.parquet(f"{tmp_path}/out/decontamination").collect()
+    assert sorted(row.doc_id for row in kept) == [1, 3]
+    assert sum(row.n_words for row in blocks) == 15
 
 
 def test_no_documents_give_no_blocks(spark, tmp_path):
