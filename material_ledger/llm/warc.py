@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from material_ledger.llm.batches import flat_map, map_rows
+from material_ledger.llm.bloom import BloomFilter
 from material_ledger.llm.corpus import or_empty
 from material_ledger.llm.warc_format import (
     Record,
@@ -95,19 +96,27 @@ def write_archives(pages: DataFrame, target: str, archiving: Archiving | None =
         (F.length(payload) >= archiving.min_revisit_bytes).alias("shared"),
         payload.alias("payload"),
     )
-    # Partial aggregation thins out the copies of a payload before they are shuffled.
+    captures = materialize(rows.groupBy("digest", "shared", "page").count())
+    key = F.xxhash64("digest")
+    repeated = captures.groupBy(key.alias("key")).agg(F.sum("count").alias("n")).where("n > 1")
+    may_repeat = BloomFilter.of(materialize(repeated), "key").may_hold(key)
+
+    # Only repeated payloads are shuffled, and partial aggregation first thins out their copies.
+    unique = rows.where(~may_repeat).withColumn("copies", F.lit(1))
     responses = (
-        rows.groupBy("digest", "shared", F.when(~F.col("shared"), F.col("page")))
+        rows.where(may_repeat)
+        .groupBy("digest", "shared", F.when(~F.col("shared"), F.col("page")))
         .agg(
             F.min("page").alias("page"),
             F.first("payload").alias("payload"),
             F.expr("if(shared, 1, count(*)) AS copies"),
         )
+        .select(unique.columns)
+        .union(unique)
         .selectExpr("page", "page AS original", "digest", "payload", "copies")
     )
-    captures = materialize(rows.where("shared").groupBy("digest", "page").count())
     revisits = salting.with_group_figures(
-        captures, "digest", "page", original=salting.least("page")
+        captures.where("shared"), "digest", "page", original=salting.least("page")
     ).selectExpr("page", "original", "digest", "count - int(page = original) AS copies")
 
     planned = responses.unionByName(revisits.where("copies > 0"), allowMissingColumns=True)
