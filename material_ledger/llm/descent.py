@@ -3,20 +3,23 @@
 This follows Dong et al., "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011). In each pass, a node's neighbourhood is itself, the nodes that it points to, and a
 sample of those that point to it. Spark joins the members' vectors to the neighbourhoods, where all
-pairs with a fresh member meet. A neighbourhood without one is dropped before that join, so the
-passes get cheaper as the graph settles.
+pairs with a fresh member meet. A neighbourhood without one is dropped before that join, and a node
+is offered only what it does not know yet, so the passes get cheaper as the graph settles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
@@ -55,7 +58,7 @@ def descend(points: DataFrame, descent: Descent, tasks: int) -> Iterator[Pass]:
     edges, unsettled = lists.empty_lists(points), _random_neighbourhoods(points, descent)
     for number in count():
         unsettled = materialize(unsettled.coalesce(tasks))
-        offers = _local_joins(unsettled, edges, descent.degree, tasks)
+        offers = _local_joins(unsettled, edges, descent.degree, descent.seed + number, tasks)
         edges = materialize(lists.improved(edges, offers, descent.degree).coalesce(tasks))
         yield (done := Pass(unsettled, edges, lists.count_fresh(edges)))
         if done.new_edges <= enough:
@@ -65,20 +68,14 @@ def descend(points: DataFrame, descent: Descent, tasks: int) -> Iterator[Pass]:
 
 def neighbourhoods(edges: DataFrame, descent: Descent, draw: int = 0) -> DataFrame:
     """Around each ``node``, the members that are linked to it by ``fresh`` or ``settled`` edges."""
-    links = edges.select("node", F.inline(F.arrays_zip("nearest", "fresh"))).selectExpr(
-        "stack(2, node, nearest, false, nearest, node, true) AS (node, member, is_reverse)", "fresh"
-    )
-    lot = F.hash("node", "member", F.lit(descent.seed + draw))
-    order = Window.partitionBy("node").orderBy("is_reverse", F.desc("fresh"), lot, "member")
-    # Spark applies this limit before the shuffle too, so a hub's links never meet in one task.
-    sampled = links.withColumn("turn", F.row_number().over(order)).where(
-        F.col("turn") <= descent.degree + descent.reverse_sample
-    )
-    members = sampled.groupBy("node").agg(
-        F.collect_set(F.when(F.col("fresh"), F.col("member"))).alias("fresh"),
-        F.collect_set("member").alias("members"),
-    )
-    return members.select("node", "fresh", F.array_except("members", "fresh").alias("settled"))
+    sample = descent.degree + descent.reverse_sample, descent.seed + draw
+
+    def gather(packets: pa.Table) -> pa.Table:
+        return link_kernels.neighbourhoods(*sample, packets)
+
+    pack = partial(link_kernels.link_packets, *sample, lists.BLOCK_BITS)
+    packets = edges.select("node", "nearest", "fresh").mapInArrow(pack, link_kernels.PACKET_SCHEMA)
+    return packets.groupBy("block").applyInArrow(gather, link_kernels.NEIGHBOURHOOD_SCHEMA)
 
 
 def _random_neighbourhoods(points: DataFrame, descent: Descent) -> DataFrame:
@@ -88,18 +85,22 @@ def _random_neighbourhoods(points: DataFrame, descent: Descent) -> DataFrame:
     return points.selectExpr("node", "array(node) AS fresh", f"{settled} AS settled")
 
 
-def _local_joins(unsettled: DataFrame, edges: DataFrame, degree: int, tasks: int) -> DataFrame:
+def _local_joins(
+    unsettled: DataFrame, edges: DataFrame, degree: int, draw: int, tasks: int
+) -> DataFrame:
     """The offers of all neighbourhoods. A vector goes once to each block that needs it."""
     meetings = unsettled.select(
         block_of("node"), "fresh", F.array_append("settled", F.col("node")).alias("settled")
     )
     needed = meetings.select("block", F.explode(F.concat("fresh", "settled")).alias("node"))
-    members = (
-        needed.groupBy("node")
-        .agg(F.collect_set("block").alias("blocks"))
-        .join(edges.select("node", "vector", lists.floor_of(degree)), "node")
-        .select(F.explode("blocks").alias("block"), "node", "vector", "floor")
-        .coalesce(tasks)
-    )
-    offers = lists.by_block(kernels.local_joins, degree, meetings, members, kernels.OFFER_SCHEMA)
+    members = needed.distinct().coalesce(tasks).join(_travellers(edges, degree, draw), "node")
+    meet = partial(kernels.local_joins, degree, draw)
+    offers = lists.by_block(meet, meetings, members.coalesce(tasks), kernels.OFFER_SCHEMA)
     return offers.coalesce(tasks)
+
+
+def _travellers(edges: DataFrame, degree: int, draw: int) -> DataFrame:
+    closest = lists.floor_of(1).alias("closest")
+    nodes = edges.select("node", "vector", "nearest", lists.floor_of(degree), closest)
+    arrays = f"{lists.vector_field(edges)}, code array<byte>, known array<byte>"
+    return nodes.mapInArrow(partial(kernels.travellers, draw), f"node long, floor double, {arrays}")

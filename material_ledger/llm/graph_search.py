@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
@@ -32,6 +33,7 @@ ROUNDING = 1e-14
 SHORTCUTS = f"""transform(
     sequence(0, int(log(4, nodes))), n -> {node_at("place + shiftleft(1L, 2 * n)")})"""
 _ENTRIES = f"array_union(transform(sequence(-8, 8), n -> {node_at('place + n')}), {SHORTCUTS})"
+_ERRAND_FIELDS = "floor double, block long, candidates array<long>"
 
 
 class RecallError(RuntimeError):
@@ -82,16 +84,15 @@ class Walk:
             frontier = stops.join(self.links, "node").selectExpr("query AS node", "links")
 
     def _step(self, beams: DataFrame, frontier: DataFrame, width: int) -> DataFrame:
-        errands = (
-            frontier.select("node", F.explode("links").alias("candidate"))
-            .coalesce(self.tasks)
-            .groupBy("node", block_of("candidate"))
-            .agg(F.collect_set("candidate").alias("candidates"))
-            .coalesce(self.tasks)
-            .join(beams.select("node", "vector", lists.floor_of(width)), "node")
-            .coalesce(self.tasks)
-        )
-        offers = lists.by_block(kernels.visit, width, errands, self.vectors, kernels.OFFER_SCHEMA)
+        askers = beams.select("node", "vector", "nearest", lists.floor_of(width))
+        errands = lists.by_block(
+            partial(link_kernels.errands, lists.BLOCK_BITS),
+            lists.bundled(frontier.coalesce(self.tasks), width),
+            lists.bundled(askers, width),
+            f"node long, {lists.vector_field(beams)}, {_ERRAND_FIELDS}",
+        ).coalesce(self.tasks)
+        visit = partial(kernels.visit, width)
+        offers = lists.by_block(visit, errands, self.vectors, kernels.OFFER_SCHEMA)
         improved = lists.improved(beams, offers.coalesce(self.tasks), width)
         return materialize(improved.coalesce(self.tasks))
 

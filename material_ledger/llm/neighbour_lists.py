@@ -7,6 +7,7 @@ Consecutive numbers form a block, the unit of work of a task.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.vector_kernels import NO_FLOOR, PLACE_BITS
 
 BLOCK_BITS = 13
+# The lists that are worked on together hold so many entries, however long each one is.
+_BUNDLE_ENTRIES = 2**14
 
 
 def node_at(place: str) -> str:
@@ -28,17 +31,18 @@ def block_of(node: str) -> Column:
     return F.shiftright(node, BLOCK_BITS).alias("block")
 
 
+def bundled(rows: DataFrame, size: int) -> DataFrame:
+    """Add a ``block`` of nodes that is small enough for lists of this size."""
+    return rows.withColumn("block", F.expr(f"node div {max(_BUNDLE_ENTRIES // size, 1)}"))
+
+
 def by_block(
-    kernel: Callable[[int, pa.Table, pa.Table], pa.Table],
-    size: int,
-    left: DataFrame,
-    right: DataFrame,
-    schema: str,
+    kernel: Callable[[pa.Table, pa.Table], pa.Table], left: DataFrame, right: DataFrame, schema: str
 ) -> DataFrame:
     """Join two tables on ``block``, and apply a kernel to the two sides of each block."""
 
     def apply(one: pa.Table, other: pa.Table) -> pa.Table:
-        return kernel(size, one, other)
+        return kernel(one, other)
 
     sides = (side.toDF(*side.columns).groupBy("block") for side in (left, right))
     return next(sides).cogroup(next(sides)).applyInArrow(apply, schema)
@@ -51,6 +55,11 @@ def empty_lists(points: DataFrame) -> DataFrame:
     return points.select("node", "vector", *nothing)
 
 
+def vector_field(lists: DataFrame) -> str:
+    """The ``vector`` column as a part of a schema."""
+    return f"vector {dict(lists.dtypes)['vector']}"
+
+
 def floor_of(size: int) -> Column:
     """The similarity that a node must beat to enter a list of this size."""
     return F.coalesce(F.get("similarities", size - 1), F.lit(NO_FLOOR)).alias("floor")
@@ -59,8 +68,8 @@ def floor_of(size: int) -> Column:
 def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
     """The lists after taking the best offers."""
     schema = ", ".join(f"{name} {kind}" for name, kind in lists.dtypes)
-    lists, offers = (side.select("*", block_of("node")) for side in (lists, offers))
-    return by_block(kernels.accept, size, lists, offers, schema)
+    accept = partial(kernels.accept, size)
+    return by_block(accept, bundled(lists, size), bundled(offers, size), schema)
 
 
 def count_fresh(lists: DataFrame) -> int:

@@ -1,8 +1,9 @@
 """The arithmetic inside the tasks of the neighbour search.
 
-Vectors travel as they were given, and every cosine is computed in double precision, so the graph
-and its search tell apart whatever the vectors themselves do. A table that is passed here holds
-vectors of one length, unless it says otherwise.
+The search computes every cosine from the given vectors, in double precision. While the graph is
+built, a vector travels as a code of one byte per component, unless it has neighbours so close that
+the code would blur them. A table that is passed here holds vectors of one length, unless it says
+otherwise.
 """
 
 from __future__ import annotations
@@ -16,11 +17,17 @@ from material_ledger.llm.ragged import flattened, lists_of, places_in_runs, run_
 
 # A node's number holds its place in so many bits, and above them the length of its vector.
 PLACE_BITS = 40
+PLACE_MASK = np.int64(2**PLACE_BITS - 1)
 # Below every cosine.
 NO_FLOOR = -2.0
 OFFER_SCHEMA = "node long, offered array<long>, similarities array<double>"
 
 _CELL_BITS = 62
+# A code may be off by this share of the distance to the nearest neighbour that is known.
+_CODING_TOLERANCE = 0.01
+# A node's neighbours each set two of so many bits.
+_KNOWN_BITS = 256
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 # So many components are gathered at a time, and so many pairs before the best are picked.
 _STEP_COMPONENTS, _STEP_PAIRS = 2**19, 2**20
 
@@ -33,18 +40,56 @@ def with_cells(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         yield rows.append_column("cell", cells)
 
 
-def local_joins(degree: int, neighbourhoods: pa.Table, members: pa.Table) -> pa.Table:
+def lots(nodes: np.ndarray, others: np.ndarray, draw: int) -> np.ndarray:
+    """A pseudorandom number for each pair, and another one in each draw."""
+    mixed = (nodes.astype(np.uint64) + np.int64(draw).view(np.uint64)) * _MIXER
+    mixed = (mixed ^ mixed >> 32 ^ others.astype(np.uint64)) * _MIXER
+    return (mixed ^ mixed >> 32) * _MIXER
+
+
+def travellers(draw: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Nodes of any length as they visit neighbourhoods, with either ``vector`` or ``code`` empty.
+
+    ``known`` is a Bloom filter of the node's neighbours. It is hashed anew in each draw, so a
+    stranger that it mistakes for one gets another chance.
+    """
+    for length, rows in _by_length(batches):
+        directions = _directions(rows)
+        codes = np.rint(127 * directions / np.abs(directions).max(axis=1, keepdims=True))
+        errors = np.linalg.norm(_normalised(codes) - directions, axis=1)
+        is_coded = (errors / _CODING_TOLERANCE) ** 2 < 2 - 2 * rows["closest"].to_numpy()
+        whole = flattened(rows["vector"])[0][np.repeat(~is_coded, length)]
+
+        nearest, counts = flattened(rows["nearest"])
+        owners = np.repeat(np.arange(len(rows)), counts)
+        known = np.zeros((len(rows), _KNOWN_BITS), bool)
+        known[owners, _known_bits(rows["node"].to_numpy()[owners], nearest, draw)] = True
+        known = np.packbits(known, bitorder="little").view(np.int8)
+        yield (
+            rows.select(["node", "floor"])
+            .append_column("vector", lists_of(whole, length * ~is_coded))
+            .append_column("code", lists_of(np.int8(codes[is_coded]).ravel(), length * is_coded))
+            .append_column("known", lists_of(known, np.full(len(rows), _KNOWN_BITS // 8)))
+        )
+
+
+def local_joins(degree: int, draw: int, neighbourhoods: pa.Table, members: pa.Table) -> pa.Table:
     """Let each neighbourhood's ``fresh`` nodes meet one another and its ``settled`` ones.
 
-    A node is offered the best ``degree`` of those that it met and that beat its ``floor``.
+    A node is offered the best ``degree`` of those that it met, that beat its ``floor`` and that it
+    does not know yet. The members are ``travellers`` of the same draw.
     """
     members = members.sort_by("node")
-    nodes, vectors = members["node"].to_numpy(), _directions(members)
+    nodes, vectors = members["node"].to_numpy(), _decoded(members)
+    known = flattened(members["known"])[0].view(np.uint8).reshape(len(members), -1)
     floors, found, kept = members["floor"].to_numpy().copy(), [], 0
     step = max(_STEP_COMPONENTS // (2 * degree * vectors.shape[1]), 1)
     for part in (neighbourhoods.slice(at, step) for at in range(0, len(neighbourhoods), step)):
         fresh, settled = _padded(part["fresh"], nodes), _padded(part["settled"], nodes)
-        found.extend(_meetings(fresh, settled, vectors, floors))
+        for takers, givers, scores in _meetings(fresh, settled, vectors, floors):
+            bits = _known_bits(nodes[takers], nodes[givers], draw)
+            is_new = ~np.all(known[takers, bits >> 3] >> (bits & 7) & 1, axis=0)
+            found.append((takers[is_new], givers[is_new], scores[is_new]))
         # Thinning bounds the memory, and a node with enough offers can ask more of the next.
         if sum(len(takers) for takers, *_ in found) > 1.5 * kept + _STEP_PAIRS:
             takers, givers, scores = map(np.concatenate, zip(*found))
@@ -111,9 +156,27 @@ def _by_length(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Reco
 
 
 def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    vectors = flattened(rows["vector"])[0].reshape(len(rows), -1).astype(np.float64)
+    return _normalised(flattened(rows["vector"])[0].reshape(len(rows), -1))
+
+
+def _decoded(members: pa.Table) -> np.ndarray:
+    (codes, lengths), (whole, _) = flattened(members["code"]), flattened(members["vector"])
+    is_coded = np.repeat(lengths > 0, (len(codes) + len(whole)) // len(members))
+    components = np.empty(len(is_coded), whole.dtype)
+    components[is_coded], components[~is_coded] = codes, whole
+    return _normalised(components.reshape(len(members), -1))
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
-    return vectors / np.sqrt(np.vecdot(vectors, vectors))[:, None]
+    vectors /= np.sqrt(np.vecdot(vectors, vectors))[:, None]
+    return vectors
+
+
+def _known_bits(nodes: np.ndarray, neighbours: np.ndarray, draw: int) -> np.ndarray:
+    drawn = lots(nodes, neighbours, draw)
+    return np.array([drawn >> 32, drawn >> 48]).astype(np.uint16) & _KNOWN_BITS - 1
 
 
 def _padded(lists: pa.ChunkedArray, nodes: np.ndarray) -> np.ndarray:
@@ -142,7 +205,7 @@ def _meetings(
 
 def _best(owners: np.ndarray, entries: np.ndarray, scores: np.ndarray, size: int) -> np.ndarray:
     """The positions of each owner's best distinct entries; of repeats, the one given first."""
-    pairs = owners.astype(np.int64) << PLACE_BITS | entries & np.int64(2**PLACE_BITS - 1)
+    pairs = owners.astype(np.int64) << PLACE_BITS | entries & PLACE_MASK
     order = np.argsort(pairs)
     distinct = np.minimum.reduceat(order, run_starts(pairs[order]))
     # Complex numbers sort by their real part first, which is in order already.
