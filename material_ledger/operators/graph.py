@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from material_ledger.operators import salting
 from material_ledger.operators.lookup import Lookup
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import Iteration
 
 
 def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -18,9 +18,10 @@ def with_components(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     star around its least node. A chain about halves with each pass, and the number of links
     never grows.
     """
-    edges = materialize(_directed(links))
+    iteration = Iteration()
+    edges = iteration.advance(_directed(links))
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = iteration.advance(_small_star(_large_star(edges)))
     centres = edges.toDF(node, "component")
     return rows.join(centres, node, "left").withColumn("component", F.coalesce("component", node))
 

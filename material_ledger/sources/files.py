@@ -89,3 +89,14 @@ class Folder:
         self._files.mkdirs(child)
         self._files.deleteOnExit(child)
         return f"{self.path}/{name}"
+
+
+class OwnFolder(Folder):
+    """A folder under a name that nothing had before, and thus the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._root, True)

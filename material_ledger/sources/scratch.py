@@ -9,7 +9,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from material_ledger.sources.broadcast import broadcast_if, has_small_files
-from material_ledger.sources.files import Folder
+from material_ledger.sources.files import Folder, OwnFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -18,11 +18,7 @@ _own_folders: WeakKeyDictionary[SparkSession, dict[str, str]] = WeakKeyDictionar
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, whose content lasts as long as the application."""
-    shared = _shared_folder(spark)
-    own = _own_folders.setdefault(spark, {})
-    if shared not in own:
-        own[shared] = Folder(spark, shared).make_temporary_child("material-ledger")
-    return f"{own[shared]}/{purpose}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -48,11 +44,36 @@ def materialize_measured(rows: DataFrame) -> tuple[DataFrame, bool]:
     return _through_files(spark, rows, path), has_small_files(spark, path)
 
 
+class Iteration:
+    """The state of a loop, which takes the room of two states at most, however long it runs."""
+
+    def __init__(self) -> None:
+        self._latest: OwnFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state. Once it is whole, the one before is removed for good."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, _application_folder(spark), "state")
+        stored = _through_files(spark, rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return stored
+
+
 def _through_files(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    own = _own_folders.setdefault(spark, {})
+    if shared not in own:
+        own[shared] = Folder(spark, shared).make_temporary_child("material-ledger")
+    return own[shared]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

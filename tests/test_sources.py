@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from material_ledger import Tables
 from material_ledger.sources.files import Folder
 from material_ledger.sources.schemas import SchemaError
-from material_ledger.sources.scratch import materialize, scratch_path
+from material_ledger.sources.scratch import Iteration, materialize, scratch_path
 from material_ledger.sources.store import MAX_PENDING_MERGES, StoredTable
 from tests.compare import assert_rows
 
@@ -47,6 +47,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(shared.removeprefix("file:") in name for name in files)
 
 
+def test_an_iteration_drops_a_state_only_once_the_next_is_written(spark):
+    def is_stored(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    iteration, start = Iteration(), materialize(spark.range(3))
+    first = iteration.advance(start)
+    with pytest.raises(PySparkException):
+        iteration.advance(first.where("id < 2 OR raise_error('stop')"))
+    second = iteration.advance(first.selectExpr("id + 1 AS id"))
+    assert_rows(second, [(1,), (2,), (3,)])
+    assert list(map(is_stored, [start, first, second])) == [True, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None})
     cluster.sparkContext.configure_mock(master="yarn", **{"getCheckpointDir.return_value": None})
