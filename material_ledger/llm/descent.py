@@ -23,7 +23,7 @@ from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import Iteration
 
 
 @dataclass(frozen=True)
@@ -52,14 +52,15 @@ def descend(points: DataFrame, descent: Descent, tasks: int) -> Iterator[Pass]:
     """The passes over numbered points, until the graph has settled.
 
     The first gives each node random neighbours. A list only ever changes for the better, so the
-    passes come to an end.
+    passes come to an end. The tables of a pass last until the next one is asked for.
     """
     enough = descent.min_new_share * descent.degree * points.count()
     edges, unsettled = lists.empty_lists(points), _random_neighbourhoods(points, descent)
+    stored_edges, stored_unsettled = Iteration(), Iteration()
     for number in count():
-        unsettled = materialize(unsettled.coalesce(tasks))
+        unsettled = stored_unsettled.advance(unsettled.coalesce(tasks))
         offers = _local_joins(unsettled, edges, descent.degree, descent.seed + number, tasks)
-        edges = materialize(lists.improved(edges, offers, descent.degree).coalesce(tasks))
+        edges = stored_edges.advance(lists.improved(edges, offers, descent.degree).coalesce(tasks))
         yield (done := Pass(unsettled, edges, lists.count_fresh(edges)))
         if done.new_edges <= enough:
             return

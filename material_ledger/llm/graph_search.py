@@ -21,7 +21,7 @@ from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
-from material_ledger.sources.scratch import materialize
+from material_ledger.sources.scratch import Iteration, materialize
 
 _log = logging.getLogger(__name__)
 
@@ -69,8 +69,9 @@ class Walk:
         """The settled beams of placed queries, doubled in width until they reach the recall."""
         beams, truth = lists.empty_lists(queries), self._sampled_truth(queries, k + 1)
         frontier = queries.selectExpr("node", f"{_ENTRIES} AS links")
+        iteration = Iteration()
         while True:
-            beams = self._step(beams, frontier, width)
+            beams = iteration.advance(self._step(beams, frontier, width))
             expanded = F.expr("filter(nearest, (entry, at) -> fresh[at])")
             if not lists.count_fresh(beams):
                 recall = _recall(beams, truth, k)
@@ -93,8 +94,7 @@ class Walk:
         ).coalesce(self.tasks)
         visit = partial(kernels.visit, width)
         offers = lists.by_block(visit, errands, self.vectors, kernels.OFFER_SCHEMA)
-        improved = lists.improved(beams, offers.coalesce(self.tasks), width)
-        return materialize(improved.coalesce(self.tasks))
+        return lists.improved(beams, offers.coalesce(self.tasks), width).coalesce(self.tasks)
 
     def _sampled_truth(self, queries: DataFrame, count: int) -> DataFrame:
         """For some queries, how many true neighbours are ``wanted`` and the ``bar`` they reach.

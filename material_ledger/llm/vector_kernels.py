@@ -23,8 +23,8 @@ NO_FLOOR = -2.0
 OFFER_SCHEMA = "node long, offered array<long>, similarities array<double>"
 
 _CELL_BITS = 62
-# A code may be off by this share of the distance to the nearest neighbour that is known.
-_CODING_TOLERANCE = 0.01
+# A code may blur the distance to the nearest neighbour that is known by this share.
+_CODING_TOLERANCE = 0.001
 # A node's neighbours each set two of so many bits.
 _KNOWN_BITS = 256
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -56,7 +56,8 @@ def travellers(draw: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     for length, rows in _by_length(batches):
         directions = _directions(rows)
         codes = np.rint(127 * directions / np.abs(directions).max(axis=1, keepdims=True))
-        errors = np.linalg.norm(_normalised(codes) - directions, axis=1)
+        # Only the part of an error that points at the neighbour changes the distance.
+        errors = np.linalg.norm(_normalised(codes) - directions, axis=1) / np.sqrt(length)
         is_coded = (errors / _CODING_TOLERANCE) ** 2 < 2 - 2 * rows["closest"].to_numpy()
         whole = flattened(rows["vector"])[0][np.repeat(~is_coded, length)]
 
