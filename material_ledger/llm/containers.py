@@ -3,7 +3,8 @@
 A container scores the prose of its own paragraphs, and part of the score of the containers in it,
 so many separate comments weigh less than one article. Suspicious names on it or around it lower
 the trust in that score, and landmarks such as ``article`` or a title restore some. No name rules a
-container out, and nothing around the chosen container can take its text away.
+container out, and nothing around the chosen container can take its text away. A container that is
+only the body of an article is read together with the title, lead and closing paragraphs around it.
 """
 
 from __future__ import annotations
@@ -60,10 +61,19 @@ class ScoredPage:
     def text_within(self, container: Element) -> str:
         """The blocks of a container and of any in the same place, without the furniture in them.
 
-        A title that stands next to the container is taken too. Only where nothing marks the
-        container as the article are unnamed boxes left out: plain ones that the host repeats, and
-        bare links at the end. Outside a landmark, so are bare links before all text.
+        A title that stands next to the container is taken too, and so is the rest of the article
+        that the container is the body of. Only where nothing marks the container as the article are
+        unnamed boxes left out: plain ones that the host repeats, and bare links at the end. Outside
+        a landmark, so are bare links before all text.
         """
+        blocks = self._blocks_within(container)
+        if blocks and (around := self._blocks_around(container)):
+            last, blocks = blocks[-1], sorted({*blocks, *around})
+            while blocks[-1] is not last and blocks[-1].element.tag in HEADINGS:
+                blocks.pop()
+        return "\n".join(block.text for block in blocks)
+
+    def _blocks_within(self, container: Element) -> list[Block]:
         is_marked, boxes = _is_marked(container), {}
         for element in self.elements:
             is_title = element.tag == "h1" and element.parent is container.parent
@@ -81,7 +91,48 @@ class ScoredPage:
         end = len(blocks) - count_links(reversed(blocks))
         if end and not is_marked and not _introduces(blocks[end - 1]):
             del blocks[end:]
-        return "\n".join(block.text for block in blocks)
+        return blocks
+
+    def _blocks_around(self, container: Element) -> list[Block]:
+        """The text under a heading that outranks the container's own, within marked content.
+
+        Comments never stand between a title and its body, so all prose there is taken. After the
+        body they may, so there only paragraphs, lists, tables and further sections are.
+        """
+        frames = _frames(container)
+        if not frames:
+            return []
+        boxes = self._boxes_in(set(frames))
+        blocks = [block for block in self.blocks if block.element in boxes]
+        headings = [block.element for block in blocks if block.element.tag in HEADINGS]
+        rank = min((one.tag for one in headings if boxes[one] is container), default="h7")
+        above = (one for one in headings if one.start < container.start and one.tag < rank)
+        titles = [one for one in above if one.tag == "h1" or boxes[one] is one]
+        if not titles:
+            return []
+        title = min(reversed(titles), key=lambda one: one.tag)
+        under_title = set(frames[: frames.index(boxes[title].parent) + 1])
+        sections = {one.path for one in (container, *under_title) if one.is_section}
+
+        def belongs(block: Block) -> bool:
+            box = boxes[block.element]
+            if block.number < container.start:
+                return block.number >= title.start
+            if not box:
+                return block.element in under_title
+            goes_on = not box.is_container or box.tag in TABLE_PARTS or box.path in sections
+            return goes_on and box.parent in under_title and box.place != container.place
+
+        return list(filter(belongs, blocks))
+
+    def _boxes_in(self, frames: set[Element]) -> dict[Element, Element | None]:
+        """For each element that may be text of the frames, the child of a frame that it is in."""
+        boxes = dict.fromkeys(frames)
+        for element in self.elements:
+            if element.parent in boxes and element not in frames:
+                if not (self._is_left_out(element, is_marked=False) or self._is_links(element)):
+                    boxes[element] = boxes[element.parent] or element
+        return boxes
 
     def _pass_up(self, element: Element, parent: Element) -> None:
         self._prose[parent] += self._prose[element]
@@ -128,6 +179,16 @@ class ScoredPage:
         return bool(box) and box.tag not in PARAGRAPHS | TABLE_PARTS and not self._prose[box]
 
 
+def _frames(container: Element) -> list[Element]:
+    """The ancestors up to the outermost that is marked as content. A whole article has none."""
+    if container.is_article or container.has_title:
+        return []
+    frames = list(takewhile(lambda one: not one.is_furniture, container.lineage()))[1:]
+    while frames and not (frames[-1].is_main or frames[-1].is_content):
+        frames.pop()
+    return frames
+
+
 def _is_marked(element: Element) -> bool:
     return element.in_landmark or element.is_content or element.has_title
 

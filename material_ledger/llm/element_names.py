@@ -36,11 +36,20 @@ _SHAPE_WORDS = _CONTENT_WORDS | frozenset(
     inner item items left links list media message outer page panel posts primary right secondary
     section site stories text this tools top wrap wrapper""".split()
 )
+# Boxes within an article, whose header or footer is their caption.
+_CAPTIONED_WORDS = frozenset("accordion callout card figure table".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | _INSERT_WORDS | _LAYOUT_WORDS
 _LAYOUT_TAGS = frozenset("header form fieldset dialog menu".split())
 # A class such as ``has-sidebar`` or ``tag-ads`` describes the content instead of the element.
 _DESCRIBING_CLASSES = ("has-", "has_", "with-", "no-", "is-", "tag-", "category-")
 
+# Headings over readers' comments, in English, Dutch, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+|no|one|all|latest|recent|your|user|reader|readers['’]?) )?"
+    r"(?:comments|reacties|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|repl(?:y|ies)|responses?)|(?:add|leave|post) a (?:comment|reply)",
+    re.IGNORECASE,
+)
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -65,14 +74,18 @@ class Description(NamedTuple):
     is_main: bool
     is_content: bool
     is_header: bool
+    is_section: bool
 
 
-def describe(tag: str, attributes: str) -> Description:
-    """Read the evidence in a start tag."""
+def describe(tag: str, attributes: str, heading: str = "") -> Description:
+    """Read the evidence in a start tag, and in the heading that the element opens with."""
     doubt = Doubt.LAYOUT if tag in _LAYOUT_TAGS else Doubt.NONE
-    is_article, is_main = tag == "article", tag == "main"
+    if announces_comments(heading):
+        doubt = Doubt.COMMENTS
+    is_article, is_main, is_section = tag == "article", tag == "main", tag == "section"
     if not attributes:
-        return Description("", doubt, is_article, is_main, is_article or is_main, tag == "header")
+        is_content = is_article or is_main
+        return Description("", doubt, is_article, is_main, is_content, tag == "header", is_section)
     values = _by_name(attributes)
     classes = values.get("class", "").split()
     classes = sorted(name for name in classes if not name.startswith(_DESCRIBING_CLASSES))
@@ -80,7 +93,9 @@ def describe(tag: str, attributes: str) -> Description:
 
     doubts = [_doubt(tag, _words(name)) for name in (*classes, role, itemprop)]
     hidden = Doubt.INSERT if _is_hidden(values) else Doubt.NONE
-    doubt = max(doubt, hidden, _doubt_of_id(tag, _words(anchor)), *doubts)
+    is_section |= "section" in classes
+    doubts.append(_doubt_of_id(tag, _words(anchor), _words(heading) if is_section else None))
+    doubt = max(doubt, hidden, *doubts)
     words = _words(" ".join([tag, *classes, anchor, role, itemprop]))
     return Description(
         "." + ".".join(classes) if classes else anchor and f"#{anchor}",
@@ -89,9 +104,15 @@ def describe(tag: str, attributes: str) -> Description:
         is_main or role == "main",
         doubt <= Doubt.TOPIC and bool(words & _CONTENT_WORDS),
         doubt == Doubt.LAYOUT and "header" in words,
+        is_section,
     )
 
 
+def announces_comments(heading: str) -> bool:
+    """Whether a heading says no more than that readers' comments follow."""
+    return bool(heading and _COMMENTS_HEADING.fullmatch(heading))
+
+
 def is_unwanted_phrase(attributes: str) -> bool:
     """Whether an inline element is hidden or an advert; a ``comment`` in code is content."""
     values = _by_name(attributes)
@@ -99,7 +120,7 @@ def is_unwanted_phrase(attributes: str) -> bool:
 
 
 def _doubt(tag: str, words: set[str]) -> Doubt:
-    if tag in HEADINGS or tag in TABLE_PARTS:
+    if tag in HEADINGS or tag in TABLE_PARTS or words & _CAPTIONED_WORDS:
         words = words - {"header", "footer"}
     telling = words & _FURNITURE_WORDS
     if not telling:
@@ -111,10 +132,11 @@ def _doubt(tag: str, words: set[str]) -> Doubt:
     return Doubt.INSERT if telling & _INSERT_WORDS else Doubt.LAYOUT
 
 
-def _doubt_of_id(tag: str, words: set[str]) -> Doubt:
+def _doubt_of_id(tag: str, words: set[str], heading: set[str] | None) -> Doubt:
     """The id of a heading or a section is mostly an anchor, made from the heading's own words."""
     is_plain = words <= _FURNITURE_WORDS | _SHAPE_WORDS and not words <= _TOPIC_WORDS
-    if tag in HEADINGS or tag == "section" and not is_plain and not words & _COMMENT_WORDS:
+    is_anchor = words == heading or tag == "section" and not words & _COMMENT_WORDS
+    if tag in HEADINGS or is_anchor and not is_plain:
         return Doubt.NONE
     return _doubt(tag, words)
 

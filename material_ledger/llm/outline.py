@@ -13,6 +13,7 @@ from material_ledger.llm.element_names import (
     HEADINGS,
     TABLE_PARTS,
     Doubt,
+    announces_comments,
     describe,
     is_unwanted_phrase,
 )
@@ -57,14 +58,14 @@ class Element:
 
     A step is the tag with its ``name``, with numbers generalised. Elements on one path are told
     apart by ``place``, which keeps those numbers and counts off the siblings that have no name.
-    What HTML itself declares to be beside the text, such as ``nav``, ``is_aside``.
+    What HTML itself declares to be beside the text, such as ``nav``, ``is_aside``. Its text begins
+    at the block with the number ``start``.
     """
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
-        self.tag, self.parent = tag, parent
-        self.name, self.doubt, self.is_article, self.is_main, self.is_content, is_header = describe(
-            tag, attributes
-        )
+    def __init__(self, tag: str, attributes: str, parent: Element | None, start: int = 0) -> None:
+        self.tag, self.parent, self.start, self._attributes = tag, parent, start, attributes
+        self.name, self.doubt, *kinds = describe(tag, attributes)
+        self.is_article, self.is_main, self.is_content, is_header, self.is_section = kinds
         self.is_container = tag not in PARAGRAPHS and tag not in GROUPS
         self.is_aside = tag in _ASIDES or tag in _CONTROLS
         self.in_landmark = self.is_article or self.is_main
@@ -88,6 +89,12 @@ class Element:
         """Whether this is left out of an article that it stands in. It may still hold one."""
         return self.doubt >= Doubt.LAYOUT
 
+    def open_with(self, heading: str) -> None:
+        """Weigh the first heading, which may explain a suspicious id or give comments away."""
+        if self.is_section and self.doubt or announces_comments(heading) and not self.is_content:
+            self.doubt = describe(self.tag, self._attributes, heading).doubt
+            self.header = None
+
     def lineage(self) -> list[Element]:
         """This element and its ancestors, up to the body."""
         elements = [self]
@@ -103,6 +110,7 @@ class Element:
 class Block(NamedTuple):
     """A line of the page's text, and how many of its characters are ``prose``, outside links."""
 
+    number: int
     element: Element
     text: str
     prose: int
@@ -163,12 +171,12 @@ class Outline:
             for aside in _ASIDES:
                 self._close(aside)
         parent = self._open[-1]
-        if tag in HEADINGS and parent.header and not parent.is_aside:
+        if tag in HEADINGS and parent.header and not (parent.is_aside or parent.is_section):
             # A heading belongs to its article or section, unlike the rest of their header.
             owner = parent.header.parent
-            if owner.in_landmark or owner.is_content or owner.tag == "section":
+            if owner.in_landmark or owner.is_content or owner.is_section:
                 parent = owner
-        element = Element(tag, attributes, parent)
+        element = Element(tag, attributes, parent, len(self.blocks))
         if not element.is_aside:
             self.elements.append(element)
         self._open.append(element)
@@ -187,5 +195,11 @@ class Outline:
                 # The bars and dots between the links of a menu are no prose.
                 is_links = self._link_chars and not self._has_prose
                 prose = 0 if is_links else max(len(text) - self._link_chars, 1)
-                self.blocks.append(Block(self._open[-1], text, prose))
+                self._add(Block(len(self.blocks), self._open[-1], text, prose))
             self._pieces, self._link_chars, self._has_prose = [], 0, False
+
+    def _add(self, block: Block) -> None:
+        self.blocks.append(block)
+        owner = block.element.parent
+        if block.element.tag in HEADINGS and owner.parent and owner.start == block.number:
+            owner.open_with(block.text)

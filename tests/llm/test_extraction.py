@@ -47,10 +47,26 @@ FIXED_PARTS = {
     '<section id="social-impact"><h2>Impact</h2><p>It grew.</p></section>': "Impact\nIt grew.",
     '<section id="cookies"><header><h2>Cookies</h2></header><p>Bake.</section>': "Cookies\nBake.",
     '<h2 id="related-work">Related work</h2>': "Related work",
+    '<div class="section" id="header-fields"><h2>Header fields</h2>Ten</div>': "Header fields\nTen",
+    '<section id="code-comments"><h2>Code comments</h2><p>Few.</section>': "Code comments\nFew.",
+    '<div class="card"><div class="card-header">Facts</div><p>Five.</div>': "Facts\nFive.",
+    "<p>End<section><h2>3 Comments</h2><article><p>Well said!</article></section>": "End",
+    '<p>End<section id="related-posts"><h2>Related posts</h2><p>Teaser</section>': "End",
     '<div class="cookie-recipe"><p>Add flour.</p></div>': "Add flour.",
     '<div class="share-buttons">Share</div><section id="comments"><p>First!</section><p>End': "End",
     '<ul class="social-networks"><li><a href="/f">Follow</a></ul><p>End</p>': "End",
 }
+# Layouts of a title, a lead, a body and an ending, in which the body alone scores best.
+SPLIT_ARTICLES = [
+    '<main><h2>{}</h2><div class="intro"><p>{}</div><div class="body"><p>{}</div><p>{}</p></main>',
+    '<div class="post"><h2><a href="/">{}</a></h2><p>{}<div class="entry"><p>{}</div>{}</div>',
+    '<div id="content"><h1>{}</h1><p>{}<table><tr><td>{}<td>{}</table></div>',
+    '<div class="content"><div class="top"><h1>{}</h1><p>{}</div><div><div>{}</div></div><p>{}',
+    """<div role="main"><div class="section"><h1>{}</h1><p>{}<div class="section">
+        <div class="section"><p>{}</div></div><div class="section"><p>{}</div></div></div>""",
+    """<main><p>Before the title<h1>{}</h1><ul><li><a href="/t">Tag</a></ul><p>{}
+        <div><div><p>{}</div></div><p>{}<h3>What you said</h3><div><p>Well said!</div></main>""",
+]
 
 
 def alone(html: str) -> str:
@@ -151,6 +167,17 @@ def test_articles_keep_all_their_text_on_hosts_of_any_size(spark):
     assert_rows(found.select("page_id", "text"), [case[::3] for case in cases])
 
 
+def test_a_body_is_read_with_the_title_lead_and_ending_around_it(spark):
+    cases = []
+    for host, (size, layout) in enumerate(product((1, 3, 12), SPLIT_ARTICLES)):
+        for number in range(len(cases), len(cases) + size):
+            lines = [prose(number + 1000 * at, words) for at, words in enumerate((3, 6, 150, 5))]
+            html = FURNITURE + layout.format(*lines) + FURNITURE
+            cases.append((number, f"http://{host}.test/", html, "\n".join(lines)))
+    found = extract_main_text(pages(spark, [case[:3] for case in cases]))
+    assert_rows(found.select("page_id", "text"), [case[::3] for case in cases])
+
+
 def test_the_vote_equals_a_plain_count(spark):
     chance, rows, expected = random.Random(0), [], []
     for host in range(30):
