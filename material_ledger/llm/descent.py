@@ -23,6 +23,7 @@ from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
+from material_ledger.llm.packets import packed, packet_schema
 from material_ledger.sources.scratch import Iteration
 
 
@@ -93,15 +94,24 @@ def _local_joins(
     meetings = unsettled.select(
         block_of("node"), "fresh", F.array_append("settled", F.col("node")).alias("settled")
     )
-    needed = meetings.select("block", F.explode(F.concat("fresh", "settled")).alias("node"))
-    members = needed.distinct().coalesce(tasks).join(_travellers(edges, degree, draw), "node")
+    ask = partial(link_kernels.requests, lists.BLOCK_BITS)
+    travellers = _travellers(edges, degree, draw)
+    members = lists.by_block(
+        _deliver,
+        meetings.mapInArrow(ask, link_kernels.REQUEST_SCHEMA),
+        travellers.select("*", block_of("node")),
+        packet_schema(dict(travellers.dtypes)),
+    )
     meet = partial(kernels.local_joins, degree, draw)
-    offers = lists.by_block(meet, meetings, members.coalesce(tasks), kernels.OFFER_SCHEMA)
-    return offers.coalesce(tasks)
+    return lists.offers(meet, meetings, members.coalesce(tasks), degree).coalesce(tasks)
+
+
+def _deliver(asked: pa.Table, residents: pa.Table) -> pa.Table:
+    return packed(link_kernels.deliveries(asked, residents))
 
 
 def _travellers(edges: DataFrame, degree: int, draw: int) -> DataFrame:
     closest = lists.floor_of(1).alias("closest")
     nodes = edges.select("node", "vector", "nearest", lists.floor_of(degree), closest)
-    arrays = f"{lists.vector_field(edges)}, code array<byte>, known array<byte>"
+    arrays = f"vector {dict(edges.dtypes)['vector']}, code array<byte>, known array<byte>"
     return nodes.mapInArrow(partial(kernels.travellers, draw), f"node long, floor double, {arrays}")

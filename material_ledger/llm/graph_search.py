@@ -14,6 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from material_ledger.llm import link_kernels
 from material_ledger.llm import neighbour_lists as lists
 from material_ledger.llm import vector_kernels as kernels
 from material_ledger.llm.neighbour_lists import block_of, node_at
+from material_ledger.llm.packets import packed, packet_schema
 from material_ledger.sources.scratch import Iteration, materialize
 
 _log = logging.getLogger(__name__)
@@ -33,7 +35,6 @@ ROUNDING = 1e-14
 SHORTCUTS = f"""transform(
     sequence(0, int(log(4, nodes))), n -> {node_at("place + shiftleft(1L, 2 * n)")})"""
 _ENTRIES = f"array_union(transform(sequence(-8, 8), n -> {node_at('place + n')}), {SHORTCUTS})"
-_ERRAND_FIELDS = "floor double, block long, candidates array<long>"
 
 
 class RecallError(RuntimeError):
@@ -85,15 +86,19 @@ class Walk:
             frontier = stops.join(self.links, "node").selectExpr("query AS node", "links")
 
     def _step(self, beams: DataFrame, frontier: DataFrame, width: int) -> DataFrame:
+        block_bits = lists.BLOCK_BITS
+
+        def send(reached: pa.Table, askers: pa.Table) -> pa.Table:
+            return packed(link_kernels.errands(block_bits, reached, askers))
+
         askers = beams.select("node", "vector", "nearest", lists.floor_of(width))
         errands = lists.by_block(
-            partial(link_kernels.errands, lists.BLOCK_BITS),
+            send,
             lists.bundled(frontier.coalesce(self.tasks), width),
             lists.bundled(askers, width),
-            f"node long, {lists.vector_field(beams)}, {_ERRAND_FIELDS}",
+            packet_schema(dict(askers.drop("nearest").dtypes, candidates="array<long>")),
         ).coalesce(self.tasks)
-        visit = partial(kernels.visit, width)
-        offers = lists.by_block(visit, errands, self.vectors, kernels.OFFER_SCHEMA)
+        offers = lists.offers(partial(kernels.visit, width), self.vectors, errands, width)
         return lists.improved(beams, offers.coalesce(self.tasks), width).coalesce(self.tasks)
 
     def _sampled_truth(self, queries: DataFrame, count: int) -> DataFrame:

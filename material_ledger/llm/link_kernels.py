@@ -15,6 +15,7 @@ from material_ledger.llm.ragged import flattened, lists_of, places_in_runs, run_
 from material_ledger.llm.vector_kernels import PLACE_BITS, PLACE_MASK, lots
 
 PACKET_SCHEMA = "block long, nodes array<long>, links array<long>"
+REQUEST_SCHEMA = "block long, asker long, nodes array<long>"
 NEIGHBOURHOOD_SCHEMA = "node long, fresh array<long>, settled array<long>"
 
 # A link is the place of its other end, followed by these flags. Lower flags are sampled first.
@@ -54,18 +55,43 @@ def neighbourhoods(size: int, draw: int, packets: pa.Table) -> pa.Table:
     return pa.table([centres, *columns], ["node", "fresh", "settled"])
 
 
+def requests(block_bits: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct ``nodes`` of each ``block`` that the neighbourhoods of an ``asker`` hold."""
+    for meetings in batches:
+        firsts = meetings["block"].to_numpy() << block_bits
+        askers, rows = np.unique(firsts), meetings.append_column("node", firsts)
+        pairs = np.sort(np.append(_pairs(askers, rows, "fresh"), _pairs(askers, rows, "settled")))
+        indexes, blocks, nodes = _by_block(askers, pairs[run_starts(pairs)], block_bits)
+        yield pa.record_batch(dict(block=blocks, asker=askers[indexes] >> block_bits, nodes=nodes))
+
+
+def deliveries(asked: pa.Table, residents: pa.Table) -> pa.Table:
+    """The rows of a block's nodes, once for each ``block`` that asked for them."""
+    residents = residents.drop_columns("block").sort_by("node")
+    (nodes, counts), size = flattened(asked["nodes"]), len(residents)
+    places = np.searchsorted(residents["node"].to_numpy(), nodes)
+    pairs = np.sort(np.repeat(asked["asker"].to_numpy(), counts) * size + places)
+    askers, places = np.divmod(pairs[run_starts(pairs)], size)
+    return residents.take(places).append_column("block", pa.array(askers))
+
+
 def errands(block_bits: int, frontier: pa.Table, beams: pa.Table) -> pa.Table:
     """Per query and ``block``, the ``candidates`` that its links reach and its beam lacks."""
     beams = beams.sort_by("node")
     queries = beams["node"].to_numpy()
     _, pairs = _set_and_rest(_pairs(queries, beams, "nearest"), _pairs(queries, frontier, "links"))
-    candidates, starts = _nodes_of(queries, pairs), run_starts(pairs >> block_bits)
-    return (
-        beams.select(["node", "vector", "floor"])
-        .take(pairs[starts] >> PLACE_BITS)
-        .append_column("block", pa.array(candidates[starts] >> block_bits))
-        .append_column("candidates", lists_of(candidates, np.diff(starts, append=len(pairs))))
-    )
+    indexes, blocks, candidates = _by_block(queries, pairs, block_bits)
+    askers = beams.select(["node", "vector", "floor"]).take(indexes)
+    return askers.append_column("block", blocks).append_column("candidates", candidates)
+
+
+def _by_block(
+    owners: np.ndarray, pairs: np.ndarray, block_bits: int
+) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """For each owner and block among sorted pairs: the owner's index, the block and the nodes."""
+    nodes, starts = _nodes_of(owners, pairs), run_starts(pairs >> block_bits)
+    listed = lists_of(nodes, np.diff(starts, append=len(pairs)))
+    return pairs[starts] >> PLACE_BITS, pa.array(nodes[starts] >> block_bits), listed
 
 
 def _sampled(

@@ -7,13 +7,13 @@ Consecutive numbers form a block, the unit of work of a task.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from material_ledger.llm import vector_kernels as kernels
+from material_ledger.llm.packets import packed, packet_schema, unpacked
 from material_ledger.llm.vector_kernels import NO_FLOOR, PLACE_BITS
 
 BLOCK_BITS = 13
@@ -33,19 +33,15 @@ def block_of(node: str) -> Column:
 
 def bundled(rows: DataFrame, size: int) -> DataFrame:
     """Add a ``block`` of nodes that is small enough for lists of this size."""
-    return rows.withColumn("block", F.expr(f"node div {max(_BUNDLE_ENTRIES // size, 1)}"))
+    return rows.withColumn("block", F.expr(f"node div {_bundle_nodes(size)}"))
 
 
 def by_block(
     kernel: Callable[[pa.Table, pa.Table], pa.Table], left: DataFrame, right: DataFrame, schema: str
 ) -> DataFrame:
     """Join two tables on ``block``, and apply a kernel to the two sides of each block."""
-
-    def apply(one: pa.Table, other: pa.Table) -> pa.Table:
-        return kernel(one, other)
-
     sides = (side.toDF(*side.columns).groupBy("block") for side in (left, right))
-    return next(sides).cogroup(next(sides)).applyInArrow(apply, schema)
+    return next(sides).cogroup(next(sides)).applyInArrow(kernel, schema)
 
 
 def empty_lists(points: DataFrame) -> DataFrame:
@@ -55,23 +51,39 @@ def empty_lists(points: DataFrame) -> DataFrame:
     return points.select("node", "vector", *nothing)
 
 
-def vector_field(lists: DataFrame) -> str:
-    """The ``vector`` column as a part of a schema."""
-    return f"vector {dict(lists.dtypes)['vector']}"
-
-
 def floor_of(size: int) -> Column:
     """The similarity that a node must beat to enter a list of this size."""
     return F.coalesce(F.get("similarities", size - 1), F.lit(NO_FLOOR)).alias("floor")
 
 
-def improved(lists: DataFrame, offers: DataFrame, size: int) -> DataFrame:
-    """The lists after taking the best offers."""
+def offers(
+    kernel: Callable[[pa.Table, pa.Table], pa.Table], rows: DataFrame, packets: DataFrame, size: int
+) -> DataFrame:
+    """What a kernel finds in each block's rows and packets, packed for lists of this size."""
+    bundle_nodes = _bundle_nodes(size)
+
+    def find(own: pa.Table, arrived: pa.Table) -> pa.Table:
+        found = kernel(own, unpacked(arrived))
+        bundles = pa.array(found["node"].to_numpy() // bundle_nodes)
+        return packed(found.append_column("block", bundles))
+
+    return by_block(find, rows, packets, packet_schema(kernels.OFFER_COLUMNS))
+
+
+def improved(lists: DataFrame, offered: DataFrame, size: int) -> DataFrame:
+    """The lists after taking the best of the packed offers."""
+
+    def accept(own: pa.Table, arrived: pa.Table) -> pa.Table:
+        return kernels.accept(size, own, unpacked(arrived))
+
     schema = ", ".join(f"{name} {kind}" for name, kind in lists.dtypes)
-    accept = partial(kernels.accept, size)
-    return by_block(accept, bundled(lists, size), bundled(offers, size), schema)
+    return by_block(accept, bundled(lists, size), offered, schema)
 
 
 def count_fresh(lists: DataFrame) -> int:
     """The number of entries that the last offers brought."""
     return lists.select(F.explode("fresh").alias("is_fresh")).where("is_fresh").count()
+
+
+def _bundle_nodes(size: int) -> int:
+    return max(_BUNDLE_ENTRIES // size, 1)

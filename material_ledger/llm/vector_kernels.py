@@ -20,7 +20,7 @@ PLACE_BITS = 40
 PLACE_MASK = np.int64(2**PLACE_BITS - 1)
 # Below every cosine.
 NO_FLOOR = -2.0
-OFFER_SCHEMA = "node long, offered array<long>, similarities array<double>"
+OFFER_COLUMNS = {"node": "long", "offered": "array<long>", "similarities": "array<double>"}
 
 _CELL_BITS = 62
 # A code may blur the distance to the nearest neighbour that is known by this share.
@@ -102,7 +102,7 @@ def local_joins(degree: int, draw: int, neighbourhoods: pa.Table, members: pa.Ta
     return _offers(nodes, takers, nodes[givers], scores, degree)
 
 
-def visit(width: int, errands: pa.Table, block: pa.Table) -> pa.Table:
+def visit(width: int, block: pa.Table, errands: pa.Table) -> pa.Table:
     """Offer each query the best ``width`` of its ``candidates`` that beat its ``floor``."""
     if not len(errands):
         return _offers(*[np.zeros(0, np.int64)] * 3, np.zeros(0), width)

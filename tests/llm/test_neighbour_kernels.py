@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from material_ledger.llm import link_kernels, vector_kernels
+from material_ledger.llm.packets import packed, unpacked
 from material_ledger.llm.vector_kernels import NO_FLOOR, PLACE_BITS
 
 LENGTH, BLOCK_BITS = 32, 4
@@ -78,6 +79,27 @@ def test_a_hub_keeps_its_own_links_and_a_sample_that_no_batching_changes():
     assert settled <= own < fresh | settled and len(fresh | settled) <= 12
 
 
+def test_each_block_gets_the_nodes_that_it_asked_for_once_and_unchanged():
+    edges, wanted, received = edges_with_a_hub(100, 5), set(), []
+    meetings = [
+        {"block": one["node"] >> BLOCK_BITS, "fresh": one["nearest"], "settled": [one["node"]]}
+        for one in edges
+    ]
+    for meeting in meetings:
+        wanted |= {(meeting["block"], node) for node in meeting["fresh"] + meeting["settled"]}
+    batches = pa.Table.from_pylist(meetings).to_batches(9)
+    asked = pa.Table.from_batches(link_kernels.requests(BLOCK_BITS, batches))
+    for home in {meeting["block"] for meeting in meetings}:
+        nodes = range(home << BLOCK_BITS, home + 1 << BLOCK_BITS)
+        residents = [{"block": home, "node": node, "load": [node] * (node % 3)} for node in nodes]
+        own = asked.filter(asked["block"].to_numpy() == home)
+        packets = packed(link_kernels.deliveries(own, pa.Table.from_pylist(residents)))
+        for at, block in enumerate(packets["block"].to_pylist()):
+            rows = unpacked(packets.slice(at, 1)).to_pylist()
+            received += [(block, row["node"], row["load"]) for row in rows]
+    assert sorted(received) == sorted((block, node, [node] * (node % 3)) for block, node in wanted)
+
+
 def test_errands_name_each_new_candidate_once_in_its_block():
     beams = pa.table(
         {
