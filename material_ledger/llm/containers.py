@@ -4,16 +4,17 @@ A container scores the prose of its own paragraphs, and part of the score of the
 so many separate comments weigh less than one article. Suspicious names on it or around it lower
 the trust in that score, and landmarks such as ``article`` or a title restore some. No name rules a
 container out, and nothing around the chosen container can take its text away. A container that is
-only the body of an article is read together with the title, lead and closing paragraphs around it.
+only the body of an article is read together with the title, lead and closing paragraphs around it,
+and one that is only a part of it, with the other parts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Collection, Iterable
-from itertools import takewhile
+from itertools import takewhile, zip_longest
 
-from material_ledger.llm.element_names import HEADINGS, TABLE_PARTS, Doubt
+from material_ledger.llm.element_names import HEADINGS, TABLE_PARTS, Doubt, invites_reply
 from material_ledger.llm.outline import GROUPS, PARAGRAPHS, Block, Element, Outline
 
 # The part of a container's score that counts for the container around it.
@@ -42,6 +43,9 @@ class ScoredPage:
         self._prose = Counter()
         for block in self.blocks:
             self._prose[block.element] += block.prose
+        self._bodies = {block.element for block in self.blocks if _is_body(block)}
+        links = (block for block in self.blocks if not block.prose)
+        self._answerable = {block.element for block in links if invites_reply(block.text)}
         self.scores, self._landmarks, self._structured = self._prose.copy(), Counter(), set()
         for element in reversed(self.elements[1:]):
             self._pass_up(element, element.parent)
@@ -62,22 +66,75 @@ class ScoredPage:
         """The blocks of a container and of any in the same place, without the furniture in them.
 
         A title that stands next to the container is taken too, and so is the rest of the article
-        that the container is the body of. Only where nothing marks the container as the article are
-        unnamed boxes left out: plain ones that the host repeats, and bare links at the end. Outside
-        a landmark, so are bare links before all text.
+        that the container is the body or a part of. A thread of comments after the text is left out
+        even if it has no name. Other unnamed boxes go only where nothing marks the container as the
+        article: plain ones that the host repeats, and bare links at the end. Outside a landmark, so
+        do bare links before all text.
         """
-        blocks = self._blocks_within(container)
-        if blocks and (around := self._blocks_around(container)):
+        parts = self._other_parts(container)
+        blocks = self._blocks_within(container, parts)
+        if blocks and (around := self._blocks_around(container, parts)):
             last, blocks = blocks[-1], sorted({*blocks, *around})
             while blocks[-1] is not last and blocks[-1].element.tag in HEADINGS:
                 blocks.pop()
-        return "\n".join(block.text for block in blocks)
+        return "\n".join(block.text for block in self._without_thread(blocks))
 
-    def _blocks_within(self, container: Element) -> list[Block]:
+    def _other_parts(self, container: Element) -> set[Element]:
+        """The siblings that carry on the container, or a section that it lies in."""
+        known = {}
+        for one in takewhile(lambda one: not one.is_furniture, container.lineage()):
+            if one.is_section or one.is_article and one is container:
+                known[one.parent] = one
+            if one.is_article or one.is_main:
+                break
+        siblings = (one for one in self.elements if known.get(one.parent, one) is not one)
+        return {one for one in siblings if self._carries_on(one, known[one.parent])}
+
+    def _carries_on(self, sibling: Element, part: Element) -> bool:
+        """Parts open alike, whereas a teaser links its heading and a comment has a lesser one."""
+        if sibling.is_furniture or sibling.place in self._template or sibling not in self._bodies:
+            return False
+        if part.is_article:
+            return sibling.path == part.path and sibling.heading == part.heading
+        if not (sibling.is_section and sibling.heading):
+            return False
+        if part.has_title and _without_id(sibling) != _without_id(part):
+            return False
+        rank = max(part.heading.tag, "h2") if part.heading else "h2"
+        is_peer = sibling.heading.tag <= rank and not sibling.heading.is_link
+        return is_peer or sibling.heading == part.heading
+
+    def _without_thread(self, blocks: list[Block]) -> list[Block]:
+        """The blocks less a thread and its heading, unless the text begins within that thread."""
+        thread = self._thread()
+        if not thread or next(filter(_is_body, blocks), self.blocks[0]).element in thread:
+            return blocks
+
+        def stays(block: Block, following: Block | None) -> bool:
+            heads_it = block.element.tag in HEADINGS and following and following.element in thread
+            return not (heads_it or block.element in thread)
+
+        return [block for block, after in zip_longest(blocks, blocks[1:]) if stays(block, after)]
+
+    def _thread(self) -> set[Element]:
+        """All that lies in boxes of one kind which each hold prose and a link to reply to it."""
+        remarks = {
+            one
+            for one in self._answerable
+            if one in self._bodies and not (one.tag in TABLE_PARTS or one.has_title)
+        }
+        kinds, thread = Counter(one.step for one in remarks), set()
+        for element in self.elements if remarks else ():
+            if element.parent in thread or element in remarks and kinds[element.step] > 1:
+                thread.add(element)
+        return thread
+
+    def _blocks_within(self, container: Element, parts: set[Element]) -> list[Block]:
         is_marked, boxes = _is_marked(container), {}
         for element in self.elements:
             is_title = element.tag == "h1" and element.parent is container.parent
-            if element.place == container.place or is_title and not container.has_title:
+            is_part = element.place == container.place or element in parts
+            if is_part or is_title and not container.has_title:
                 boxes[element] = None
             elif element.parent in boxes and not self._is_left_out(element, is_marked):
                 boxes[element] = boxes[element.parent] or element
@@ -93,13 +150,13 @@ class ScoredPage:
             del blocks[end:]
         return blocks
 
-    def _blocks_around(self, container: Element) -> list[Block]:
+    def _blocks_around(self, container: Element, parts: set[Element]) -> list[Block]:
         """The text under a heading that outranks the container's own, within marked content.
 
         Comments never stand between a title and its body, so all prose there is taken. After the
         body they may, so there only paragraphs, lists, tables and further sections are.
         """
-        frames = _frames(container)
+        frames = _frames(container, {part.parent for part in parts})
         if not frames:
             return []
         boxes = self._boxes_in(set(frames))
@@ -136,6 +193,10 @@ class ScoredPage:
 
     def _pass_up(self, element: Element, parent: Element) -> None:
         self._prose[parent] += self._prose[element]
+        if element in self._bodies and not element.is_furniture:
+            self._bodies.add(parent)
+        if element in self._answerable and not self._prose[element]:
+            self._answerable.add(parent)
         if not element.is_furniture:
             own = _TITLE_BONUS if parent.has_title else 1
             is_inherited = element.is_container and element.path not in self._template
@@ -179,16 +240,27 @@ class ScoredPage:
         return bool(box) and box.tag not in PARAGRAPHS | TABLE_PARTS and not self._prose[box]
 
 
-def _frames(container: Element) -> list[Element]:
-    """The ancestors up to the outermost that is marked as content. A whole article has none."""
-    if container.is_article or container.has_title:
+def _frames(container: Element, wholes: set[Element]) -> list[Element]:
+    """The ancestors up to the outermost that is content, or one of the ``wholes`` of its parts.
+
+    An article that is complete by itself has none.
+    """
+    if not wholes and (container.is_article or container.has_title):
         return []
     frames = list(takewhile(lambda one: not one.is_furniture, container.lineage()))[1:]
-    while frames and not (frames[-1].is_main or frames[-1].is_content):
+    while frames and not (frames[-1].is_main or frames[-1].is_content or frames[-1] in wholes):
         frames.pop()
     return frames
 
 
+def _without_id(element: Element) -> str:
+    return element.step.partition("#")[0]
+
+
+def _is_body(block: Block) -> bool:
+    return bool(block.prose) and block.element.tag not in HEADINGS
+
+
 def _is_marked(element: Element) -> bool:
     return element.in_landmark or element.is_content or element.has_title
 

@@ -7,6 +7,7 @@ topic, and ``content-sidebar-wrap`` holds the article as well as the sidebar.
 from __future__ import annotations
 
 import re
+from collections.abc import Set
 from enum import IntEnum
 from typing import NamedTuple
 
@@ -36,6 +37,8 @@ _SHAPE_WORDS = _CONTENT_WORDS | frozenset(
     inner item items left links list media message outer page panel posts primary right secondary
     section site stories text this tools top wrap wrapper""".split()
 )
+# Before these, "ad" is Latin and no advert.
+_LATIN_WORDS = frozenset("absurdum hoc hominem infinitum interim libitum nauseam valorem".split())
 # Boxes within an article, whose header or footer is their caption.
 _CAPTIONED_WORDS = frozenset("accordion callout card figure table".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | _INSERT_WORDS | _LAYOUT_WORDS
@@ -50,6 +53,10 @@ _COMMENTS_HEADING = re.compile(
     r"|\d+ (?:comment|repl(?:y|ies)|responses?)|(?:add|leave|post) a (?:comment|reply)",
     re.IGNORECASE,
 )
+# The link under a reader's comment, in the same languages, and those that stand next to it.
+_REPLY_WORDS = frozenset("reply beantwoorden antworten répondre responder".split())
+_REACTION_WORDS = _REPLY_WORDS | frozenset("edit flag like permalink quote report share".split())
+_LETTERS = re.compile(r"[^\W\d]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -77,8 +84,13 @@ class Description(NamedTuple):
     is_section: bool
 
 
-def describe(tag: str, attributes: str, heading: str = "") -> Description:
-    """Read the evidence in a start tag, and in the heading that the element opens with."""
+def describe(
+    tag: str, attributes: str, heading: str = "", subject: Set[str] = frozenset()
+) -> Description:
+    """Read the evidence in a start tag, and in the heading that the element opens with.
+
+    ``subject`` holds words that its text is about, which may explain a name like ``modal-verbs``.
+    """
     doubt = Doubt.LAYOUT if tag in _LAYOUT_TAGS else Doubt.NONE
     if announces_comments(heading):
         doubt = Doubt.COMMENTS
@@ -91,12 +103,13 @@ def describe(tag: str, attributes: str, heading: str = "") -> Description:
     classes = sorted(name for name in classes if not name.startswith(_DESCRIBING_CLASSES))
     anchor, role, itemprop = (values.get(name, "") for name in ("id", "role", "itemprop"))
 
-    doubts = [_doubt(tag, _words(name)) for name in (*classes, role, itemprop)]
+    doubts = [_doubt(tag, words_of(name), subject) for name in (*classes, role, itemprop)]
     hidden = Doubt.INSERT if _is_hidden(values) else Doubt.NONE
     is_section |= "section" in classes
-    doubts.append(_doubt_of_id(tag, _words(anchor), _words(heading) if is_section else None))
+    if not _is_anchor(tag, words_of(anchor), words_of(heading) if is_section else None):
+        doubts.append(_doubt(tag, words_of(anchor), subject))
     doubt = max(doubt, hidden, *doubts)
-    words = _words(" ".join([tag, *classes, anchor, role, itemprop]))
+    words = words_of(" ".join([tag, *classes, anchor, role, itemprop]))
     return Description(
         "." + ".".join(classes) if classes else anchor and f"#{anchor}",
         doubt,
@@ -113,36 +126,45 @@ def announces_comments(heading: str) -> bool:
     return bool(heading and _COMMENTS_HEADING.fullmatch(heading))
 
 
+def invites_reply(links: str) -> bool:
+    """Whether a line of links only offers to reply, or to react in other ways as well."""
+    words = set(_LETTERS.findall(links.lower()))
+    return words <= _REACTION_WORDS and bool(words & _REPLY_WORDS)
+
+
 def is_unwanted_phrase(attributes: str) -> bool:
     """Whether an inline element is hidden or an advert; a ``comment`` in code is content."""
     values = _by_name(attributes)
-    return _is_hidden(values) or bool(_words(values.get("class", "")) & _ADVERT_WORDS)
+    return _is_hidden(values) or bool(words_of(values.get("class", "")) & _ADVERT_WORDS)
+
+
+def words_of(name: str) -> set[str]:
+    """The words of a name or a line, in lower case; ``camelCase`` counts as two."""
+    return set(map(str.lower, _WORD.findall(name)))
 
 
-def _doubt(tag: str, words: set[str]) -> Doubt:
+def _doubt(tag: str, words: set[str], subject: Set[str]) -> Doubt:
     if tag in HEADINGS or tag in TABLE_PARTS or words & _CAPTIONED_WORDS:
         words = words - {"header", "footer"}
+    if words & _LATIN_WORDS:
+        words = words - {"ad"}
     telling = words & _FURNITURE_WORDS
     if not telling:
         return Doubt.NONE
-    if telling <= _TOPIC_WORDS and words - telling - _SHAPE_WORDS:
+    # An insert says its own name, as in "Subscribe now", but a part of the layout does not.
+    is_subject = telling <= _LAYOUT_WORDS and words - _SHAPE_WORDS <= subject
+    if (is_subject or telling <= _TOPIC_WORDS) and words - telling - _SHAPE_WORDS:
         return Doubt.TOPIC
     if telling & _COMMENT_WORDS:
         return Doubt.COMMENTS
     return Doubt.INSERT if telling & _INSERT_WORDS else Doubt.LAYOUT
 
 
-def _doubt_of_id(tag: str, words: set[str], heading: set[str] | None) -> Doubt:
+def _is_anchor(tag: str, words: set[str], heading: set[str] | None) -> bool:
     """The id of a heading or a section is mostly an anchor, made from the heading's own words."""
     is_plain = words <= _FURNITURE_WORDS | _SHAPE_WORDS and not words <= _TOPIC_WORDS
     is_anchor = words == heading or tag == "section" and not words & _COMMENT_WORDS
-    if tag in HEADINGS or is_anchor and not is_plain:
-        return Doubt.NONE
-    return _doubt(tag, words)
-
-
-def _words(name: str) -> set[str]:
-    return set(map(str.lower, _WORD.findall(name)))
+    return tag in HEADINGS or is_anchor and not is_plain
 
 
 def _by_name(attributes: str) -> dict[str, str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -16,6 +17,7 @@ from material_ledger.llm.element_names import (
     announces_comments,
     describe,
     is_unwanted_phrase,
+    words_of,
 )
 
 # HTML elements, by what they mean for the text.
@@ -53,13 +55,20 @@ _WORD_CHARACTER = re.compile(r"\w")
 _ENDLESS_CHARACTER_NUMBER = re.compile("&#[0-9]{100,};?")
 
 
+class Heading(NamedTuple):
+    """The ``tag`` of a heading, and whether all of it is a link, as that of a teaser is."""
+
+    tag: str
+    is_link: bool
+
+
 class Element:
     """An element that shapes the text. ``path`` hashes the ``step`` of it and all its ancestors.
 
     A step is the tag with its ``name``, with numbers generalised. Elements on one path are told
     apart by ``place``, which keeps those numbers and counts off the siblings that have no name.
     What HTML itself declares to be beside the text, such as ``nav``, ``is_aside``. Its text begins
-    at the block with the number ``start``.
+    at the block with the number ``start``, which may be its ``heading``.
     """
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int = 0) -> None:
@@ -71,6 +80,7 @@ class Element:
         self.in_landmark = self.is_article or self.is_main
         self.header = self if is_header else None
         self.has_title = False
+        self.heading: Heading | None = None
         self.nameless_children = self.path = self.place = 0
         self.step = tag + _DIGITS.sub("*", self.name)
         if parent:
@@ -95,6 +105,14 @@ class Element:
             self.doubt = describe(self.tag, self._attributes, heading).doubt
             self.header = None
 
+    def explain_by(self, *lines: set[str]) -> None:
+        """Take a layout name for a topic if the words of one of these lines spell it out."""
+        named = words_of(self._attributes)
+        for subject in filter(None, (named & line for line in lines)):
+            self.doubt = min(self.doubt, describe(self.tag, self._attributes, "", subject).doubt)
+        if not self.is_furniture:
+            self.header = None
+
     def lineage(self) -> list[Element]:
         """This element and its ancestors, up to the body."""
         elements = [self]
@@ -125,6 +143,7 @@ class Outline:
         self._open, self._open_tags = [self.elements[0]], Counter()
         self._pieces, self._link_chars, self._in_link, self._has_prose = [], 0, False, False
         self._muted: list[str] = []
+        self._heading_words: set[str] = set()
         html, position = _ENDLESS_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > position:
@@ -200,6 +219,14 @@ class Outline:
 
     def _add(self, block: Block) -> None:
         self.blocks.append(block)
-        owner = block.element.parent
-        if block.element.tag in HEADINGS and owner.parent and owner.start == block.number:
-            owner.open_with(block.text)
+        opened = list(takewhile(lambda one: one.start == block.number, reversed(self._open)))
+        if block.element.tag in HEADINGS:
+            self._heading_words, owner = words_of(block.text), block.element.parent
+            for element in opened:
+                element.heading = Heading(block.element.tag, is_link=not block.prose)
+            if owner.parent and owner.start == block.number:
+                owner.open_with(block.text)
+        if doubted := [one for one in opened if one.name and one.doubt == Doubt.LAYOUT]:
+            first_words = words_of(block.text) if block.prose else set()
+            for element in doubted:
+                element.explain_by(self._heading_words, first_words)

@@ -53,6 +53,11 @@ FIXED_PARTS = {
     "<p>End<section><h2>3 Comments</h2><article><p>Well said!</article></section>": "End",
     '<p>End<section id="related-posts"><h2>Related posts</h2><p>Teaser</section>': "End",
     '<div class="cookie-recipe"><p>Add flour.</p></div>': "Add flour.",
+    '<div class="ad-hoc"><p>A board was formed.</p></div>': "A board was formed.",
+    '<div class="modal-verbs"><p>Modal verbs are few.</p></div>': "Modal verbs are few.",
+    '<h3>Modal verbs</h3><ul id="modal-verbs-list"><li>can<li>may</ul>': "Modal verbs\ncan\nmay",
+    '<h3>Modal verbs</h3><div class="modal-dialog">Sign in</div><p>End': "Modal verbs\nEnd",
+    '<p class="subscribe-now">Subscribe now<p class="ad-free">Go ad-free<p>End': "End",
     '<div class="share-buttons">Share</div><section id="comments"><p>First!</section><p>End': "End",
     '<ul class="social-networks"><li><a href="/f">Follow</a></ul><p>End</p>': "End",
 }
@@ -67,6 +72,31 @@ SPLIT_ARTICLES = [
     """<main><p>Before the title<h1>{}</h1><ul><li><a href="/t">Tag</a></ul><p>{}
         <div><div><p>{}</div></div><p>{}<h3>What you said</h3><div><p>Well said!</div></main>""",
 ]
+# Layouts of three parts that each have a heading and a body, with nothing to mark the whole.
+PARTED_ARTICLES = [
+    f"<div>{'<section><h2>{}</h2><p>{}</section>' * 3}</div>",
+    f"<main>{'<article><header><h2>{}</h2></header><p>{}</article>' * 3}</main>",
+    f"<div>{'<section><h2>{}</h2><div class=k><p>{}</div></section>' * 3}</div>",
+    """<div><section id="aim"><h1>{}</h1><p>{}</section><section id="way"><h2>{}</h2><p>{}</section>
+        <section id="end"><h2>{}</h2><p>{}</section></div>""",
+    """<div><h2>{}</h2><p>{}<section><h3>{}</h3><p>{}</section><div class="ad">Buy</div>
+        <section><h3>{}</h3><p>{}</section></div>""",
+    """<div><section><h2>{}</h2><p>{}<section><h3>{}</h3><p>{}</section></section>
+        <section><h2>{}</h2><p>{}</section><section><h2>2 Comments</h2><p>Yes!</section></div>""",
+]
+# What may stand next to a story, in an element with the same tag, without being a part of it.
+BYSTANDERS = [
+    '<h2><a href="/next">Next story</a></h2><p>A teaser',
+    "<h4>Kim</h4><p>Well said!",
+    "<p>Well said!",
+    '<h2>More</h2><ul><li><a href="/1">Other story</a></ul>',
+    "<h2>Stay informed</h2><form><p>Your address</form>",
+]
+REMARKS = [
+    '<div><p>Kim</p><p>{}</p><a href="#r">Reply</a></div>',
+    '<ul><li><p>{}</p><div><a href="#r">Répondre</a></div></ul>',
+    '<div class=x><h4>Kim</h4>{}<ul><li><a href="#">Like</a> · <a href="#">Reply</a></ul></div>',
+]
 
 
 def alone(html: str) -> str:
@@ -118,6 +148,15 @@ def test_any_soup_gives_tidy_lines(pieces):
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())
 
 
+@pytest.mark.parametrize(
+    "piece", ["<section><h2>x</h2>y", "<div><a href>Reply</a>", "<div id=modal-x>modal x"]
+)
+def test_deeply_nested_parts_take_linear_time(piece):
+    start = time.process_time()
+    alone(piece * 20_000)
+    assert time.process_time() - start < 10
+
+
 @pytest.mark.parametrize("piece", ["<div>x", "<main>", '<a b="', "<a b= ", "<!--", "</p>", "<"])
 def test_hostile_markup_takes_linear_time(piece):
     start = time.process_time()
@@ -178,6 +217,42 @@ def test_a_body_is_read_with_the_title_lead_and_ending_around_it(spark):
     assert_rows(found.select("page_id", "text"), [case[::3] for case in cases])
 
 
+def test_all_parts_are_read_whichever_is_longest(spark):
+    cases = []
+    for host, (size, layout, first) in enumerate(product((1, 3, 12), PARTED_ARTICLES, range(3))):
+        for turn, number in enumerate(range(len(cases), len(cases) + size)):
+            lengths = [3, 8] * 3
+            lengths[(first + turn // 5) % 3 * 2 + 1] = 150
+            lines = [prose(number + 1000 * at, words) for at, words in enumerate(lengths)]
+            html = FURNITURE + layout.format(*lines) + FURNITURE
+            cases.append((number, f"http://{host}.test/", html, "\n".join(lines)))
+    found = extract_main_text(pages(spark, [case[:3] for case in cases]))
+    assert_rows(found.select("page_id", "text"), [case[::3] for case in cases])
+
+
+@pytest.mark.parametrize("tag", ["article", "section"])
+@pytest.mark.parametrize("bystander", BYSTANDERS)
+def test_teasers_and_comments_are_no_further_parts(tag, bystander):
+    story = prose(1, 40)
+    html = f"<div><{tag}><h2>T</h2><p>{story}</{tag}><{tag}>{bystander}</{tag}></div>"
+    assert alone(html) == f"T\n{story}"
+
+
+@pytest.mark.parametrize("remark", REMARKS)
+def test_reply_links_give_an_unnamed_thread_away(remark):
+    thread = "".join(remark.format(prose(number, 30)) for number in range(3))
+    html = f"<article><h1>T</h1><p>Story</p><h3>Your say</h3>{thread}<p>End</article>"
+    assert alone(html) == "T\nStory\nEnd"
+
+
+def test_text_is_kept_where_reply_links_show_no_thread_after_it():
+    first, second = (f'<div><p>{text}</p><a href="#r">Reply</a></div>' for text in ("Ask", "Tell"))
+    assert alone(f"<article><h1>T</h1>{first}{second}") == "T\nAsk\nReply\nTell\nReply"
+    assert alone(f"<article><h1>T</h1><p>Lead</p>{first}") == "T\nLead\nAsk\nReply"
+    cited = '<li><p>Kim</p><a href="/1">Reply to critics</a></li>'
+    assert alone(f"<article><p>See<ul>{cited * 2}</ul>") == "See" + "\nKim\nReply to critics" * 2
+
+
 def test_the_vote_equals_a_plain_count(spark):
     chance, rows, expected = random.Random(0), [], []
     for host in range(30):
