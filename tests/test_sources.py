@@ -101,6 +101,27 @@ def test_a_failed_write_leaves_the_table_and_its_neighbours_as_they_were(spark,
     assert neighbour.exists() and Path(first_folder).exists()
 
 
+def test_a_partitioned_write_follows_the_session_and_leaves_it_alone(spark, tmp_path, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    settings, rows = spark.conf.getAll, rows_of(spark, "(1, 10), (2, 20)").cache()
+    table = StoredTable(spark, str(tmp_path), partition_by=["key"])
+    table.replace(rows)
+    with pytest.raises(PySparkException):
+        table.replace(rows.where("key < 2 OR raise_error('stop')"))
+
+    assert {file.parent.name for file in tmp_path.rglob("*.gz.parquet")} == {"key=1", "key=2"}
+    assert spark.conf.getAll == settings
+    assert spark.sql("SHOW VIEWS IN global_temp").where("namespace != ''").isEmpty()
+    assert rows.storageLevel.useMemory
+    rows.unpersist()
+
+
+def test_a_task_may_write_more_partitions_than_it_keeps_open(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by=["key"])
+    table.replace(spark.range(0, 200, 1, 1).selectExpr("nullif(id % 40, 0) AS key", "id"))
+    assert_rows(table.read(), [(number % 40 or None, number) for number in range(200)])
+
+
 def test_an_unwritten_table_says_so(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, str(tmp_path)).read()
