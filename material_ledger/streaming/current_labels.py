@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from material_ledger.functions.components import components_text
+from material_ledger.functions.text import digest
 from material_ledger.operators import changes, composition
+from material_ledger.operators.lookup import Lookup
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
 from material_ledger.sources.store import StoredTable
@@ -30,12 +32,13 @@ def stream_current_labels(
     table = StoredTable(spark, f"{target}/labels", keys=["article_id"])
 
     def update_labels(latest: DataFrame, _: int) -> None:
-        labels = composition.parse_composition(latest, lexicon).select(
+        read = _readings(latest, lexicon).onto(latest, "article_id")
+        labels = read.select(
             "article_id",
             "change_id",
             "changed_at",
             "composition_label",
-            components_text().alias("components"),
+            F.expr("coalesce(components, '') AS components"),
             "edit_count",
             "is_deleted",
         )
@@ -55,6 +58,14 @@ def stream_current_labels(
     return table.read()
 
 
+def _readings(labelled: DataFrame, lexicon: composition.Lexicon) -> Lookup:
+    """The ``components`` of each label as text. Many articles share a label, which is read once."""
+    label = "composition_label"
+    labels = labelled.select(label).dropna().distinct().withColumn("text_key", digest(label))
+    parsed = composition.parse_composition(labels, lexicon, keys=["text_key"])
+    return Lookup.of(parsed.select(label, components_text().alias("components")), label)
+
+
 def _first_deliveries(edits: DataFrame) -> DataFrame:
     """Each edit once.
 

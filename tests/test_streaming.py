@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from material_ledger import Settings, Tables
+from material_ledger.operators import composition
+from material_ledger.sources import broadcast
 from material_ledger.streaming import current_labels, declaration, intake, monitoring
 from material_ledger.streaming.feeds import TargetMismatch, for_each_batch, open_feed
 from tests.builders import arrow_table, article, deliver, edit, fact, label, write_tables
@@ -94,6 +97,32 @@ def test_late_and_redelivered_edits_revive_and_overwrite_nothing(spark, source,
     )
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, broadcast.MAX_BROADCAST_BYTES])
+def test_a_label_that_articles_share_is_parsed_once(spark, tmp_path, monkeypatch, broadcast_bytes):
+    parse, parsed = composition.parse_composition, []
+
+    def watched(labelled, *arguments, **options):
+        parsed.extend(row.composition_label for row in labelled.collect())
+        return parse(labelled, *arguments, **options)
+
+    monkeypatch.setattr(composition, "parse_composition", watched)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    blend = "60% wol, 30% onbekende vezel, 10% leer"
+    texts = {1: "Wol", 2: "wol.", 3: blend, 4: blend, None: blend, 5: None, 6: "", 7: "onbekend"}
+    edits = [edit(at, *change, "2025-05-01") for at, change in enumerate(texts.items())]
+    deleted = edit(9, 8, "leer", "2025-05-01", "delete")
+    deliver(tmp_path, "property_changes", [*edits, *edits, deleted])
+
+    labels = current_labels.stream_current_labels(spark, write_tables(tmp_path))
+    assert_rows(
+        labels.select("article_id", "composition_label", "components", "edit_count"),
+        [(article_id, "wol", "wol - 100", 1) for article_id in (1, 2)]
+        + [(article_id, blend, "wol - 60; leer - 10", 1) for article_id in (3, 4, None)]
+        + [(5, None, "", 1), (6, "", "", 1), (7, "onbekend", "", 1)],
+    )
+    assert Counter(parsed) == Counter(["wol", blend, "", "onbekend"])
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_relabelling_withdraws_weight_that_was_counted_before(spark, source, target, committed):
     def totals():
