main_texts: skip parser work that cannot change a page's text

Symptom: HTML extraction took 404 CPU seconds per GB, 352 of them in Python.
Evidence: Its two stages, the vote and the extraction, took 29 s each with almost no shuffle. A profile put most of that in the outline parser, which built and hashed elements inside menus and footers only to drop them, read the same start tags on every page, and split lines that had no white space to collapse.
Fix: Follow only the open tags inside an aside, keep a bounded memo of short start tags, and skip attribute parsing and word splitting where they can find nothing. Scores are plain dictionaries.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 207 -> 163 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1064 -> 660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.49 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 149 -> 154 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,6 +32,7 @@ _TRUST = {
 # What furniture without a landmark must score, after all doubts, to beat an empty page.
 _LEAST_DOUBTED_MERIT = 5
 _ARTICLE_STRUCTURE = HEADINGS | TABLE_PARTS | GROUPS | {"pre", "section"}
+_NEVER_LINK_BOXES = PARAGRAPHS | TABLE_PARTS
 
 
 class ScoredPage:
@@ -40,13 +41,14 @@ class ScoredPage:
     def __init__(self, html: str, template: Collection[int] = ()) -> None:
         outline = Outline(html)
         self.elements, self.blocks, self._template = outline.elements, outline.blocks, template
-        self._prose = Counter()
+        self._prose = dict.fromkeys(self.elements, 0)
         for block in self.blocks:
             self._prose[block.element] += block.prose
         self._bodies = {block.element for block in self.blocks if _is_body(block)}
         links = (block for block in self.blocks if not block.prose)
         self._answerable = {block.element for block in links if invites_reply(block.text)}
-        self.scores, self._landmarks, self._structured = self._prose.copy(), Counter(), set()
+        self.scores, self._structured = self._prose.copy(), set()
+        self._landmarks = dict.fromkeys(self.elements, 0)
         for element in reversed(self.elements[1:]):
             self._pass_up(element, element.parent)
 
@@ -123,8 +125,10 @@ class ScoredPage:
             for one in self._answerable
             if one in self._bodies and not (one.tag in TABLE_PARTS or one.has_title)
         }
+        if not remarks:
+            return set()
         kinds, thread = Counter(one.step for one in remarks), set()
-        for element in self.elements if remarks else ():
+        for element in self.elements:
             if element.parent in thread or element in remarks and kinds[element.step] > 1:
                 thread.add(element)
         return thread
@@ -206,7 +210,7 @@ class ScoredPage:
             self._landmarks[element] = 2
         elif element.is_article or element.has_title:
             self._landmarks[element] = max(self._landmarks[element], 1)
-        if element in self._landmarks:
+        if self._landmarks[element]:
             self._landmarks[parent] = max(self._landmarks[parent], self._landmarks[element])
         if element.tag in _ARTICLE_STRUCTURE or element in self._structured:
             self._structured |= {element, parent}
@@ -237,7 +241,7 @@ class ScoredPage:
         return is_plain_box and not is_marked and element.path in self._template
 
     def _is_links(self, box: Element | None) -> bool:
-        return bool(box) and box.tag not in PARAGRAPHS | TABLE_PARTS and not self._prose[box]
+        return bool(box) and box.tag not in _NEVER_LINK_BOXES and not self._prose[box]
 
 
 def _frames(container: Element, wholes: set[Element]) -> list[Element]:

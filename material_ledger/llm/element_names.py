@@ -61,6 +61,11 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The pages of a site repeat the same few start tags. Long ones hold data, and are not kept.
+# Unlike an ``lru_cache``, a dictionary can be sent to the tasks along with this code.
+_KEPT_TAGS, _KEPT_TAG_LENGTH = 1024, 256
+_described: dict[tuple[str, str], Description] = {}
+
 
 class Doubt(IntEnum):
     """Why an element may be no part of the article, from the weakest reason to the strongest."""
@@ -121,6 +126,18 @@ def describe(
     )
 
 
+def describe_tag(tag: str, attributes: str) -> Description:
+    """What a start tag says by itself; one that was seen lately is not read again."""
+    if known := _described.get((tag, attributes)):
+        return known
+    description = describe(tag, attributes)
+    if len(attributes) <= _KEPT_TAG_LENGTH:
+        if len(_described) >= _KEPT_TAGS:
+            _described.clear()
+        _described[tag, attributes] = description
+    return description
+
+
 def announces_comments(heading: str) -> bool:
     """Whether a heading says no more than that readers' comments follow."""
     return bool(heading and _COMMENTS_HEADING.fullmatch(heading))
@@ -134,6 +151,9 @@ def invites_reply(links: str) -> bool:
 
 def is_unwanted_phrase(attributes: str) -> bool:
     """Whether an inline element is hidden or an advert; a ``comment`` in code is content."""
+    lowered = attributes.lower()
+    if not ("class" in lowered or "style" in lowered or "hidden" in lowered):
+        return False
     values = _by_name(attributes)
     return _is_hidden(values) or bool(words_of(values.get("class", "")) & _ADVERT_WORDS)
 

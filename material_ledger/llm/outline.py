@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import unescape
-from itertools import takewhile
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -16,6 +15,7 @@ from material_ledger.llm.element_names import (
     Doubt,
     announces_comments,
     describe,
+    describe_tag,
     is_unwanted_phrase,
     words_of,
 )
@@ -28,24 +28,27 @@ _CONTAINERS = TABLE_PARTS | frozenset(
 )
 _ASIDES = frozenset("nav footer aside".split())
 _CONTROLS = frozenset("button select svg template object video audio canvas".split())
+_BESIDE_TEXT = _ASIDES | _CONTROLS
 _BREAKS = frozenset(["br", "hr"])
 _PHRASES = frozenset("a b em font i ins label small span strong sub sup".split())
 _STRUCTURE = PARAGRAPHS | GROUPS | _CONTAINERS | _ASIDES | _CONTROLS | _BREAKS
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
 _ENDED_BY_START_OF = {
-    "li": ("li",),
-    "dt": ("dt", "dd"),
-    "dd": ("dt", "dd"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
+    **dict.fromkeys(_STRUCTURE, ("p",)),
+    **dict.fromkeys(_CONTROLS, ()),
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
 }
 
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
       | ({_RAW_TEXT})(?=[\s/>]).*?(?:</\1\s*>|\Z)
-      | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+      | (/?)([a-z][^\s/>]*)(?:>|((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?)
       | [!?/][^>]*>?
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -67,24 +70,21 @@ class Element:
 
     A step is the tag with its ``name``, with numbers generalised. Elements on one path are told
     apart by ``place``, which keeps those numbers and counts off the siblings that have no name.
-    What HTML itself declares to be beside the text, such as ``nav``, ``is_aside``. Its text begins
-    at the block with the number ``start``, which may be its ``heading``.
+    Its text begins at the block with the number ``start``, which may be its ``heading``.
     """
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, start: int = 0) -> None:
         self.tag, self.parent, self.start, self._attributes = tag, parent, start, attributes
-        self.name, self.doubt, *kinds = describe(tag, attributes)
+        self.name, self.doubt, *kinds = describe_tag(tag, attributes)
         self.is_article, self.is_main, self.is_content, is_header, self.is_section = kinds
         self.is_container = tag not in PARAGRAPHS and tag not in GROUPS
-        self.is_aside = tag in _ASIDES or tag in _CONTROLS
         self.in_landmark = self.is_article or self.is_main
         self.header = self if is_header else None
         self.has_title = False
         self.heading: Heading | None = None
         self.nameless_children = self.path = self.place = 0
-        self.step = tag + _DIGITS.sub("*", self.name)
+        self.step = tag + (self.name and _DIGITS.sub("*", self.name))
         if parent:
-            self.is_aside |= parent.is_aside
             self.in_landmark |= parent.in_landmark
             if not self.doubt:
                 self.header = parent.header
@@ -135,33 +135,41 @@ class Block(NamedTuple):
 
 
 class Outline:
-    """The ``elements`` of a page, parents first, and its ``blocks`` in page order; no asides."""
+    """The ``elements`` of a page, parents first, and its ``blocks`` in page order; no asides.
+
+    An aside is what HTML itself declares to be beside the text, such as ``nav`` or ``button``.
+    Within one, tags are only followed to find where it ends.
+    """
 
     def __init__(self, html: str) -> None:
         self.elements = [Element("body", "", None)]
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [self.elements[0]], Counter()
+        self._open, self._open_tags = [self.elements[0]], defaultdict(int)
+        self._aside_tags: list[str] = []
         self._pieces, self._link_chars, self._in_link, self._has_prose = [], 0, False, False
         self._muted: list[str] = []
         self._heading_words: set[str] = set()
         html, position = _ENDLESS_CHARACTER_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
-            if markup.start() > position:
-                self._read(html[position : markup.start()])
-            position = markup.end()
+            start, end = markup.span()
+            if start > position and not self._aside_tags:
+                self._read(html[position:start])
+            position = end
             _, closes, tag, attributes = markup.groups("")
             if (tag := tag.lower()) in _PHRASES:
-                self._pass_phrase_tag(tag, bool(closes), attributes)
+                self._pass_phrase_tag(tag, closes == "/", attributes)
             elif tag in _STRUCTURE and not (self._muted and tag in _BREAKS):
-                self._end_block()
-                if tag not in _CONTROLS:
+                if self._pieces:
+                    self._end_block()
+                if self._muted and tag not in _CONTROLS:
                     self._muted.clear()
                 if closes:
                     self._close(tag)
                 elif tag not in _BREAKS and not (tag == "svg" and attributes.endswith("/")):
                     self._start(tag, attributes)
-        self._read(html[position:])
-        self._end_block()
+        if not self._aside_tags:
+            self._read(html[position:])
+            self._end_block()
 
     def _read(self, source: str) -> None:
         if not self._muted:
@@ -175,58 +183,77 @@ class Outline:
         """Note links, and mute a hidden phrase or an advert until it or its block ends."""
         if tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
-        is_muted_tag = self._muted[-1:] == [tag]
+        is_muted_tag = self._muted and self._muted[-1] == tag
         if closes and is_muted_tag:
             self._muted.pop()
         elif not closes and (is_muted_tag or attributes and is_unwanted_phrase(attributes)):
             self._muted.append(tag)
 
     def _start(self, tag: str, attributes: str) -> None:
-        ended = () if tag in _CONTROLS else ("p", *_ENDED_BY_START_OF.get(tag, ()))
-        while self._open[-1].tag in ended:
-            self._close(self._open[-1].tag)
+        while (innermost := self._innermost_tag()) in _ENDED_BY_START_OF[tag]:
+            self._close(innermost)
         if tag == "main":
             # The main content is never part of an aside, so one that is open was not closed.
             for aside in _ASIDES:
                 self._close(aside)
+        self._open_tags[tag] += 1
+        if self._aside_tags:
+            self._aside_tags.append(tag)
+            return
         parent = self._open[-1]
-        if tag in HEADINGS and parent.header and not (parent.is_aside or parent.is_section):
+        if tag in _BESIDE_TEXT:
+            parent.nameless_children += not describe_tag(tag, attributes).name
+            self._aside_tags.append(tag)
+            return
+        if tag in HEADINGS and parent.header and not parent.is_section:
             # A heading belongs to its article or section, unlike the rest of their header.
             owner = parent.header.parent
             if owner.in_landmark or owner.is_content or owner.is_section:
                 parent = owner
         element = Element(tag, attributes, parent, len(self.blocks))
-        if not element.is_aside:
-            self.elements.append(element)
+        self.elements.append(element)
         self._open.append(element)
-        self._open_tags[tag] += 1
+
+    def _innermost_tag(self) -> str:
+        return self._aside_tags[-1] if self._aside_tags else self._open[-1].tag
 
     def _close(self, tag: str) -> None:
         closed = None
-        while self._open_tags[tag] and closed != tag:
-            closed, self._in_link = self._open.pop().tag, False
+        while closed != tag and self._open_tags[tag]:
+            closed = self._aside_tags.pop() if self._aside_tags else self._open.pop().tag
             self._open_tags[closed] -= 1
+            self._in_link = False
 
     def _end_block(self) -> None:
-        if self._pieces:
-            text = " ".join("".join(self._pieces).split())
-            if text and not self._open[-1].is_aside:
-                # The bars and dots between the links of a menu are no prose.
-                is_links = self._link_chars and not self._has_prose
-                prose = 0 if is_links else max(len(text) - self._link_chars, 1)
-                self._add(Block(len(self.blocks), self._open[-1], text, prose))
-            self._pieces, self._link_chars, self._has_prose = [], 0, False
+        if text := _collapsed("".join(self._pieces)):
+            # The bars and dots between the links of a menu are no prose.
+            is_links = self._link_chars and not self._has_prose
+            prose = 0 if is_links else max(len(text) - self._link_chars, 1)
+            self._add(Block(len(self.blocks), self._open[-1], text, prose))
+        self._pieces, self._link_chars, self._has_prose = [], 0, False
 
     def _add(self, block: Block) -> None:
         self.blocks.append(block)
-        opened = list(takewhile(lambda one: one.start == block.number, reversed(self._open)))
+        opened = []
+        for element in reversed(self._open):
+            if element.start != block.number:
+                break
+            opened.append(element)
         if block.element.tag in HEADINGS:
             self._heading_words, owner = words_of(block.text), block.element.parent
+            heading = Heading(block.element.tag, is_link=not block.prose)
             for element in opened:
-                element.heading = Heading(block.element.tag, is_link=not block.prose)
+                element.heading = heading
             if owner.parent and owner.start == block.number:
                 owner.open_with(block.text)
         if doubted := [one for one in opened if one.name and one.doubt == Doubt.LAYOUT]:
             first_words = words_of(block.text) if block.prose else set()
             for element in doubted:
                 element.explain_by(self._heading_words, first_words)
+
+
+def _collapsed(text: str) -> str:
+    """The text with single spaces between its words."""
+    text = text.strip()
+    # The space is the only printable white space, so a plain line need not be split into words.
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import sys
 import time
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from material_ledger.llm import element_names, outline
 from material_ledger.llm.containers import ScoredPage
 from material_ledger.llm.extraction import extract_main_text
 from material_ledger.sources import broadcast
@@ -292,3 +295,48 @@ def test_hidden_phrases_and_adverts_inside_a_paragraph_are_left_out(spark):
     rows = [(at, None, f"<article><p>{html}</p></article>") for at, html in enumerate(cases)]
     found = extract_main_text(pages(spark, rows)).orderBy("page_id").collect()
     assert [row.text for row in found] == list(cases.values())
+
+
+def test_no_elements_are_made_for_asides_and_no_attributes_read_for_plain_links():
+    menu = "".join(f'<li><a href="/{number}">Item</a></li>' for number in range(50))
+    with (
+        patch.object(outline, "Element", wraps=outline.Element) as made,
+        patch.object(element_names, "_by_name") as read,
+    ):
+        assert alone(f"<nav><ul>{menu}</ul></nav><p>Story<footer><p>Imprint") == "Story"
+    assert [call.args[0] for call in made.call_args_list] == ["body", "p"]
+    read.assert_not_called()
+
+
+@pytest.mark.parametrize(("padding", "readings"), [(0, 1), (10_000, 20)])
+def test_a_repeated_start_tag_is_read_once_unless_it_is_long(padding, readings):
+    html = f'<p class="read-once" data-image="{"x" * padding}">Story' * 20
+    with patch.object(element_names, "_by_name", wraps=element_names._by_name) as read:
+        assert alone(html) == "\n".join(["Story"] * 20)
+    assert read.call_count == readings
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<article>One<nav><div>Menu</div>Menu</nav>Two", "One\nTwo"),
+        ("<article><div>One<nav><ul><li>Menu</div>Two", "One\nTwo"),
+        ("<p>One<button><p>Go<p>Go</button>Two", "One\nTwo"),
+        ("<p>One<button><span hidden></button>Unseen<p>Two", "One\nTwo"),
+        ("<p>One<svg/>Two<svg><p>Drawn", "One\nTwo"),
+        ("<p>One <B CLASS=ad>Buy</B><i HIDDEN>x</i><a STYLE=display:none>y</a>two", "One two"),
+    ],
+)
+def test_asides_and_unwanted_phrases_end_where_the_markup_says(html, text):
+    assert alone(html) == text
+
+
+def test_an_unnamed_aside_counts_in_the_places_of_its_siblings():
+    befores = ("<nav></nav>", "<div></div>", "<nav id=a></nav>", "")
+    places = [outline.Outline(f"{before}<div>").elements[-1].place for before in befores]
+    assert places[0] == places[1] != places[2] == places[3]
+
+
+def test_every_kind_of_white_space_is_collapsed():
+    for space in filter(str.isspace, map(chr, range(sys.maxunicode + 1))):
+        assert alone(f"<p>{space}a{space}b<p>c{space * 2}d{space}") == "a b\nc d"
