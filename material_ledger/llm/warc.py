@@ -95,14 +95,15 @@ def write_archives(pages: DataFrame, target: str, archiving: Archiving | None =
         F.unhex(F.sha1(payload)).alias("digest"),
         (F.length(payload) >= archiving.min_revisit_bytes).alias("shared"),
         payload.alias("payload"),
+        F.xxhash64(payload).alias("key"),
     )
-    captures = materialize(rows.groupBy("digest", "shared", "page").count())
-    key = F.xxhash64("digest")
-    repeated = captures.groupBy(key.alias("key")).agg(F.sum("count").alias("n")).where("n > 1")
-    may_repeat = BloomFilter.of(materialize(repeated), "key").may_hold(key)
+    # A quick hash finds the payloads that may be repeated; only their digests decide.
+    captures = materialize(rows.drop("payload"))
+    repeated = captures.groupBy("key").count().where("count > 1")
+    may_repeat = BloomFilter.of(materialize(repeated), "key").may_hold(F.col("key"))
 
     # Only repeated payloads are shuffled, and partial aggregation first thins out their copies.
-    unique = rows.where(~may_repeat).withColumn("copies", F.lit(1))
+    unique = rows.where(~may_repeat).drop("key").withColumn("copies", F.lit(1))
     responses = (
         rows.where(may_repeat)
         .groupBy("digest", "shared", F.when(~F.col("shared"), F.col("page")))
@@ -113,13 +114,14 @@ def write_archives(pages: DataFrame, target: str, archiving: Archiving | None =
         )
         .select(unique.columns)
         .union(unique)
-        .selectExpr("page", "page AS original", "digest", "payload", "copies")
     )
+    repeats = captures.where(F.col("shared") & may_repeat).groupBy("digest", "page").count()
     revisits = salting.with_group_figures(
-        captures.where("shared"), "digest", "page", original=salting.least("page")
+        materialize(repeats), "digest", "page", original=salting.least("page")
     ).selectExpr("page", "original", "digest", "count - int(page = original) AS copies")
 
     planned = responses.unionByName(revisits.where("copies > 0"), allowMissingColumns=True)
+    planned = planned.select("page", "original", "digest", "payload", "copies")
     members = flat_map(planned, partial(_gzip_members, archiving), "member binary")
     # Spark's text writer commits files safely on any store, and ends each row with a separator.
     # Every member ends in a zero byte, the top one of its length, so the separator supplies that.
@@ -168,7 +170,7 @@ def archive_index(records: DataFrame) -> DataFrame:
 def _gzip_members(
     archiving: Archiving,
     page: dict,
-    original: dict,
+    original: dict | None,
     digest: bytes,
     payload: bytes | None,
     copies: int,

@@ -6,13 +6,16 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from material_ledger.llm import warc, warc_format
 from material_ledger.llm.warc import Archiving
+from material_ledger.operators.salting import with_group_figures
 from material_ledger.sources.scratch import materialize
 from tests.compare import assert_rows
 from tests.llm.builders import pages, prose
@@ -112,6 +115,23 @@ def test_pages_come_back_from_segments_in_many_files(spark, tmp_path):
     assert_rows(index(spark, folder), originals + revisits)
 
 
+def test_only_pages_with_a_repeated_payload_are_ranked(spark, tmp_path):
+    singles = [(number, None, prose(number, 9)) for number in range(10, 40)]
+    with patch.object(warc.salting, "with_group_figures", wraps=with_group_figures) as ranked:
+        warc.write_archives(pages(spark, ROWS + singles), f"{tmp_path}/out")
+    repeats = ranked.call_args.args[0].select("page.page_id", "count")
+    assert_rows(repeats, [(2, 2), (5, 1), (None, 1), (7, 1), (8, 2)])
+    assert index(spark, tmp_path / "out").count() == len(ROWS + singles)
+
+
+def test_payloads_whose_quick_hashes_collide_are_still_told_apart(spark, tmp_path):
+    with patch.object(F, "xxhash64", lambda *_: F.lit(1).cast("long")):
+        warc.write_archives(pages(spark, ROWS), f"{tmp_path}/out")
+    revisits = [listed(page_id, TRICKY, 2) for page_id in (2, 5, None)] + [listed(8, "", 7)] * 2
+    originals = [listed(2, TRICKY), listed(-3, LONG), listed(7, "")]
+    assert_rows(index(spark, tmp_path / "out"), originals + revisits)
+
+
 def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
     warc.write_archives(pages(spark, ROWS[5:]), f"{tmp_path}/out", Archiving(min_revisit_bytes=1))
     assert_rows(index(spark, tmp_path / "out"), [listed(7, ""), listed(8, ""), listed(8, "")])
