@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from material_ledger.functions.components import components_text
 from material_ledger.functions.text import digest
 from material_ledger.operators import changes, composition
-from material_ledger.operators.lookup import Lookup
 from material_ledger.plans.ledger import Ledger
 from material_ledger.settings import DEFAULTS, Settings
+from material_ledger.sources.scratch import materialize_lookup
 from material_ledger.sources.store import StoredTable
 from material_ledger.sources.tables import Source
 from material_ledger.streaming.feeds import claim_target, for_each_update, open_feed
@@ -32,7 +32,7 @@ def stream_current_labels(
     table = StoredTable(spark, f"{target}/labels", keys=["article_id"])
 
     def update_labels(latest: DataFrame, _: int) -> None:
-        read = _readings(latest, lexicon).onto(latest, "article_id")
+        read = latest.join(_readings(latest, lexicon), "composition_label", "left")
         labels = read.select(
             "article_id",
             "change_id",
@@ -58,12 +58,12 @@ def stream_current_labels(
     return table.read()
 
 
-def _readings(labelled: DataFrame, lexicon: composition.Lexicon) -> Lookup:
+def _readings(labelled: DataFrame, lexicon: composition.Lexicon) -> DataFrame:
     """The ``components`` of each label as text. Many articles share a label, which is read once."""
     label = "composition_label"
     labels = labelled.select(label).dropna().distinct().withColumn("text_key", digest(label))
     parsed = composition.parse_composition(labels, lexicon, keys=["text_key"])
-    return Lookup.of(parsed.select(label, components_text().alias("components")), label)
+    return materialize_lookup(parsed.select(label, components_text().alias("components")))
 
 
 def _first_deliveries(edits: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from material_ledger import Settings, Tables
 from material_ledger.operators import composition
 from material_ledger.sources import broadcast
+from material_ledger.sources.store import StoredTable
 from material_ledger.streaming import current_labels, declaration, intake, monitoring
 from material_ledger.streaming.feeds import TargetMismatch, for_each_batch, open_feed
 from tests.builders import arrow_table, article, deliver, edit, fact, label, write_tables
@@ -123,6 +124,23 @@ def test_a_label_that_articles_share_is_parsed_once(spark, tmp_path, monkeypatch
     assert Counter(parsed) == Counter(["wol", blend, "", "onbekend"])
 
 
+def test_readings_too_large_to_broadcast_take_one_join(
+    spark, source, monkeypatch, capsys, as_if_large
+):
+    merge = StoredTable.merge
+
+    def explained(table, rows, **options):
+        rows.explain()
+        merge(table, rows, **options)
+
+    monkeypatch.setattr(StoredTable, "merge", explained)
+    monkeypatch.setattr(broadcast, "MAX_BROADCAST_BYTES", 0)
+    labels = current_labels.stream_current_labels(spark, source)
+    assert_rows(labels.select("article_id", "components"), [(2, "leer - 100")])
+    plan = capsys.readouterr().out
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange") == 2
+
+
 @pytest.mark.parametrize("committed", [False, True])
 def test_relabelling_withdraws_weight_that_was_counted_before(spark, source, target, committed):
     def totals():
